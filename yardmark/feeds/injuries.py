@@ -12,6 +12,7 @@ from yardmark.feeds.player_ids import resolve_player_ids, unknown_players
 from yardmark.functions import documents
 from yardmark.functions.labels import injury_note
 from yardmark.schemas import INJURIES
+from yardmark.session import checkpoint
 from yardmark.vocabulary import UNKNOWN
 
 # The entry member behind each column of a report, and the columns that a live poll defaults.
@@ -81,14 +82,15 @@ def dead_letter_messages(envelopes: DataFrame, players: DataFrame) -> DataFrame:
     """The messages of any topic that no consumer can apply, verbatim and with the ``reason``."""
     kept = ["message_id", "topic", "received_at", "reason", "payload"]
     unreadable = F.when(F.col("malformed"), "malformed").when(has_bad_data(), "bad_data")
+    suspects = checkpoint(envelopes.withColumn("reason", unreadable).where(F.isnotnull("reason") | is_injury_poll()))
     refused = (
-        known_player_reports(envelopes, players)
+        known_player_reports(suspects, players)
         .where("rejection IS NOT NULL")
         .selectExpr("message_id", "rejection AS reason")
         .distinct()
-        .join(envelopes.where(is_injury_poll()), "message_id")
+        .join(suspects.drop("reason"), "message_id")
     )
-    return envelopes.withColumn("reason", unreadable).where("reason IS NOT NULL").select(kept).union(refused.select(kept))
+    return suspects.where("reason IS NOT NULL").select(kept).union(refused.select(kept))
 
 
 def fetched_reports(responses: DataFrame, players: DataFrame) -> DataFrame:

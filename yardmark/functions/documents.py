@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The JSON values that carry no information, as Spark prints them.
@@ -26,13 +26,14 @@ _ACCEPTED = {
 }
 
 
-def with_document(rows: DataFrame, text: str, into: str, shape: str = "variant") -> DataFrame:
-    """Parse the column ``text`` into a new column, null unless it is one JSON value of that shape.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated JSON key count. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
-    The last of a repeated key counts. Spark offers that only as a session setting, which is
-    switched on here because the result would silently be wrong without it.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_document(rows: DataFrame, text: str, into: str, shape: str = "variant") -> DataFrame:
+    """Parse the column ``text`` into a new column, null unless it is one JSON value of that shape."""
+    allow_repeated_keys(rows.sparkSession)
     parsed = F.try_parse_json(text)
     if shape != "variant":
         parsed = F.try_variant_get(parsed, "$", shape)

@@ -20,8 +20,8 @@ def plain_decimal(value: Column) -> Column:
     return (
         F.when(value == 0, zero)
         .when(text.endswith(".0"), F.substring_index(text, ".", 1))
-        .when(~text.contains("E"), text)
-        .otherwise(F.concat(F.when(value < 0, "-").otherwise(""), unsigned))
+        .when(text.contains("E"), F.concat(F.when(value < 0, "-").otherwise(""), unsigned))
+        .otherwise(text)
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.operators.joins import lookup, without_keys_of
+from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import first_and_last
 from yardmark.schemas import Table
 
@@ -36,9 +36,10 @@ def assign_surrogate_keys(rows: DataFrame, keys: Sequence[str], into: str, above
     The ids have gaps, as those of a database sequence do, and depend only on the set of keys, so a
     retried task or another partitioning deals the same ones.
     """
-    series = F.pmod(F.xxhash64(*keys), F.lit(ID_SERIES))
-    turn = F.row_number().over(Window.partitionBy(series).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(into, turn * ID_SERIES + series + (above + 1))
+    listed = ", ".join(f"`{key}`" for key in keys)
+    series = f"pmod(xxhash64({listed}), {ID_SERIES})"
+    turn = f"row_number() OVER (PARTITION BY {series} ORDER BY {listed}) - 1L"
+    return rows.withColumn(into, F.expr(f"{above + 1}L + ({turn}) * {ID_SERIES} + {series}"))
 
 
 def apply_updates(stored: DataFrame, incoming: DataFrame, table: Table, updates: Sequence[str]) -> DataFrame:
@@ -50,7 +51,7 @@ def apply_updates(stored: DataFrame, incoming: DataFrame, table: Table, updates:
     return matched.withColumns(values).drop("_new")
 
 
-def new_rows(stored: DataFrame, incoming: DataFrame, table: Table, highest_id: int) -> DataFrame:
-    """The incoming rows whose key is not stored, in the table's shape and with new ids."""
-    unseen = without_keys_of(incoming, stored, table.natural_key)
-    return table.conform(assign_surrogate_keys(unseen, table.natural_key, table.id_column, highest_id))
+def new_rows(incoming: DataFrame, matched: DataFrame, table: Table, highest_id: int) -> DataFrame:
+    """The incoming rows whose key is not among the ``matched`` ones, in the table's shape and with new ids."""
+    numbered = assign_surrogate_keys(incoming, table.natural_key, table.id_column, highest_id)
+    return table.conform(lookup(numbered, matched, table.natural_key, "left_anti", nulls_match=True))

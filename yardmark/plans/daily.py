@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from yardmark.feeds.players import multi_source_players, position_counts, stamp_processed_at, unify_players
 from yardmark.functions.values import time_literal
-from yardmark.plans import loads
-from yardmark.plans.loads import LoadReport
+from yardmark.plans.loads import Loader, LoadReport
 from yardmark.schemas import CORE_TABLES
-from yardmark.session import cached, concurrently
+from yardmark.session import background, checkpoint, concurrently
 from yardmark.sources.store import Store
 
 UNIFIED_PLAYERS = "unified_players"
@@ -44,8 +43,7 @@ def publish_unified_players(store: Store, records: DataFrame, now: datetime) ->
 
 def unify_player_feeds(store: Store, player_files: DataFrame, now: datetime) -> None:
     """Parse the providers' player files once and publish the snapshot and its summaries."""
-    with cached(unify_players(player_files)) as records:
-        publish_unified_players(store, records, now)
+    publish_unified_players(store, checkpoint(unify_players(player_files)), now)
 
 
 def load_warehouse(
@@ -61,9 +59,9 @@ def daily_batch(store: Store, feeds: Feeds, now: datetime, season: int, week: in
     ``now`` identifies the run: calling again with the same time, after a failure or a success,
     finishes it without doubling anything. Projections start at ``season`` and ``week``.
     """
-    with cached(unify_players(feeds.player_files)) as records:
-        publish_unified_players(store, records, now)
-        return _run_loads(store, records, feeds, now, season, week, strict=False)
+    records = checkpoint(unify_players(feeds.player_files))
+    publish_unified_players(store, records, now)
+    return _run_loads(store, records, feeds, now, season, week, strict=False)
 
 
 def _run_loads(
@@ -72,11 +70,16 @@ def _run_loads(
     store.create(*CORE_TABLES)
     # Feeds that carry warehouse ids were made before this run. An id that the run itself deals out
     # can match theirs only by accident, so they are checked against the state before its first attempt.
-    before = store.pinned(f"before-{now:%Y%m%dT%H%M%S%f}")
-    return [
-        loads.load_players(store, records, now, strict),
-        *loads.load_games(store, feeds.games, now, strict),
-        loads.load_player_stats(store, feeds.stats, now, strict, parents=before),
-        loads.load_projections(store, feeds.stat_lines, now, season, week, strict, parents=before),
-        loads.load_injuries(store, feeds.responses, now, strict),
-    ]
+    loader = Loader(store, now, strict, parents=store.pinned(f"before-{now:%Y%m%dT%H%M%S%f}"))
+    # Only the injuries need another load's result. The rest are prepared side by side and committed in order.
+    with background(store.spark) as start:
+        waiting = [
+            start(loader.games, feeds.games),
+            start(loader.player_stats, feeds.stats),
+            start(loader.projections, feeds.stat_lines, season, week),
+        ]
+        reports = loader.players(records).commit()
+        waiting.append(start(loader.injuries, feeds.responses))
+        for load in waiting:
+            reports += load.result().commit()
+    return reports

@@ -13,7 +13,7 @@ from yardmark.feeds.leagues import LEAGUE_KEY, ROSTER_KEY, TEAM_KEY
 from yardmark.feeds.messages import ARRIVAL_ORDER
 from yardmark.feeds.player_ids import resolve_player_ids
 from yardmark.functions.values import time_literal
-from yardmark.operators.joins import lookup, with_keys_of
+from yardmark.operators.joins import lookup
 from yardmark.schemas import (
     AUDIT_COLUMNS,
     FANTASY_LEAGUES,
@@ -23,9 +23,9 @@ from yardmark.schemas import (
     PLAYERS,
     Table,
 )
-from yardmark.session import cached, concurrently
+from yardmark.session import checkpoint, concurrently
 from yardmark.sources.keyed_writes import stage_key_replacement, stage_upsert
-from yardmark.sources.store import Store
+from yardmark.sources.store import Change, Store
 
 # The three tables have no columns for the providers' own keys. This one ties each league, team and
 # roster place to its surrogate id; the indexes are null above the level that they number.
@@ -66,26 +66,22 @@ def load_league_rosters(store: Store, messages: DataFrame, now: datetime) -> Non
     entities = leagues.unionByName(teams.select(*TEAM_KEY), True).unionByName(rosters, True)
     provenance = ["league_name", "source_id", *ARRIVAL_ORDER]
     staged = stage_upsert(store, LEAGUE_KEYS, entities, ARRIVAL_ORDER, provenance, time_literal(now)).change
-
-    with cached(with_keys_of(store.read(LEAGUE_KEYS.name, staged.files_afterwards), snapshots, LEAGUE_KEY)) as keys:
-
-        def identified(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
-            return lookup(rows, _ids(keys, table, *kept), _LEVELS[table.name][0])
-
-        named = leagues.withColumn("name", F.coalesce("league_name", "league_key"))
-        players = resolve_player_ids(rosters, store.read(PLAYERS.name), "left")
-        linked = named, identified(teams, FANTASY_LEAGUES), identified(players, FANTASY_TEAMS)
-        writes = [
-            partial(
-                stage_key_replacement,
-                store,
-                table,
-                _ids(keys, table).select(table.id_column),
-                identified(rows, table, *AUDIT_COLUMNS),
-            )
-            for table, rows in zip(LEAGUE_TABLES, linked)
-        ]
-        store.commit(staged, *concurrently(store.spark, writes))
+    keys = checkpoint(lookup(store.read(LEAGUE_KEYS.name, staged.files_afterwards), snapshots, LEAGUE_KEY, "left_semi"))
+
+    def identified(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
+        return lookup(rows, _ids(keys, table, *kept), _LEVELS[table.name][0])
+
+    def stage(table: Table, rows: DataFrame) -> Change:
+        former = _ids(keys, table).select(table.id_column)
+        return stage_key_replacement(store, table, former, identified(rows, table, *AUDIT_COLUMNS))
+
+    players = resolve_player_ids(rosters, store.read(PLAYERS.name), "left")
+    writes = [
+        partial(stage, FANTASY_LEAGUES, leagues.withColumn("name", F.coalesce("league_name", "league_key"))),
+        partial(stage, FANTASY_TEAMS, identified(teams, FANTASY_LEAGUES)),
+        partial(stage, FANTASY_ROSTERS, identified(players, FANTASY_TEAMS)),
+    ]
+    store.commit(staged, *concurrently(store.spark, writes))
 
 
 def read_rosters(store: Store) -> DataFrame:

@@ -1,8 +1,7 @@
-"""The warehouse loads. Each validates a feed, upserts it by natural key and commits on its own.
+"""The warehouse loads. Each validates a feed, upserts it by natural key and is committed on its own.
 
 Rows that cannot be loaded go, with the reason, to the table ``<target>_rejected`` in the same
-commit. A ``strict`` load that meets a constraint violation records it there and loads nothing.
-Repeating a load adds no rows and changes no ids.
+commit. Repeating an upsert adds no rows and changes no ids.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from yardmark.operators.joins import without_keys_of
 from yardmark.operators.merge import stamp_audit_columns
 from yardmark.operators.ranking import number_rows
 from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS, Table
-from yardmark.session import cached, concurrently
+from yardmark.session import checkpoint_with_summary, concurrently
 from yardmark.sources.keyed_writes import Upsert, highest_id, stage_upsert
 from yardmark.sources.store import Change, Store
 
@@ -38,7 +37,7 @@ ROLLED_BACK = "rolled_back"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``rows_loaded`` counts the distinct keys that it inserted or matched."""
+    """What a load did to a table. ``rows_loaded`` counts the distinct keys that it inserted or matched."""
 
     table_name: str
     status: str
@@ -47,19 +46,164 @@ class LoadReport:
 
 
 @dataclass(frozen=True)
-class _StagedLoad:
+class _StagedTable:
     table: Table
     upsert: Upsert | None
     rejects: Change | None
     rows_set_aside: int
 
+    @property
+    def report(self) -> LoadReport:
+        status, rows_loaded = (LOADED, self.upsert.key_count) if self.upsert else (ROLLED_BACK, 0)
+        return LoadReport(self.table.name, status, rows_loaded, self.rows_set_aside)
+
+
+@dataclass(frozen=True)
+class PreparedLoad:
+    """A load that has been validated and written, but that no reader sees before its commit."""
+
+    store: Store
+    tables: Sequence[_StagedTable]
+
+    def commit(self) -> list[LoadReport]:
+        upserts = [staged.upsert.change for staged in self.tables if staged.upsert]
+        self.store.commit(*upserts, *(staged.rejects for staged in self.tables if staged.rejects))
+        reports = [staged.report for staged in self.tables]
+        for report in reports:
+            log.log(logging.INFO if report.status == LOADED else logging.WARNING, "%s", report)
+        return reports
+
+
+@dataclass(frozen=True)
+class Loader:
+    """Prepares loads stamped with the time ``now``, as in ``Loader(store, now).players(records).commit()``.
+
+    A ``strict`` load that meets a constraint violation records it and loads nothing. The warehouse
+    ids in a feed must exist in ``parents``, by default the store as it is.
+    """
+
+    store: Store
+    now: datetime
+    strict: bool = False
+    parents: Store | None = None
+
+    def players(self, records: DataFrame) -> PreparedLoad:
+        """Upsert unified player records. A known player takes the latest name, position and team."""
+        upsert = self._upsert(PLAYERS, player_feed.ARRIVAL_ORDER, ["name", "position", "team"])
+        return self._prepared(self._stage(PLAYERS, check_players(records), upsert, ["source_id"]))
+
+    def teams(self, feed: DataFrame) -> PreparedLoad:
+        """Add a team, named by its code, for every unseen club code of the game feed."""
+        named = game_feed.distinct_team_codes(feed).selectExpr("abbreviation", "abbreviation AS team_name")
+        checked = flag_violations(named, max_lengths=_limits(TEAMS, "abbreviation"))
+        return self._prepared(self._stage(TEAMS, checked, self._upsert(TEAMS, ["abbreviation"], [])))
+
+    def games(self, feed: DataFrame) -> PreparedLoad:
+        """Add the feed's unseen clubs and upsert its games, both or neither. A known game takes only scores."""
+        (teams,) = self.teams(feed).tables
+
+        def upsert(valid: DataFrame) -> Upsert | None:
+            if teams.upsert is None:
+                return None
+            known = self.store.read(TEAMS.name, teams.upsert.change.files_afterwards)
+            resolved = game_feed.conform_games(game_feed.resolve_game_teams(valid, known))
+            return self._upsert(GAMES, ["seq"], ["home_score", "away_score"])(resolved)
+
+        games = self._stage(GAMES, check_games(game_feed.with_both_codes(feed)), upsert)
+        return self._prepared(teams if games.upsert else replace(teams, upsert=None), games)
+
+    def player_stats(self, feed: DataFrame) -> PreparedLoad:
+        """Upsert stat rows, late corrections included. A known stat takes the latest value and points."""
+        checked = check_stats(feed, self._parent(PLAYERS), self._parent(GAMES))
+        upsert = self._upsert(PLAYER_STATS, ["seq"], ["value", "fantasy_points"])
+        return self._prepared(self._stage(PLAYER_STATS, checked, upsert, PLAYER_STATS.natural_key))
+
+    def appended_stats(self, feed: DataFrame) -> PreparedLoad:
+        """Bulk-insert stat rows without matching them, numbered in arrival order from the next free id."""
+
+        def append(valid: DataFrame) -> Upsert:
+            version = self.store.version(PLAYER_STATS.name)
+            stored = self.store.read(PLAYER_STATS.name, version.files)
+            numbered, highest, count = concurrently(
+                self.store.spark,
+                [lambda: number_rows(valid, ["seq"], "place"), lambda: highest_id(stored, PLAYER_STATS), valid.count],
+            )
+            rows = stamp_audit_columns(numbered.withColumn("stat_id", F.col("place") + highest), time_literal(self.now))
+            return Upsert(replace(self.store.stage(PLAYER_STATS, rows), based_on=version, id_floor=highest), count)
+
+        checked = check_stats(feed, self._parent(PLAYERS), self._parent(GAMES))
+        return self._prepared(self._stage(PLAYER_STATS, checked, append))
+
+    def projections(
+        self, stat_lines: DataFrame, season: int, first_week: int, reception_points: float = HALF_PPR
+    ) -> PreparedLoad:
+        """Project each player's latest stat line over three weeks. A known projection takes only the points."""
+
+        def upsert(valid: DataFrame) -> Upsert:
+            rows = project_stat_lines(valid, season, first_week, reception_points=reception_points)
+            return self._upsert(PROJECTIONS, ["week"], ["projected_points"])(rows)
+
+        known = {"player_id": self._parent(PLAYERS).select("player_id")}
+        checked = flag_violations(current_stat_lines(stat_lines), parents=known)
+        return self._prepared(self._stage(PROJECTIONS, checked, upsert))
+
+    def injuries(self, responses: DataFrame) -> PreparedLoad:
+        """Upsert fetched injury reports by player and day. A known report takes the statuses and the note."""
+        reports = fetched_reports(responses, self.store.read(PLAYERS.name))
+        upsert = self._upsert(INJURIES, ["fetched_at", "response_id"], ["practice_status", "game_status", "notes"])
+        return self._prepared(self._stage(INJURIES, flag_violations(reports, max_lengths=INJURIES.max_lengths), upsert))
+
+    def _parent(self, table: Table) -> DataFrame:
+        return (self.parents or self.store).read(table.name)
+
+    def _prepared(self, *tables: _StagedTable) -> PreparedLoad:
+        return PreparedLoad(self.store, tables)
+
+    def _upsert(self, table: Table, order: Sequence[str], updates: Sequence[str]) -> Callable[[DataFrame], Upsert]:
+        return lambda rows: stage_upsert(self.store, table, rows, order, updates, time_literal(self.now))
+
+    def _stage(
+        self,
+        table: Table,
+        checked: DataFrame,
+        upsert: Callable[[DataFrame], Upsert | None],
+        needed_keys: Sequence[str] = (),
+    ) -> _StagedTable:
+        """Write the valid rows and the rejected ones.
+
+        A row that lacks one of the ``needed_keys`` is set aside too, but breaks no constraint.
+        """
+        reasons = [VIOLATIONS, *(f"IF(`{name}` IS NULL, '{name}:missing_key', NULL)" for name in needed_keys)]
+        explained = checked.withColumn("reason", F.expr(f"nullif(concat_ws(',', {', '.join(reasons)}), '')"))
+        rows, (violating, set_aside) = checkpoint_with_summary(explained, f"count({VIOLATIONS})", "count(reason)")
+        valid = rows.where("reason IS NULL").drop(VIOLATIONS, "reason")
+        rejected = rows.where("reason IS NOT NULL").drop(VIOLATIONS)
+        staged, rejects = concurrently(
+            self.store.spark,
+            [
+                lambda: None if self.strict and violating else upsert(valid),
+                lambda: self._stage_rejects(table, rejected) if set_aside else None,
+            ],
+        )
+        return _StagedTable(table, staged, rejects, set_aside)
+
+    def _stage_rejects(self, table: Table, rejected: DataFrame) -> Change:
+        """Append rejected rows, except those that an earlier attempt of the same load recorded."""
+        name, loaded_at = rejects_table(table), time_literal(self.now)
+        rejected = rejected.withColumn("loaded_at", loaded_at)
+        if name in self.store.tables():
+            recorded = self.store.read(name).where(F.col("loaded_at") == loaded_at)
+            rejected = without_keys_of(rejected, recorded, rejected.columns)
+        return self.store.stage(name, rejected)
+
 
 def rejects_table(table: Table) -> str:
     return f"{table.name}_rejected"
 
 
 def check_players(records: DataFrame) -> DataFrame:
-    return flag_violations(player_feed.conform_players(records), PLAYERS.required, _limits(PLAYERS, "name", "position", "team"))
+    limits = _limits(PLAYERS, "name", "position", "team")
+    return flag_violations(player_feed.conform_players(records), PLAYERS.required, limits)
 
 
 def check_games(feed: DataFrame) -> DataFrame:
@@ -84,160 +228,5 @@ def constraint_violations(
     )
 
 
-def load_players(store: Store, records: DataFrame, now: datetime, strict: bool = False) -> LoadReport:
-    """Upsert unified player records. A known player takes the latest name, position and team."""
-
-    def upsert(valid: DataFrame) -> Upsert:
-        updates = ["name", "position", "team"]
-        return stage_upsert(store, PLAYERS, valid, player_feed.ARRIVAL_ORDER, updates, time_literal(now))
-
-    return _commit(store, _stage(store, PLAYERS, check_players(records), now, strict, upsert, ["source_id"]))[0]
-
-
-def load_teams(store: Store, feed: DataFrame, now: datetime, strict: bool = False) -> LoadReport:
-    """Add a team, named by its code, for every unseen club code of the game feed."""
-    return _commit(store, _stage_teams(store, feed, now, strict))[0]
-
-
-def load_games(store: Store, feed: DataFrame, now: datetime, strict: bool = False) -> list[LoadReport]:
-    """Add the feed's unseen clubs and upsert its games, in one commit. A known game takes only scores."""
-    teams = _stage_teams(store, feed, now, strict)
-
-    def upsert(valid: DataFrame) -> Upsert | None:
-        if teams.upsert is None:
-            return None
-        resolved = game_feed.resolve_game_teams(valid, store.read(TEAMS.name, teams.upsert.change.files_afterwards))
-        scores = ["home_score", "away_score"]
-        return stage_upsert(store, GAMES, game_feed.conform_games(resolved), ["seq"], scores, time_literal(now))
-
-    games = _stage(store, GAMES, check_games(game_feed.with_both_codes(feed)), now, strict, upsert)
-    return _commit(store, teams if games.upsert else replace(teams, upsert=None), games)
-
-
-def load_player_stats(
-    store: Store, feed: DataFrame, now: datetime, strict: bool = False, parents: Store | None = None
-) -> LoadReport:
-    """Upsert stat rows, late corrections included. A known stat takes the latest value and points.
-
-    Player and game ids must exist in ``parents``, by default the warehouse as it is.
-    """
-
-    def upsert(valid: DataFrame) -> Upsert:
-        return stage_upsert(store, PLAYER_STATS, valid, ["seq"], ["value", "fantasy_points"], time_literal(now))
-
-    parents = parents or store
-    checked = check_stats(feed, parents.read(PLAYERS.name), parents.read(GAMES.name))
-    return _commit(store, _stage(store, PLAYER_STATS, checked, now, strict, upsert, PLAYER_STATS.natural_key))[0]
-
-
-def append_stat_rows(store: Store, feed: DataFrame, now: datetime, strict: bool = False) -> LoadReport:
-    """Bulk-insert stat rows without matching them, numbered in arrival order from the next free id."""
-
-    def append(valid: DataFrame) -> Upsert:
-        version = store.version(PLAYER_STATS.name)
-        highest = highest_id(store.read(PLAYER_STATS.name), PLAYER_STATS)
-        numbered = number_rows(valid, ["seq"], PLAYER_STATS.id_column, start=highest + 1)
-        change = store.stage(PLAYER_STATS, stamp_audit_columns(numbered, time_literal(now)))
-        return Upsert(replace(change, based_on=version, id_floor=highest), numbered.count())
-
-    checked = check_stats(feed, store.read(PLAYERS.name), store.read(GAMES.name))
-    return _commit(store, _stage(store, PLAYER_STATS, checked, now, strict, append))[0]
-
-
-def load_projections(
-    store: Store,
-    stat_lines: DataFrame,
-    now: datetime,
-    season: int,
-    first_week: int,
-    strict: bool = False,
-    parents: Store | None = None,
-    reception_points: float = HALF_PPR,
-) -> LoadReport:
-    """Project each player's latest stat line over three weeks. A known projection takes only the points."""
-
-    def upsert(valid: DataFrame) -> Upsert:
-        rows = project_stat_lines(valid, season, first_week, reception_points=reception_points)
-        return stage_upsert(store, PROJECTIONS, rows, ["week"], ["projected_points"], time_literal(now))
-
-    known = (parents or store).read(PLAYERS.name).select("player_id")
-    checked = flag_violations(current_stat_lines(stat_lines), parents={"player_id": known})
-    return _commit(store, _stage(store, PROJECTIONS, checked, now, strict, upsert))[0]
-
-
-def load_injuries(store: Store, responses: DataFrame, now: datetime, strict: bool = False) -> LoadReport:
-    """Upsert fetched injury reports by player and day. A known report takes the statuses and the note."""
-
-    def upsert(valid: DataFrame) -> Upsert:
-        updates = ["practice_status", "game_status", "notes"]
-        return stage_upsert(store, INJURIES, valid, ["fetched_at", "response_id"], updates, time_literal(now))
-
-    checked = flag_violations(fetched_reports(responses, store.read(PLAYERS.name)), max_lengths=INJURIES.max_lengths)
-    return _commit(store, _stage(store, INJURIES, checked, now, strict, upsert))[0]
-
-
 def _limits(table: Table, *columns: str) -> dict[str, int]:
     return {name: table.max_lengths[name] for name in columns}
-
-
-def _stage_teams(store: Store, feed: DataFrame, now: datetime, strict: bool) -> _StagedLoad:
-    def insert(valid: DataFrame) -> Upsert:
-        named = valid.withColumn("team_name", F.col("abbreviation"))
-        return stage_upsert(store, TEAMS, named, ["abbreviation"], [], time_literal(now))
-
-    checked = flag_violations(game_feed.distinct_team_codes(feed), max_lengths=_limits(TEAMS, "abbreviation"))
-    return _stage(store, TEAMS, checked, now, strict, insert)
-
-
-def _stage(
-    store: Store,
-    table: Table,
-    checked: DataFrame,
-    now: datetime,
-    strict: bool,
-    upsert: Callable[[DataFrame], Upsert | None],
-    needed_keys: Sequence[str] = (),
-) -> _StagedLoad:
-    """Write, but do not commit, the valid rows and the rejected ones.
-
-    A row that lacks one of the ``needed_keys`` is set aside too, but breaks no constraint.
-    """
-    missing = (f"IF(`{name}` IS NULL, '{name}:missing_key', NULL)" for name in needed_keys)
-    reason = F.expr(f"nullif(concat_ws(',', {', '.join([VIOLATIONS, *missing])}), '')")
-    with cached(checked.withColumn("reason", reason)) as rows:
-        violating, set_aside = rows.agg(F.count(VIOLATIONS), F.count("reason")).first()
-        valid = rows.where("reason IS NULL").drop(VIOLATIONS, "reason")
-        rejected = rows.where("reason IS NOT NULL").drop(VIOLATIONS)
-        staged, rejects = concurrently(
-            store.spark,
-            [
-                lambda: None if strict and violating else upsert(valid),
-                lambda: _stage_rejects(store, table, rejected, now) if set_aside else None,
-            ],
-        )
-    return _StagedLoad(table, staged, rejects, set_aside)
-
-
-def _stage_rejects(store: Store, table: Table, rejected: DataFrame, now: datetime) -> Change:
-    """Append rejected rows, except those that an earlier attempt of the same load recorded."""
-    name = rejects_table(table)
-    rejected = rejected.withColumn("loaded_at", time_literal(now))
-    if name in store.tables():
-        recorded = store.read(name).where(F.col("loaded_at") == time_literal(now))
-        rejected = without_keys_of(rejected, recorded, rejected.columns)
-    return store.stage(name, rejected)
-
-
-def _commit(store: Store, *loads: _StagedLoad) -> list[LoadReport]:
-    changes = [load.upsert.change for load in loads if load.upsert] + [load.rejects for load in loads if load.rejects]
-    store.commit(*changes)
-    reports = []
-    for load in loads:
-        status, rows_loaded = (LOADED, load.upsert.key_count) if load.upsert else (ROLLED_BACK, 0)
-        reports.append(LoadReport(load.table.name, status, rows_loaded, load.rows_set_aside))
-        log.log(
-            logging.INFO if load.upsert else logging.WARNING,
-            "%s %s: %d rows loaded, %d set aside in %s",
-            *(load.table.name, status, rows_loaded, load.rows_set_aside, rejects_table(load.table)),
-        )
-    return reports

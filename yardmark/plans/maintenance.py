@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yardmark.functions.values import present, total
 from yardmark.operators.joins import lookup, with_keys_of
-from yardmark.plans.loads import load_player_stats
+from yardmark.plans.loads import Loader
 from yardmark.schemas import PLAYER_STATS, Table
 from yardmark.session import materialize
 from yardmark.sources.keyed_writes import stage_key_replacement
@@ -71,7 +71,7 @@ def refresh_weekly_totals(store: Store, feed: DataFrame, now: datetime) -> DataF
     """
     key = WEEKLY_TOTALS.natural_key
     before = store.read(WEEKLY_TOTALS.name).withColumnRenamed("points", "old_points")
-    load_player_stats(store, feed, now)
+    Loader(store, now).player_stats(feed).commit()
     stats = store.read(PLAYER_STATS.name)
     touched = with_keys_of(stats, feed.where(present(*PLAYER_STATS.natural_key)), PLAYER_STATS.natural_key)
     fresh = materialize(weekly_totals(with_keys_of(stats, touched, key)))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from yardmark.feeds.players import unify_players
 from yardmark.plans.warehouse import adopt_tables
-from yardmark.schemas import Table
+from yardmark.schemas import RAW_PLAYER_FILES, Table
 from yardmark.session import work_folder
+from yardmark.sources.files import read_table
+from yardmark.sources.raw_zone import scan_player_bundles, write_player_bundles
 from yardmark.sources.store import Store
 
 # Unless told otherwise, queries take the view of the load that follows week 10 of the 2023 season.
@@ -22,3 +25,14 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     store = Store(spark, work_folder(spark, "warehouse"))
     adopt_tables(store, data_dir, tables)
     return store
+
+
+def landed_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the data folder's player files as JSON in folders per provider, and read them from there."""
+    folder = work_folder(spark, "player-files")
+    write_player_bundles(read_table(spark, data_dir, RAW_PLAYER_FILES), folder)
+    return scan_player_bundles(spark, folder)
+
+
+def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unify_players(read_table(spark, data_dir, RAW_PLAYER_FILES))

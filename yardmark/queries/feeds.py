@@ -11,35 +11,15 @@ from yardmark.feeds import games, injuries, leagues, players, projections, respo
 from yardmark.feeds.messages import decode_envelopes, distinct_messages
 from yardmark.functions.values import utc_now
 from yardmark.plans import daily
-from yardmark.queries.context import SEASON, WEEK, working_store
-from yardmark.schemas import (
-    GAMES,
-    PLAYERS,
-    PROVIDER_RESPONSES,
-    RAW_PLAYER_FILES,
-    STAT_LINES,
-    TEAMS,
-    TOPIC_MESSAGES,
-    UNIFIED_GAMES,
-)
+from yardmark.queries.context import SEASON, WEEK, landed_player_files, player_records, working_store
+from yardmark.schemas import GAMES, PLAYERS, PROVIDER_RESPONSES, STAT_LINES, TEAMS, TOPIC_MESSAGES, UNIFIED_GAMES
 from yardmark.session import work_folder
 from yardmark.sources.files import read_table, read_tables
-from yardmark.sources.raw_zone import RawZone, scan_player_bundles, write_player_bundles
+from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.topics import FolderTopics
 from yardmark.vocabulary import INJURIES_TOPIC, STATS_TOPIC
 
 
-def landed_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the data folder's player files as JSON in folders per provider, and read them from there."""
-    folder = work_folder(spark, "player-files")
-    write_player_bundles(read_table(spark, data_dir, RAW_PLAYER_FILES), folder)
-    return scan_player_bundles(spark, folder)
-
-
-def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return players.unify_players(read_table(spark, data_dir, RAW_PLAYER_FILES))
-
-
 def publish_feed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap each provider response in an envelope, publish it, and list what the topics then hold."""
     topics = FolderTopics(work_folder(spark, "topics"))

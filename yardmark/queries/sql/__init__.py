@@ -1,6 +1,7 @@
 """What the queries return, stated independently as DuckDB SQL over the data folder's tables.
 
-The tests hold each query against the file of its name. A line ``-- include: name`` stands for the
+The tests hold each query against the file of its name. Files in ``partial`` leave open what a query
+is free to choose, such as new ids or the spacing of JSON. A line ``-- include: name`` stands for the
 common table expressions in ``shared/name.sql``.
 """
 
@@ -8,17 +9,27 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
 def statements() -> dict[str, str]:
-    """Every query's statement by name, with the shared parts filled in."""
-    paths = sorted((path for path in files(__name__).iterdir() if path.name.endswith(".sql")), key=str)
-    return {path.name.removesuffix(".sql"): expand(path.read_text(encoding="utf-8")) for path in paths}
+    """The statements that give a query's whole result, by the query's name."""
+    return _read_folder(files(__name__))
+
+
+def partial_statements() -> dict[str, str]:
+    """The statements that give all of a query's rows, but only what is fixed about them."""
+    return _read_folder(files(__name__) / "partial")
 
 
 def expand(statement: str) -> str:
     """Replace the include lines of a statement, and of the parts that it includes."""
     shared = files(__name__) / "shared"
     return _INCLUDE.sub(lambda line: expand((shared / f"{line[1]}.sql").read_text(encoding="utf-8")), statement)
+
+
+def _read_folder(folder: Traversable) -> dict[str, str]:
+    paths = sorted((path for path in folder.iterdir() if path.name.endswith(".sql")), key=str)
+    return {path.name.removesuffix(".sql"): expand(path.read_text(encoding="utf-8")) for path in paths}

@@ -1,0 +1,36 @@
+WITH texts AS (
+    SELECT 'teams' AS table_name, team_id AS row_id, unnest(map_entries(MAP {
+        'team_name': length(team_name) > 100, 'abbreviation': length(abbreviation) > 10,
+        'conference': length(conference) > 10, 'division': length(division) > 20, 'head_coach': length(head_coach) > 100,
+        'offensive_coordinator': length(offensive_coordinator) > 100,
+        'defensive_coordinator': length(defensive_coordinator) > 100})) AS checked
+    FROM teams
+    UNION ALL SELECT 'players', player_id, unnest(map_entries(MAP {
+        'name': length(name) > 100, 'position': length(position) > 10, 'team': length(team) > 50,
+        'college': length(college) > 100})) FROM players
+    UNION ALL SELECT 'games', game_id, unnest(map_entries(MAP {
+        'stadium': length(stadium) > 100, 'weather_conditions': length(weather_conditions) > 100})) FROM games
+    UNION ALL SELECT 'player_stats', stat_id, unnest(map_entries(MAP {
+        'stat_type': length(stat_type) > 50, 'position_played': length(position_played) > 10})) FROM player_stats
+    UNION ALL SELECT 'projections', projection_id, unnest(map_entries(MAP {
+        'source': length(source) > 50, 'stat_category': length(stat_category) > 50})) FROM projections
+    UNION ALL SELECT 'injuries', injury_id, unnest(map_entries(MAP {
+        'injury_type': length(injury_type) > 100, 'body_part': length(body_part) > 50,
+        'practice_status': length(practice_status) > 50, 'game_status': length(game_status) > 50})) FROM injuries
+), dangling AS (
+    SELECT 'games' AS table_name, game_id AS row_id, 'home_team_id' AS column_name
+    FROM games WHERE home_team_id NOT IN (SELECT team_id FROM teams)
+    UNION ALL SELECT 'games', game_id, 'away_team_id' FROM games WHERE away_team_id NOT IN (SELECT team_id FROM teams)
+    UNION ALL
+    SELECT 'player_stats', stat_id, 'player_id' FROM player_stats WHERE player_id NOT IN (SELECT player_id FROM players)
+    UNION ALL
+    SELECT 'player_stats', stat_id, 'game_id' FROM player_stats WHERE game_id NOT IN (SELECT game_id FROM games)
+    UNION ALL
+    SELECT 'projections', projection_id, 'player_id' FROM projections
+    WHERE player_id NOT IN (SELECT player_id FROM players)
+    UNION ALL
+    SELECT 'injuries', injury_id, 'player_id' FROM injuries WHERE player_id NOT IN (SELECT player_id FROM players)
+)
+SELECT table_name, row_id, checked.key AS column_name, 'too_long' AS rule_name, 1::BIGINT AS occurrences
+FROM texts WHERE checked.value
+UNION ALL SELECT *, 'foreign_key', 1 FROM dangling

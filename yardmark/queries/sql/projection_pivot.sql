@@ -1,0 +1,3 @@
+WITH
+-- include: consensus
+SELECT * EXCLUDE (avg_projection, source_count) FROM consensus

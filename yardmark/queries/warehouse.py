@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from yardmark.operators.joins import lookup
 from yardmark.plans import daily, leagues, loads, maintenance, warehouse
-from yardmark.queries.context import LOAD_TIME, SEASON, WEEK, working_store
-from yardmark.queries.feeds import landed_player_files, player_records
+from yardmark.plans.loads import Loader
+from yardmark.queries.context import LOAD_TIME, SEASON, WEEK, landed_player_files, player_records, working_store
 from yardmark.schemas import (
     AUDIT_COLUMNS,
     CORE_TABLES,
@@ -84,7 +84,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_players(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The players dimension after upserting the providers' records."""
     store = working_store(spark, data_dir, PLAYERS)
-    loads.load_players(store, player_records(spark, data_dir), now)
+    Loader(store, now).players(player_records(spark, data_dir)).commit()
     shown = ["source", "source_id", "name", "position", "team", "birth_date", "college"]
     return _after_load(store, PLAYERS).select("player_id", "stored_id", *shown, *AUDIT_COLUMNS)
 
@@ -92,7 +92,7 @@ def load_players(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME)
 def load_teams(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The teams dimension after adding the game feed's unseen clubs."""
     store = working_store(spark, data_dir, TEAMS)
-    loads.load_teams(store, _game_feed(spark, data_dir), now)
+    Loader(store, now).teams(_game_feed(spark, data_dir)).commit()
     shown = ["team_name", "abbreviation", "conference", "division"]
     return _after_load(store, TEAMS).select("team_id", "stored_id", *shown, *AUDIT_COLUMNS)
 
@@ -100,7 +100,7 @@ def load_teams(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) ->
 def load_games(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The games dimension after upserting the game feed, with both clubs' codes."""
     store = working_store(spark, data_dir, TEAMS, GAMES)
-    loads.load_games(store, _game_feed(spark, data_dir), now)
+    Loader(store, now).games(_game_feed(spark, data_dir)).commit()
     games, codes = _after_load(store, GAMES), store.read(TEAMS.name).select("team_id", "abbreviation")
     for side in ("home_team", "away_team"):
         games = lookup(games, codes.toDF(f"{side}_id", side), f"{side}_id", "left")
@@ -111,14 +111,14 @@ def load_games(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) ->
 def load_player_stats(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The stats table after upserting the stat feed."""
     store = working_store(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES)
-    loads.load_player_stats(store, read_table(spark, data_dir, STAT_FEED), now)
+    Loader(store, now).player_stats(read_table(spark, data_dir, STAT_FEED)).commit()
     return _after_load(store, PLAYER_STATS)
 
 
 def append_stat_rows(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The rows that bulk-inserting the stat feed adds to the stats table."""
     store = working_store(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES)
-    loads.append_stat_rows(store, read_table(spark, data_dir, STAT_FEED), now)
+    Loader(store, now).appended_stats(read_table(spark, data_dir, STAT_FEED)).commit()
     return store.read(PLAYER_STATS.name).where(F.col("stat_id") > store.version(PLAYER_STATS.name).id_floor)
 
 
@@ -127,7 +127,7 @@ def load_projections(
 ) -> DataFrame:
     """The projections table after upserting three weeks of projections made from the stat lines."""
     store = working_store(spark, data_dir, PROJECTIONS, PLAYERS)
-    loads.load_projections(store, read_table(spark, data_dir, STAT_LINES), now, season, week)
+    Loader(store, now).projections(read_table(spark, data_dir, STAT_LINES), season, week).commit()
     shown = [*PROJECTIONS.natural_key, "projected_points", "projected_value"]
     return _after_load(store, PROJECTIONS).select("stored_id", *shown, "updated_at")
 
@@ -135,7 +135,7 @@ def load_projections(
 def load_injuries(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The injuries table after upserting the fetched reports."""
     store = working_store(spark, data_dir, INJURIES, PLAYERS)
-    loads.load_injuries(store, read_table(spark, data_dir, PROVIDER_RESPONSES), now)
+    Loader(store, now).injuries(read_table(spark, data_dir, PROVIDER_RESPONSES)).commit()
     return _after_load(store, INJURIES).drop("injury_id", "created_at")
 
 
@@ -151,7 +151,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Run all loads strictly, and tell for each table whether it was loaded or rolled back."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    feeds = waiting_feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
+    feeds = _waiting_feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
     reports = daily.load_warehouse(store, feeds, now, season, week)
     outcomes = [(report.table_name, report.status, report.rows_loaded) for report in reports]
     return literal_rows(spark, outcomes, "table_name string, status string, rows_loaded bigint")
@@ -162,7 +162,7 @@ def daily_batch(
 ) -> DataFrame:
     """Run the daily job from raw files to warehouse, and count the rows of its main datasets."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    daily.daily_batch(store, waiting_feeds(spark, data_dir, landed_player_files(spark, data_dir)), now, season, week)
+    daily.daily_batch(store, _waiting_feeds(spark, data_dir, landed_player_files(spark, data_dir)), now, season, week)
     datasets = [daily.UNIFIED_PLAYERS, daily.POSITION_COUNTS, daily.MULTIPLE_SOURCES]
     datasets += [table.name for table in (PLAYERS, TEAMS, GAMES, PLAYER_STATS)]
     return warehouse.describe_tables(store, datasets).selectExpr("table_name AS dataset", "row_count")
@@ -182,7 +182,7 @@ def refresh_weekly_totals(spark: SparkSession, data_dir: str, now: datetime = LO
     return maintenance.refresh_weekly_totals(store, read_table(spark, data_dir, STAT_FEED), now)
 
 
-def waiting_feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> daily.Feeds:
+def _waiting_feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> daily.Feeds:
     """The given player files together with the data folder's other feeds."""
     others = read_tables(spark, data_dir, STAT_FEED, STAT_LINES, PROVIDER_RESPONSES)
     return daily.Feeds(player_files, _game_feed(spark, data_dir), *others)

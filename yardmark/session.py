@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -22,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Consumers checkpoint in every batch for weeks on end, so Spark has to tidy up behind them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -55,7 +60,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+def checkpoint_with_summary(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """Checkpoint ``rows`` and, in the same pass, compute SQL aggregates over all of them."""
+    summary = Observation()
+    saved = checkpoint(rows.observe(summary, *(F.expr(f"{sql} AS _{place}") for place, sql in enumerate(aggregates))))
+    values = summary.get
+    return saved, [values[f"_{place}"] for place in range(len(aggregates))]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
     Loops use this instead of ``checkpoint``, which inherits the size estimate of the plan it cuts:
@@ -63,20 +76,10 @@ def materialize(rows: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of one block. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for one block, then put the former ones back."""
@@ -93,8 +96,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts ``action(*arguments)`` on another thread, in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that short ones fill the gaps of long ones."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with background(spark) as start:
+        return [future.result() for future in [start(action) for action in actions]]

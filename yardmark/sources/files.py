@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -30,6 +31,15 @@ class Folder:
         matches = self._system.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The number of bytes at or under the root."""
+        return self._system.getContentSummary(self._at("")).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        target = self._at(new_name)
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            raise FileExistsError(f"{self.root}/{new_name}")
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._at(name))
         try:
@@ -39,15 +49,13 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Write a new file under a hidden name and rename it, so that it appears whole or not at all."""
-        target = self._at(name)
-        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
+        stream = self._system.create(self._at(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self.root}/{name}")
+        self.rename(draft, name)
 
     def _at(self, name: str):
         return self._path(f"{self.root}/{name}")

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import lookup, with_keys_of, without_keys_of
+from yardmark.operators.joins import lookup
 from yardmark.schemas import Table
-from yardmark.session import cached, concurrently
-from yardmark.sources.store import Change, Store
+from yardmark.session import checkpoint_with_summary, concurrently
+from yardmark.sources.store import FILE_COLUMN, Change, Store
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,13 @@ class Upsert:
     key_count: int
 
 
+class _Match(NamedTuple):
+    rows: DataFrame
+    row_count: int
+    stored_keys: DataFrame
+    files: list[str]
+
+
 def stage_upsert(
     store: Store, table: Table, rows: DataFrame, order: Sequence[str], updates: Sequence[str], at: Column
 ) -> Upsert:
@@ -35,21 +43,16 @@ def stage_upsert(
     rows stay untouched. Unseen keys are inserted with ids above the stored ones.
     """
     version = store.version(table.name)
-    with cached(merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)) as incoming:
-        keys = incoming.select(*table.natural_key)
-        (key_count, files), highest = concurrently(
-            store.spark, [lambda: _locate(store, table, keys), lambda: _id_ceiling(store, table)]
-        )
-        if not key_count:
-            return Upsert(Change(table.name, version.schema, [], based_on=version, id_floor=highest), 0)
-        stored = store.read(table.name, files)
-        matched = lookup(stored, keys, table.natural_key, "left_semi", nulls_match=True)
-        written = merge.new_rows(matched, incoming, table, highest)
-        removed = frozenset(files if updates else ())
-        if removed:
-            written = merge.apply_updates(stored, incoming, table, updates).unionByName(written)
-        change = replace(store.stage(table, written), removed=removed, based_on=version, id_floor=highest)
-        return Upsert(change, key_count)
+    incoming = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
+    match, highest = concurrently(
+        store.spark, [lambda: _match(store, table, incoming, table.natural_key), lambda: _id_ceiling(store, table)]
+    )
+    written = merge.new_rows(match.rows, match.stored_keys, table, highest)
+    removed = frozenset(match.files if updates else ())
+    if removed:
+        written = merge.apply_updates(store.read(table.name, match.files), match.rows, table, updates).union(written)
+    change = store.stage(table, written) if match.row_count else Change(table.name, version.schema, [])
+    return Upsert(replace(change, removed=removed, based_on=version, id_floor=highest), match.row_count)
 
 
 def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
@@ -58,23 +61,27 @@ def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callabl
     ``combine`` merges rows of the table's shape that share a natural key, and must leave rows that
     are merged already as they are.
     """
-    with cached(table.conform(partials)) as partials:
-        keys = partials.select(*table.natural_key).distinct()
-        return _stage_rewrite(store, table, keys, lambda stored: combine(stored.unionByName(partials)))
+    version = store.version(table.name)
+    partials, files = table.conform(partials), version.files
+    if not store.is_small(table.name):
+        partials, _, _, files = _match(store, table, table.conform(combine(partials)), table.natural_key)
+    change = store.stage(table, combine(store.read(table.name, files).union(partials)))
+    return replace(change, removed=frozenset(files), based_on=version)
 
 
 def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: DataFrame) -> Change:
     """Put ``rows`` in the place of all stored rows that match one of the distinct ``keys``."""
-
-    def swap(stored: DataFrame) -> DataFrame:
-        return without_keys_of(stored, keys, keys.columns).unionByName(table.conform(rows))
-
-    return _stage_rewrite(store, table, keys, swap)
+    version = store.version(table.name)
+    files = version.files
+    if not store.is_small(table.name):
+        keys, _, _, files = _match(store, table, keys, keys.columns)
+    kept = lookup(store.read(table.name, files), keys, keys.columns, "left_anti", nulls_match=True)
+    return replace(store.stage(table, kept.union(table.conform(rows))), removed=frozenset(files), based_on=version)
 
 
 def rows_with_keys(store: Store, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that match ``keys``. Few keys filter the scan; the table is not shuffled for them."""
-    return with_keys_of(store.read(table.name), keys, keys.columns)
+    """The stored rows that match one of the distinct ``keys``."""
+    return lookup(store.read(table.name), keys, keys.columns, "left_semi", nulls_match=True)
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:
@@ -89,25 +96,20 @@ def _id_ceiling(store: Store, table: Table) -> int:
     return max(found, version.id_floor or 0)
 
 
-def _stage_rewrite(store: Store, table: Table, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Change:
-    version = store.version(table.name)
-    files = _locate(store, table, keys)[1] if version.files else []
-    change = store.stage(table, rewrite(store.read(table.name, files)))
-    return replace(change, removed=frozenset(files), based_on=version)
-
-
-def _locate(store: Store, table: Table, keys: DataFrame) -> tuple[int, list[str]]:
-    """Count the distinct ``keys`` and find the table's files that hold any of them.
+def _match(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> _Match:
+    """Checkpoint ``rows``, and find which of their keys the table holds and in which files.
 
     The range of each key column is pushed into the search, so partitions and row groups outside
     it, such as the seasons and days that a batch does not mention, are not read.
     """
-    spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name in keys.columns)
-    key_count, *ranges = keys.selectExpr("count(*)", *spans).first()
-    if not key_count or not store.version(table.name).files:
-        return key_count, []
-    candidates = store.read(table.name, with_file=True)
-    for (name, kind), (low, high) in zip(keys.dtypes, ranges):
-        within = F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name in keys)
+    rows, (count, *ranges) = checkpoint_with_summary(rows, "count(*)", *spans)
+    if not count or not store.version(table.name).files:
+        return _Match(rows, count, rows.select(*keys).limit(0), [])
+    candidates = store.read(table.name, with_file=True).select(*keys, FILE_COLUMN)
+    for name, (low, high) in zip(keys, ranges):
+        within = F.col(name).between(F.lit(low).cast(table.types[name]), F.lit(high).cast(table.types[name]))
         candidates = candidates.where(within | F.isnull(name))
-    return key_count, store.files_of(table.name, lookup(candidates, keys, keys.columns, "left_semi", nulls_match=True))
+    found = lookup(candidates, rows.select(*keys), keys, "left_semi", nulls_match=True).distinct()
+    found, (uris,) = checkpoint_with_summary(found, f"collect_set({FILE_COLUMN})")
+    return _Match(rows, count, found.select(*keys), store.files_at(table.name, uris))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import first_and_last
 from yardmark.schemas import RAW_PLAYER_FILES, Table
-from yardmark.session import cached, concurrently
+from yardmark.session import checkpoint, concurrently
 from yardmark.sources.files import Folder, literal_rows
 from yardmark.sources.keyed_writes import stage_fold
 from yardmark.sources.store import Store
@@ -48,16 +48,16 @@ class RawZone:
         """Save one payload per object. Objects not named, or held in a later version, stay as they are."""
         self._store.create(OBJECT_INDEX)
         landing = f"l{uuid.uuid4().hex}"
-        with cached(objects) as objects:
-            lines = objects.select("bucket", "content").distinct()
-            entries = objects.withColumns({"landing": F.lit(landing), "digest": _digest("content")})
-            _, change = concurrently(
-                self.spark,
-                [
-                    lambda: lines.write.partitionBy("bucket").text(f"{self._payloads}/landing={landing}"),
-                    lambda: stage_fold(self._store, OBJECT_INDEX, entries, _latest_entries),
-                ],
-            )
+        objects = checkpoint(objects)
+        lines = objects.select("bucket", "content").distinct()
+        entries = objects.withColumns({"landing": F.lit(landing), "digest": _digest("content")})
+        _, change = concurrently(
+            self.spark,
+            [
+                lambda: lines.write.partitionBy("bucket").text(f"{self._payloads}/landing={landing}"),
+                lambda: stage_fold(self._store, OBJECT_INDEX, entries, _latest_entries),
+            ],
+        )
         self._store.commit(change)
 
     def objects(self) -> DataFrame:

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardmark.schemas import Table
@@ -28,6 +29,7 @@ from yardmark.sources.files import Folder, literal_rows
 FILE_COLUMN = "_file"
 
 _WRITE_FOLDER = "write="
+_SMALL_TABLE_FILES = 16
 _COMMIT_LOCK = threading.RLock()
 
 
@@ -69,6 +71,8 @@ class Change:
 class Store:
     """The tables under one root folder."""
 
+    small_table_bytes = 16 << 20
+
     def __init__(self, spark: SparkSession, root: str, frozen: dict | None = None):
         self.spark = spark
         self._folder = Folder(spark, root)
@@ -94,7 +98,7 @@ class Store:
         version = self.version(table)
         schema = StructType.fromJson(version.schema)
         files = version.files if files is None else files
-        own = [f"{self.root}/{table}/{name}" for name in files if name.startswith(_WRITE_FOLDER)]
+        own = [self._path(table, name) for name in files if name.startswith(_WRITE_FOLDER)]
         adopted = [name for name in files if not name.startswith(_WRITE_FOLDER)]
         scans = []
         if own:
@@ -106,17 +110,26 @@ class Store:
         columns = [f"`{name}`" for name in schema.names] + [f"_metadata.file_path AS {FILE_COLUMN}"] * with_file
         return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
 
-    def files_of(self, table: str, rows: DataFrame) -> list[str]:
-        """The files that hold ``rows``, which were read from the table ``with_file``."""
-        found = {_location(row[0]) for row in rows.select(FILE_COLUMN).distinct().collect()}
+    def files_at(self, table: str, uris: Iterable[str]) -> list[str]:
+        """The table's files behind the URIs that reading it ``with_file`` gave."""
+        found = set(map(_location, uris))
         found |= {_within_table(location) for location in found}
         return [name for name in self.version(table).files if name in found]
 
+    def is_small(self, table: str) -> bool:
+        """Whether rewriting the whole table costs less than searching it for the files to rewrite."""
+        files = self.version(table).files
+        sizes = (Folder(self.spark, self._path(table, name)).size() for name in files)
+        return len(files) <= _SMALL_TABLE_FILES and sum(sizes) <= self.small_table_bytes
+
     def stage(self, table: Table | str, rows: DataFrame) -> Change:
         """Write rows to append, in a declared table's shape and layout or, given a name, as they are."""
         name, partition_by = table, ()
         if isinstance(table, Table):
             name, partition_by, rows = table.name, table.partition_by, table.conform(rows)
+            if partition_by:
+                # Rebalancing gathers a partition's rows into full files, yet splits one that is too large.
+                rows = rows.hint("rebalance", *map(F.col, (*partition_by, *table.sort_by)))
             if table.sort_by:
                 rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
         folder = f"{self.root}/{name}/{_WRITE_FOLDER}w{uuid.uuid4().hex}"
@@ -184,6 +197,9 @@ class Store:
             self._folder.create_json(name, self._state())
         return Store(self.spark, self.root, frozen=self._folder.read_json(name))
 
+    def _path(self, table: str, name: str) -> str:
+        return f"{self.root}/{table}/{name}" if name.startswith(_WRITE_FOLDER) else name
+
     def _state(self) -> dict:
         if self._frozen is not None:
             return self._frozen

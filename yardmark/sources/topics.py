@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmark.schemas import TOPIC_MESSAGES
+from yardmark.sources.files import Folder
 from yardmark.vocabulary import GAME_EVENTS_TOPIC, INJURIES_TOPIC, PROJECTIONS_TOPIC, STATS_TOPIC, TRANSACTIONS_TOPIC
 
 # The topics on a broker. A topic's place here is part of its messages' ids, so add new ones at the end.
@@ -40,8 +42,19 @@ class FolderTopics:
     redelivery_horizon: str = "7 days"
 
     def publish(self, messages: DataFrame) -> None:
-        rows = TOPIC_MESSAGES.conform(messages).withColumn("destination", F.col("topic"))
-        rows.write.mode("append").partitionBy("destination").parquet(self.root)
+        """Publish the messages so that consumers see all of them or none."""
+        for _ in self.publish_in_parts(messages, F.lit(0), 1):
+            pass
+
+    def publish_in_parts(self, messages: DataFrame, part: Column, parts: int) -> Iterator[int]:
+        """Write all messages out of sight, then reveal one ``part``, numbered from 0, at each step."""
+        folder, publication = Folder(messages.sparkSession, self.root), uuid.uuid4().hex
+        rows = TOPIC_MESSAGES.conform(messages).withColumns({"part": part, "destination": F.col("topic")})
+        rows.write.partitionBy("part", "destination").parquet(f"{folder.root}/_draft-{publication}")
+        for number in range(parts):
+            if folder.exists(f"_draft-{publication}/part={number}"):
+                folder.rename(f"_draft-{publication}/part={number}", f"published-{publication}-{number}")
+            yield number
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a batch."""
@@ -50,7 +63,7 @@ class FolderTopics:
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
         folders = "*" if topics is None else "{" + ",".join(topics) + "}"
         messages = spark.readStream.schema(TOPIC_MESSAGES.ddl).parquet(
-            f"{self.root}/destination={folders}", recursiveFileLookup=True
+            f"{self.root}/published-*/destination={folders}", recursiveFileLookup=True
         )
         # The watermark runs on the time of reading, not on a time in the message. It therefore bounds
         # the ids that are remembered without ever finding a message too late.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardmark.feeds.messages import decode_envelopes, outcome_counts
 from yardmark.schemas import Table
-from yardmark.session import concurrently
+from yardmark.session import checkpoint, concurrently
 from yardmark.sources.store import Change, Store
 from yardmark.streaming import injury_alerts, live_games, logs, upserts
 from yardmark.streaming.runner import Consumer
@@ -24,6 +24,7 @@ def with_accounting(consumer: Consumer) -> Consumer:
     """Have a consumer also log, in the same commit, what became of every message of each batch."""
 
     def handle(store: Store, messages: DataFrame) -> list[Change]:
+        messages = checkpoint(messages)
         outcomes = outcome_counts(decode_envelopes(messages))
         changes, tally = concurrently(
             store.spark, [lambda: consumer.handle(store, messages), lambda: store.stage(BATCH_OUTCOMES, outcomes)]

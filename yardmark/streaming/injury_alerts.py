@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.feeds.injuries import polled_statuses
-from yardmark.feeds.messages import ARRIVAL_ORDER, decode_envelopes
+from yardmark.feeds.messages import ARRIVAL_ORDER, decode_envelopes, is_injury_poll
 from yardmark.functions import documents
 from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import first_and_last, with_next, with_previous
 from yardmark.schemas import Table
-from yardmark.session import cached, concurrently
-from yardmark.sources.keyed_writes import rows_with_keys, stage_fold, stage_key_replacement
+from yardmark.session import checkpoint, concurrently
+from yardmark.sources.keyed_writes import rows_with_keys, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
 from yardmark.vocabulary import GAME_EVENTS_TOPIC, INJURIES_TOPIC
@@ -67,22 +67,19 @@ def read_follow_ups(store: Store) -> DataFrame:
 def _raise_status_alerts(store: Store, messages: DataFrame) -> list[Change]:
     """Compare each report with the one before it in the batch or, failing that, with the saved last one."""
     status = F.struct("game_status")
-    with cached(LAST_STATUSES.conform(polled_statuses(decode_envelopes(messages)))) as reports:
-        in_batch = with_previous(reports.withColumn("status", status), ["source_id"], ARRIVAL_ORDER, "status", "before")
-        saved = store.read(LAST_STATUSES.name).select("source_id", status.alias("saved"))
-        alerts = (
-            lookup(in_batch, saved, "source_id", "left")
-            .withColumn("before", F.coalesce("before", "saved"))
-            .where("before IS NOT NULL AND NOT before.game_status <=> game_status")
-            .selectExpr("*", "before.game_status AS old_status", "game_status AS new_status")
-        )
-        return concurrently(
-            store.spark,
-            [
-                lambda: store.stage(STATUS_CHANGES, alerts),
-                lambda: stage_fold(store, LAST_STATUSES, _last_statuses(reports), _last_statuses),
-            ],
-        )
+    reports = checkpoint(LAST_STATUSES.conform(polled_statuses(decode_envelopes(messages))))
+    in_batch = with_previous(reports.withColumn("status", status), ["source_id"], ARRIVAL_ORDER, "status", "before")
+    saved = store.read(LAST_STATUSES.name).select("source_id", status.alias("saved"))
+    alerts = (
+        lookup(in_batch, saved, "source_id", "left")
+        .withColumn("before", F.coalesce("before", "saved"))
+        .where("before IS NOT NULL AND NOT before.game_status <=> game_status")
+        .selectExpr("*", "before.game_status AS old_status", "game_status AS new_status")
+    )
+    return concurrently(
+        store.spark,
+        [lambda: store.stage(STATUS_CHANGES, alerts), lambda: stage_fold(store, LAST_STATUSES, reports, _last_statuses)],
+    )
 
 
 def _last_statuses(reports: DataFrame) -> DataFrame:
@@ -91,25 +88,27 @@ def _last_statuses(reports: DataFrame) -> DataFrame:
 
 def _pair_follow_ups(store: Store, messages: DataFrame) -> list[Change]:
     """Pair the batch's incidents, and pair again the saved ones that its reports could be closer to."""
-    injury_polls = decode_envelopes(messages.where(F.col("topic") == INJURIES_TOPIC)).where("sent_at IS NOT NULL")
-    events = decode_envelopes(messages.where(F.col("topic") == GAME_EVENTS_TOPIC)).where("sent_at IS NOT NULL")
-    named = events.where("event_type = 'injury'").withColumns(
+    is_incident = (F.col("topic") == GAME_EVENTS_TOPIC) & (F.col("event_type") == "injury")
+    timed = decode_envelopes(messages).where("sent_at IS NOT NULL").drop("payload")
+    relevant = checkpoint(timed.where(is_incident | is_injury_poll()))
+    new_reports = POLLED_REPORTS.conform(polled_statuses(relevant))
+    named = relevant.where(is_incident).withColumns(
         {"source_id": documents.member("data", "player_id", "string"), "injured_at": F.col("sent_at")}
     )
-    with (
-        cached(POLLED_REPORTS.conform(polled_statuses(injury_polls))) as new_reports,
-        cached(INCIDENTS.conform(named.where("source_id IS NOT NULL"))) as new_incidents,
-    ):
-        incidents = new_incidents.union(rows_with_keys(store, INCIDENTS, new_reports.select("source_id")))
-        reports = new_reports.union(rows_with_keys(store, POLLED_REPORTS, new_incidents.select("source_id")))
-        with cached(_with_follow_up(incidents, reports)) as paired:
-            return concurrently(
-                store.spark,
-                [
-                    lambda: store.stage(POLLED_REPORTS, new_reports),
-                    lambda: stage_key_replacement(store, INCIDENTS, paired.select("message_id"), paired),
-                ],
-            )
+    new_incidents = INCIDENTS.conform(named.where("source_id IS NOT NULL"))
+    incidents = new_incidents.union(rows_with_keys(store, INCIDENTS, new_reports.select("source_id").distinct()))
+    reports = new_reports.union(rows_with_keys(store, POLLED_REPORTS, new_incidents.select("source_id").distinct()))
+    return concurrently(
+        store.spark,
+        [
+            lambda: store.stage(POLLED_REPORTS, new_reports),
+            lambda: stage_fold(store, INCIDENTS, _with_follow_up(incidents, reports), _earliest_follow_ups),
+        ],
+    )
+
+
+def _earliest_follow_ups(incidents: DataFrame) -> DataFrame:
+    return incidents.groupBy("message_id", "game_id", "source_id", "injured_at").agg(F.min("follow_up").alias("follow_up"))
 
 
 def _with_follow_up(incidents: DataFrame, reports: DataFrame) -> DataFrame:
@@ -120,7 +119,7 @@ def _with_follow_up(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     )
     found = with_next(timeline, ["source_id"], ["sent_at", "is_report", "message_id"], "report", "next_report")
     in_time = F.expr(f"IF(next_report.sent_at <= injured_at + {FOLLOW_UP_WINDOW}, next_report, NULL)")
-    return INCIDENTS.conform(found.where("NOT is_report").withColumn("follow_up", F.least("follow_up", in_time)))
+    return found.where("NOT is_report").withColumn("follow_up", in_time)
 
 
 STATUS_CHANGES_CONSUMER = Consumer(

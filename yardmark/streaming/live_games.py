@@ -13,7 +13,7 @@ from yardmark.functions.values import present, rounded
 from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import time_slot
 from yardmark.schemas import PLAYERS, Table
-from yardmark.session import cached, concurrently
+from yardmark.session import checkpoint, concurrently
 from yardmark.sources.keyed_writes import stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.logs import not_yet_logged
@@ -90,7 +90,7 @@ def _update_scoreboard(store: Store, messages: DataFrame) -> list[Change]:
         F.lit(1).alias("event_count"),
         F.col("sent_at").alias("last_event_at"),
     )
-    return [stage_fold(store, SCOREBOARD, _merge_scores(events), _merge_scores)]
+    return [stage_fold(store, SCOREBOARD, events, _merge_scores)]
 
 
 def _merge_scores(states: DataFrame) -> DataFrame:
@@ -112,12 +112,12 @@ def _update_points(store: Store, messages: DataFrame) -> list[Change]:
         )
         .where(present("game_id", "source_id"))
     )
-    with cached(plays.distinct()) as distinct, cached(not_yet_logged(store, COUNTED_PLAYS, distinct)) as fresh:
-        totals = _add_points(fresh.withColumn("play_count", F.lit(1)))
-        return concurrently(
-            store.spark,
-            [lambda: store.stage(COUNTED_PLAYS, fresh), lambda: stage_fold(store, LIVE_POINTS, totals, _add_points)],
-        )
+    fresh = checkpoint(not_yet_logged(store, COUNTED_PLAYS, checkpoint(plays.distinct())))
+    counted = fresh.withColumn("play_count", F.lit(1))
+    return concurrently(
+        store.spark,
+        [lambda: store.stage(COUNTED_PLAYS, fresh), lambda: stage_fold(store, LIVE_POINTS, counted, _add_points)],
+    )
 
 
 def _add_points(totals: DataFrame) -> DataFrame:

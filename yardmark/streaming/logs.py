@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from yardmark.feeds import messages as feed
 from yardmark.feeds.injuries import dead_letter_messages
-from yardmark.operators.joins import without_keys_of
+from yardmark.operators.joins import lookup
 from yardmark.schemas import PLAYERS, Table
-from yardmark.session import cached
+from yardmark.session import checkpoint
 from yardmark.sources.keyed_writes import rows_with_keys, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
@@ -98,8 +98,9 @@ TOPIC_TRAFFIC = Table(
 
 
 def not_yet_logged(store: Store, log: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose natural key the log lacks. Of the log, only the key columns are scanned."""
-    return without_keys_of(rows, rows_with_keys(store, log, rows.select(*log.natural_key)), log.natural_key)
+    """Of rows with distinct natural keys, those that the log lacks. Only its key columns are scanned."""
+    logged = rows_with_keys(store, log, rows.select(*log.natural_key)).select(*log.natural_key)
+    return lookup(rows, logged, log.natural_key, "left_anti")
 
 
 def _typed_log(name: str, topic: str, table: Table, transform: Callable[[DataFrame], DataFrame]) -> Consumer:
@@ -114,8 +115,8 @@ def _keep_dead_letters(store: Store, messages: DataFrame) -> list[Change]:
 
 
 def _pass_first_copies(store: Store, messages: DataFrame) -> list[Change]:
-    with cached(feed.first_copies(messages)) as copies:
-        return [store.stage(CLEAN_MESSAGES, not_yet_logged(store, CLEAN_MESSAGES, copies))]
+    copies = checkpoint(feed.first_copies(messages))
+    return [store.stage(CLEAN_MESSAGES, not_yet_logged(store, CLEAN_MESSAGES, copies))]
 
 
 def _count_traffic(store: Store, messages: DataFrame) -> list[Change]:
@@ -127,7 +128,7 @@ def _count_traffic(store: Store, messages: DataFrame) -> list[Change]:
         "1 AS message_count",
         "timestampdiff(MICROSECOND, sent_at, received_at) / 1e6 AS max_delay_seconds",
     ).withColumn("late_count", (F.col("max_delay_seconds") > LATE_AFTER_SECONDS).cast("int"))
-    return [stage_fold(store, TOPIC_TRAFFIC, _add_traffic(singles), _add_traffic)]
+    return [stage_fold(store, TOPIC_TRAFFIC, singles, _add_traffic)]
 
 
 def _add_traffic(hours: DataFrame) -> DataFrame:

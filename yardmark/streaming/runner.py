@@ -16,15 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yardmark.functions.documents import allow_repeated_keys
 from yardmark.schemas import Table
-from yardmark.session import cached, settings
+from yardmark.session import settings
 from yardmark.sources.store import Change, Store
 from yardmark.sources.topics import FolderTopics, Transport
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A task of a replayed batch is not worth starting for fewer messages than this.
+_MESSAGES_PER_TASK = 5000
+
+# A stateful stream fixes these for itself. The batch jobs inside it take the session's own instead.
+_BATCH_SETTINGS = (_PARTITIONS, "spark.sql.adaptive.enabled")
+
+# Held while the session carries the settings that starting streams copy from it.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Consumer:
-    """Turns batches of messages from ``topics``, or from all if None, into changes to its ``tables``."""
+    """Turns batches of messages from ``topics``, or from all if None, into changes to its ``tables``.
+
+    ``handle`` has to read its batch exactly once, so it checkpoints what it needs more often.
+    """
 
     name: str
     topics: tuple[str, ...] | None
@@ -39,9 +54,10 @@ def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id:
         # Spark still expects the batch to be read, since that is what saves the ids it has seen.
         messages.write.format("noop").mode("append").save()
         return
-    # A stateful stream turns adaptive execution off, but the batch jobs inside need it for skewed joins.
-    with settings(messages.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(messages):
-        changes = consumer.handle(store, messages) if messages.count() else ()
+    with _STARTING:
+        own = {key: store.spark.conf.get(key) for key in _BATCH_SETTINGS}
+    with settings(messages.sparkSession, own):
+        changes = consumer.handle(store, messages)
     store.commit(*changes, progress={consumer.name: batch_id})
 
 
@@ -50,20 +66,33 @@ class ConsumerGroup:
 
     With an ``interval`` such as "30 seconds" they keep polling; without, they end once they have
     applied what was waiting. Checkpoints lie in the store, beside the tables that they belong to.
+    ``partitions`` fixes, on a consumer's first start, how many tasks remember the ids it has seen.
     """
 
-    def __init__(self, consumers: Sequence[Consumer], transport: Transport, store: Store, interval: str | None = None):
+    def __init__(
+        self,
+        consumers: Sequence[Consumer],
+        transport: Transport,
+        store: Store,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ):
         self._consumers = consumers
         self._transport = transport
         self._store = store
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # Remembered ids expire with the next batch of messages; batches just for that are not worth it.
+        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if partitions:
+            self._settings[_PARTITIONS] = str(partitions)
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> ConsumerGroup:
+        # Batches belong to a copy of the session, yet are also planned in joins with the store's tables.
+        allow_repeated_keys(self._store.spark)
         self._store.create(*{table.name: table for consumer in self._consumers for table in consumer.tables}.values())
         try:
-            # Remembered ids expire with the next batch of messages; batches just for that are not worth it.
-            with settings(self._store.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            with _STARTING, settings(self._store.spark, self._settings):
                 for consumer in self._consumers:
                     self.queries.append(self._start(consumer))
         except BaseException:
@@ -95,9 +124,9 @@ class ConsumerGroup:
         )
 
 
-def drain(consumers: Sequence[Consumer], transport: Transport, store: Store) -> None:
+def drain(consumers: Sequence[Consumer], transport: Transport, store: Store, partitions: int | None = None) -> None:
     """Resume the consumers where they stopped, apply all waiting messages and stop again."""
-    with ConsumerGroup(consumers, transport, store) as group:
+    with ConsumerGroup(consumers, transport, store, partitions=partitions) as group:
         group.wait()
 
 
@@ -108,18 +137,9 @@ def replay(messages: DataFrame, consumers: Sequence[Consumer], topics: FolderTop
     """
     if all(consumer.topics for consumer in consumers):
         messages = messages.where(F.col("topic").isin([topic for consumer in consumers for topic in consumer.topics]))
-    for span in arrival_spans(messages, batches):
-        topics.publish(span)
-        drain(consumers, topics, store)
-
-
-def arrival_spans(messages: DataFrame, count: int) -> list[DataFrame]:
-    """Split messages into at most ``count`` consecutive spans of arrival time."""
-    shares = [index / count for index in range(1, count + 1)]
-    cuts = messages.agg(F.percentile_approx("received_at", shares).cast("array<string>")).first()[0] or []
-    spans = []
-    for cut in dict.fromkeys(cuts[:-1]):
-        arrived = F.col("received_at") <= F.lit(cut).cast("timestamp_ntz")
-        spans.append(messages.where(arrived))
-        messages = messages.where(~arrived)
-    return [*spans, messages]
+    ends = F.percentile_approx("received_at", [(index + 1) / batches for index in range(batches)], 100 * batches)
+    count, cuts = messages.agg(F.count("*"), ends.cast("array<string>")).first()
+    span = F.expr(" + ".join(["0", *(f"int(received_at > TIMESTAMP_NTZ '{cut}')" for cut in (cuts or [])[:-1])]))
+    partitions = min(count // batches // _MESSAGES_PER_TASK + 1, int(store.spark.conf.get(_PARTITIONS)))
+    for _ in topics.publish_in_parts(messages, span, batches):
+        drain(consumers, topics, store, partitions)
