@@ -26,16 +26,18 @@ from yardmark.vocabulary import ALL_POSITIONS, PROJECTION_SOURCES
 PLAYER_WEEK = ["player_id", "season", "week"]
 
 
-def upcoming_projections(
+def projection_listing(
     projections: DataFrame, players: DataFrame, teams: DataFrame, season: int, week: int, position: str = ALL_POSITIONS
 ) -> DataFrame:
-    """Every source's projection rows for the week after ``week``, highest points first."""
+    """Every source's projection rows for the week after ``week``, with the players as reports show them."""
     shown = join_team_names(filter_position(players, position), teams)
-    return (
-        join_players(filter_period(projections, season, upcoming_week(week)), shown)
-        .orderBy(F.desc_nulls_first("projected_points"), "player_name", "projection_id")
-        .select(*SHOWN_PLAYER, "source", "projected_points", "stat_category", "projected_value")
-    )
+    return join_players(filter_period(projections, season, upcoming_week(week)), shown)
+
+
+def upcoming_projections(listing: DataFrame) -> DataFrame:
+    """A ``projection_listing`` for display: rows without points first, then from the highest down."""
+    ordered = listing.orderBy(F.desc_nulls_first("projected_points"), "player_name", "projection_id")
+    return ordered.select(*SHOWN_PLAYER, "source", "projected_points", "stat_category", "projected_value")
 
 
 def source_forecasts(projections: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +47,7 @@ def source_forecasts(projections: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def projection_pivot(listing: DataFrame, sources: Sequence[str] | None = PROJECTION_SOURCES) -> DataFrame:
-    """``upcoming_projections`` with a column per source. None looks the sources up, in an extra pass."""
+    """A ``projection_listing`` with a column per source. None looks the sources up, in an extra pass."""
     forecasts = source_forecasts(listing, SHOWN_PLAYER)
     return forecasts.groupBy(*SHOWN_PLAYER).pivot("source", sources and list(sources)).max("forecast")
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.analytics.teams import game_sides
 from yardmark.operators.joins import lookup
-from yardmark.session import materialize
+from yardmark.session import checkpoint, checkpoint_with_summary, materialize
 
 AVERAGE_STRENGTH = 100.0
 INITIAL_ELO = 1500.0
 ELO_SCALE = 400
 
+_WEEKS_PER_CHECKPOINT = 5
+
 
 def team_strength_ratings(
     games: DataFrame, prior_games: int = 4, tolerance: float = 1e-7, max_iterations: int = 500
@@ -30,58 +30,130 @@ def team_strength_ratings(
     meetings = materialize(
         game_sides(games)
         .groupBy(*team, "opponent_id")
-        .agg(F.count("*").alias("meetings"), F.expr("sum(scored - conceded) AS margin"))
+        .agg(F.expr("count(*) AS meetings"), F.expr("sum(scored - conceded) AS margin"))
     )
-    state = (
-        meetings.groupBy(*team)
-        .agg(F.sum("meetings").alias("game_count"), F.sum("margin").alias("margin"))
-        .selectExpr("*", f"game_count + {prior_games} AS weight", "0D AS lead", "double(margin) AS residual")
-        .selectExpr("*", "residual / weight AS direction")
+    records = meetings.groupBy(*team).agg(F.expr("sum(meetings) AS game_count"), F.expr("sum(margin) AS margin"))
+    state = records.selectExpr(
+        *team, f"game_count + {prior_games} weight", "0D lead", "double(margin) residual", "residual / weight direction"
     )
-    sums = [
-        "sum(residual * residual / weight)",
-        "sum(direction * pull)",
-        "sum(residual * pull / weight)",
-        "sum(pull * pull / weight)",
-        "coalesce(max(abs(residual)), 0)",
-    ]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("weight", "lead", "residual", "direction", "pull")]
     for _ in range(max_iterations):
         opponents = state.selectExpr("season", "team_id AS opponent_id", "direction")
-        faced = lookup(meetings, opponents, ["season", "opponent_id"]).groupBy(*team)
-        pulled = state.join(faced.agg(F.expr("sum(meetings * direction) AS faced")), team)
-        state = materialize(pulled.withColumn("pull", F.expr("weight * direction - faced")).drop("faced"))
-        size, curvature, overlap, pull_size, worst = state.selectExpr(*sums).first()
+        faced = lookup(meetings, opponents, ["season", "opponent_id"]).selectExpr(*team, "-meetings * direction pull")
+        parts = state.selectExpr("*", "weight * direction AS pull").unionByName(faced, allowMissingColumns=True)
+        state, (worst, size, curvature, overlap, pull_size) = checkpoint_with_summary(
+            parts.groupBy(*team).agg(*totals),
+            "coalesce(max(abs(residual)), 0)",
+            "sum(residual * residual / weight)",
+            "sum(direction * pull)",
+            "sum(residual * pull / weight)",
+            "sum(pull * pull / weight)",
+        )
         if worst <= tolerance * prior_games:
-            rating = (F.col("lead") + AVERAGE_STRENGTH).alias("rating")
-            return state.select(*team, "game_count", F.expr("margin / game_count AS avg_margin"), rating)
+            rated = records.join(state, team)
+            return rated.selectExpr(*team, "game_count", "margin / game_count avg_margin", f"{AVERAGE_STRENGTH}D + lead rating")
         step = size / curvature
         # The size of the next residual follows from this pass's sums, which saves a second pass.
         carry = max(size - 2 * step * overlap + step * step * pull_size, 0.0) / size
-        state = state.withColumns(
-            {"lead": F.expr(f"lead + {step!r}D * direction"), "residual": F.expr(f"residual - {step!r}D * pull")}
-        ).withColumn("direction", F.expr(f"residual / weight + {carry!r}D * direction"))
+        residual = f"(residual - {step!r}D * pull)"
+        state = state.selectExpr(
+            *team,
+            "weight",
+            f"lead + {step!r}D * direction AS lead",
+            f"{residual} AS residual",
+            f"{residual} / weight + {carry!r}D * direction AS direction",
+        )
     raise ArithmeticError(f"The ratings did not settle within {max_iterations} iterations.")
 
 
-def team_elo_ratings(games: DataFrame, k_factor: float = 20.0) -> DataFrame:
-    """Each team's Elo rating before and after every week in which it played, across seasons."""
-    meetings = materialize(
+def team_elo_ratings(games: DataFrame, k_factor: float = 20.0, lane_opponents: int = 100_000) -> DataFrame:
+    """Each team's Elo rating before and after every week in which it played, across seasons.
+
+    Weeks follow one another, but all games of a week are rated at once, in a single shuffle that
+    takes each team's rating to its opponents. Only the calendar is collected. A team with more than
+    ``lane_opponents`` opponents in a week, as a placeholder id can have, is split over several tasks.
+    """
+    meetings, (calendar,) = checkpoint_with_summary(
         game_sides(games)
         .where("week IS NOT NULL")
         .groupBy("season", "week", "team_id", "opponent_id")
-        .agg(F.count("*").alias("meetings"), F.expr("sum(sign(scored - conceded) + 1) / 2 AS result"))
+        .agg(F.expr("count(*) AS meetings"), F.expr("sum(sign(conceded - scored) + 1) / 2 AS opponent_result")),
+        "sort_array(collect_set(array(season, week)))",
+    )
+    weeks = f"from_json('{calendar}', 'array<array<int>>')"
+    meetings = meetings.withColumn("step", F.expr(f"int(array_position({weeks}, array(season, week))) - 1"))
+    played = meetings.groupBy("team_id", "season", "week", "step").count()
+    lanes, (crowded,) = checkpoint_with_summary(
+        played.groupBy("team_id").agg(F.expr(f"ceil(max(count) / {lane_opponents}) AS lanes")), "max(lanes) > 1"
+    )
+    fixtures = materialize(_in_lanes(meetings, lanes).sortWithinPartitions("step"))
+
+    rows = _lane_ratings(lanes.selectExpr("*", f"{INITIAL_ELO}D AS rating", "CAST(array() AS ARRAY<DOUBLE>) AS trail"))
+    steps = range(len(calendar) + 1)
+    for first in steps[::_WEEKS_PER_CHECKPOINT]:
+        span = steps[first : first + _WEEKS_PER_CHECKPOINT]
+        rows = rows.unionByName(fixtures.where(f"step BETWEEN {span[0]} AND {span[-1]}"), allowMissingColumns=True)
+        for _ in span:
+            rows = _play_week(rows, k_factor)
+            if crowded:
+                rows = _settle_lanes(checkpoint(rows), k_factor)
+        rows = checkpoint(rows)
+    trails = rows.where("rating IS NOT NULL AND lane = 0").select("team_id", "trail")
+    return played.join(trails, "team_id").selectExpr(
+        "team_id", "season", "week", "trail[step] AS rating_before", "trail[step + 1] AS rating_after"
+    )
+
+
+def _in_lanes(meetings: DataFrame, lanes: DataFrame) -> DataFrame:
+    both = lookup(lookup(meetings, lanes, "team_id"), lanes.toDF("opponent_id", "opponent_lanes"), "opponent_id")
+    return both.selectExpr(
+        "* EXCEPT (season, week, lanes, opponent_lanes)",
+        "pmod(hash(opponent_id), lanes) AS lane",
+        "pmod(hash(team_id), opponent_lanes) AS opponent_lane",
     )
-    calendar = sorted(meetings.select("season", "week").distinct().collect())
-    ratings = meetings.select("team_id").distinct().withColumn("rating_after", F.lit(INITIAL_ELO))
-    history = []
-    for season, week in calendar:
-        played = meetings.where(f"season = {season} AND week = {week}")
-        faced = lookup(played, ratings.selectExpr("team_id AS opponent_id", "rating_after AS opposed"), "opponent_id")
-        both = ratings.selectExpr("team_id", "rating_after AS rating_before").join(faced, "team_id", "left")
-        ratings = materialize(
-            both.groupBy("team_id", "rating_before")
-            .agg(F.expr(f"sum(result - meetings / (1 + pow(10, (opposed - rating_before) / {ELO_SCALE}))) AS gain"))
-            .selectExpr("*", f"rating_before + {k_factor}D * coalesce(gain, 0) AS rating_after")
+
+
+def _lane_ratings(teams: DataFrame) -> DataFrame:
+    """A copy of each team's rating for every one of its lanes."""
+    return teams.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane", "double(NULL) AS opposed")
+
+
+def _gain(k_factor: float) -> str:
+    """What a result brings a team whose own rating is ``own``."""
+    return f"{k_factor}D * (opponent_result - meetings / (1 + pow(10, (opposed - own) / {ELO_SCALE})))"
+
+
+def _play_week(rows: DataFrame, k_factor: float) -> DataFrame:
+    """Add last week's results to the ratings, and turn this week's fixtures into results for the opponents.
+
+    A lane holds its team's ``rating`` with the ``trail`` of earlier ones, the fixtures that wait for
+    their ``step``, and results, which bear the rating that they were gained against as ``opposed``.
+    """
+    lane = "OVER (PARTITION BY team_id, lane)"
+    return (
+        rows.selectExpr("*", f"max(rating) {lane} AS own", f"step = max(array_size(trail)) {lane} AS due")
+        .selectExpr("*", f"sum(coalesce(rating, {_gain(k_factor)})) {lane} AS updated")
+        .where("opposed IS NULL")
+        .selectExpr(
+            "* EXCEPT (team_id, lane, rating, trail, opposed, own, due, updated)",
+            "IF(due, opponent_id, team_id) AS team_id",
+            "IF(due, opponent_lane, lane) AS lane",
+            "IF(due, updated, NULL) AS opposed",
+            "IF(rating IS NULL, NULL, updated) AS rating",
+            "concat(trail, array(updated)) AS trail",
+        )
+    )
+
+
+def _settle_lanes(rows: DataFrame, k_factor: float) -> DataFrame:
+    """Add up the results across each team's lanes, which on their own see only a part of them."""
+    teams = (
+        rows.selectExpr("*", "max(rating) OVER (PARTITION BY team_id, lane) AS own")
+        .groupBy("team_id")
+        .agg(
+            F.expr(f"max(rating) + coalesce(sum({_gain(k_factor)}), 0) AS rating"),
+            F.expr("max(trail) AS trail"),
+            F.expr("max(lanes) AS lanes"),
         )
-        history.append(ratings.where("gain IS NOT NULL").selectExpr("team_id", f"{season} season", f"{week} week", "rating_before", "rating_after"))
-    return reduce(DataFrame.union, history)
+    )
+    return _lane_ratings(teams).unionByName(rows.where("rating IS NULL AND opposed IS NULL"), allowMissingColumns=True)

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from yardmark.feeds.players import multi_source_players, position_counts, stamp_processed_at, unify_players
 from yardmark.functions.values import time_literal
 from yardmark.plans.loads import Loader, LoadReport
-from yardmark.schemas import CORE_TABLES
+from yardmark.schemas import CORE_TABLES, PROVIDER_RESPONSES, STAT_FEED, STAT_LINES, UNIFIED_GAMES
 from yardmark.session import background, checkpoint, concurrently
+from yardmark.sources.files import read_feed
 from yardmark.sources.store import Store
 
 UNIFIED_PLAYERS = "unified_players"
@@ -31,6 +32,12 @@ class Feeds:
     responses: DataFrame
 
 
+def read_feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> Feeds:
+    """The given player files with a data folder's other feeds. A feed that is missing has no rows."""
+    tables = UNIFIED_GAMES, STAT_FEED, STAT_LINES, PROVIDER_RESPONSES
+    return Feeds(player_files, *(read_feed(spark, data_dir, table) for table in tables))
+
+
 def publish_unified_players(store: Store, records: DataFrame, now: datetime) -> None:
     """Replace the unified player snapshot and its two summaries, in one commit."""
     datasets = {
@@ -53,7 +60,9 @@ def load_warehouse(
     return _run_loads(store, unify_players(feeds.player_files), feeds, now, season, week, strict)
 
 
-def daily_batch(store: Store, feeds: Feeds, now: datetime, season: int, week: int) -> list[LoadReport]:
+def daily_batch(
+    store: Store, feeds: Feeds, now: datetime, season: int, week: int, strict: bool = False
+) -> list[LoadReport]:
     """Publish the unified players, then load every table, setting bad rows aside.
 
     ``now`` identifies the run: calling again with the same time, after a failure or a success,
@@ -61,7 +70,7 @@ def daily_batch(store: Store, feeds: Feeds, now: datetime, season: int, week: in
     """
     records = checkpoint(unify_players(feeds.player_files))
     publish_unified_players(store, records, now)
-    return _run_loads(store, records, feeds, now, season, week, strict=False)
+    return _run_loads(store, records, feeds, now, season, week, strict)
 
 
 def _run_loads(

@@ -5,8 +5,8 @@ WITH
 , updates AS (
     SELECT received_at, message_id, item.key::INT AS place, source,
            item.value ->> 'player_id' AS source_id, item.value ->> 'stat_category' AS stat_category,
-           TRY_CAST((item.value -> 'season')::VARCHAR AS INT) AS season,
-           TRY_CAST((item.value -> 'week')::VARCHAR AS INT) AS week,
+           IF(json_type(item.value, 'season') LIKE '%BIGINT', item.value ->> 'season', NULL)::INT AS season,
+           IF(json_type(item.value, 'week') LIKE '%BIGINT', item.value ->> 'week', NULL)::INT AS week,
            TRY_CAST((item.value -> 'projected_points')::VARCHAR AS DOUBLE) AS points,
            TRY_CAST((item.value -> 'projected_value')::VARCHAR AS DOUBLE) AS amount
     FROM envelopes, json_each(data) AS item

@@ -29,7 +29,7 @@ from yardmark.schemas import (
     WAREHOUSE,
     Table,
 )
-from yardmark.sources.files import literal_rows, read_table, read_tables, scan_parquet_prefix, table_path
+from yardmark.sources.files import literal_rows, read_feed, read_table, read_tables
 from yardmark.sources.store import Store
 
 PLAYER_SEARCH = """
@@ -92,7 +92,7 @@ def load_players(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME)
 def load_teams(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The teams dimension after adding the game feed's unseen clubs."""
     store = working_store(spark, data_dir, TEAMS)
-    Loader(store, now).teams(_game_feed(spark, data_dir)).commit()
+    Loader(store, now).teams(read_feed(spark, data_dir, UNIFIED_GAMES)).commit()
     shown = ["team_name", "abbreviation", "conference", "division"]
     return _after_load(store, TEAMS).select("team_id", "stored_id", *shown, *AUDIT_COLUMNS)
 
@@ -100,7 +100,7 @@ def load_teams(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) ->
 def load_games(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The games dimension after upserting the game feed, with both clubs' codes."""
     store = working_store(spark, data_dir, TEAMS, GAMES)
-    Loader(store, now).games(_game_feed(spark, data_dir)).commit()
+    Loader(store, now).games(read_feed(spark, data_dir, UNIFIED_GAMES)).commit()
     games, codes = _after_load(store, GAMES), store.read(TEAMS.name).select("team_id", "abbreviation")
     for side in ("home_team", "away_team"):
         games = lookup(games, codes.toDF(f"{side}_id", side), f"{side}_id", "left")
@@ -151,7 +151,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Run all loads strictly, and tell for each table whether it was loaded or rolled back."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    feeds = _waiting_feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
+    feeds = daily.read_feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
     reports = daily.load_warehouse(store, feeds, now, season, week)
     outcomes = [(report.table_name, report.status, report.rows_loaded) for report in reports]
     return literal_rows(spark, outcomes, "table_name string, status string, rows_loaded bigint")
@@ -162,7 +162,8 @@ def daily_batch(
 ) -> DataFrame:
     """Run the daily job from raw files to warehouse, and count the rows of its main datasets."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    daily.daily_batch(store, _waiting_feeds(spark, data_dir, landed_player_files(spark, data_dir)), now, season, week)
+    feeds = daily.read_feeds(spark, data_dir, landed_player_files(spark, data_dir))
+    daily.daily_batch(store, feeds, now, season, week)
     datasets = [daily.UNIFIED_PLAYERS, daily.POSITION_COUNTS, daily.MULTIPLE_SOURCES]
     datasets += [table.name for table in (PLAYERS, TEAMS, GAMES, PLAYER_STATS)]
     return warehouse.describe_tables(store, datasets).selectExpr("table_name AS dataset", "row_count")
@@ -182,16 +183,6 @@ def refresh_weekly_totals(spark: SparkSession, data_dir: str, now: datetime = LO
     return maintenance.refresh_weekly_totals(store, read_table(spark, data_dir, STAT_FEED), now)
 
 
-def _waiting_feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> daily.Feeds:
-    """The given player files together with the data folder's other feeds."""
-    others = read_tables(spark, data_dir, STAT_FEED, STAT_LINES, PROVIDER_RESPONSES)
-    return daily.Feeds(player_files, _game_feed(spark, data_dir), *others)
-
-
-def _game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_parquet_prefix(spark, table_path(data_dir, UNIFIED_GAMES), UNIFIED_GAMES.ddl)
-
-
 def _after_load(store: Store, table: Table) -> DataFrame:
     """A table with ``stored_id``, which repeats the id of the rows that were there before the last load."""
     identifier, *others = table.columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns, identity, constraints and file layout.
 

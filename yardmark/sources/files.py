@@ -88,3 +88,8 @@ def scan_parquet_prefix(spark: SparkSession, path: str, schema: StructType | str
     if not Folder(spark, path).exists():
         return literal_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like ``read_table``, for a feed that may be missing or delivered in nested folders."""
+    return scan_parquet_prefix(spark, table_path(data_dir, table), table.ddl)
