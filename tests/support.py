@@ -21,7 +21,9 @@ NOW = datetime(2023, 11, 14, 4)
 NOON = datetime(2023, 11, 5, 12)
 
 
-def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Mapping[str, Any] | Sequence[Any]] = ()) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: Table | str, rows: Iterable[Mapping[str, Any] | Sequence[Any]] = ()
+) -> DataFrame:
     """Rows as a DataFrame. Columns that a row leaves out, by name or at its end, are null."""
     struct = StructType.fromDDL(schema.ddl if isinstance(schema, Table) else schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]

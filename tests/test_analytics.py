@@ -25,7 +25,10 @@ def people(spark, *rows):
 
 
 def stat_rows(spark, *rows):
-    full = [(n, player, week, week, 2023, kind, value, None, None, points) for n, (player, week, kind, value, points) in enumerate(rows)]
+    full = [
+        (n, player, week, week, 2023, kind, value, None, None, points)
+        for n, (player, week, kind, value, points) in enumerate(rows)
+    ]
     return frame(spark, PLAYER_STATS, full)
 
 
@@ -46,10 +49,21 @@ def inputs(spark):
         frame(
             spark,
             PROJECTIONS,
-            [(1, 1, 17, 2023, "espn", 10.0), (2, 2, 17, 2023, "espn", 20.0), (3, 1, 17, 2023, "nfl", 30.0), (4, 4, 17, 2023, "espn", 5.0)],
+            [
+                (1, 1, 17, 2023, "espn", 10.0),
+                (2, 2, 17, 2023, "espn", 20.0),
+                (3, 1, 17, 2023, "nfl", 30.0),
+                (4, 4, 17, 2023, "espn", 5.0),
+            ],
         ),
         frame(spark, INJURIES),
-        people(spark, ("nfl", "Ash", "QB", "AAA"), ("espn", "Ash", "QB", "AAA"), ("nfl", "Blake", "WR", "ZZZ"), ("nfl", "Casey")),
+        people(
+            spark,
+            ("nfl", "Ash", "QB", "AAA"),
+            ("espn", "Ash", "QB", "AAA"),
+            ("nfl", "Blake", "WR", "ZZZ"),
+            ("nfl", "Casey"),
+        ),
         frame(spark, TEAMS, [(2, "Copy", "AAA"), (1, "Alphas", "AAA")]),
     )
 
@@ -70,7 +84,7 @@ def test_one_players_trend_includes_the_weeks_only_their_position_played(inputs)
 
 
 def test_the_consensus_is_a_mean_of_all_sources_means_and_the_last_week_looks_at_itself(inputs):
-    listing = projections.upcoming_projections(inputs.projections, inputs.players, inputs.teams, 2023, 17)
+    listing = projections.projection_listing(inputs.projections, inputs.players, inputs.teams, 2023, 17)
     assert tuples(projections.projection_consensus(listing)) == [("Ash", "QB", "Alphas", 15.0, None, None, 22.5, 2)]
     pivoted = projections.projection_pivot(listing, sources=None)
     assert pivoted.columns[3:] == ["espn", "nfl"] and tuples(pivoted) == [("Ash", "QB", "Alphas", 15.0, 30.0)]
@@ -104,7 +118,9 @@ def test_a_report_is_in_force_for_six_days_or_until_the_next(spark):
 
 
 def test_near_duplicates_are_exactly_the_names_one_edit_apart(spark):
-    names = ["".join(letters) for size in range(4) for letters in product("aé🏈", repeat=size)] + ["x" * 300, "x" * 299 + "y"]
+    names = [
+        "".join(letters) for size in range(4) for letters in product("aé🏈", repeat=size)
+    ] + ["x" * 300, "x" * 299 + "y"]
 
     def one_edit_apart(a, b):
         if len(a) == len(b):
@@ -112,8 +128,12 @@ def test_near_duplicates_are_exactly_the_names_one_edit_apart(spark):
         short, long = sorted((a, b), key=len)
         return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
 
-    players = people(spark, *(("nfl", name, "QB") for name in names), ("nfl", " A ", "QB"), ("nfl", "b", "K"), ("nfl", "c"))
-    expected = [("QB", a, b, 1 + (a == "a"), 1 + (b == "a")) for a, b in combinations(sorted(names), 2) if one_edit_apart(a, b)]
+    players = people(
+        spark, *(("nfl", name, "QB") for name in names), ("nfl", " A ", "QB"), ("nfl", "b", "K"), ("nfl", "c")
+    )
+    expected = [
+        ("QB", a, b, 1 + (a == "a"), 1 + (b == "a")) for a, b in combinations(sorted(names), 2) if one_edit_apart(a, b)
+    ]
     assert_same_rows(identity.near_duplicate_player_names(players), expected)
 
 
@@ -221,5 +241,7 @@ def test_estimated_active_players_are_close_to_the_true_counts(spark, data_root)
     assert {(row.season, row.week): row.stat_rows for row in estimates} == {key: len(ids) for key, ids in weeks.items()}
     for row in estimates:
         for start, estimate in zip([(row.season, row.week), (row.season,), ()], row[3:]):
-            true = len({player for key, ids in weeks.items() if start <= key <= (row.season, row.week) for player in ids})
+            true = len(
+                {player for key, ids in weeks.items() if start <= key <= (row.season, row.week) for player in ids}
+            )
             assert abs(estimate - true) <= max(2, 0.05 * true)

@@ -29,5 +29,7 @@ def test_a_named_query_takes_typed_parameters(spark, data_root, tmp_path):
     data_dir, output = f"{data_root}/sf0.001", str(tmp_path / "trend")
     params = ["--param", "season=2022", "--param", "player_id=1"]
     assert main(["query", "player_weekly_trend", "--data", data_dir, *params, "--output", output]) == 0
-    weeks = database(data_dir).sql("SELECT DISTINCT player_id, week FROM player_stats WHERE season = 2022 AND player_id = 1")
+    weeks = database(data_dir).sql(
+        "SELECT DISTINCT player_id, week FROM player_stats WHERE season = 2022 AND player_id = 1"
+    )
     assert set(tuples(spark.read.parquet(output), "player_id", "week")) == set(weeks.fetchall())

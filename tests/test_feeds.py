@@ -60,14 +60,16 @@ def test_an_unparsable_file_is_one_record_of_nulls(spark):
 
 def test_a_keyed_file_keeps_its_order_and_the_last_of_a_repeated_key(spark):
     plain = '{"z": {"full_name": "1"}, "a": {"full_name": "2"}}'
-    repeating = '{"z": {"full_name": "lost"}, "m": {"full_name": "3"}, "z": {"full_name": "4"}, "a": {"full_name": "5"}}'
+    repeating = '{"z": {"full_name": "0"}, "m": {"full_name": "3"}, "z": {"full_name": "4"}, "a": {"full_name": "5"}}'
     records = players.unify_players(player_files(spark, ("sleeper", plain), ("sleeper", repeating)))
     assert [row.name for row in records.orderBy(*players.ARRIVAL_ORDER).collect()] == list("12345")
 
 
 def test_history_starts_a_version_at_every_change_even_back(spark):
     teams = ["AAA", "AAA", None, None, "AAA"]
-    files = player_files(spark, *(("nfl", json.dumps([{"id": "1", "teamId": "X"}, {"id": "1", "teamId": t}])) for t in teams))
+    files = player_files(
+        spark, *(("nfl", json.dumps([{"id": "1", "teamId": "X"}, {"id": "1", "teamId": t}])) for t in teams)
+    )
     history = players.player_feed_history(players.unify_players(files))
     assert_same_rows(
         history.select("version_no", "team", "valid_from", "valid_to"),
@@ -90,7 +92,10 @@ def test_player_documents_are_read_from_nested_folders(spark, tmp_path):
 
 
 def test_player_bundles_round_trip(spark, tmp_path):
-    rows = [(1, "espn", "players/é.json", datetime(2023, 3, 12, 2, 30, 0, 123456), '["a\\n",\n'), (2, "nfl", "", NOON, "")]
+    rows = [
+        (1, "espn", "players/é.json", datetime(2023, 3, 12, 2, 30, 0, 123456), '["a\\n",\n'),
+        (2, "nfl", "", NOON, ""),
+    ]
     write_player_bundles(frame(spark, RAW_PLAYER_FILES, rows), str(tmp_path))
     assert_same_rows(scan_player_bundles(spark, str(tmp_path)), rows)
 
@@ -180,13 +185,19 @@ def test_stat_messages_are_routed_and_summarised(spark):
     )
     assert_same_rows(
         messages.summarize_stat_messages(decoded).drop("source", "type"),
-        [(1, "espn_players", 2, "7", None, None), (2, "nfl_stats", 2, None, 2023, None), (3, "unknown", 1, None, None, None)],
+        [
+            (1, "espn_players", 2, "7", None, None),
+            (2, "nfl_stats", 2, None, 2023, None),
+            (3, "unknown", 1, None, None, None),
+        ],
     )
 
 
 def test_a_stat_that_is_no_number_leaves_the_others_unharmed(spark):
     lines = ["junk", {"week": 3, "stats": {"yards": 12, "rate": 0.5, "note": "12", "gap": None}}, {"stats": {}}]
-    flat = stats.flatten_game_logs(envelopes(spark, "player-stats", {"source": "pfr", "type": "gamelog", "data": lines}))
+    flat = stats.flatten_game_logs(
+        envelopes(spark, "player-stats", {"source": "pfr", "type": "gamelog", "data": lines})
+    )
     expected = [(2, 3, "yards", 12.0), (2, 3, "rate", 0.5), (2, 3, "note", None), (2, 3, "gap", None)]
     assert_same_rows(flat.select("line_no", "week", "stat", "value"), expected)
 
@@ -212,7 +223,11 @@ def test_ownership_counts_each_league_once_and_only_its_latest_snapshot(spark):
         data = {"league_id": league_id, "teams": [{"roster": [{"player_id": p, "starting": s} for p, s in roster]}]}
         return message(n, "fantasy-transactions", {"source": "sleeper", "type": "league", "data": data})
 
-    rows = [snapshot(1, "x", ("gone", True)), snapshot(2, "x", ("a", False), ("a", True), ("b", "true")), snapshot(3, "y")]
+    rows = [
+        snapshot(1, "x", ("gone", True)),
+        snapshot(2, "x", ("a", False), ("a", True), ("b", "true")),
+        snapshot(3, "y"),
+    ]
     ownership = leagues.roster_ownership(leagues.latest_snapshots(frame(spark, TOPIC_MESSAGES, rows)))
     assert_same_rows(ownership, [("a", 1, 1, 0.5, 0.5), ("b", 1, 0, 0.5, 0.0)])
 
@@ -220,7 +235,9 @@ def test_ownership_counts_each_league_once_and_only_its_latest_snapshot(spark):
 def test_games_are_assembled_from_live_events_and_game_logs(spark):
     def event(n, kind, game_id, home, away):
         data = {"home_score": home, "away_score": away}
-        return message(n, "game-events", {"event_type": kind, "game_id": game_id, "timestamp": minutes(n), "data": data})
+        return message(
+            n, "game-events", {"event_type": kind, "game_id": game_id, "timestamp": minutes(n), "data": data}
+        )
 
     events = [
         event(1, "kickoff", "2023w09-AAA-BBB", 0, 0),
@@ -230,8 +247,12 @@ def test_games_are_assembled_from_live_events_and_game_logs(spark):
         event(5, "score", "2023w09-CCC-DDD", 7, 0),
         event(6, "final", "friendly", 1, 0),
     ]
-    log = [{"season": 2023, "week": week, "opponent": club} for week, club in [(9, "AAA"), (8, "AAA"), (8, "AAA"), (7, "")]]
-    unified = games.unify_games(fetched(spark, (1, "pfr/gamelog", None, json.dumps(log))), frame(spark, TOPIC_MESSAGES, events))
+    log = [
+        {"season": 2023, "week": week, "opponent": club} for week, club in [(9, "AAA"), (8, "AAA"), (8, "AAA"), (7, "")]
+    ]
+    unified = games.unify_games(
+        fetched(spark, (1, "pfr/gamelog", None, json.dumps(log))), frame(spark, TOPIC_MESSAGES, events)
+    )
     assert_same_rows(
         unified.drop("stadium", "weather"),
         [

@@ -65,7 +65,9 @@ def test_creating_again_leaves_the_nine_tables_alone(spark, stocked):
 
 
 def test_players_take_their_last_record_and_keep_their_biography(spark, stocked):
-    files = sleeper_files(spark, ("a", "First", "RB"), ("a", "Last", None), ("b", None, "K"), (None, "No Id", "Quarterback"))
+    files = sleeper_files(
+        spark, ("a", "First", "RB"), ("a", "Last", None), ("b", None, "K"), (None, "No Id", "Quarterback")
+    )
     assert Loader(stocked, NOW).players(unify_players(files)).commit() == [LoadReport("players", LOADED, 1, 2)]
     assert_same_rows(
         stocked.read("players").select("player_id", "name", "position", "age", "created_at", "updated_at"),
@@ -96,7 +98,9 @@ def test_a_known_game_changes_only_its_scores(spark, stocked):
     added = dict(tuples(stocked.read("teams").where("team_id > 3"), "team_name", "team_id"))
     assert set(added) == {"CCC", "DDD"}
     assert_same_rows(
-        stocked.read("games").select("home_team_id", "away_team_id", "stadium", "weather_conditions", "home_score", "away_score"),
+        stocked.read("games").select(
+            "home_team_id", "away_team_id", "stadium", "weather_conditions", "home_score", "away_score"
+        ),
         [(1, 2, "Old Field", None, 7, 3), (added["CCC"], 1, "First Field", "Sun", 2, None)],
     )
 
@@ -161,7 +165,10 @@ def test_compaction_keeps_the_first_row_with_the_last_numbers(stocked):
 
 def test_refreshed_totals_equal_a_rebuild(spark, stocked):
     maintenance.rebuild_weekly_totals(stocked)
-    feed = [(1, 1, 1, 1, 1999, "passing_yards", 1.0, None, None, 6.0), (2, 2, 1, 4, 2022, "sacks", 1.0, None, None, 2.0)]
+    feed = [
+        (1, 1, 1, 1, 1999, "passing_yards", 1.0, None, None, 6.0),
+        (2, 2, 1, 4, 2022, "sacks", 1.0, None, None, 2.0),
+    ]
     moved = maintenance.refresh_weekly_totals(stocked, frame(spark, schemas.STAT_FEED, feed), NOW)
     assert_same_rows(moved, [(1, 2023, 10, 9.0, 12.0), (2, 2022, 4, None, 2.0)])
     assert_same_rows(stocked.read("weekly_totals"), tuples(maintenance.weekly_totals(stocked.read("player_stats"))))

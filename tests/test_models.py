@@ -61,7 +61,9 @@ def test_days_out_are_estimated_better_than_by_the_median(spark, data_dir, tmp_p
     assert np.abs(predicted - actual).mean() <= 0.8 * np.abs(median - actual).mean()
 
     odd = frame(spark, INJURIES, [(1, None, date(2024, 1, 1)), (2, -5, date(2024, 1, 1), "Hiccups", "", "?", "Maybe")])
-    guesses = injury_return.predict(injury_return.report_examples(odd, frame(spark, PLAYERS)), date(2024, 1, 1), model_path)
+    guesses = injury_return.predict(
+        injury_return.report_examples(odd, frame(spark, PLAYERS)), date(2024, 1, 1), model_path
+    )
     assert [0 <= row.predicted_days < 100 for row in guesses.collect()] == [True, True]
 
 
@@ -93,11 +95,13 @@ def test_missed_games_are_predicted_better_than_by_their_share(spark, data_dir):
 
 def test_blends_equal_least_squares(spark, data_dir):
     examples = database(data_dir).sql(
-        f"""WITH actuals AS (SELECT player_id, season, week, sum(fantasy_points) AS actual FROM player_stats GROUP BY ALL),
+        f"""WITH actuals AS (SELECT player_id, season, week, sum(fantasy_points) AS actual
+                             FROM player_stats GROUP BY ALL),
                  forecasts AS (PIVOT projections ON source IN ('espn', 'yahoo', 'sleeper')
                                USING avg(projected_points) GROUP BY player_id, season, week)
             SELECT position, season, 1 AS one, espn, yahoo, sleeper, actual
-            FROM actuals JOIN forecasts USING (player_id, season, week) JOIN players USING (player_id) WHERE {OFFENSE}"""
+            FROM actuals JOIN forecasts USING (player_id, season, week) JOIN players USING (player_id)
+            WHERE {OFFENSE}"""
     ).df()
     expected, inputs = [], ["one", "espn", "yahoo", "sleeper"]
     for position, rows in examples.dropna().groupby("position"):
@@ -116,7 +120,9 @@ def test_undetermined_blends_have_no_weights(spark):
             stats.append({"player_id": player, "season": 2022, "week": week, "fantasy_points": float(week % 3)})
             points = {"espn": week * 0.1, "yahoo": week**2 * 1.0, "sleeper": week * 0.11 + 1 if player == 1 else 0.1}
             forecasts += [(0, player, week, 2022, source, value) for source, value in points.items()]
-    blends = blending.blend_projection_sources(frame(spark, PROJECTIONS, forecasts), frame(spark, PLAYER_STATS, stats), players, 2023)
+    blends = blending.blend_projection_sources(
+        frame(spark, PROJECTIONS, forecasts), frame(spark, PLAYER_STATS, stats), players, 2023
+    )
     assert_same_rows(blends, [(position, 8, 0, *[None] * 5) for position in ("QB", "RB")])
 
 
@@ -137,7 +143,8 @@ def test_tiers_are_close_to_the_best_split(spark, data_dir):
 
 def test_similar_players_are_the_true_nearest(spark, data_dir):
     per_game = ", ".join(
-        f"coalesce(sum(fantasy_points) FILTER (stat_type = '{stat}'), 0) / count(DISTINCT game_id)" for stat in LINE_STATS
+        f"coalesce(sum(fantasy_points) FILTER (stat_type = '{stat}'), 0) / count(DISTINCT game_id)"
+        for stat in LINE_STATS
     )
     profiles = database(data_dir).sql(
         f"""SELECT player_id, position, [{per_game}] AS profile FROM player_stats JOIN players USING (player_id)
@@ -155,7 +162,9 @@ def test_similar_players_are_the_true_nearest(spark, data_dir):
 def test_matching_recovers_people_from_differently_spelled_records(spark):
     # Made-up people, whose records are deliberately misspelled and thinned out.
     draw = random.Random(1)
-    given, surnames = (["".join(draw.choices(string.ascii_lowercase, k=7)).title() for _ in range(n)] for n in (60, 150))
+    given, surnames = (
+        ["".join(draw.choices(string.ascii_lowercase, k=7)).title() for _ in range(n)] for n in (60, 150)
+    )
     spellings = [
         lambda first, last: f"{first} {last}",
         lambda first, last: f" {first.upper()}  {last}",
@@ -169,7 +178,19 @@ def test_matching_recovers_people_from_differently_spelled_records(spark):
         biography = date(1990, 1, 1) + timedelta(draw.randrange(3000)), f"College {draw.randrange(40)}"
         for number, source in enumerate(("nfl", "sleeper")):
             known = biography if draw.random() < 0.7 else ()
-            rows.append((2 * person + number, source, None, draw.choice(spellings)(*name), position, str(club), None, None, *known))
+            rows.append(
+                (
+                    2 * person + number,
+                    source,
+                    None,
+                    draw.choice(spellings)(*name),
+                    position,
+                    str(club),
+                    None,
+                    None,
+                    *known,
+                )
+            )
     records = matching.describe_records(frame(spark, PLAYERS, [*rows, (900, None, None, ""), (902, "espn", None, "")]))
     candidates = matching.candidate_pairs(records)
     scored = matching.predict(candidates, matching.fit(records, candidates)).collect()
@@ -181,7 +202,9 @@ def test_waivers_offer_the_best_free_and_healthy_players(spark):
     today = date(2023, 11, 14)
     points = {"a": 30.0, "b": 10.0, "c": 12.0, "d": 11.0, "hurt": 50.0, "healed": 5.0}
     players = frame(spark, PLAYERS, [(n, "sleeper", key, key, "WR") for n, key in enumerate(points)])
-    projections = frame(spark, PROJECTIONS, [(n, n, 11, 2023, "espn", value) for n, value in enumerate(points.values())])
+    projections = frame(
+        spark, PROJECTIONS, [(n, n, 11, 2023, "espn", value) for n, value in enumerate(points.values())]
+    )
     reports = [(1, 4, today, None, None, None, "Out"), (2, 5, today - timedelta(300), None, None, None, "Out")]
     core = [f"core{n}" for n in range(20)]
     rosters = {"one": [core, ["a"]], "two": [[*core, "b"]], "new": [[]]}

@@ -42,7 +42,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     }
     with settings(spark, scaled_down):
         assert "skew=true" not in executed_plan(facts.join(dimension, "key"))
-        assert "skew=true" in executed_plan(lookup(facts, dimension, "key").groupBy("key").agg(F.sum("id"), F.sum("count")))
+        assert "skew=true" in executed_plan(
+            lookup(facts, dimension, "key").groupBy("key").agg(F.sum("id"), F.sum("count"))
+        )
 
 
 def test_number_rows_is_gapless_across_partitions_and_ties(spark):
@@ -56,40 +58,53 @@ def test_number_rows_is_gapless_across_partitions_and_ties(spark):
 def test_rank_by_value_shares_ranks_between_ties(spark):
     draw = random.Random(2)
     rows = [(draw.choice("ab"), draw.choice([0.0, round(draw.uniform(-5, 5), 1), 1e12])) for _ in range(200)]
-    expected = [(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows] + [(None, 1.0, None), ("a", None, None)]
-    ranked = ranking.rank_by_value(frame(spark, "g string, v double", [row[:2] for row in expected]), ["g"], "v", "rank")
+    expected = [
+        (g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows
+    ] + [(None, 1.0, None), ("a", None, None)]
+    ranked = ranking.rank_by_value(
+        frame(spark, "g string, v double", [row[:2] for row in expected]), ["g"], "v", "rank"
+    )
     assert_same_rows(ranked, expected)
 
 
 @pytest.mark.parametrize("in_memory_rows", [0, 10, 1000])
 def test_exact_quantiles_agree_for_small_and_large_groups(spark, in_memory_rows):
     draw = random.Random(3)
-    groups = {name: [round(draw.gauss(0, 4), 1) for _ in range(size)] for name, size in [("a", 1), ("b", 6), (None, 150)]}
+    groups = {
+        name: [round(draw.gauss(0, 4), 1) for _ in range(size)] for name, size in [("a", 1), ("b", 6), (None, 150)]
+    }
     rows = frame(spark, "g string, v double", [(g, v) for g, values in groups.items() for v in [*values, None]])
     shares = {"least": 0.0, "low": 0.25, "middle": 0.5, "most": 1.0}
     expected = [(g, *np.quantile(values, list(shares.values())).tolist()) for g, values in groups.items()]
     assert_same_rows(ranking.exact_quantiles(rows, ["g"], "v", shares, in_memory_rows), expected)
 
 
-def test_sequences_carry_across_the_minutes_they_are_split_by(spark):
+@pytest.mark.parametrize("window_rows", [10, 80])
+def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, window_rows):
     draw = random.Random(4)
-    events = sorted((draw.choice("aab"), minutes(draw.randrange(60) / 4), n, draw.choice([None, None, n])) for n in range(90))
+    events = sorted(
+        (draw.choice("aab"), minutes(draw.randrange(60) / 4), n, draw.choice([None, None, n])) for n in range(90)
+    )
     expected = []
     for place, event in enumerate(events):
         before = [other[3] for other in events[:place] if other[0] == event[0]]
         after = [other[3] for other in events[place + 1 :] if other[0] == event[0]]
         nearest = [next((value for value in side if value is not None), None) for side in (before[::-1], after)]
         expected.append((event[2], *nearest, len(before) + 1))
-    rows, order = frame(spark, "key string, at timestamp_ntz, n int, value int", events), ["at", "n"]
-    previous = sequences.with_previous(rows, ["key"], order, "value", "found")
-    following = sequences.with_next(rows, ["key"], order, "value", "found")
-    numbered = sequences.with_sequence_number(rows, ["key"], order, "found")
+    rows = frame(spark, "key string, at timestamp_ntz, n int, value int", events)
+    rows, timeline = sequences.Timeline.over(rows, ["key"], ["at", "n"], window_rows)
+    assert timeline.split == (window_rows == 10)
+    previous = timeline.with_previous(rows, "value", "found")
+    following = timeline.with_next(rows, "value", "found")
+    numbered = timeline.with_number(rows, "found")
     for column, result in enumerate([previous, following, numbered], start=1):
         assert_same_rows(result.select("n", "found"), [(row[0], row[column]) for row in expected])
 
 
 def test_first_and_last_keep_nulls(spark):
-    rows = frame(spark, "key int, seq int, a string, b string", [(1, 2, "x", "y"), (1, 1, None, "z"), (1, 3, "w", None)])
+    rows = frame(
+        spark, "key int, seq int, a string, b string", [(1, 2, "x", "y"), (1, 1, None, "z"), (1, 3, "w", None)]
+    )
     assert tuples(sequences.first_and_last(rows, ["key"], ["seq"], ["a"], ["b"])) == [(1, None, None)]
 
 
@@ -109,7 +124,12 @@ def test_constraints_name_every_broken_rule(spark):
     flagged = flag_violations(rows, ["name"], {"name": 3}, {"parent": frame(spark, "id int", [(1,)])}, unique=["id"])
     assert_same_rows(
         list_violations(flagged, "things", "id").drop("table_name"),
-        [(2, "name", "not_null", 1), (3, "name", "too_long", 1), (3, "parent", "foreign_key", 1), (4, "id", "primary_key", 2)],
+        [
+            (2, "name", "not_null", 1),
+            (3, "name", "too_long", 1),
+            (3, "parent", "foreign_key", 1),
+            (4, "id", "primary_key", 2),
+        ],
     )
 
 

@@ -32,7 +32,9 @@ def plan_of(spark, data_root):
     """A query's plan as it would be if no table were small enough to broadcast."""
 
     def plan(name):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        ):
             return all_queries()[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
 
     return plan

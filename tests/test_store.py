@@ -50,6 +50,13 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(filled):
     assert_same_rows(contents(filled), ROWS[1:])
 
 
+def test_replaced_files_are_listed_for_retention_and_current_ones_are_not(spark, filled):
+    former = {Path(name).name for name in filled.version(SCORES.name).files}
+    assert filled.unreferenced_files(SCORES.name).isEmpty()
+    filled.replace(SCORES, frame(spark, SCORES, ROWS))
+    assert {Path(row.path).name for row in filled.unreferenced_files(SCORES.name).collect()} == former
+
+
 def test_a_failed_write_leaves_the_table_intact(filled):
     failing = filled.read(SCORES.name).withColumn("points", F.expr("IF(id = 2, raise_error('lost'), points)"))
     with pytest.raises(Exception, match="lost"):
@@ -112,7 +119,10 @@ def test_keyed_writes_to_a_large_table_rewrite_only_the_files_they_touch(spark,
 
     writes = [
         (lambda: stage_fold(filled, SCORES, news, add_up), (2, "b", 2022, 25)),
-        (lambda: stage_upsert(filled, SCORES, news, ["points"], ["points"], time_literal(NOW)).change, (2, "b", 2022, 5)),
+        (
+            lambda: stage_upsert(filled, SCORES, news, ["points"], ["points"], time_literal(NOW)).change,
+            (2, "b", 2022, 5),
+        ),
         (lambda: stage_key_replacement(filled, SCORES, news.select("name"), news), (None, "b", 2022, 5)),
     ]
     for stage, row in writes:

@@ -28,7 +28,9 @@ def deliver(spark, store, topics):
     """Publish each batch and run the consumer over it, treating all tables as too large to rewrite whole."""
     store.small_table_bytes = 0
     known = [(1, "sleeper", "a", "Ash", "QB"), (2, "sleeper", "b", "Blake"), (3, "nfl", "zz", "Other")]
-    store.replace(PLAYERS, frame(spark, PLAYERS, [*known, (4, "sleeper", "twin", "One"), (5, "sleeper", "twin", "Two")]))
+    store.replace(
+        PLAYERS, frame(spark, PLAYERS, [*known, (4, "sleeper", "twin", "One"), (5, "sleeper", "twin", "Two")])
+    )
 
     def run(consumer, *batches):
         for batch in batches:
@@ -85,7 +87,9 @@ def test_dead_letters_give_the_first_reason_that_applies(store, deliver):
     reasons = {5: "bad_entry", 6: "malformed", 7: "ambiguous_player", 8: "too_long", 9: "bad_data"}
     reasons |= {10: "malformed", 11: "bad_data"}
     expected = [(row["message_id"], reasons.get(row["message_id"]), row["payload"]) for row in POLLS + others]
-    assert_same_rows(store.read("dead_letters").select("message_id", "reason", "payload"), [row for row in expected if row[1]])
+    assert_same_rows(
+        store.read("dead_letters").select("message_id", "reason", "payload"), [row for row in expected if row[1]]
+    )
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -202,7 +206,12 @@ def test_follow_ups_pair_whichever_side_arrives_late(store, deliver):
 
     two_days = 48 * 60
     first = [incident(1, 0, "a"), poll(2, {"a": {"status": "Out"}}, 90), poll(3, {"b": {"status": "Out"}}, two_days)]
-    second = [poll(4, {"a": {"status": "Doubtful"}}, 0), incident(5, 0, "b"), incident(6, -0.1, "b"), incident(7, 91, "a")]
+    second = [
+        poll(4, {"a": {"status": "Doubtful"}}, 0),
+        incident(5, 0, "b"),
+        incident(6, -0.1, "b"),
+        incident(7, 91, "a"),
+    ]
     deliver(injury_alerts.FOLLOW_UPS_CONSUMER, first, second)
     assert_same_rows(
         injury_alerts.read_follow_ups(store).select("message_id", "reported_at", "game_status"),

@@ -16,6 +16,9 @@ from yardmark.session import checkpoint
 NUMBERED_TEAM_SOURCE = "espn"
 CODED_TEAM_SOURCES = ("nfl", "sleeper")
 
+# A player's team where it can be compared across providers, as SQL.
+CLUB_CODE = f"IF(source <> '{NUMBERED_TEAM_SOURCE}', nullif(team, ''), NULL)"
+
 # Two records are one person if they agree in all the columns of any one of these rules.
 LINK_RULES = (("source", "source_id"), ("plain_name", "position"), ("birth_date", "college", "position"))
 
@@ -41,7 +44,7 @@ def provider_disagreements(players: DataFrame) -> DataFrame:
     Some two records differ in both source and value exactly if, among the records that have a value,
     there are several sources and several values. So four extremes per name replace comparing pairs.
     """
-    stated = {"position": "nullif(position, '')", "team": f"IF(source <> '{NUMBERED_TEAM_SOURCE}', nullif(team, ''), NULL)"}
+    stated = {"position": "nullif(position, '')", "team": CLUB_CODE}
     per_source = (
         players.where("source IS NOT NULL")
         .groupBy("name", "source")
@@ -68,9 +71,7 @@ def player_identity_clusters(players: DataFrame) -> DataFrame:
     makes as many edges as records, not their square.
     """
     described = players.withColumn("plain_name", plain_name("name"))
-    keys = (
-        F.when(present(*rule), F.to_json(F.struct(*rule))) for rule in LINK_RULES
-    )
+    keys = (F.when(present(*rule), F.to_json(F.struct(*rule))) for rule in LINK_RULES)
     keyed = described.select("player_id", F.explode(F.array(*keys)).alias("key")).where("key IS NOT NULL")
     anchors = keyed.groupBy("key").agg(F.min("player_id").alias("anchor"), F.count("*").alias("records"))
     edges = lookup(keyed, anchors.where("records > 1"), "key").select("player_id", "anchor")
@@ -99,7 +100,7 @@ def near_duplicate_player_names(players: DataFrame) -> DataFrame:
     cuts = (
         names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS step")
         .selectExpr("*", "int(step DIV 2) AS head", "step % 2 AS skipped")
-        .selectExpr("position", "name", "records", "xxhash64(head, left(name, head), substr(name, head + skipped + 1)) AS cut")
+        .selectExpr(*names.columns, "xxhash64(head, left(name, head), substr(name, head + skipped + 1)) AS cut")
     )
     return (
         cuts.toDF("position", "name_a", "records_a", "cut")
@@ -157,4 +158,4 @@ def _with_common_votes(votes: DataFrame, ballots: DataFrame, codes: DataFrame) -
     favourites = lookup(sets, _most_voted(shared, "name_set"), "name_set").drop("name_set")
     extra = shared.withColumnRenamed("count", "extra")
     combined = lookup(lookup(votes, sets, "espn_team", "left"), extra, ["name_set", "abbreviation"], "left")
-    return combined.selectExpr("espn_team", "abbreviation", "count + coalesce(extra, 0) AS count").unionByName(favourites)
+    return combined.selectExpr("espn_team", "abbreviation", "count + coalesce(extra, 0) AS count").union(favourites)

@@ -25,7 +25,9 @@ from yardmark.vocabulary import ALL_POSITIONS, GAME_STATUSES
 REPORT_VALID_DAYS = 6
 
 
-def injury_report(injuries: DataFrame, players: DataFrame, teams: DataFrame, position: str = ALL_POSITIONS) -> DataFrame:
+def injury_report(
+    injuries: DataFrame, players: DataFrame, teams: DataFrame, position: str = ALL_POSITIONS
+) -> DataFrame:
     """All open reports with player and team: undated ones first, then from the newest back."""
     shown = join_team_names(filter_position(players, position), teams)
     return (

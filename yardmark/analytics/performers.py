@@ -63,8 +63,11 @@ def weekly_leaderboards(stats: DataFrame, players: DataFrame, teams: DataFrame,
     everyone, position = F.lit(ALL_POSITIONS), F.col("position")
     choices = F.when(position.isin(*POSITIONS), F.array(everyone, position)).otherwise(F.array(everyone))
     totals = _totals(regular, join_team_names(players, teams), "season", "week")
+    # The best of all positions are among the best of their own, so only those need ranking twice.
+    contenders = top_rows_per_group(totals, ["season", "week", "position"], _leaderboard_order(), k).drop("rank")
     board = ["season", "week", "position_choice"]
-    ranked = top_rows_per_group(totals.withColumn("position_choice", F.explode(choices)), board, _leaderboard_order(), k)
+    entries = contenders.withColumn("position_choice", F.explode(choices))
+    ranked = top_rows_per_group(entries, board, _leaderboard_order(), k)
     return ranked.select(*board, "rank", *SHOWN_PLAYER, "fantasy_points")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.analytics.teams import game_sides
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes
 from yardmark.session import checkpoint, checkpoint_with_summary, materialize
 
 AVERAGE_STRENGTH = 100.0
@@ -33,12 +33,13 @@ def team_strength_ratings(
         .agg(F.expr("count(*) AS meetings"), F.expr("sum(scored - conceded) AS margin"))
     )
     records = meetings.groupBy(*team).agg(F.expr("sum(meetings) AS game_count"), F.expr("sum(margin) AS margin"))
+    records, (state_bytes,) = checkpoint_with_summary(records, total_bytes(records))
     state = records.selectExpr(
         *team, f"game_count + {prior_games} weight", "0D lead", "double(margin) residual", "residual / weight direction"
     )
     totals = [F.expr(f"sum({name}) AS {name}") for name in ("weight", "lead", "residual", "direction", "pull")]
     for _ in range(max_iterations):
-        opponents = state.selectExpr("season", "team_id AS opponent_id", "direction")
+        opponents = broadcast_if_small(state.selectExpr("season", "team_id AS opponent_id", "direction"), state_bytes)
         faced = lookup(meetings, opponents, ["season", "opponent_id"]).selectExpr(*team, "-meetings * direction pull")
         parts = state.selectExpr("*", "weight * direction AS pull").unionByName(faced, allowMissingColumns=True)
         state, (worst, size, curvature, overlap, pull_size) = checkpoint_with_summary(
@@ -50,8 +51,9 @@ def team_strength_ratings(
             "sum(pull * pull / weight)",
         )
         if worst <= tolerance * prior_games:
-            rated = records.join(state, team)
-            return rated.selectExpr(*team, "game_count", "margin / game_count avg_margin", f"{AVERAGE_STRENGTH}D + lead rating")
+            return records.join(state, team).selectExpr(
+                *team, "game_count", "margin / game_count AS avg_margin", f"{AVERAGE_STRENGTH}D + lead AS rating"
+            )
         step = size / curvature
         # The size of the next residual follows from this pass's sums, which saves a second pass.
         carry = max(size - 2 * step * overlap + step * step * pull_size, 0.0) / size

@@ -69,7 +69,8 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.warehouse)
     store.create(PLAYERS)
     stop_requested = threading.Event()
-    former = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    stop_signals = signal.SIGINT, signal.SIGTERM
+    former = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in stop_signals}
     try:
         consumers = [CONSUMERS[name] for name in args.consumers]
         with ConsumerGroup(consumers, _transport(args), store, args.interval) as group:
@@ -122,6 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new folder for the whole result, instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="yardmark")
+    parser.add_argument("--master", help='as in "local[*]"; by default the one given to spark-submit')
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -136,14 +138,15 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--player-files", help="folder of raw-<source>-data buckets with one JSON document per file")
     batch.add_argument("--strict", action="store_true", help="roll a load back instead of setting bad rows aside")
     add("leagues", load_leagues, store, data, clock)
-    add("consume", consume, store, topics).add_argument("--interval", help='time between polls, as in "30 seconds"')
-    core = [consumer.name for consumer in CORE_CONSUMERS]
-    commands.choices["consume"].add_argument("--consumers", nargs="+", choices=CONSUMERS, default=core)
+    stream = add("consume", consume, store, topics)
+    stream.add_argument("--interval", help='time between polls, as in "30 seconds"')
+    stream.add_argument("--consumers", nargs="+", choices=CONSUMERS, default=[core.name for core in CORE_CONSUMERS])
     choices = (ALL_POSITIONS, *POSITIONS)
     add("reports", refresh, store, period).add_argument("--position", choices=choices, default=ALL_POSITIONS)
     add("compact", compact, store)
     add("sql", run_sql, store, result).add_argument("statement")
-    add("query", run_query, data, result).add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    query = add("query", run_query, data, result)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
 
 
@@ -151,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("yardmark").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or get_session(), args) or 0
+    return args.command(SparkSession.getActiveSession() or get_session(args.master), args) or 0
 
 
 def _transport(args: argparse.Namespace) -> Transport:

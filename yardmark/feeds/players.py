@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.functions import documents
-from yardmark.operators.sequences import first_and_last, with_next, with_previous, with_sequence_number
+from yardmark.operators.sequences import Timeline, first_and_last
 from yardmark.session import checkpoint
 
 UNIFIED_FIELDS = ("source_id", "name", "position", "team_id")
@@ -97,15 +97,12 @@ def player_feed_history(records: DataFrame) -> DataFrame:
     key, time, facts = ["source", "source_id"], ["landed_at"], ["name", "position", "team"]
     identified = conform_players(records).where("source_id IS NOT NULL")
     sightings = first_and_last(identified, key + time, ["file_id", "place"], last=facts)
-    sightings = checkpoint(sightings.select(*key, *time, F.struct(*facts).alias("facts")))
-    changes = with_previous(sightings, key, time, "facts", "before").where("NOT facts <=> before").drop("before")
-    changes = checkpoint(changes.withColumn("valid_from", F.col("landed_at")))
-    numbers = with_sequence_number(changes.select(*key, *time), key, time, "version_no")
-    return (
-        with_next(changes, key, time, "valid_from", "valid_to")
-        .join(numbers, key + time)
-        .select(*key, F.col("version_no").cast("int"), "facts.*", "valid_from", "valid_to")
-    )
+    sightings, timeline = Timeline.over(sightings.select(*key, *time, F.struct(*facts).alias("facts")), key, time)
+    changes = timeline.with_previous(sightings, "facts", "before").where("NOT facts <=> before").drop("before")
+    if timeline.split:
+        changes = checkpoint(changes)
+    versions = timeline.with_next(timeline.with_number(changes, "version_no"), "landed_at", "valid_to")
+    return versions.selectExpr(*key, "int(version_no)", "facts.*", "landed_at AS valid_from", "valid_to")
 
 
 def _last_value_per_key(members: Column) -> Column:

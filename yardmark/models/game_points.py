@@ -53,7 +53,8 @@ def outing_examples(
             ),
         )
     )
-    consensus = source_forecasts(projections, PLAYER_WEEK).groupBy(*PLAYER_WEEK).agg(F.avg("forecast").alias("projection"))
+    forecasts = source_forecasts(projections, PLAYER_WEEK)
+    consensus = forecasts.groupBy(*PLAYER_WEEK).agg(F.avg("forecast").alias("projection"))
     known = lookup(outings, history.join(consensus, PLAYER_WEEK, "left"), PLAYER_WEEK)
     dated = lookup(known, games.select("game_id", "game_date"), "game_id", "left")
     return lookup(dated, reports_in_force(injuries, ["game_status"]), ["player_id", "game_date"], "left")
@@ -67,7 +68,8 @@ def train(examples: DataFrame, before_season: int, model_path: str) -> None:
 
 def predict(examples: DataFrame, season: int, model_path: str) -> DataFrame:
     """Forecast a season's outings with a saved model."""
-    scored = LinearRegressionModel.load(model_path).transform(FEATURES.add_to(examples.where(F.col("season") == season)))
+    current = examples.where(F.col("season") == season)
+    scored = LinearRegressionModel.load(model_path).transform(FEATURES.add_to(current))
     return scored.select(
         "player_id",
         "week",

@@ -30,7 +30,8 @@ FEATURES = Features(
 def report_examples(injuries: DataFrame, players: DataFrame) -> DataFrame:
     """Every report with the player's position and, once it is closed, the ``actual_days`` out."""
     placed = lookup(injuries.drop("notes"), players.select("player_id", "position"), "player_id", "left")
-    return placed.selectExpr("*", "IF(return_date >= report_date, datediff(return_date, report_date), NULL) actual_days")
+    days = F.datediff("return_date", "report_date")
+    return placed.withColumn("actual_days", F.when(days >= 0, days))
 
 
 def train(examples: DataFrame, cutoff: date, model_path: str) -> None:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.analytics.identity import NUMBERED_TEAM_SOURCE
+from yardmark.analytics.identity import CLUB_CODE
 from yardmark.functions.labels import plain_name
 from yardmark.functions.values import present, rounded
 from yardmark.operators.joins import lookup
@@ -74,7 +74,7 @@ def describe_records(players: DataFrame) -> DataFrame:
         "left(name, 1) AS initial",
         "substring_index(name, ' ', -1) AS surname",
         "nullif(trim(position), '') AS position",
-        f"IF(source <> '{NUMBERED_TEAM_SOURCE}', nullif(team, ''), NULL) AS club",
+        f"{CLUB_CODE} AS club",
         "birth_date",
         "college",
         "concat(height, '/', weight) AS build",
@@ -97,7 +97,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in "ab":
-        pairs = lookup(pairs, records.selectExpr(f"player_id player_id_{side}", f"struct(*) {side}"), f"player_id_{side}")
+        described = records.selectExpr(f"player_id AS player_id_{side}", f"struct(*) AS {side}")
+        pairs = lookup(pairs, described, f"player_id_{side}")
     return pairs.selectExpr("player_id_a", "player_id_b", "a.source AS source_a", "b.source AS source_b", *_outcomes())
 
 

@@ -10,8 +10,6 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.sources.files import literal_rows
-
 # The weight of the two blank examples that keep a model trainable without any real ones.
 _BLANK_WEIGHT = 1e-6
 
@@ -43,7 +41,8 @@ class Features:
 
 def train_and_save(estimator: Estimator, features: Features, examples: DataFrame, label: str, path: str) -> None:
     """Fit ``estimator`` to the SQL expression ``label`` and save the model at ``path``, which must be new."""
-    real = examples.selectExpr("*", f"double({label}) AS label", "1D AS _weight").where("abs(label) < double('Infinity')")
-    blanks = literal_rows(examples.sparkSession, [(0, _BLANK_WEIGHT), (1, _BLANK_WEIGHT)], "label double, _weight double")
+    labelled = examples.selectExpr("*", f"double({label}) AS label", "1D AS _weight")
+    real = labelled.where("abs(label) < double('Infinity')")
+    blanks = examples.sparkSession.sql(f"VALUES (0D, {_BLANK_WEIGHT}D), (1D, {_BLANK_WEIGHT}D) blank(label, _weight)")
     training = features.add_to(real.unionByName(blanks, allowMissingColumns=True))
     estimator.setWeightCol("_weight").fit(training.select("features", "label", "_weight")).save(path)

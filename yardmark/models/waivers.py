@@ -54,7 +54,8 @@ def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5)
     ``k`` longer than the largest league, which is certain to contain the best ``k`` free players.
     """
     outlook = checkpoint(outlook)
-    held = checkpoint(roster_entries(snapshots).where("source_id IS NOT NULL").select(*TEAM_KEY, "source_id").distinct())
+    entries = roster_entries(snapshots).where("source_id IS NOT NULL")
+    held = checkpoint(entries.select(*TEAM_KEY, "source_id").distinct())
     hashes = (F.expr(f"concat({seed}, ':', min(xxhash64({seed}, source_id)))") for seed in range(NEIGHBOURHOODS))
     similar = held.groupBy(*TEAM_KEY).agg(F.array(*hashes).alias("lists")).selectExpr(*TEAM_KEY, "explode(lists) list")
     taken = held.groupBy(*LEAGUE_KEY).agg(F.collect_set("source_id").alias("taken"))
@@ -82,5 +83,5 @@ def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5)
         .groupBy(*TEAM_KEY, "source_id")
         .agg(F.max("affinity").alias("affinity"), F.max("score").alias("score"))
     )
-    picks = lookup(top_rows_per_group(scored, TEAM_KEY, best_first, k).join(teams, list(TEAM_KEY)), outlook, "source_id")
-    return picks.select(*teams.columns, "rank", *outlook.columns, "affinity", "score")
+    picks = top_rows_per_group(scored, TEAM_KEY, best_first, k).join(teams, list(TEAM_KEY))
+    return lookup(picks, outlook, "source_id").select(*teams.columns, "rank", *outlook.columns, "affinity", "score")

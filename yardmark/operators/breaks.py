@@ -75,8 +75,8 @@ def best_split(values: np.ndarray, weights: np.ndarray, classes: int) -> tuple[l
 
 
 def _histograms(rows: DataFrame, group: str, value: str, widths: Mapping[str, float]) -> Mapping[str, Sequence[Row]]:
-    scaled = lookup(rows, literal_rows(rows.sparkSession, list(widths.items()), f"{group} string, _width double"), group)
-    bins = scaled.groupBy(group, F.rint(F.col(value) / F.col("_width"))).agg(
+    scales = literal_rows(rows.sparkSession, list(widths.items()), f"{group} string, _width double")
+    bins = lookup(rows, scales, group).groupBy(group, F.rint(F.col(value) / F.col("_width"))).agg(
         F.count("*").alias("size"),
         F.avg(value).alias("mean"),
         (F.var_pop(value) * F.count("*")).alias("spread"),

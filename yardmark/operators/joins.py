@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.functions.values import present
+from yardmark.session import checkpoint_with_summary
+
+# The most that a side whose size was measured may weigh, uncompressed, to be broadcast.
+MEASURED_BROADCAST_BYTES = 64 << 20
 
 
 def lookup(
@@ -18,8 +22,8 @@ def lookup(
     Adaptive execution broadcasts the dimension if it turns out small and otherwise splits the hot
     partitions of ``rows``. It can only split a join that owns both of its shuffles, which a plain
     equi-join does not once a side was just aggregated by the key. Null-safe keys hash differently
-    from plain ones, so joining on them always leaves the split possible. No side is hinted: even
-    the teams grow with the data.
+    from plain ones, so joining on them always leaves the split possible. No side is assumed to be
+    small: even the teams grow with the data.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
@@ -29,11 +33,29 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Nulls match nulls."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_semi", nulls_match=True)
-
-
 def without_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Nulls match nulls."""
     return lookup(rows, others.select(*on).distinct(), on, "left_anti", nulls_match=True)
+
+
+def total_bytes(rows: DataFrame) -> str:
+    """A SQL aggregate for the size in memory of rows that have no nested columns."""
+    texts = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = f"{8 + 8 * len(rows.columns)}L"
+    return f"coalesce(sum({' + '.join([fixed, *texts])}), 0)"
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if they were measured to be small and the session broadcasts at all.
+
+    Spark does not know how large a checkpoint is. It would find out only after it had begun to
+    shuffle the other side of the join, which may be a whole fact table.
+    """
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if allowed and measured_bytes <= MEASURED_BROADCAST_BYTES else rows
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Checkpoint and weigh the smaller side of a join, so that it is broadcast exactly if it is small."""
+    saved, (size,) = checkpoint_with_summary(rows, total_bytes(rows))
+    return broadcast_if_small(saved, size)

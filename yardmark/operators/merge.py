@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, without_keys_of
 from yardmark.operators.sequences import first_and_last
 from yardmark.schemas import Table
 
@@ -54,4 +54,4 @@ def apply_updates(stored: DataFrame, incoming: DataFrame, table: Table, updates:
 def new_rows(incoming: DataFrame, matched: DataFrame, table: Table, highest_id: int) -> DataFrame:
     """The incoming rows whose key is not among the ``matched`` ones, in the table's shape and with new ids."""
     numbered = assign_surrogate_keys(incoming, table.natural_key, table.id_column, highest_id)
-    return table.conform(lookup(numbered, matched, table.natural_key, "left_anti", nulls_match=True))
+    return table.conform(without_keys_of(numbered, matched, table.natural_key))

@@ -16,7 +16,7 @@ from yardmark.operators.joins import lookup
 from yardmark.operators.ranking import top_rows_per_group
 from yardmark.session import materialize
 
-_MAX_SLABS = 8
+_SLABS = 8
 _PROBES_PER_BLOCK = 256
 
 # A reach is widened by this factor, so that rounding cannot shut out a point right at its edge.
@@ -76,14 +76,13 @@ def _crowded_cells(sites: DataFrame, dimensions: int, cell_rows: int) -> DataFra
 
 def _cuts(sites: DataFrame, dimensions: int, cell_rows: int) -> DataFrame:
     """Where to cut each crowded cell into slabs of about equal size. At least two slabs get points."""
-    shares = [index / _MAX_SLABS for index in range(1, _MAX_SLABS)]
-    stride = f"greatest(1, int({_MAX_SLABS} / pow(2, ceil(log2(size / {cell_rows})))))"
+    shares = [index / _SLABS for index in range(1, _SLABS)]
     return (
         lookup(sites, _crowded_cells(sites, dimensions, cell_rows), "cell")
         .withColumn("x", F.expr("vector[axis]"))
-        .groupBy("cell", "size", "axis", "diagonal")
+        .groupBy("cell", "axis", "diagonal")
         .agg(F.percentile_approx("x", shares, 200).alias("cuts"), F.min("x").alias("low"), F.max("x").alias("high"))
-        .withColumn("cuts", F.expr(f"array_distinct(filter(cuts, (cut, i) -> cut < high AND (i + 1) % {stride} = 0))"))
+        .withColumn("cuts", F.expr("array_distinct(filter(cuts, cut -> cut < high))"))
         .selectExpr("cell", "axis", "diagonal", "IF(array_size(cuts) = 0, array(low), cuts) AS cuts")
     )
 

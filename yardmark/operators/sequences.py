@@ -1,18 +1,20 @@
 """Per-key questions about order: the first and last row, the previous value, a running count.
 
-A window over a key would put a hot key's whole history in one task. Here a key's rows are split by
-the minute of their time instead. Each minute is handled on its own, and only one summary row per
-minute, a number bounded by the calendar, meets the key's other minutes.
+A window over a key would put a hot key's whole history in one task. If any key has that many rows,
+they are split by the minute of their time instead. Each minute is handled on its own, and only one
+summary row per minute, a number bounded by the calendar, meets the key's other minutes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.operators.joins import lookup
+from yardmark.session import checkpoint_with_summary
 
 
 def first_and_last(
@@ -29,47 +31,64 @@ def first_and_last(
     return folded.select(*keys, *(f"{name}.*" for name in picks))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, into: str) -> DataFrame:
-    """Add the nearest non-null ``value`` among the key's earlier rows. ``order`` starts with a time."""
-    return _with_nearest(rows, keys, order, value, into, later=False)
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, into: str) -> DataFrame:
-    """Add the nearest non-null ``value`` among the key's later rows. ``order`` starts with a time."""
-    return _with_nearest(rows, keys, order, value, into, later=True)
-
-
-def with_sequence_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
-    """Number each key's rows from 1. ``order`` starts with a time."""
-    rows = rows.withColumn("_minute", time_slot(order[0]))
-    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_minute")) - F.col("count")
-    offsets = rows.groupBy(*keys, "_minute").count().select(*keys, "_minute", earlier.alias("_earlier"))
-    within = rows.withColumn(into, F.row_number().over(Window.partitionBy(*keys, "_minute").orderBy(*order)))
-    numbered = lookup(within, offsets, [*keys, "_minute"], nulls_match=True)
-    return numbered.withColumn(into, F.col(into) + F.col("_earlier")).drop("_minute", "_earlier")
-
-
 def time_slot(time: str, minutes: int = 1) -> Column:
     """The number of the slot, ``minutes`` long, that a zoneless timestamp falls in."""
     return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', `{time}`) DIV {minutes}")
 
 
-def _with_nearest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, into: str, later: bool
-) -> DataFrame:
-    direction, edge = (F.desc, F.min_by) if later else (F.asc, F.max_by)
-
-    def nearest(group: Sequence[str], by: Sequence[str]) -> Column:
-        passed = Window.partitionBy(*group).orderBy(*map(direction, by)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(value, ignorenulls=True).over(passed)
-
-    minute = [*keys, "_minute"]
-    rows = rows.withColumn("_minute", time_slot(order[0]))
-    carried = (
-        rows.groupBy(*minute)
-        .agg(edge(value, F.when(F.isnotnull(value), F.struct(*order))).alias(value))
-        .select(*minute, nearest(keys, ["_minute"]).alias("_carried"))
-        .where(F.isnotnull("_carried"))
-    )
-    joined = lookup(rows.withColumn(into, nearest(minute, order)), carried, minute, "left", nulls_match=True)
-    return joined.withColumn(into, F.coalesce(into, "_carried")).drop("_minute", "_carried")
+@dataclass(frozen=True)
+class Timeline:
+    """The rows of each key in ``order``, whose first column is a time. A ``split`` one reads them twice."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    split: bool
+
+    @classmethod
+    def over(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], window_rows: int = 200_000
+    ) -> tuple[DataFrame, Timeline]:
+        """Checkpoint ``rows``, and split their timeline if a key has more than ``window_rows`` of them."""
+        rows, (count,) = checkpoint_with_summary(rows, "count(*)")
+        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] if count > window_rows else count
+        return rows, cls(keys, order, split=longest > window_rows)
+
+    def with_previous(self, rows: DataFrame, value: str, into: str) -> DataFrame:
+        """Add the nearest non-null ``value`` among the key's earlier rows."""
+        return self._with_nearest(rows, value, into, F.asc, F.max_by)
+
+    def with_next(self, rows: DataFrame, value: str, into: str) -> DataFrame:
+        """Add the nearest non-null ``value`` among the key's later rows."""
+        return self._with_nearest(rows, value, into, F.desc, F.min_by)
+
+    def with_number(self, rows: DataFrame, into: str) -> DataFrame:
+        """Number each key's rows from 1."""
+        if not self.split:
+            return rows.withColumn(into, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        minute = [*self.keys, "_minute"]
+        rows = rows.withColumn("_minute", time_slot(self.order[0]))
+        earlier = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_minute")) - F.col("count")
+        offsets = rows.groupBy(*minute).count().select(*minute, earlier.alias("_earlier"))
+        within = rows.withColumn(into, F.row_number().over(Window.partitionBy(*minute).orderBy(*self.order)))
+        numbered = lookup(within, offsets, minute, nulls_match=True)
+        return numbered.withColumn(into, F.col(into) + F.col("_earlier")).drop("_minute", "_earlier")
+
+    def _with_nearest(
+        self, rows: DataFrame, value: str, into: str, direction: Callable[..., Column], edge: Callable[..., Column]
+    ) -> DataFrame:
+        def nearest(group: Sequence[str], by: Sequence[str]) -> Column:
+            ordered = Window.partitionBy(*group).orderBy(*map(direction, by))
+            return F.last(value, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+        if not self.split:
+            return rows.withColumn(into, nearest(self.keys, self.order))
+        minute = [*self.keys, "_minute"]
+        rows = rows.withColumn("_minute", time_slot(self.order[0]))
+        carried = (
+            rows.groupBy(*minute)
+            .agg(edge(value, F.when(F.isnotnull(value), F.struct(*self.order))).alias(value))
+            .select(*minute, nearest(self.keys, ["_minute"]).alias("_carried"))
+            .where(F.isnotnull("_carried"))
+        )
+        joined = lookup(rows.withColumn(into, nearest(minute, self.order)), carried, minute, "left", nulls_match=True)
+        return joined.withColumn(into, F.coalesce(into, "_carried")).drop("_minute", "_carried")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.functions.values import present, total
-from yardmark.operators.joins import lookup, with_keys_of
+from yardmark.operators.joins import lookup, measured
 from yardmark.plans.loads import Loader
 from yardmark.schemas import PLAYER_STATS, Table
-from yardmark.session import materialize
-from yardmark.sources.keyed_writes import stage_key_replacement
+from yardmark.session import concurrently, materialize
+from yardmark.sources.keyed_writes import KeyedRows, stage_key_replacement
 from yardmark.sources.store import Store
 
 WEEKLY_TOTALS = Table(
@@ -71,10 +71,16 @@ def refresh_weekly_totals(store: Store, feed: DataFrame, now: datetime) -> DataF
     """
     key = WEEKLY_TOTALS.natural_key
     before = store.read(WEEKLY_TOTALS.name).withColumnRenamed("points", "old_points")
-    Loader(store, now).player_stats(feed).commit()
-    stats = store.read(PLAYER_STATS.name)
-    touched = with_keys_of(stats, feed.where(present(*PLAYER_STATS.natural_key)), PLAYER_STATS.natural_key)
-    fresh = materialize(weekly_totals(with_keys_of(stats, touched, key)))
+    _, fed = concurrently(
+        store.spark,
+        [
+            lambda: Loader(store, now).player_stats(feed).commit(),
+            lambda: measured(feed.select(*PLAYER_STATS.natural_key).distinct()),
+        ],
+    )
+    rewritten = store.read(PLAYER_STATS.name, store.version(PLAYER_STATS.name).added)
+    touched = KeyedRows.of(lookup(rewritten, fed, PLAYER_STATS.natural_key, "left_semi").select(*key).distinct(), key)
+    fresh = materialize(weekly_totals(touched.matches(store.read(PLAYER_STATS.name))))
     store.commit(stage_key_replacement(store, WEEKLY_TOTALS, fresh.select(*key), fresh))
     compared = fresh.join(before, list(key), "left").selectExpr(*key, "old_points", "points AS new_points")
     return compared.where("NOT old_points <=> new_points")

@@ -63,7 +63,9 @@ def dashboard_reports(inputs: ReportInputs, season: int, week: int, position: st
     }
 
 
-def refresh_reports(store: Store, inputs: ReportInputs, season: int, week: int, position: str = ALL_POSITIONS) -> list[str]:
+def refresh_reports(
+    store: Store, inputs: ReportInputs, season: int, week: int, position: str = ALL_POSITIONS
+) -> list[str]:
     """Replace all dashboard datasets in one commit, so that readers never mix two choices. Returns their names."""
     reports = dashboard_reports(inputs, season, week, position)
     store.commit(*concurrently(store.spark, (partial(store.stage_replacement, *item) for item in reports.items())))

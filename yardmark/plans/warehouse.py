@@ -22,7 +22,8 @@ def create_warehouse(store: Store, initial_rows: Mapping[str, DataFrame] | None
     Tables that exist keep their rows, so this is safe to run before every job.
     """
     existing = store.tables()
-    fills = [partial(store.stage, WAREHOUSE[name], rows) for name, rows in (initial_rows or {}).items() if name not in existing]
+    absent = {name: rows for name, rows in (initial_rows or {}).items() if name not in existing}
+    fills = [partial(store.stage, WAREHOUSE[name], rows) for name, rows in absent.items()]
     store.commit(*concurrently(store.spark, fills))
     store.create(*WAREHOUSE.values())
 

@@ -17,7 +17,8 @@ def top_performers(
     spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, position: str = ALL_POSITIONS
 ) -> DataFrame:
     """The week's ten highest scorers with their key stats."""
-    return performers.top_performers(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, TEAMS), season, week, position)
+    tables = read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, TEAMS)
+    return performers.top_performers(*tables, season, week, position)
 
 
 def weekly_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

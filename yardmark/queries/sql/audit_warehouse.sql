@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT 'teams' AS table_name, team_id AS row_id, unnest(map_entries(MAP {
         'team_name': length(team_name) > 100, 'abbreviation': length(abbreviation) > 10,
-        'conference': length(conference) > 10, 'division': length(division) > 20, 'head_coach': length(head_coach) > 100,
+        'conference': length(conference) > 10, 'division': length(division) > 20,
+            'head_coach': length(head_coach) > 100,
         'offensive_coordinator': length(offensive_coordinator) > 100,
         'defensive_coordinator': length(defensive_coordinator) > 100})) AS checked
     FROM teams

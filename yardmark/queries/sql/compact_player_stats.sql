@@ -3,7 +3,8 @@ SELECT * REPLACE (last_value(value) OVER stat AS value, last_value(fantasy_point
        count(*) OVER stat AS versions
 FROM player_stats
 WINDOW stat AS (
-    PARTITION BY player_id, game_id, stat_type, IF(player_id IS NULL OR game_id IS NULL OR stat_type IS NULL, stat_id, 0)
+    PARTITION BY player_id, game_id, stat_type,
+        IF(player_id IS NULL OR game_id IS NULL OR stat_type IS NULL, stat_id, 0)
     ORDER BY stat_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
 )
 QUALIFY stat_id = min(stat_id) OVER stat

@@ -10,7 +10,8 @@ WITH
     UNION ALL SELECT 'games', seq, 'stadium', 'too_long' FROM unified_games WHERE length(stadium) > 100
     UNION ALL SELECT 'games', seq, 'weather', 'too_long' FROM unified_games WHERE length(weather) > 100
     UNION ALL SELECT 'player_stats', seq, 'stat_type', 'too_long' FROM stat_feed WHERE length(stat_type) > 50
-    UNION ALL SELECT 'player_stats', seq, 'position_played', 'too_long' FROM stat_feed WHERE length(position_played) > 10
+    UNION ALL SELECT 'player_stats', seq, 'position_played', 'too_long'
+    FROM stat_feed WHERE length(position_played) > 10
     UNION ALL
     SELECT 'player_stats', seq, 'player_id', 'foreign_key' FROM stat_feed
     WHERE player_id NOT IN (SELECT player_id FROM players)

@@ -29,7 +29,8 @@ WITH
            count(DISTINCT player_id || '/' || game_id || '/' || stat_type)
     FROM valid_stats
     UNION ALL
-    SELECT 'projections', count(*) FILTER (player_id NOT IN (SELECT player_id FROM players)), count(*) FROM projected_rows
+    SELECT 'projections', count(*) FILTER (player_id NOT IN (SELECT player_id FROM players)), count(*)
+    FROM projected_rows
     UNION ALL
     SELECT 'injuries', count(*) FILTER (too_long), count(DISTINCT (source_id, report_date))
     FROM poll_entries SEMI JOIN ids_then_stored USING (source_id) WHERE is_report

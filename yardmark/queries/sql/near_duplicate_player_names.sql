@@ -6,7 +6,8 @@ WITH
     SELECT position, name, records, place, left(name, place - 1) || substr(name, place + 1) AS shortened
     FROM spellings, unnest(range(1, length(name) + 1)) AS places(place)
 ), matches AS (
-    SELECT position, a.name AS one, b.name AS other FROM deletions AS a JOIN deletions AS b USING (position, place, shortened)
+    SELECT position, a.name AS one, b.name AS other
+    FROM deletions AS a JOIN deletions AS b USING (position, place, shortened)
     UNION SELECT position, name, shortened FROM deletions
     UNION SELECT position, shortened, name FROM deletions
 )

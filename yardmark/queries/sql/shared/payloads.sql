@@ -13,7 +13,8 @@ bodies AS (
            CASE WHEN kind = 'espn/players' THEN 'players/' || year || '/batch_' || page_offset || '_' || page_limit
                 WHEN kind = 'espn/teams' THEN 'league/' || league_id || '/' || year || '/teams'
                 WHEN kind = 'espn/league_info' THEN 'league/' || league_id || '/' || year || '/info'
-                WHEN kind = 'nfl/player_stats' THEN 'stats/' || season || IF(week <> 0, '/week_' || week, '/full_season')
+                WHEN kind = 'nfl/player_stats' THEN 'stats/' || season
+                    || IF(week <> 0, '/week_' || week, '/full_season')
                 WHEN kind = 'yahoo/league_data' THEN 'league/' || league_key || '/info'
                 WHEN kind = 'sleeper/players' THEN 'players/all_players'
                 WHEN kind = 'sleeper/league' THEN 'leagues/' || league_id || '/info'

@@ -9,9 +9,11 @@
     UNION ALL SELECT player_id, 'espn', points, 'passing_tds', passing_tds FROM current_lines WHERE position = 'QB'
     UNION ALL SELECT player_id, 'espn', points, 'rushing_yards', rushing_yards FROM current_lines WHERE position = 'RB'
     UNION ALL
-    SELECT player_id, 'espn', points, 'receiving_yards', receiving_yards FROM current_lines WHERE position IN ('WR', 'TE')
+    SELECT player_id, 'espn', points, 'receiving_yards', receiving_yards
+    FROM current_lines WHERE position IN ('WR', 'TE')
     UNION ALL
-    SELECT player_id, unnest(['yahoo', 'sleeper']), points * (0.9 + 0.1 * (((player_id + 1) % 3 + 3) % 3)), 'total', NULL
+    SELECT player_id, unnest(['yahoo', 'sleeper']), points * (0.9 + 0.1 * (((player_id + 1) % 3 + 3) % 3)), 'total',
+           NULL
     FROM current_lines
 ), projected_rows AS (
     SELECT *, 2023 AS season, unnest([10, 11, 12]) AS week FROM category_rows

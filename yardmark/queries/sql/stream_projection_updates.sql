@@ -10,7 +10,8 @@ WITH
            TRY_CAST((item.value -> 'projected_points')::VARCHAR AS DOUBLE) AS points,
            TRY_CAST((item.value -> 'projected_value')::VARCHAR AS DOUBLE) AS amount
     FROM envelopes, json_each(data) AS item
-    WHERE topic = 'projections-updates' AND envelopes.type = 'projections' AND source IS NOT NULL AND data_type = 'ARRAY'
+    WHERE topic = 'projections-updates' AND envelopes.type = 'projections' AND source IS NOT NULL
+        AND data_type = 'ARRAY'
 )
 SELECT player_id, season, week, source, stat_category,
        last(points ORDER BY received_at, message_id, place) AS projected_points,

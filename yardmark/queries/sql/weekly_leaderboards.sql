@@ -2,7 +2,8 @@ WITH
 -- include: shown_players
 , totals AS (
     SELECT season, week, player_name, position, team, round(sum(fantasy_points), 6) AS fantasy_points
-    FROM player_stats JOIN shown_players USING (player_id) WHERE season IS NOT NULL AND week BETWEEN 1 AND 17 GROUP BY ALL
+    FROM player_stats JOIN shown_players USING (player_id)
+    WHERE season IS NOT NULL AND week BETWEEN 1 AND 17 GROUP BY ALL
 ), choices AS (
     SELECT *, 'All' AS position_choice FROM totals
     UNION ALL SELECT *, position FROM totals WHERE position IN ('QB', 'RB', 'WR', 'TE', 'K', 'DEF')

@@ -7,15 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes, without_keys_of
 from yardmark.schemas import Table
-from yardmark.session import checkpoint_with_summary, concurrently
+from yardmark.session import background, checkpoint, checkpoint_with_summary
 from yardmark.sources.store import FILE_COLUMN, Change, Store
 
 
@@ -27,11 +26,37 @@ class Upsert:
     key_count: int
 
 
-class _Match(NamedTuple):
+@dataclass(frozen=True)
+class KeyedRows:
+    """Checkpointed rows with distinct keys, and what was measured of them on the way.
+
+    ``in_range`` holds for every row whose key lies within theirs. Pushed into a scan, it skips the
+    partitions and row groups of the seasons, days or games that these rows do not mention.
+    """
+
     rows: DataFrame
-    row_count: int
-    stored_keys: DataFrame
-    files: list[str]
+    keys: Sequence[str]
+    count: int
+    size: int
+    in_range: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
+        ranged = [(name, kind) for name, kind in rows.dtypes if name in keys and kind != "binary"]
+        spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name, _ in ranged)
+        saved, (count, size, *ranges) = checkpoint_with_summary(rows, "count(*)", total_bytes(rows), *spans)
+        in_range = F.lit(count > 0)
+        for (name, kind), ends in zip(ranged, ranges):
+            in_range &= F.col(name).between(*(F.lit(end).cast(kind) for end in ends)) | F.isnull(name)
+        return cls(saved, keys, count, size, in_range)
+
+    @property
+    def dimension(self) -> DataFrame:
+        return broadcast_if_small(self.rows, self.size)
+
+    def matches(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have one of these keys."""
+        return lookup(stored.where(self.in_range), self.dimension, self.keys, "left_semi", nulls_match=True)
 
 
 def stage_upsert(
@@ -43,16 +68,22 @@ def stage_upsert(
     rows stay untouched. Unseen keys are inserted with ids above the stored ones.
     """
     version = store.version(table.name)
-    incoming = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
-    match, highest = concurrently(
-        store.spark, [lambda: _match(store, table, incoming, table.natural_key), lambda: _id_ceiling(store, table)]
-    )
-    written = merge.new_rows(match.rows, match.stored_keys, table, highest)
-    removed = frozenset(match.files if updates else ())
-    if removed:
-        written = merge.apply_updates(store.read(table.name, match.files), match.rows, table, updates).union(written)
-    change = store.stage(table, written) if match.row_count else Change(table.name, version.schema, [])
-    return Upsert(replace(change, removed=removed, based_on=version, id_floor=highest), match.row_count)
+    with background(store.spark) as start:
+        ceiling = start(_id_ceiling, store, table)
+        folded = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
+        incoming = KeyedRows.of(folded, table.natural_key)
+        searched = updates and not store.is_small(table.name)
+        files = _files_holding(store, table, incoming) if searched else version.files
+    unchanged = Change(table.name, version.schema, [], based_on=version, id_floor=ceiling.result())
+    if not incoming.count:
+        return Upsert(unchanged, 0)
+
+    stored = store.read(table.name, files)
+    written = merge.new_rows(incoming.rows, incoming.matches(stored), table, unchanged.id_floor)
+    if updates and files:
+        written = merge.apply_updates(stored, incoming.dimension, table, updates).union(written)
+    added = store.stage(table, written).added
+    return Upsert(replace(unchanged, added=added, removed=frozenset(files if updates else ())), incoming.count)
 
 
 def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
@@ -64,7 +95,9 @@ def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callabl
     version = store.version(table.name)
     partials, files = table.conform(partials), version.files
     if not store.is_small(table.name):
-        partials, _, _, files = _match(store, table, table.conform(combine(partials)), table.natural_key)
+        partials = checkpoint(table.conform(combine(partials)))
+        keys = partials.select(*table.natural_key).distinct()
+        files = _files_holding(store, table, KeyedRows.of(keys, table.natural_key))
     change = store.stage(table, combine(store.read(table.name, files).union(partials)))
     return replace(change, removed=frozenset(files), based_on=version)
 
@@ -74,14 +107,16 @@ def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: Dat
     version = store.version(table.name)
     files = version.files
     if not store.is_small(table.name):
-        keys, _, _, files = _match(store, table, keys, keys.columns)
+        wanted = KeyedRows.of(keys, keys.columns)
+        keys, files = wanted.dimension, _files_holding(store, table, wanted)
     kept = lookup(store.read(table.name, files), keys, keys.columns, "left_anti", nulls_match=True)
     return replace(store.stage(table, kept.union(table.conform(rows))), removed=frozenset(files), based_on=version)
 
 
-def rows_with_keys(store: Store, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that match one of the distinct ``keys``."""
-    return lookup(store.read(table.name), keys, keys.columns, "left_semi", nulls_match=True)
+def not_yet_stored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Of rows with distinct natural keys, those that the table lacks. Only its key columns are scanned."""
+    incoming = KeyedRows.of(rows, table.natural_key)
+    return without_keys_of(incoming.rows, incoming.matches(store.read(table.name)), table.natural_key)
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:
@@ -96,20 +131,6 @@ def _id_ceiling(store: Store, table: Table) -> int:
     return max(found, version.id_floor or 0)
 
 
-def _match(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> _Match:
-    """Checkpoint ``rows``, and find which of their keys the table holds and in which files.
-
-    The range of each key column is pushed into the search, so partitions and row groups outside
-    it, such as the seasons and days that a batch does not mention, are not read.
-    """
-    spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name in keys)
-    rows, (count, *ranges) = checkpoint_with_summary(rows, "count(*)", *spans)
-    if not count or not store.version(table.name).files:
-        return _Match(rows, count, rows.select(*keys).limit(0), [])
-    candidates = store.read(table.name, with_file=True).select(*keys, FILE_COLUMN)
-    for name, (low, high) in zip(keys, ranges):
-        within = F.col(name).between(F.lit(low).cast(table.types[name]), F.lit(high).cast(table.types[name]))
-        candidates = candidates.where(within | F.isnull(name))
-    found = lookup(candidates, rows.select(*keys), keys, "left_semi", nulls_match=True).distinct()
-    found, (uris,) = checkpoint_with_summary(found, f"collect_set({FILE_COLUMN})")
-    return _Match(rows, count, found.select(*keys), store.files_at(table.name, uris))
+def _files_holding(store: Store, table: Table, wanted: KeyedRows) -> list[str]:
+    found = wanted.matches(store.read(table.name, with_file=True)).select(FILE_COLUMN).distinct()
+    return store.files_at(table.name, (uri for (uri,) in found.collect()))

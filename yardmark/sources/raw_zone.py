@@ -63,8 +63,10 @@ class RawZone:
     def objects(self) -> DataFrame:
         """Every object with its current content."""
         index = self._store.read(OBJECT_INDEX.name)
-        schema = "value string, landing string, bucket string"
-        lines = self.spark.read.schema(schema).text(self._payloads).toDF("content", "landing", "bucket")
+        lines = self.spark.read.text(self._payloads, recursiveFileLookup=True).selectExpr(
+            "value AS content",
+            *(f"regexp_extract(_metadata.file_path, '.*/{name}=([^/]+)/') AS {name}" for name in ("landing", "bucket")),
+        )
         found = lookup(index, lines.withColumn("digest", _digest("content")), ["landing", "bucket", "digest"])
         return found.drop("landing", "digest")
 

@@ -122,6 +122,18 @@ class Store:
         sizes = (Folder(self.spark, self._path(table, name)).size() for name in files)
         return len(files) <= _SMALL_TABLE_FILES and sum(sizes) <= self.small_table_bytes
 
+    def unreferenced_files(self, table: str) -> DataFrame:
+        """The table's own files that its current version does not use, with their size and age.
+
+        Readers that began earlier and jobs about to commit still need the recent ones.
+        """
+        written = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        names = literal_rows(self.spark, [(name,) for name in self.version(table).files], "name string")
+        location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        name = F.regexp_extract(location, f".*/({_WRITE_FOLDER}.*)", 1)
+        listed = written.load(f"{self.root}/{table}").select(name.alias("name"), "path", "length", "modificationTime")
+        return listed.join(names, "name", "left_anti").drop("name")
+
     def stage(self, table: Table | str, rows: DataFrame) -> Change:
         """Write rows to append, in a declared table's shape and layout or, given a name, as they are."""
         name, partition_by = table, ()

@@ -9,10 +9,10 @@ from yardmark.feeds.injuries import polled_statuses
 from yardmark.feeds.messages import ARRIVAL_ORDER, decode_envelopes, is_injury_poll
 from yardmark.functions import documents
 from yardmark.operators.joins import lookup
-from yardmark.operators.sequences import first_and_last, with_next, with_previous
+from yardmark.operators.sequences import Timeline, first_and_last
 from yardmark.schemas import Table
-from yardmark.session import checkpoint, concurrently
-from yardmark.sources.keyed_writes import rows_with_keys, stage_fold
+from yardmark.session import checkpoint_with_summary, concurrently
+from yardmark.sources.keyed_writes import stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
 from yardmark.vocabulary import GAME_EVENTS_TOPIC, INJURIES_TOPIC
@@ -67,8 +67,9 @@ def read_follow_ups(store: Store) -> DataFrame:
 def _raise_status_alerts(store: Store, messages: DataFrame) -> list[Change]:
     """Compare each report with the one before it in the batch or, failing that, with the saved last one."""
     status = F.struct("game_status")
-    reports = checkpoint(LAST_STATUSES.conform(polled_statuses(decode_envelopes(messages))))
-    in_batch = with_previous(reports.withColumn("status", status), ["source_id"], ARRIVAL_ORDER, "status", "before")
+    polled = LAST_STATUSES.conform(polled_statuses(decode_envelopes(messages)))
+    reports, timeline = Timeline.over(polled, ["source_id"], ARRIVAL_ORDER)
+    in_batch = timeline.with_previous(reports.withColumn("status", status), "status", "before")
     saved = store.read(LAST_STATUSES.name).select("source_id", status.alias("saved"))
     alerts = (
         lookup(in_batch, saved, "source_id", "left")
@@ -78,7 +79,10 @@ def _raise_status_alerts(store: Store, messages: DataFrame) -> list[Change]:
     )
     return concurrently(
         store.spark,
-        [lambda: store.stage(STATUS_CHANGES, alerts), lambda: stage_fold(store, LAST_STATUSES, reports, _last_statuses)],
+        [
+            lambda: store.stage(STATUS_CHANGES, alerts),
+            lambda: stage_fold(store, LAST_STATUSES, reports, _last_statuses),
+        ],
     )
 
 
@@ -90,14 +94,20 @@ def _pair_follow_ups(store: Store, messages: DataFrame) -> list[Change]:
     """Pair the batch's incidents, and pair again the saved ones that its reports could be closer to."""
     is_incident = (F.col("topic") == GAME_EVENTS_TOPIC) & (F.col("event_type") == "injury")
     timed = decode_envelopes(messages).where("sent_at IS NOT NULL").drop("payload")
-    relevant = checkpoint(timed.where(is_incident | is_injury_poll()))
+    relevant, (first, last) = checkpoint_with_summary(
+        timed.where(is_incident | is_injury_poll()), "string(min(sent_at))", "string(max(sent_at))"
+    )
+    if first is None:
+        return []
     new_reports = POLLED_REPORTS.conform(polled_statuses(relevant))
     named = relevant.where(is_incident).withColumns(
         {"source_id": documents.member("data", "player_id", "string"), "injured_at": F.col("sent_at")}
     )
-    new_incidents = INCIDENTS.conform(named.where("source_id IS NOT NULL"))
-    incidents = new_incidents.union(rows_with_keys(store, INCIDENTS, new_reports.select("source_id").distinct()))
-    reports = new_reports.union(rows_with_keys(store, POLLED_REPORTS, new_incidents.select("source_id").distinct()))
+    # Only what was saved within the window around this batch's times can pair with any of it.
+    near = f"BETWEEN TIMESTAMP_NTZ '{first}' - {FOLLOW_UP_WINDOW} AND TIMESTAMP_NTZ '{last}' + {FOLLOW_UP_WINDOW}"
+    saved_incidents = store.read(INCIDENTS.name).where(f"injured_at {near}")
+    incidents = INCIDENTS.conform(named.where("source_id IS NOT NULL")).union(saved_incidents)
+    reports = new_reports.union(store.read(POLLED_REPORTS.name).where(f"sent_at {near}"))
     return concurrently(
         store.spark,
         [
@@ -107,19 +117,20 @@ def _pair_follow_ups(store: Store, messages: DataFrame) -> list[Change]:
     )
 
 
-def _earliest_follow_ups(incidents: DataFrame) -> DataFrame:
-    return incidents.groupBy("message_id", "game_id", "source_id", "injured_at").agg(F.min("follow_up").alias("follow_up"))
-
-
 def _with_follow_up(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """An as-of join: both kinds of row go onto one timeline per player, so no pairs are ever formed."""
-    timeline = incidents.selectExpr("*", "injured_at AS sent_at", "false AS is_report").unionByName(
+    both = incidents.selectExpr("*", "injured_at AS sent_at", "false AS is_report").unionByName(
         reports.selectExpr("*", "true AS is_report", "struct(sent_at, message_id, game_status) AS report"),
         allowMissingColumns=True,
     )
-    found = with_next(timeline, ["source_id"], ["sent_at", "is_report", "message_id"], "report", "next_report")
+    both, timeline = Timeline.over(both, ["source_id"], ["sent_at", "is_report", "message_id"])
     in_time = F.expr(f"IF(next_report.sent_at <= injured_at + {FOLLOW_UP_WINDOW}, next_report, NULL)")
-    return found.where("NOT is_report").withColumn("follow_up", in_time)
+    return timeline.with_next(both, "report", "next_report").where("NOT is_report").withColumn("follow_up", in_time)
+
+
+def _earliest_follow_ups(incidents: DataFrame) -> DataFrame:
+    versions = incidents.groupBy("message_id", "game_id", "source_id", "injured_at")
+    return versions.agg(F.min("follow_up").alias("follow_up"))
 
 
 STATUS_CHANGES_CONSUMER = Consumer(

@@ -14,9 +14,8 @@ from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import time_slot
 from yardmark.schemas import PLAYERS, Table
 from yardmark.session import checkpoint, concurrently
-from yardmark.sources.keyed_writes import stage_fold
+from yardmark.sources.keyed_writes import not_yet_stored, stage_fold
 from yardmark.sources.store import Change, Store
-from yardmark.streaming.logs import not_yet_logged
 from yardmark.streaming.runner import Consumer
 from yardmark.vocabulary import GAME_EVENTS_TOPIC
 
@@ -68,7 +67,8 @@ def read_live_points(store: Store) -> DataFrame:
     """Running points per game and player. Names are looked up now, so players added since get theirs."""
     players = store.read(PLAYERS.name)
     totals = resolve_player_ids(store.read(LIVE_POINTS.name), players, "left")
-    return lookup(totals, players.selectExpr("player_id", "name AS player_name", "position"), "player_id", "left").select(
+    names = players.selectExpr("player_id", "name AS player_name", "position")
+    return lookup(totals, names, "player_id", "left").select(
         *LIVE_POINTS.natural_key,
         "player_id",
         "player_name",
@@ -112,7 +112,7 @@ def _update_points(store: Store, messages: DataFrame) -> list[Change]:
         )
         .where(present("game_id", "source_id"))
     )
-    fresh = checkpoint(not_yet_logged(store, COUNTED_PLAYS, checkpoint(plays.distinct())))
+    fresh = checkpoint(not_yet_stored(store, COUNTED_PLAYS, checkpoint(plays.distinct())))
     counted = fresh.withColumn("play_count", F.lit(1))
     return concurrently(
         store.spark,

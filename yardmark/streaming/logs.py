@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from yardmark.feeds import messages as feed
 from yardmark.feeds.injuries import dead_letter_messages
-from yardmark.operators.joins import lookup
 from yardmark.schemas import PLAYERS, Table
 from yardmark.session import checkpoint
-from yardmark.sources.keyed_writes import rows_with_keys, stage_fold
+from yardmark.sources.keyed_writes import not_yet_stored, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
 from yardmark.vocabulary import GAME_EVENTS_TOPIC, STATS_TOPIC, TRANSACTIONS_TOPIC
@@ -97,12 +96,6 @@ TOPIC_TRAFFIC = Table(
 )
 
 
-def not_yet_logged(store: Store, log: Table, rows: DataFrame) -> DataFrame:
-    """Of rows with distinct natural keys, those that the log lacks. Only its key columns are scanned."""
-    logged = rows_with_keys(store, log, rows.select(*log.natural_key)).select(*log.natural_key)
-    return lookup(rows, logged, log.natural_key, "left_anti")
-
-
 def _typed_log(name: str, topic: str, table: Table, transform: Callable[[DataFrame], DataFrame]) -> Consumer:
     def append(store: Store, messages: DataFrame) -> list[Change]:
         return [store.stage(table, transform(feed.decode_envelopes(messages)))]
@@ -116,7 +109,7 @@ def _keep_dead_letters(store: Store, messages: DataFrame) -> list[Change]:
 
 def _pass_first_copies(store: Store, messages: DataFrame) -> list[Change]:
     copies = checkpoint(feed.first_copies(messages))
-    return [store.stage(CLEAN_MESSAGES, not_yet_logged(store, CLEAN_MESSAGES, copies))]
+    return [store.stage(CLEAN_MESSAGES, not_yet_stored(store, CLEAN_MESSAGES, copies))]
 
 
 def _count_traffic(store: Store, messages: DataFrame) -> list[Change]:

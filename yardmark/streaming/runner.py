@@ -130,7 +130,9 @@ def drain(consumers: Sequence[Consumer], transport: Transport, store: Store, par
         group.wait()
 
 
-def replay(messages: DataFrame, consumers: Sequence[Consumer], topics: FolderTopics, store: Store, batches: int = 3) -> None:
+def replay(
+    messages: DataFrame, consumers: Sequence[Consumer], topics: FolderTopics, store: Store, batches: int = 3
+) -> None:
     """Backfill from archived messages, in arrival order and in ``batches`` spans of about equal size.
 
     Each span is published and drained before the next, since a folder keeps no order among files.
