@@ -161,6 +161,19 @@ def test_a_later_landing_replaces_only_the_objects_it_names(spark, tmp_path):
     assert zone.get("raw-sleeper-data", "missing.json") is None
 
 
+def test_landed_player_lists_feed_the_unification(spark, tmp_path):
+    answers = fetched(
+        spark,
+        (1, "espn/players", {"year": 2023, "page_offset": 0, "page_limit": 50}, '{"players": [{"id": 1}]}'),
+        (2, "sleeper/players", None, '{"2": {"player_id": "2"}}'),
+        (3, "pfr/gamelog", {"player_id": "3", "season": 2023}, '[{"player_id": "3"}]'),
+    )
+    zone = RawZone(spark, str(tmp_path))
+    zone.land(responses.latest_raw_objects(answers))
+    records = players.unify_players(zone.player_files())
+    assert_same_rows(records.select("source", "source_id"), [("espn", "1"), ("sleeper", "2")])
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "topic string, partition int, offset bigint, timestamp timestamp_ntz, value binary"
     places = [("player-stats", 0, 5), ("player-stats", 0, 6), ("player-stats", 1, 5), ("game-events", 0, 5)]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, database, frame, message, tuples
+from yardmark.analytics.lineups import player_outlook
 from yardmark.feeds.leagues import latest_snapshots
 from yardmark.models import blending, game_points, injury_return, matching, waivers
 from yardmark.operators.breaks import best_split
@@ -45,7 +46,7 @@ def test_forecasts_beat_the_position_mean_and_do_not_see_their_own_week(spark, d
     stats, *others = read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, PROJECTIONS, INJURIES, GAMES)
     altered = stats.withColumn("fantasy_points", F.expr("fantasy_points * IF(season = 2023 AND week >= 5, 3, 1)"))
     again = game_points.predict(game_points.outing_examples(altered, *others), 2023, model_path)
-    assert_same_rows(*(tuples(side.where("week <= 5").drop("actual_points")) for side in (again, forecasts)), 2e-6)
+    assert_same_rows(*(tuples(side.where("week <= 5").drop("actual_points")) for side in (again, forecasts)))
 
 
 def test_days_out_are_estimated_better_than_by_the_median(spark, data_dir, tmp_path):
@@ -213,7 +214,7 @@ def test_waivers_offer_the_best_free_and_healthy_players(spark):
         data = {"league_id": league, "teams": [{"roster": [{"player_id": key} for key in team]} for team in teams]}
         messages.append(message(n, "fantasy-transactions", {"source": "sleeper", "type": "league", "data": data}))
 
-    outlook = waivers.player_outlook(players, projections, frame(spark, INJURIES, reports), 2023, 11, today)
+    outlook = player_outlook(players, projections, frame(spark, INJURIES, reports), 2023, 11, today)
     recommended = waivers.waiver_recommendations(latest_snapshots(frame(spark, TOPIC_MESSAGES, messages)), outlook, k=4)
     picks = defaultdict(list)
     for row in recommended.orderBy("rank").collect():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import executed_plan
 from yardmark.queries.catalog import all_queries
 from yardmark.session import settings
 
@@ -53,6 +54,11 @@ def test_the_period_reaches_the_scan_and_unused_columns_are_not_read(plan_of):
         assert "snap_count" not in scan and "created_at" not in scan
 
 
+def test_both_sides_of_a_trend_share_one_scan_of_the_stats(spark, data_root):
+    plan = executed_plan(all_queries()["trend_vs_position"](spark, f"{data_root}/sf0.001"))
+    assert plan.count("fantasy_points:double") == 1
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
     assert "TakeOrderedAndProject(limit=15" in plan_of("top_projections")
     assert "10, Partial" in plan_of("top_projections_per_position")

@@ -11,7 +11,7 @@ from tests.support import NOW, assert_same_rows, executed_plan, frame, tuples
 from yardmark.functions.values import time_literal
 from yardmark.schemas import AUDIT_COLUMNS, Table
 from yardmark.session import shared_folder, work_folder
-from yardmark.sources.files import scan_parquet_prefix
+from yardmark.sources.files import Folder, scan_parquet_prefix
 from yardmark.sources.keyed_writes import stage_fold, stage_key_replacement, stage_upsert
 from yardmark.sources.store import ConcurrentChangeError, Store
 
@@ -72,6 +72,20 @@ def test_a_rewrite_of_an_outdated_version_is_refused_with_its_whole_commit(spark
     assert filled.tables() == [SCORES.name] and contents(filled).count() == 4
 
 
+def test_a_commit_that_loses_its_number_to_another_process_takes_the_next(spark, filled, monkeypatch):
+    other = Store(spark, filled.root)
+    pending, create = [other.stage("theirs", spark.range(1))], Folder.create_json
+
+    def overtaken(folder, name, content):
+        if name.startswith("_commits") and pending:
+            other.commit(pending.pop())
+        create(folder, name, content)
+
+    monkeypatch.setattr(Folder, "create_json", overtaken)
+    filled.commit(filled.stage("ours", spark.range(1)))
+    assert other.tables() == filled.tables() == ["ours", "scores", "theirs"]
+
+
 def test_an_empty_table_keeps_its_schema_and_a_missing_one_raises(store):
     store.create(SCORES)
     assert dict(store.read(SCORES.name).dtypes) == SCORES.types and store.read(SCORES.name).isEmpty()

@@ -96,19 +96,19 @@ def near_duplicate_player_names(players: DataFrame) -> DataFrame:
         players.where("position IS NOT NULL")
         .groupBy("position", plain_name("name").alias("name"))
         .agg(F.count("*").alias("records"))
+        .selectExpr("xxhash64(position, name) AS id", "position", "name", "records")
     )
     cuts = (
         names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS step")
         .selectExpr("*", "int(step DIV 2) AS head", "step % 2 AS skipped")
-        .selectExpr(*names.columns, "xxhash64(head, left(name, head), substr(name, head + skipped + 1)) AS cut")
-    )
-    return (
-        cuts.toDF("position", "name_a", "records_a", "cut")
-        .join(cuts.toDF("position", "name_b", "records_b", "cut").hint("shuffle_hash"), ["position", "cut"])
-        .where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1")
-        .select("position", "name_a", "name_b", "records_a", "records_b")
-        .distinct()
+        .selectExpr("xxhash64(position, head, left(name, head), substr(name, head + skipped + 1)) AS cut", "id")
     )
+    # There are far more cuts than Spark estimates, so it must not try to broadcast them.
+    pairs = cuts.toDF("cut", "id_a").join(cuts.toDF("cut", "id_b").hint("merge"), "cut").where("id_a <> id_b")
+    for side in "ab":
+        pairs = lookup(pairs, names.toDF(*(f"{column}_{side}" for column in names.columns)), f"id_{side}")
+    matches = pairs.where("position_a = position_b AND name_a < name_b AND levenshtein(name_a, name_b, 1) = 1")
+    return matches.selectExpr("position_a AS position", "name_a", "name_b", "records_a", "records_b").distinct()
 
 
 def team_code_crosswalk(players: DataFrame, teams: DataFrame, common_name_codes: int = 50) -> DataFrame:

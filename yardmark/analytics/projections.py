@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.analytics.selections import (
+    PLAYER_WEEK,
     SHOWN_PLAYER,
+    actual_scores,
     filter_offense,
     filter_open_injuries,
     filter_period,
     filter_position,
     join_players,
     join_team_names,
-    point_sums,
     upcoming_week,
 )
 from yardmark.functions.values import present, rounded, total
@@ -23,8 +24,6 @@ from yardmark.operators.ranking import number_rows, top_rows, top_rows_per_group
 from yardmark.operators.sequences import first_and_last
 from yardmark.vocabulary import ALL_POSITIONS, PROJECTION_SOURCES
 
-PLAYER_WEEK = ["player_id", "season", "week"]
-
 
 def projection_listing(
     projections: DataFrame, players: DataFrame, teams: DataFrame, season: int, week: int, position: str = ALL_POSITIONS
@@ -87,12 +86,6 @@ def position_projection_ranking(consensus: DataFrame, position: str) -> DataFram
     return number_rows(chosen, _consensus_order(), "rank").select(F.col("rank").cast("int"), *chosen.columns)
 
 
-def actual_scores(stats: DataFrame) -> DataFrame:
-    """The points that each player really scored in each week."""
-    scored = stats.where(present(*PLAYER_WEEK, "fantasy_points"))
-    return point_sums(scored, *PLAYER_WEEK).selectExpr(*PLAYER_WEEK, "points AS actual")
-
-
 def projection_accuracy(projections: DataFrame, stats: DataFrame, players: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per season, source and position."""
     pairs = source_forecasts(projections, PLAYER_WEEK).join(actual_scores(stats), PLAYER_WEEK)

@@ -17,6 +17,8 @@ from yardmark.vocabulary import ALL_POSITIONS, LAST_WEEK, OFFENSE
 # What identifies a player on a report. Namesakes of one position and team are one entry.
 SHOWN_PLAYER = ("player_name", "position", "team")
 
+PLAYER_WEEK = ["player_id", "season", "week"]
+
 
 def filter_period(rows: DataFrame, season: int, week: int | None = None) -> DataFrame:
     rows = rows.where(F.col("season") == season)
@@ -71,6 +73,12 @@ def mean_row_points() -> Column:
     return F.try_divide(F.sum("points"), F.sum("scored_rows"))
 
 
+def actual_scores(stats: DataFrame) -> DataFrame:
+    """The ``actual`` points, unrounded, of each player in each week in which they have any."""
+    scored = stats.where(present(*PLAYER_WEEK, "fantasy_points"))
+    return scored.groupBy(*PLAYER_WEEK).agg(F.sum("fantasy_points").alias("actual"))
+
+
 def scores(stats: DataFrame, *keys: str) -> DataFrame:
     """The total ``points`` per ``keys``, over the rows that have all those keys and points."""
     scored = stats.where(present(*keys, "fantasy_points"))

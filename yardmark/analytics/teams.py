@@ -20,6 +20,9 @@ from yardmark.operators.ranking import rank_by_value
 from yardmark.schemas import GAMES
 from yardmark.vocabulary import OFFENSE
 
+# The stats for which a club's offensive players compete with one another.
+SHARED_STATS = ("rushing_yards", "receptions", "receiving_yards")
+
 
 def team_offense(stats: DataFrame, players: DataFrame, teams: DataFrame, season: int) -> DataFrame:
     """Teams by the mean points of their offensive players' stat rows, best first."""
@@ -59,8 +62,8 @@ def points_rollup(stats: DataFrame, players: DataFrame, teams: DataFrame) -> Dat
     )
 
 
-def points_allowed_by_defense(stats: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The points per game that each team gives up to each offensive position; rank 1 is the softest."""
+def points_allowed(stats: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The points, in all and per game, that each team gives up to each offensive position in a season."""
     codes = teams.select("team_id", "abbreviation")
     matchups = games.select("game_id", "home_team_id", "away_team_id")
     for side in ("home", "away"):
@@ -71,15 +74,51 @@ def points_allowed_by_defense(stats: DataFrame, players: DataFrame, games: DataF
         .groupBy("season", "game_id", "team", "position")
         .agg(F.sum("points").alias("points"))
     )
-    allowed = (
+    return (
         lookup(attacks, matchups, "game_id")
         .where("(team <=> home_code) <> (team <=> away_code)")
         .groupBy("season", F.expr("IF(team <=> home_code, away_team_id, home_team_id)").alias("team_id"), "position")
         .agg(F.count("*").alias("game_count"), total("points").alias("points_allowed"))
         .withColumn("points_per_game", F.expr("points_allowed / game_count"))
-        .withColumn("compared", rounded("points_per_game"))
     )
-    return rank_by_value(allowed, ["season", "position"], "compared", "matchup_rank").drop("compared")
+
+
+def points_allowed_by_defense(allowed: DataFrame) -> DataFrame:
+    """``points_allowed`` with each defense's rank per season and position; rank 1 is the softest."""
+    comparable = allowed.withColumn("compared", rounded("points_per_game"))
+    return rank_by_value(comparable, ["season", "position"], "compared", "matchup_rank").drop("compared")
+
+
+def remaining_schedule_ease(allowed: DataFrame, games: DataFrame, season: int, week: int) -> DataFrame:
+    """Per team and position, what the opponents after ``week`` have been giving up; rank 1 is the easiest.
+
+    ``allowed`` is ``points_allowed``. Opponents that have not faced a position yet do not count for it.
+    """
+    ahead = filter_period(games, season).where(F.col("week") > week).where("home_team_id <> away_team_id")
+    fixtures = ahead.selectExpr(
+        "week", "stack(2, home_team_id, away_team_id, away_team_id, home_team_id) AS (team_id, opponent_id)"
+    ).distinct()
+    defenses = filter_period(allowed, season).selectExpr("team_id AS opponent_id", "position", "points_per_game")
+    faced = (
+        lookup(fixtures, defenses, "opponent_id")
+        .groupBy("team_id", "position")
+        .agg(F.count("*").alias("games_left"), rounded(F.avg("points_per_game")).alias("opponent_points_allowed"))
+    )
+    return rank_by_value(faced, ["position"], "opponent_points_allowed", "ease_rank")
+
+
+def club_usage_shares(stats: DataFrame, players: DataFrame) -> DataFrame:
+    """Each offensive player's share of their club's rushing yards, receptions and receiving yards per season.
+
+    A share is null if the club's total is zero.
+    """
+    totals = (F.expr(f"sum(IF(stat_type = '{stat}', coalesce(value, 0), 0)) AS {stat}") for stat in SHARED_STATS)
+    relevant = stats.where("season IS NOT NULL").where(F.col("stat_type").isin(*SHARED_STATS))
+    signed = filter_offense(players).where("team <> ''")
+    own = join_players(relevant.groupBy("player_id", "season").agg(*totals), signed, "position", "team")
+    club = own.groupBy("season", "team").agg(*(total(stat).alias(f"club_{stat}") for stat in SHARED_STATS))
+    shares = (f"try_divide({stat}, club_{stat}) AS {stat}_share" for stat in SHARED_STATS)
+    return lookup(own, club, ["season", "team"]).selectExpr("player_id", "season", "position", "team", *shares)
 
 
 def game_sides(games: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardmark.analytics.performers import stat_breakdown
 from yardmark.analytics.selections import (
+    actual_scores,
     filter_period,
     filter_position,
     join_players,
@@ -42,14 +43,15 @@ def trend_vs_position(stats: DataFrame, players: DataFrame, season: int, player_
     """Weekly totals beside the position's weekly average, for one player or for all who played.
 
     A week appears if the player or anyone of their position has stats in it. Both sides are packed
-    into maps by week, so that each player meets a single row of their position.
+    into maps by week, so that each player meets a single row of their position. They use the same
+    weekly sums, for which Spark then scans the stats once.
     """
     dated = filter_period(stats, season).where("week IS NOT NULL")
     weekly = join_players(point_sums(dated, "player_id", "week"), players, "position")
     own = (
         _of_player(weekly, player_id)
         .groupBy("player_id", "position")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "points"))).alias("own"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", F.struct("points", "scored_rows")))).alias("own"))
     )
     baselines = (
         _position_means(weekly)
@@ -58,12 +60,12 @@ def trend_vs_position(stats: DataFrame, players: DataFrame, season: int, player_
     )
     return (
         lookup(own, baselines, "position", "left")
-        .withColumn("week", F.explode(F.map_keys(F.coalesce("baseline", "own"))))
+        .withColumn("week", F.explode(F.coalesce(F.map_keys("baseline"), F.map_keys("own"))))
         .select(
             "player_id",
             "week",
             "position",
-            rounded(F.expr("own[week]")).alias("fantasy_points"),
+            rounded(F.expr("own[week].points")).alias("fantasy_points"),
             F.expr("baseline[week]").alias("avg_fantasy_points"),
         )
     )
@@ -76,8 +78,10 @@ def player_rolling_form(stats: DataFrame, weeks: int = 4) -> DataFrame:
     """
     season = Window.partitionBy("player_id", "season").orderBy("week")
     recent = Window.partitionBy("player_id", "season").orderBy(F.col("week").cast("bigint")).rangeBetween(1 - weeks, 0)
-    return scores(stats, "player_id", "season", "week").withColumns(
+    weekly = actual_scores(stats).withColumnRenamed("actual", "points")
+    return weekly.withColumns(
         {
+            "points": rounded("points"),
             "rolling_avg": rounded(F.avg("points").over(recent)),
             "season_total": rounded(F.sum("points").over(season)),
             "points_change": rounded(F.col("points") - F.lag("points").over(season)),

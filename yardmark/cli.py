@@ -50,6 +50,8 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Unify the player files and load all tables. Exits with 1 if a strict load was rolled back."""
     if args.player_files:
         player_files = scan_player_documents(spark, args.player_files)
+    elif args.raw_zone:
+        player_files = RawZone(spark, args.raw_zone).player_files()
     else:
         player_files = read_table(spark, args.data, RAW_PLAYER_FILES)
     feeds = daily.read_feeds(spark, args.data, player_files)
@@ -135,7 +137,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("create", create, store).add_argument("--data", help="folder of the <table>.parquet exports")
     add("collect", collect, data, topics).add_argument("--raw-zone", required=True, help="root folder of the raw zone")
     batch = add("daily", run_daily, store, data, period, clock)
-    batch.add_argument("--player-files", help="folder of raw-<source>-data buckets with one JSON document per file")
+    players = batch.add_mutually_exclusive_group()
+    players.add_argument("--raw-zone", help="take the player files from this raw zone instead of the data folder")
+    players.add_argument("--player-files", help="folder of raw-<source>-data buckets with one JSON document per file")
     batch.add_argument("--strict", action="store_true", help="roll a load back instead of setting bad rows aside")
     add("leagues", load_leagues, store, data, clock)
     stream = add("consume", consume, store, topics)

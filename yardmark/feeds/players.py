@@ -28,7 +28,7 @@ def unify_players(files: DataFrame) -> DataFrame:
     """One row per record of the known providers' files, in one pass over all of them.
 
     Nothing is trimmed, reconciled or deduplicated. A file that is not a collection of JSON objects
-    gives a single record of nulls, so that it is counted and rejected rather than lost.
+    gives one ``unparsable`` record of nulls, so that it is counted and rejected rather than lost.
     """
     parsed = documents.with_document(files.where(F.col("source").isin(*RECORD_SCHEMAS)), "content", "document")
     keyed = (F.col("source") == KEYED_SOURCE) & documents.is_object("document")
@@ -42,15 +42,16 @@ def unify_players(files: DataFrame) -> DataFrame:
         F.array(F.lit(None).cast("variant"))
     )
     exploded = parsed.select("source", "landed_at", "file_id", F.posexplode(records).alias("place", "record"))
-    return exploded.select(*normalize_player(F.col("source"), F.col("record")), "source", *ARRIVAL_ORDER)
+    fields = normalize_player(F.col("source"), F.col("record"))
+    return exploded.select(*fields, "source", *ARRIVAL_ORDER, F.isnull("record").alias("unparsable"))
 
 
 def normalize_player(source: Column, record: Column) -> list[Column]:
     """The unified fields, as text, of a record in the schema of its ``source``."""
-    per_source = [
-        [F.when(source == name, documents.member(record, key, kind).cast("string")) for key, kind in schema.items()]
-        for name, schema in RECORD_SCHEMAS.items()
-    ]
+    per_source = []
+    for name, schema in RECORD_SCHEMAS.items():
+        applies = source == name
+        per_source.append([F.when(applies, documents.member(record, *item).cast("string")) for item in schema.items()])
     return [F.coalesce(*choices).alias(field) for field, *choices in zip(UNIFIED_FIELDS, *per_source)]
 
 
@@ -65,9 +66,8 @@ def conform_players(records: DataFrame) -> DataFrame:
 
 
 def position_counts(records: DataFrame) -> DataFrame:
-    """Records per position, largest first. Null is a position, and repeats count."""
-    counts = records.groupBy("position").agg(F.count("*").alias("player_count"))
-    return counts.orderBy(F.desc("player_count"), "position")
+    """Records per position. Null is a position, and repeats count."""
+    return records.groupBy("position").agg(F.count("*").alias("player_count"))
 
 
 def multi_source_players(records: DataFrame) -> DataFrame:
@@ -77,16 +77,12 @@ def multi_source_players(records: DataFrame) -> DataFrame:
     """
     sources = sorted(RECORD_SCHEMAS)
     counts = records.groupBy("name", "position").agg(*(F.count_if(F.col("source") == s).alias(s) for s in sources))
-    return (
-        counts.select(
-            "name",
-            "position",
-            sum((F.col(source) > 0).cast("bigint") for source in sources).alias("source_count"),
-            F.concat(*(F.array_repeat(F.lit(s), F.col(s).cast("int")) for s in sources)).alias("sources"),
-        )
-        .where("source_count > 1")
-        .orderBy(F.desc("source_count"), "name", "position")
-    )
+    return counts.select(
+        "name",
+        "position",
+        sum((F.col(source) > 0).cast("bigint") for source in sources).alias("source_count"),
+        F.concat(*(F.array_repeat(F.lit(s), F.col(s).cast("int")) for s in sources)).alias("sources"),
+    ).where("source_count > 1")
 
 
 def player_feed_history(records: DataFrame) -> DataFrame:

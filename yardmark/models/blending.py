@@ -10,8 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.analytics.projections import PLAYER_WEEK, actual_scores
-from yardmark.analytics.selections import filter_offense, join_players
+from yardmark.analytics.selections import PLAYER_WEEK, actual_scores, filter_offense, join_players
 from yardmark.functions.values import present
 from yardmark.sources.files import literal_rows
 from yardmark.vocabulary import PROJECTION_SOURCES

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.analytics.injuries import reports_in_force
-from yardmark.analytics.projections import PLAYER_WEEK, source_forecasts
-from yardmark.analytics.selections import filter_offense, join_players, scores
-from yardmark.functions.values import rounded
+from yardmark.analytics.projections import source_forecasts
+from yardmark.analytics.selections import PLAYER_WEEK, filter_offense, join_players, scores
 from yardmark.models.training import Features, train_and_save
 from yardmark.operators.joins import lookup
 from yardmark.vocabulary import OFFENSE
@@ -70,11 +69,6 @@ def predict(examples: DataFrame, season: int, model_path: str) -> DataFrame:
     """Forecast a season's outings with a saved model."""
     current = examples.where(F.col("season") == season)
     scored = LinearRegressionModel.load(model_path).transform(FEATURES.add_to(current))
-    return scored.select(
-        "player_id",
-        "week",
-        "game_id",
-        "position",
-        F.col("points").alias("actual_points"),
-        rounded("prediction").alias("predicted_points"),
+    return scored.selectExpr(
+        "player_id", "week", "game_id", "position", "points AS actual_points", "prediction AS predicted_points"
     )

@@ -9,7 +9,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.functions.values import rounded
 from yardmark.models.training import Features, train_and_save
 from yardmark.operators.joins import lookup
 
@@ -49,4 +48,4 @@ def predict(examples: DataFrame, since: date, model_path: str) -> DataFrame:
     recent = examples.where(F.col("report_date") >= since)
     scored = LinearRegressionModel.load(model_path).transform(FEATURES.add_to(recent))
     days = F.expr(f"expm1(least(greatest(prediction, 0), {math.log1p(LONGEST_ABSENCE_DAYS)}D))")
-    return scored.select("injury_id", "player_id", "report_date", "actual_days", rounded(days).alias("predicted_days"))
+    return scored.select("injury_id", "player_id", "report_date", "actual_days", days.alias("predicted_days"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardmark.analytics.injuries import reports_in_force
 from yardmark.analytics.selections import join_players
-from yardmark.functions.values import present, rounded
+from yardmark.functions.values import present
 from yardmark.models.training import Features, train_and_save
 from yardmark.operators.joins import lookup
 from yardmark.vocabulary import OFFENSE
@@ -55,5 +55,5 @@ def train(cases: DataFrame, before_season: int, model_path: str) -> None:
 def predict(cases: DataFrame, season: int, model_path: str) -> DataFrame:
     """The probability of missing the game for a season's cases, by a saved model."""
     scored = LogisticRegressionModel.load(model_path).transform(FEATURES.add_to(cases.where(F.col("season") == season)))
-    probability = rounded(vector_to_array(F.col("probability"))[1])
+    probability = vector_to_array(F.col("probability"))[1]
     return scored.select("player_id", "game_id", "missed", probability.alias("miss_probability"))

@@ -2,49 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.analytics.projections import latest_open_reports, player_consensus
 from yardmark.feeds.leagues import LEAGUE_KEY, TEAM_KEY, league_teams, roster_entries
-from yardmark.feeds.player_ids import ID_SOURCE
 from yardmark.functions.values import rounded
 from yardmark.operators.joins import lookup
 from yardmark.operators.ranking import top_rows_per_group
-from yardmark.operators.sequences import first_and_last
 from yardmark.session import checkpoint
 
-# The share of a projection that is expected of a player with each game status.
-AVAILABILITY = {"Reserve": 0.0, "Out": 0.0, "Doubtful": 0.25, "Questionable": 0.6, "Probable": 0.9}
-
-# Many reports are never closed, so an open one is believed only for this long.
-REPORT_LIFETIME = timedelta(days=21)
-
 # Each roster falls into this many neighbourhoods of similar ones.
 NEIGHBOURHOODS = 4
 
 _EVERYONE = "everyone"
 
 
-def player_outlook(
-    players: DataFrame, projections: DataFrame, injuries: DataFrame, season: int, week: int, today: date
-) -> DataFrame:
-    """The points expected in ``week`` of each player that leagues can roster, after allowing for injuries."""
-    rosterable = players.where((F.col("source") == ID_SOURCE) & F.isnotnull("source_id"))
-    reports = latest_open_reports(injuries.where(F.col("report_date").between(today - REPORT_LIFETIME, today)))
-    shares = " ".join(f"WHEN '{status}' THEN {share}D" for status, share in AVAILABILITY.items())
-    projected = (
-        rosterable.selectExpr("source_id", "player_id", "name AS player_name", "position")
-        .join(player_consensus(projections, season, week), "player_id")
-        .join(reports, "player_id", "left")
-        .withColumn("expected_points", rounded(F.expr(f"avg_projection * CASE trim(game_status) {shares} ELSE 1 END")))
-    )
-    described = ["player_id", "player_name", "position", "game_status", "expected_points"]
-    return first_and_last(projected, ["source_id"], ["player_id"], first=described).where("expected_points > 0")
-
-
 def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5) -> DataFrame:
     """For each league team, the ``k`` best players that nobody in its league has.
 
@@ -53,7 +25,7 @@ def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5)
     the same MinHash, so no two rosters are ever compared. Every neighbourhood keeps a list that is
     ``k`` longer than the largest league, which is certain to contain the best ``k`` free players.
     """
-    outlook = checkpoint(outlook)
+    outlook = checkpoint(outlook.where("expected_points > 0"))
     entries = roster_entries(snapshots).where("source_id IS NOT NULL")
     held = checkpoint(entries.select(*TEAM_KEY, "source_id").distinct())
     hashes = (F.expr(f"concat({seed}, ':', min(xxhash64({seed}, source_id)))") for seed in range(NEIGHBOURHOODS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmark.functions.values import present
@@ -45,14 +45,19 @@ def total_bytes(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join([fixed, *texts])}), 0)"
 
 
+def can_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether rows of this measured size are small enough, and the session broadcasts at all."""
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return measured_bytes <= MEASURED_BROADCAST_BYTES and not switched_off
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark rows for broadcast if they were measured to be small and the session broadcasts at all.
+    """Mark rows for broadcast if they were measured to be small; otherwise the join shuffles.
 
     Spark does not know how large a checkpoint is. It would find out only after it had begun to
     shuffle the other side of the join, which may be a whole fact table.
     """
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if allowed and measured_bytes <= MEASURED_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, measured_bytes) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -108,26 +108,30 @@ def _search(probes: DataFrame, sites: DataFrame, count: int) -> DataFrame:
         if asking.empty or held.empty:
             return pd.DataFrame()
         held = held.sort_values("site")
-        coordinates = np.stack(held["site_vector"]).T.copy()
+        own, theirs = np.stack(asking["vector"]), np.stack(held["site_vector"])
+        used = own.any(axis=0) | theirs.any(axis=0)
+        own, theirs = own[:, used], theirs[:, used].T.copy()
         wanted = min(count, len(held))
-        found = []
-        for start in range(0, len(asking), block_rows):
-            block = asking.iloc[start : start + block_rows]
-            squares = np.zeros((len(block), len(held)))
-            for own, theirs in zip(np.stack(block["vector"]).T, coordinates):
-                if own.any() or theirs.any():
-                    squares += np.subtract.outer(own, theirs) ** 2
-            closest = np.argpartition(squares, wanted - 1, axis=1)[:, :wanted]
-            distances = np.sqrt(np.take_along_axis(squares, closest, axis=1))
-            within = distances <= block["reach"].to_numpy()[:, None] * margin
-            columns = {
-                "probe": block["id"].to_numpy()[within.nonzero()[0]],
+        closest, distances = np.empty((len(own), wanted), dtype=int), np.empty((len(own), wanted))
+        for start in range(0, len(own), block_rows):
+            block = slice(start, start + block_rows)
+            squares = np.zeros((len(own[block]), len(held)))
+            for axis, coordinates in enumerate(theirs):
+                squares += (own[block, axis, None] - coordinates) ** 2
+            closest[block] = np.argpartition(squares, wanted - 1, axis=1)[:, :wanted]
+            distances[block] = np.sqrt(np.take_along_axis(squares, closest[block], axis=1))
+        within = distances <= asking["reach"].to_numpy()[:, None] * margin
+        return pd.DataFrame(
+            {
+                "probe": asking["id"].to_numpy()[within.nonzero()[0]],
                 "neighbour": held["site"].to_numpy()[closest[within]],
                 "distance": distances[within],
             }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found)
+        )
 
-    cells = sites.selectExpr("cell AS site_cell", "id AS site", "vector AS site_vector").groupBy("site_cell")
-    asked = probes.select("cell", "id", "vector", "reach").groupBy("cell")
-    return asked.cogroup(cells).applyInPandas(search_cell, "probe bigint, neighbour bigint, distance double")
+    # The search costs far more than its bytes suggest, so Spark is kept from merging its partitions.
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = sites.selectExpr("cell AS site_cell", "id AS site", "vector AS site_vector").repartition(tasks, "site_cell")
+    asked = probes.select("cell", "id", "vector", "reach").repartition(tasks, "cell")
+    by_cell = asked.groupBy("cell").cogroup(cells.groupBy("site_cell"))
+    return by_cell.applyInPandas(search_cell, "probe bigint, neighbour bigint, distance double")

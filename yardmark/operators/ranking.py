@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.operators.joins import lookup
-from yardmark.session import checkpoint
+from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes
+from yardmark.session import checkpoint, checkpoint_with_summary
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -90,13 +90,15 @@ def exact_quantiles(
     """
     rows = rows.select(*group, value).where(F.isnotnull(value))
     large = rows.groupBy(*group).count().where(F.col("count") > in_memory_rows).select(*group)
+    large, (size,) = checkpoint_with_summary(large, total_bytes(large))
+    large = broadcast_if_small(large, size)
     direct = (
-        lookup(rows, large, group, "left_anti", nulls_match=True)
+        (lookup(rows, large, group, "left_anti", nulls_match=True) if size else rows)
         .groupBy(*group)
         .agg(F.percentile(value, list(quantiles.values())).alias("_values"))
         .selectExpr(*group, *(f"_values[{index}] AS {name}" for index, name in enumerate(quantiles)))
     )
-    if large.isEmpty():
+    if not size:
         return direct
 
     def interpolated(share: float) -> Column:

@@ -7,7 +7,7 @@ commit. Repeating an upsert adds no rows and changes no ids.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -90,7 +90,8 @@ class Loader:
     def players(self, records: DataFrame) -> PreparedLoad:
         """Upsert unified player records. A known player takes the latest name, position and team."""
         upsert = self._upsert(PLAYERS, player_feed.ARRIVAL_ORDER, ["name", "position", "team"])
-        return self._prepared(self._stage(PLAYERS, check_players(records), upsert, ["source_id"]))
+        unusable = {"file:unparsable": "unparsable", **_missing_keys("source_id")}
+        return self._prepared(self._stage(PLAYERS, check_players(records), upsert, unusable))
 
     def teams(self, feed: DataFrame) -> PreparedLoad:
         """Add a team, named by its code, for every unseen club code of the game feed."""
@@ -116,7 +117,7 @@ class Loader:
         """Upsert stat rows, late corrections included. A known stat takes the latest value and points."""
         checked = check_stats(feed, self._parent(PLAYERS), self._parent(GAMES))
         upsert = self._upsert(PLAYER_STATS, ["seq"], ["value", "fantasy_points"])
-        return self._prepared(self._stage(PLAYER_STATS, checked, upsert, PLAYER_STATS.natural_key))
+        return self._prepared(self._stage(PLAYER_STATS, checked, upsert, _missing_keys(*PLAYER_STATS.natural_key)))
 
     def appended_stats(self, feed: DataFrame) -> PreparedLoad:
         """Bulk-insert stat rows without matching them, numbered in arrival order from the next free id."""
@@ -167,13 +168,13 @@ class Loader:
         table: Table,
         checked: DataFrame,
         upsert: Callable[[DataFrame], Upsert | None],
-        needed_keys: Sequence[str] = (),
+        unusable: Mapping[str, str] | None = None,
     ) -> _StagedTable:
         """Write the valid rows and the rejected ones.
 
-        A row that lacks one of the ``needed_keys`` is set aside too, but breaks no constraint.
+        ``unusable`` gives further reasons to set a row aside, with their SQL conditions. They are no violations.
         """
-        reasons = [VIOLATIONS, *(f"IF(`{name}` IS NULL, '{name}:missing_key', NULL)" for name in needed_keys)]
+        reasons = [VIOLATIONS, *(f"IF({applies}, '{reason}', NULL)" for reason, applies in (unusable or {}).items())]
         explained = checked.withColumn("reason", F.expr(f"nullif(concat_ws(',', {', '.join(reasons)}), '')"))
         rows, (violating, set_aside) = checkpoint_with_summary(explained, f"count({VIOLATIONS})", "count(reason)")
         valid = rows.where("reason IS NULL").drop(VIOLATIONS, "reason")
@@ -228,5 +229,9 @@ def constraint_violations(
     )
 
 
+def _missing_keys(*columns: str) -> dict[str, str]:
+    return {f"{name}:missing_key": f"`{name}` IS NULL" for name in columns}
+
+
 def _limits(table: Table, *columns: str) -> dict[str, int]:
     return {name: table.max_lengths[name] for name in columns}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from yardmark.analytics import estimates, identity, injuries, performers, projections, ratings, teams, trends
+from yardmark.analytics import estimates, identity, injuries, lineups, performers, projections, ratings, teams, trends
 from yardmark.plans.reports import refresh_active_players
-from yardmark.queries.context import SEASON, WEEK, working_store
+from yardmark.queries.context import SEASON, TODAY, WEEK, leagues_and_outlook, working_store
 from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS
 from yardmark.sources.files import read_table, read_tables
 
@@ -59,7 +61,33 @@ def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_allowed_by_defense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points per game that each team gives up to each offensive position."""
-    return teams.points_allowed_by_defense(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES, TEAMS))
+    tables = read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES, TEAMS)
+    return teams.points_allowed_by_defense(teams.points_allowed(*tables))
+
+
+def remaining_schedule_ease(spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK) -> DataFrame:
+    """How generous each team's remaining opponents have been to each offensive position."""
+    allowed = teams.points_allowed(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES, TEAMS))
+    return teams.remaining_schedule_ease(allowed, read_table(spark, data_dir, GAMES), season, week)
+
+
+def club_usage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offensive player's share of their club's rushing and receiving per season."""
+    return teams.club_usage_shares(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS))
+
+
+def lineup_suggestions(
+    spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, today: date = TODAY
+) -> DataFrame:
+    """The bench players that each league team should start in the coming week, and for whom."""
+    return lineups.lineup_suggestions(*leagues_and_outlook(spark, data_dir, season, week, today))
+
+
+def league_power_rankings(
+    spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, today: date = TODAY
+) -> DataFrame:
+    """Each league's teams ranked by the points expected of their starters in the coming week."""
+    return lineups.league_power_rankings(*leagues_and_outlook(spark, data_dir, season, week, today))
 
 
 def points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""The defaults and the working store that the queries share."""
+"""The defaults, working store and inputs that the queries share."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardmark.analytics.lineups import player_outlook
+from yardmark.analytics.selections import upcoming_week
+from yardmark.feeds.leagues import latest_snapshots
 from yardmark.feeds.players import unify_players
 from yardmark.plans.warehouse import adopt_tables
-from yardmark.schemas import RAW_PLAYER_FILES, Table
+from yardmark.schemas import INJURIES, PLAYERS, PROJECTIONS, RAW_PLAYER_FILES, TOPIC_MESSAGES, Table
 from yardmark.session import work_folder
-from yardmark.sources.files import read_table
+from yardmark.sources.files import read_table, read_tables
 from yardmark.sources.raw_zone import scan_player_bundles, write_player_bundles
 from yardmark.sources.store import Store
 
@@ -18,6 +21,7 @@ from yardmark.sources.store import Store
 SEASON = 2023
 WEEK = 10
 LOAD_TIME = datetime(2023, 11, 14, 4)
+TODAY = LOAD_TIME.date()
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
@@ -36,3 +40,12 @@ def landed_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_players(read_table(spark, data_dir, RAW_PLAYER_FILES))
+
+
+def leagues_and_outlook(
+    spark: SparkSession, data_dir: str, season: int, week: int, today: date
+) -> tuple[DataFrame, DataFrame]:
+    """The leagues' latest snapshots, and what is expected of each player in the week after ``week``."""
+    snapshots = latest_snapshots(read_table(spark, data_dir, TOPIC_MESSAGES))
+    tables = read_tables(spark, data_dir, PLAYERS, PROJECTIONS, INJURIES)
+    return snapshots, player_outlook(*tables, season, upcoming_week(week), today)

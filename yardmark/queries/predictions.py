@@ -6,16 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardmark.analytics.selections import upcoming_week
-from yardmark.feeds.leagues import latest_snapshots
 from yardmark.models import blending, comparisons, game_points, injury_return, matching, missed_games, waivers
-from yardmark.queries.context import LOAD_TIME, SEASON, WEEK
-from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS, TOPIC_MESSAGES
+from yardmark.queries.context import SEASON, TODAY, WEEK, leagues_and_outlook
+from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS
 from yardmark.session import checkpoint, materialize, work_folder
 from yardmark.sources.files import read_table, read_tables
 
 PRESEASON = date(SEASON, 8, 1)
-TODAY = LOAD_TIME.date()
 
 
 def forecast_game_points(
@@ -76,6 +73,4 @@ def waiver_recommendations(
     spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, today: date = TODAY
 ) -> DataFrame:
     """The five free players that each league team should consider for the coming week."""
-    tables = read_tables(spark, data_dir, PLAYERS, PROJECTIONS, INJURIES)
-    outlook = waivers.player_outlook(*tables, season, upcoming_week(week), today)
-    return waivers.waiver_recommendations(latest_snapshots(read_table(spark, data_dir, TOPIC_MESSAGES)), outlook)
+    return waivers.waiver_recommendations(*leagues_and_outlook(spark, data_dir, season, week, today))

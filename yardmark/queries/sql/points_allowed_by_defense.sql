@@ -1,12 +1,5 @@
-WITH allowed AS (
-    SELECT player_stats.season, IF(team = home.abbreviation, away.team_id, home.team_id) AS team_id, position,
-           count(DISTINCT game_id) AS game_count, round(sum(fantasy_points), 6) AS points_allowed
-    FROM player_stats JOIN players USING (player_id) JOIN games USING (game_id)
-    JOIN teams AS home ON home_team_id = home.team_id JOIN teams AS away ON away_team_id = away.team_id
-    WHERE fantasy_points IS NOT NULL AND player_stats.season IS NOT NULL AND position IN ('QB', 'RB', 'WR', 'TE')
-      AND coalesce(team = home.abbreviation, false) <> coalesce(team = away.abbreviation, false)
-    GROUP BY ALL
-)
+WITH
+-- include: allowed
 SELECT *, points_allowed / game_count AS points_per_game,
        rank() OVER (PARTITION BY season, position ORDER BY round(points_per_game, 6) DESC)::INT AS matchup_rank
 FROM allowed

@@ -38,7 +38,8 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         target = self._at(new_name)
         if self._system.exists(target) or not self._system.rename(self._at(name), target):
-            raise FileExistsError(f"{self.root}/{new_name}")
+            failure = FileExistsError if self._system.exists(target) else OSError
+            raise failure(f"Could not create {self.root}/{new_name}")
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._at(name))

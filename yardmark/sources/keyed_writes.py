@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes, without_keys_of
+from yardmark.operators.joins import broadcast_if_small, can_broadcast, lookup, total_bytes, without_keys_of
 from yardmark.schemas import Table
 from yardmark.session import background, checkpoint, checkpoint_with_summary
 from yardmark.sources.store import FILE_COLUMN, Change, Store
@@ -72,18 +72,23 @@ def stage_upsert(
         ceiling = start(_id_ceiling, store, table)
         folded = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
         incoming = KeyedRows.of(folded, table.natural_key)
-        searched = updates and not store.is_small(table.name)
-        files = _files_holding(store, table, incoming) if searched else version.files
+        searched = bool(updates) and not store.is_small(table.name)
+        if searched:
+            matched, files = _search(store, table, incoming)
+        else:
+            files = version.files
+            matched = incoming.matches(store.read(table.name, files)).select(*table.natural_key).distinct()
     unchanged = Change(table.name, version.schema, [], based_on=version, id_floor=ceiling.result())
     if not incoming.count:
         return Upsert(unchanged, 0)
 
-    stored = store.read(table.name, files)
-    written = merge.new_rows(incoming.rows, incoming.matches(stored), table, unchanged.id_floor)
-    if updates and files:
-        written = merge.apply_updates(stored, incoming.dimension, table, updates).union(written)
-    added = store.stage(table, written).added
-    return Upsert(replace(unchanged, added=added, removed=frozenset(files if updates else ())), incoming.count)
+    written = merge.new_rows(incoming.rows, matched, table, unchanged.id_floor)
+    removed = frozenset(files if updates else ())
+    if removed:
+        written = merge.apply_updates(store.read(table.name, files), incoming.dimension, table, updates).union(written)
+    # With a broadcast, stored rows go from file to file without a shuffle and so keep their layout.
+    added = store.stage(table, written, clustered=searched and can_broadcast(store.spark, incoming.size)).added
+    return Upsert(replace(unchanged, added=added, removed=removed), incoming.count)
 
 
 def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
@@ -97,7 +102,7 @@ def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callabl
     if not store.is_small(table.name):
         partials = checkpoint(table.conform(combine(partials)))
         keys = partials.select(*table.natural_key).distinct()
-        files = _files_holding(store, table, KeyedRows.of(keys, table.natural_key))
+        _, files = _search(store, table, KeyedRows.of(keys, table.natural_key))
     change = store.stage(table, combine(store.read(table.name, files).union(partials)))
     return replace(change, removed=frozenset(files), based_on=version)
 
@@ -108,7 +113,7 @@ def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: Dat
     files = version.files
     if not store.is_small(table.name):
         wanted = KeyedRows.of(keys, keys.columns)
-        keys, files = wanted.dimension, _files_holding(store, table, wanted)
+        keys, files = wanted.dimension, _search(store, table, wanted)[1]
     kept = lookup(store.read(table.name, files), keys, keys.columns, "left_anti", nulls_match=True)
     return replace(store.stage(table, kept.union(table.conform(rows))), removed=frozenset(files), based_on=version)
 
@@ -131,6 +136,9 @@ def _id_ceiling(store: Store, table: Table) -> int:
     return max(found, version.id_floor or 0)
 
 
-def _files_holding(store: Store, table: Table, wanted: KeyedRows) -> list[str]:
-    found = wanted.matches(store.read(table.name, with_file=True)).select(FILE_COLUMN).distinct()
-    return store.files_at(table.name, (uri for (uri,) in found.collect()))
+def _search(store: Store, table: Table, wanted: KeyedRows) -> tuple[DataFrame, list[str]]:
+    """Which of the wanted keys the table holds, and in which files. Only its key columns are scanned."""
+    found = wanted.matches(store.read(table.name, with_file=True)).select(*wanted.keys, FILE_COLUMN).distinct()
+    keys = found.select(*wanted.keys)
+    found, (uris, size) = checkpoint_with_summary(found, f"collect_set({FILE_COLUMN})", total_bytes(keys))
+    return broadcast_if_small(found.select(*wanted.keys), size), store.files_at(table.name, uris)

@@ -70,6 +70,17 @@ class RawZone:
         found = lookup(index, lines.withColumn("digest", _digest("content")), ["landing", "bucket", "digest"])
         return found.drop("landing", "digest")
 
+    def player_files(self) -> DataFrame:
+        """The archived player lists, in the shape that the daily run reads."""
+        listed = self.objects().where("object_name LIKE 'players/%'")
+        return listed.selectExpr(
+            "response_id AS file_id",
+            "regexp_extract(bucket, '^raw-(.*)-data$') AS source",
+            "object_name",
+            "fetched_at AS landed_at",
+            "content",
+        )
+
     def get(self, bucket: str, object_name: str) -> str | None:
         """One object's JSON text, read from only the landing and bucket that hold it; None if absent."""
         index = self._store.read(OBJECT_INDEX.name)

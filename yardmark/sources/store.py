@@ -7,11 +7,13 @@ write goes to a new folder, and readers see it only once a small commit file lis
     <root>/<table>/_versions/<id>.json       the schema and the files of one version of the table
     <root>/_commits/<number>.json            the current version of every table
 
-Nothing is ever overwritten or removed. A store expects one writing process, which may use threads.
+Nothing is ever overwritten or removed. Several processes may write to a store if the file system
+refuses to rename onto an existing file, as HDFS does. Elsewhere keep to one, which may use threads.
 """
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
@@ -26,6 +28,8 @@ from pyspark.sql.types import StructType
 from yardmark.schemas import Table
 from yardmark.sources.files import Folder, literal_rows
 
+log = logging.getLogger(__name__)
+
 FILE_COLUMN = "_file"
 
 _WRITE_FOLDER = "write="
@@ -78,6 +82,7 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self._frozen = frozen
+        self._latest: dict | None = None
         self._versions: dict[str, tuple[str, Version]] = {}
 
     def tables(self) -> list[str]:
@@ -134,12 +139,15 @@ class Store:
         listed = written.load(f"{self.root}/{table}").select(name.alias("name"), "path", "length", "modificationTime")
         return listed.join(names, "name", "left_anti").drop("name")
 
-    def stage(self, table: Table | str, rows: DataFrame) -> Change:
-        """Write rows to append, in a declared table's shape and layout or, given a name, as they are."""
+    def stage(self, table: Table | str, rows: DataFrame, clustered: bool = False) -> Change:
+        """Write rows to append, in a declared table's shape and layout or, given a name, as they are.
+
+        Rows that are ``clustered`` by the table's partitions already are spared a shuffle.
+        """
         name, partition_by = table, ()
         if isinstance(table, Table):
             name, partition_by, rows = table.name, table.partition_by, table.conform(rows)
-            if partition_by:
+            if partition_by and not clustered:
                 # Rebalancing gathers a partition's rows into full files, yet splits one that is too large.
                 rows = rows.hint("rebalance", *map(F.col, (*partition_by, *table.sort_by)))
             if table.sort_by:
@@ -185,18 +193,8 @@ class Store:
         if not changes and not progress:
             return
         with _COMMIT_LOCK:
-            state = self._state()
-            for change in changes:
-                current = self.version(change.table) if change.table in state["tables"] else Version(change.schema)
-                if change.based_on not in (None, current):
-                    raise ConcurrentChangeError(f"{change.table} was changed by another job.")
-                files = [name for name in current.files if name not in change.removed] + change.added
-                version_id = state["tables"][change.table] = uuid.uuid4().hex
-                version = Version(change.schema, files, change.added, change.id_floor)
-                self._folder.create_json(f"{change.table}/_versions/{version_id}.json", asdict(version))
-            state["progress"].update(progress or {})
-            state["number"] += 1
-            self._folder.create_json(f"_commits/{state['number']:012d}.json", state)
+            while not self._try_commit(changes, progress or {}):
+                log.info("Another process committed to %s first; trying again.", self.root)
 
     def progress(self, mark: str) -> int | None:
         """The last value committed for a progress mark, such as a consumer's batch number."""
@@ -213,10 +211,40 @@ class Store:
         return f"{self.root}/{table}/{name}" if name.startswith(_WRITE_FOLDER) else name
 
     def _state(self) -> dict:
+        """The latest commit. The folder is listed once; after that only the next number is looked for."""
         if self._frozen is not None:
             return self._frozen
-        latest = self._folder.last_match("_commits/[0-9]*.json")
-        return self._folder.read_json(f"_commits/{latest}") if latest else {"number": 0, "tables": {}, "progress": {}}
+        state = self._latest
+        if state is None:
+            name = self._folder.last_match("_commits/[0-9]*.json")
+            state = self._folder.read_json(f"_commits/{name}") if name else {"number": 0, "tables": {}, "progress": {}}
+        while self._folder.exists(_commit_file(state["number"] + 1)):
+            state = self._folder.read_json(_commit_file(state["number"] + 1))
+        self._latest = state
+        return state
+
+    def _try_commit(self, changes: Sequence[Change], progress: dict[str, int]) -> bool:
+        state = self._state()
+        tables, number = dict(state["tables"]), state["number"] + 1
+        for change in changes:
+            current = self.version(change.table) if change.table in tables else Version(change.schema)
+            if change.based_on not in (None, current):
+                raise ConcurrentChangeError(f"{change.table} was changed by another job.")
+            files = [name for name in current.files if name not in change.removed] + change.added
+            tables[change.table] = uuid.uuid4().hex
+            version = Version(change.schema, files, change.added, change.id_floor)
+            self._folder.create_json(f"{change.table}/_versions/{tables[change.table]}.json", asdict(version))
+        following = {"number": number, "tables": tables, "progress": state["progress"] | progress}
+        try:
+            self._folder.create_json(_commit_file(number), following)
+        except FileExistsError:
+            return False
+        self._latest = following
+        return True
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"
 
 
 def _schema(table: Table) -> dict:

@@ -8,6 +8,7 @@ table, a message counts however late it is, and no watermark on event time is ne
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 # A task of a replayed batch is not worth starting for fewer messages than this.
 _MESSAGES_PER_TASK = 5000
 
+# An archive with more than this many rows per message id is thinned out before it is replayed.
+_MANY_COPIES = 1.15
+
 # A stateful stream fixes these for itself. The batch jobs inside it take the session's own instead.
 _BATCH_SETTINGS = (_PARTITIONS, "spark.sql.adaptive.enabled")
 
@@ -109,10 +113,14 @@ class ConsumerGroup:
         while running and not (stop_requested and stop_requested.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
 
-    def stop(self) -> None:
-        """End all consumers. A batch that is cut short commits nothing and runs again on restart."""
-        for query in self.queries:
-            query.stop()
+    def stop(self, grace_seconds: float = 60) -> None:
+        """End each consumer between two batches. A batch that outlasts the grace is cut and runs again on restart."""
+        deadline = time.monotonic() + grace_seconds
+        while active := [query for query in self.queries if query.isActive]:
+            for query in active:
+                if not query.status["isTriggerActive"] or time.monotonic() > deadline:
+                    query.stop()
+            time.sleep(0.05)
 
     def _start(self, consumer: Consumer) -> StreamingQuery:
         return (
@@ -139,8 +147,12 @@ def replay(
     """
     if all(consumer.topics for consumer in consumers):
         messages = messages.where(F.col("topic").isin([topic for consumer in consumers for topic in consumer.topics]))
-    ends = F.percentile_approx("received_at", [(index + 1) / batches for index in range(batches)], 100 * batches)
-    count, cuts = messages.agg(F.count("*"), ends.cast("array<string>")).first()
+    shares = [(index + 1) / batches for index in range(batches)]
+    ends = F.percentile_approx("received_at", shares, 100 * batches).cast("array<string>")
+    count, ids, cuts = messages.agg(F.count("*"), F.approx_count_distinct("message_id"), ends).first()
+    if count > _MANY_COPIES * ids:
+        # A stream sends all copies of a message to one task, whereas a batch folds them before it shuffles.
+        messages = messages.distinct()
     span = F.expr(" + ".join(["0", *(f"int(received_at > TIMESTAMP_NTZ '{cut}')" for cut in (cuts or [])[:-1])]))
     partitions = min(count // batches // _MESSAGES_PER_TASK + 1, int(store.spark.conf.get(_PARTITIONS)))
     for _ in topics.publish_in_parts(messages, span, batches):
