@@ -6,6 +6,7 @@ import random
 import string
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from yardmark.models import blending, game_points, injury_return, matching, waiv
 from yardmark.operators.breaks import best_split
 from yardmark.queries import predictions
 from yardmark.schemas import GAMES, INJURIES, LINE_STATS, PLAYER_STATS, PLAYERS, PROJECTIONS, TOPIC_MESSAGES
+from yardmark.session import materialize
 from yardmark.sources.files import read_tables
 
 OFFENSE = "position IN ('QB', 'RB', 'WR', 'TE')"
@@ -199,6 +201,20 @@ def test_matching_recovers_people_from_differently_spelled_records(spark):
     assert len(scored) > 450 and sum(accepted) >= 0.95 * 400 and np.mean(accepted) >= 0.97
 
 
+def test_matching_agrees_with_biographies_that_it_was_not_shown(spark, data_dir):
+    (players,) = read_tables(spark, data_dir, PLAYERS)
+    biography = ["birth_date", "college", "height", "weight"]
+    thinned = players.withColumns({name: F.expr(f"IF(hash(player_id) > 0, {name}, NULL)") for name in biography})
+    records = materialize(matching.describe_records(thinned))
+    candidates = materialize(matching.candidate_pairs(records))
+    scored = matching.predict(candidates, matching.fit(records, candidates))
+
+    known = {row[0]: row[1:] for row in tuples(players, "player_id", "source", *biography) if None not in row[:3]}
+    true = {(a, b) for a, b in combinations(sorted(known), 2) if known[a] != known[b] and known[a][1:] == known[b][1:]}
+    accepted = {row[:2] for row in tuples(scored.where("match_probability > 0.5")) if known.keys() >= set(row[:2])}
+    assert len(accepted & true) >= 0.95 * len(true) and len(accepted & true) >= 0.85 * len(accepted)
+
+
 def test_waivers_offer_the_best_free_and_healthy_players(spark):
     today = date(2023, 11, 14)
     points = {"a": 30.0, "b": 10.0, "c": 12.0, "d": 11.0, "hurt": 50.0, "healed": 5.0}

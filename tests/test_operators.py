@@ -47,6 +47,13 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         )
 
 
+@pytest.mark.parametrize("k", [3, 1200])
+def test_top_rows_per_group_for_short_and_long_lists(spark, k):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("id % 2 AS parity", "id")
+    expected = [(rank + 1, parity, 8998 + parity - 2 * rank) for parity in (0, 1) for rank in range(k)]
+    assert_same_rows(ranking.top_rows_per_group(rows, ["parity"], [F.desc("id")], k), expected)
+
+
 def test_number_rows_is_gapless_across_partitions_and_ties(spark):
     values = [0] * 100 + random.Random(1).sample(range(-500, 500), 200)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

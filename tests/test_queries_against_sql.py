@@ -1,12 +1,14 @@
-"""Every query that SQL can state, against that statement, on the sample data."""
+"""Every query that SQL can state, against that statement, on the sample data and on a spoiled copy."""
 
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.spoiled_data import write_spoiled_copy
 from tests.support import assert_same_rows, database, tuples
 from yardmark.queries.catalog import all_queries
 from yardmark.queries.sql import partial_statements, statements
@@ -56,6 +58,23 @@ def _coarse(value: object) -> object:
     return round(value, 7) if isinstance(value, float) else value
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_root, tmp_path_factory, request):
+    """The selected comparisons, run a few at a time because none of them keeps all cores busy."""
+    folders = {"sample": f"{data_root}/sf0.01", "spoiled": tmp_path_factory.mktemp("spoiled")}
+    write_spoiled_copy(f"{data_root}/sf0.001", folders["spoiled"], seed=1)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(
+            assert_matches_statement, spark.newSession(), case["name"], str(folders[case["data"]])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_root, name):
-    assert_matches_statement(spark, name, f"{data_root}/sf0.01")
+@pytest.mark.parametrize("data", ["sample", "spoiled"])
+def test_query_matches_its_statement(comparisons, data, name):
+    comparisons[data, name].result()

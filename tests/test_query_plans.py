@@ -10,7 +10,7 @@ from yardmark.session import settings
 
 # The reports that are a single lazy plan, with the number of times each may scan the stats.
 STAT_SCANS = {
-    "top_performers": 2,
+    "top_performers": 1,
     "player_weekly_trend": 1,
     "position_weekly_average": 1,
     "team_offense": 1,
@@ -49,9 +49,9 @@ def test_reports_force_no_broadcast_and_need_no_cross_join_or_python(plan_of, na
 
 
 def test_the_period_reaches_the_scan_and_unused_columns_are_not_read(plan_of):
-    for scan in (line for line in plan_of("top_performers").splitlines() if "player_stats.parquet" in line):
-        assert "EqualTo(season,2023)" in scan and "EqualTo(week,10)" in scan
-        assert "snap_count" not in scan and "created_at" not in scan
+    (scan,) = (line for line in plan_of("top_performers").splitlines() if "player_stats.parquet" in line)
+    assert "EqualTo(season,2023)" in scan and "EqualTo(week,10)" in scan
+    assert "snap_count" not in scan and "created_at" not in scan
 
 
 def test_both_sides_of_a_trend_share_one_scan_of_the_stats(spark, data_root):

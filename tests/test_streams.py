@@ -81,6 +81,12 @@ def test_injury_polls_apply_whole_or_not_at_all_however_they_are_batched(store,
     assert earlier_ids <= set(tuples(store.read("injuries"), "injury_id", "player_id"))
 
 
+def test_polls_for_a_warehouse_without_players_are_consumed_and_change_nothing(spark, store, deliver):
+    store.replace(PLAYERS, frame(spark, PLAYERS))
+    deliver(upserts.INJURIES_CONSUMER, POLLS[:1], POLLS[1:])
+    assert store.progress("injuries") == 1 and store.read("injuries").isEmpty()
+
+
 def test_dead_letters_give_the_first_reason_that_applies(store, deliver):
     others = [message(10, "elsewhere", None), message(11, "player-stats", {"data": 7}), event(12, 0)]
     deliver(logs.DEAD_LETTERS_CONSUMER, POLLS + others)

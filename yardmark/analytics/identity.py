@@ -112,18 +112,26 @@ def near_duplicate_player_names(players: DataFrame) -> DataFrame:
 
 
 def team_code_crosswalk(players: DataFrame, teams: DataFrame, common_name_codes: int = 50) -> DataFrame:
-    """Which club each numeric team id means, by majority among players that other providers list too.
+    """Which of the known clubs each numeric team id means, with the club's name and the votes for it."""
+    club_names = clubs(teams, "team_name")
+    named = lookup(numbered_team_clubs(players, club_names, common_name_codes), club_names, "abbreviation")
+    return named.select("espn_team", "abbreviation", "team_name", "votes", "total_votes")
+
+
+def numbered_team_clubs(players: DataFrame, among: DataFrame | None = None, common_name_codes: int = 50) -> DataFrame:
+    """The club code behind each numeric team id, by majority among players that other providers list too.
 
     Each name and position votes once for every pairing of a number and a code it is seen with. A
     placeholder name seen at every club would pair them all, so names with more codes than
-    ``common_name_codes`` are counted, just as exactly, by ``_with_common_votes``.
+    ``common_name_codes`` are counted, just as exactly, by ``_with_common_votes``. If ``among`` is
+    given, only the codes in its ``abbreviation`` column count.
     """
     person = ["name", "position"]
-    club_names = clubs(teams, "team_name")
     placed = players.where("position IS NOT NULL")
     numbers = placed.where(F.col("source") == NUMBERED_TEAM_SOURCE).where("team <> ''")
     coded = placed.where(F.col("source").isin(*CODED_TEAM_SOURCES)).selectExpr(*person, "team AS abbreviation")
-    codes = lookup(coded, club_names, "abbreviation", "left_semi").distinct()
+    eligible = coded.where("abbreviation <> ''") if among is None else lookup(coded, among, "abbreviation", "left_semi")
+    codes = eligible.distinct()
     ballots = checkpoint(
         lookup(
             numbers.selectExpr(*person, "team AS espn_team").distinct(),
@@ -136,8 +144,7 @@ def team_code_crosswalk(players: DataFrame, teams: DataFrame, common_name_codes:
     if not ballots.where(is_common).isEmpty():
         votes = _with_common_votes(votes, ballots.where(is_common), codes)
     totals = ballots.groupBy("espn_team").agg(F.sum("code_count").alias("total_votes"))
-    winners = lookup(_most_voted(votes, "espn_team").join(totals, "espn_team"), club_names, "abbreviation")
-    return winners.selectExpr("espn_team", "abbreviation", "team_name", "count AS votes", "total_votes")
+    return _most_voted(votes, "espn_team").withColumnRenamed("count", "votes").join(totals, "espn_team")
 
 
 def _most_voted(votes: DataFrame, voter: str) -> DataFrame:

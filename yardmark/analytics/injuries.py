@@ -12,6 +12,7 @@ from yardmark.analytics.selections import (
     filter_open_injuries,
     filter_position,
     join_players,
+    join_shown_players,
     join_team_names,
     scores,
 )
@@ -29,9 +30,8 @@ def injury_report(
     injuries: DataFrame, players: DataFrame, teams: DataFrame, position: str = ALL_POSITIONS
 ) -> DataFrame:
     """All open reports with player and team: undated ones first, then from the newest back."""
-    shown = join_team_names(filter_position(players, position), teams)
     return (
-        join_players(filter_open_injuries(injuries), shown)
+        join_shown_players(filter_open_injuries(injuries), filter_position(players, position), teams)
         .orderBy(F.desc_nulls_first("report_date"), "player_name", "injury_id")
         .select(*SHOWN_PLAYER, "injury_type", "body_part", "practice_status", "game_status", "report_date", "notes")
     )
@@ -40,27 +40,29 @@ def injury_report(
 def injury_status_counts(injuries: DataFrame, players: DataFrame, position: str = ALL_POSITIONS) -> DataFrame:
     """Open reports per standard game status, most severe first."""
     severity = F.array_position(F.lit(list(GAME_STATUSES)), F.col("game_status")).cast("int")
-    counts = _open_report_counts(_with_standard_status(injuries), filter_position(players, position), "game_status")
+    reports = _open_reports(_with_standard_status(injuries), filter_position(players, position))
+    counts = _count_by(reports, "game_status")
     return counts.select("game_status", severity.alias("status_order"), "report_count").orderBy("status_order")
 
 
 def injuries_by_position(injuries: DataFrame, players: DataFrame) -> DataFrame:
     """Open reports per position, largest count first."""
-    counts = _open_report_counts(injuries, players.where("position IS NOT NULL"), "position")
+    counts = _count_by(_open_reports(injuries, players.where("position IS NOT NULL")), "position")
     return counts.orderBy(F.desc("report_count"), "position")
 
 
 def injuries_by_position_and_status(injuries: DataFrame, players: DataFrame) -> DataFrame:
     """Open reports per position, null included, and standard game status."""
-    return _open_report_counts(_with_standard_status(injuries), players, "position", "game_status")
+    return _count_by(_open_reports(_with_standard_status(injuries), players), "position", "game_status")
 
 
 def most_injured_teams(
     injuries: DataFrame, players: DataFrame, teams: DataFrame, position: str = ALL_POSITIONS, k: int = 10
 ) -> DataFrame:
     """The ``k`` teams with the most open reports."""
-    shown = join_team_names(filter_position(players, position).where("team IS NOT NULL"), teams)
-    return top_rows(_open_report_counts(injuries, shown, "team"), [F.desc("report_count"), "team"], k)
+    signed = filter_position(players, position).where("team IS NOT NULL")
+    counts = _count_by(join_team_names(_open_reports(injuries, signed), teams), "team")
+    return top_rows(counts, [F.desc("report_count"), "team"], k)
 
 
 def injury_spells(injuries: DataFrame, max_gap_days: int = 7) -> DataFrame:
@@ -123,6 +125,10 @@ def _with_standard_status(injuries: DataFrame) -> DataFrame:
     return injuries.where(F.col("game_status").isin(*GAME_STATUSES))
 
 
-def _open_report_counts(injuries: DataFrame, players: DataFrame, *group: str) -> DataFrame:
-    per_player = filter_open_injuries(injuries).groupBy("player_id", "game_status").count()
-    return join_players(per_player, players).groupBy(*group).agg(F.sum("count").alias("report_count"))
+def _open_reports(injuries: DataFrame, players: DataFrame) -> DataFrame:
+    """The ``count`` of open reports per player and game status, with the player's columns."""
+    return join_players(filter_open_injuries(injuries).groupBy("player_id", "game_status").count(), players)
+
+
+def _count_by(open_reports: DataFrame, *group: str) -> DataFrame:
+    return open_reports.groupBy(*group).agg(F.sum("count").alias("report_count"))

@@ -13,25 +13,30 @@ from yardmark.analytics.selections import (
     filter_period,
     filter_position,
     join_players,
+    join_shown_players,
     join_team_names,
     point_sums,
+    shown_columns,
 )
 from yardmark.functions.labels import stat_label
 from yardmark.functions.scoring import SCORING_FORMATS, fantasy_points
 from yardmark.functions.values import rounded, total
-from yardmark.operators.joins import lookup
 from yardmark.operators.ranking import rank_by_value, top_rows, top_rows_per_group
 from yardmark.schemas import LINE_STATS
 from yardmark.vocabulary import ALL_POSITIONS, LAST_WEEK, POSITIONS
 
 
-def stat_breakdown(stats: DataFrame, group: Sequence[str], into: str) -> DataFrame:
+def count_equal_stats(stats: DataFrame, *keys: str) -> DataFrame:
+    """``point_sums`` per ``keys``, stat type and value, the input of ``stat_breakdown``."""
+    return point_sums(stats, *keys, "stat_type", "value")
+
+
+def stat_breakdown(counted: DataFrame, group: Sequence[str], into: str) -> DataFrame:
     """Each group's ``fantasy_points`` and the sorted labels of all its stat rows, as one text.
 
     Equal stats travel as one row with a count and are spelled out only in the result, so a group
     costs as much as it has different stats, not as much as it has rows.
     """
-    counted = point_sums(stats, *group, "stat_type", "value")
     labelled = counted.withColumn("label", stat_label(F.col("stat_type"), F.col("value")))
     runs = "sort_array(collect_list(IF(label IS NULL, NULL, struct(label, stat_rows))))"
     spelled = f"transform({runs}, run -> concat(run.label, repeat(concat(', ', run.label), int(run.stat_rows) - 1)))"
@@ -49,12 +54,10 @@ def top_performers(
     position: str = ALL_POSITIONS,
     k: int = 10,
 ) -> DataFrame:
-    """The week's ``k`` highest scorers. Their key stats are gathered only once the winners are known."""
-    week_stats = filter_period(stats, season, week)
-    shown = join_team_names(filter_position(players, position), teams)
-    best = top_rows(_totals(week_stats, shown), _leaderboard_order(), k).drop("fantasy_points")
-    winners = lookup(shown, best, SHOWN_PLAYER, nulls_match=True)
-    return stat_breakdown(join_players(week_stats, winners), best.columns, "key_stats").orderBy("rank").limit(k)
+    """The week's ``k`` highest scorers with their key stats."""
+    counted = count_equal_stats(filter_period(stats, season, week), "player_id")
+    shown = join_shown_players(counted, filter_position(players, position), teams)
+    return top_rows(stat_breakdown(shown, SHOWN_PLAYER, "key_stats"), _leaderboard_order(), k)
 
 
 def weekly_leaderboards(stats: DataFrame, players: DataFrame, teams: DataFrame, k: int = 10) -> DataFrame:
@@ -62,7 +65,8 @@ def weekly_leaderboards(stats: DataFrame, players: DataFrame, teams: DataFrame,
     regular = stats.where("season IS NOT NULL").where(F.col("week").between(1, LAST_WEEK))
     everyone, position = F.lit(ALL_POSITIONS), F.col("position")
     choices = F.when(position.isin(*POSITIONS), F.array(everyone, position)).otherwise(F.array(everyone))
-    totals = _totals(regular, join_team_names(players, teams), "season", "week")
+    shown = join_team_names(shown_columns(players), teams)
+    totals = _totals(join_players(point_sums(regular, "player_id", "season", "week"), shown), "season", "week")
     # The best of all positions are among the best of their own, so only those need ranking twice.
     contenders = top_rows_per_group(totals, ["season", "week", "position"], _leaderboard_order(), k).drop("rank")
     board = ["season", "week", "position_choice"]
@@ -84,8 +88,7 @@ def season_rankings_by_format(stats: DataFrame, players: DataFrame) -> DataFrame
     return rank_by_value(scored, ["season", "scoring_format", "position"], "points", "position_rank")
 
 
-def _totals(stats: DataFrame, shown: DataFrame, *period: str) -> DataFrame:
-    per_player = join_players(point_sums(stats, "player_id", *period), shown)
+def _totals(per_player: DataFrame, *period: str) -> DataFrame:
     return per_player.groupBy(*period, *SHOWN_PLAYER).agg(total("points").alias("fantasy_points"))
 
 

@@ -16,7 +16,7 @@ from yardmark.analytics.selections import (
     filter_period,
     filter_position,
     join_players,
-    join_team_names,
+    join_shown_players,
     upcoming_week,
 )
 from yardmark.functions.values import present, rounded, total
@@ -29,8 +29,8 @@ def projection_listing(
     projections: DataFrame, players: DataFrame, teams: DataFrame, season: int, week: int, position: str = ALL_POSITIONS
 ) -> DataFrame:
     """Every source's projection rows for the week after ``week``, with the players as reports show them."""
-    shown = join_team_names(filter_position(players, position), teams)
-    return join_players(filter_period(projections, season, upcoming_week(week)), shown)
+    upcoming = filter_period(projections, season, upcoming_week(week))
+    return join_shown_players(upcoming, filter_position(players, position), teams)
 
 
 def upcoming_projections(listing: DataFrame) -> DataFrame:

@@ -48,10 +48,10 @@ def clubs(teams: DataFrame, *columns: str) -> DataFrame:
     return first_and_last(teams.where("abbreviation IS NOT NULL"), ["abbreviation"], ["team_id"], first=columns)
 
 
-def join_team_names(players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Players as reports show them: ``team`` is the club's name, or its code if no team has that."""
-    named = lookup(players, clubs(teams, "team_name").withColumnRenamed("abbreviation", "team"), "team", "left")
-    return named.selectExpr("player_id", "name AS player_name", "position", "coalesce(team_name, team) AS team")
+def join_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
+    """Replace the club code in ``team`` by the club's name, if any team has that code."""
+    named = lookup(rows, clubs(teams, "team_name").toDF("team", "team_name"), "team", "left")
+    return named.withColumn("team", F.coalesce("team_name", "team")).drop("team_name")
 
 
 def join_players(facts: DataFrame, players: DataFrame, *columns: str) -> DataFrame:
@@ -59,6 +59,15 @@ def join_players(facts: DataFrame, players: DataFrame, *columns: str) -> DataFra
     return lookup(facts, players.select("player_id", *columns) if columns else players, "player_id")
 
 
+def shown_columns(players: DataFrame) -> DataFrame:
+    return players.selectExpr("player_id", "name AS player_name", "position", "team")
+
+
+def join_shown_players(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Keep the facts of the given players and add their name, position and team name."""
+    return join_team_names(join_players(facts, shown_columns(players)), teams)
+
+
 def point_sums(stats: DataFrame, *keys: str) -> DataFrame:
     """Stat rows folded per ``keys`` into parts from which totals and means over rows can be rebuilt."""
     return stats.groupBy(*keys).agg(

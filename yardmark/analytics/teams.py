@@ -10,7 +10,7 @@ from yardmark.analytics.selections import (
     filter_offense,
     filter_period,
     join_players,
-    join_team_names,
+    join_shown_players,
     mean_row_points,
     point_sums,
 )
@@ -159,7 +159,7 @@ def team_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
 def _offense_by(stats: DataFrame, players: DataFrame, teams: DataFrame, season: int, *group: str) -> DataFrame:
     per_player = point_sums(filter_period(stats, season), "player_id")
     return (
-        join_players(per_player, join_team_names(filter_offense(players), teams))
+        join_shown_players(per_player, filter_offense(players), teams)
         .groupBy(*group)
         .agg(mean_row_points().alias("avg_fantasy_points"), F.count("*").alias("player_count"))
     )

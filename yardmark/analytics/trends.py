@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.analytics.performers import stat_breakdown
+from yardmark.analytics.performers import count_equal_stats, stat_breakdown
 from yardmark.analytics.selections import (
     actual_scores,
     filter_period,
@@ -27,7 +27,7 @@ CONSISTENCY_QUANTILES = {"floor_points": 0.25, "median_points": 0.5, "ceiling_po
 def player_weekly_trend(stats: DataFrame, season: int, player_id: int | None = None) -> DataFrame:
     """Points and stat breakdown week by week, for one player or for all."""
     played = _of_player(filter_period(stats, season).where("player_id IS NOT NULL"), player_id)
-    return stat_breakdown(played, ["player_id", "week"], "stats")
+    return stat_breakdown(count_equal_stats(played, "player_id", "week"), ["player_id", "week"], "stats")
 
 
 def position_weekly_average(

@@ -95,6 +95,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_player_stats(Store(spark, args.warehouse))
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the declared constraints that stored rows break."""
+    _deliver(warehouse.audit_warehouse(Store(spark, args.warehouse)), args)
+
+
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the warehouse's tables. A parameter that reads as JSON, such as 2023, keeps that type."""
     params = {name: _json_or_text(text) for name, text in args.param}
@@ -112,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    store, data, topics, period, clock, result = (shared() for _ in range(6))
+    store, data, topics, period, clock, params, result = (shared() for _ in range(7))
     store.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     data.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     carrier = topics.add_mutually_exclusive_group(required=True)
@@ -121,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     period.add_argument("--season", type=int, required=True)
     period.add_argument("--week", type=int, required=True)
     clock.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="load time; reuse it to retry")
-    result.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    params.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     result.add_argument("--output", help="new folder for the whole result, instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="yardmark")
@@ -148,8 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     choices = (ALL_POSITIONS, *POSITIONS)
     add("reports", refresh, store, period).add_argument("--position", choices=choices, default=ALL_POSITIONS)
     add("compact", compact, store)
-    add("sql", run_sql, store, result).add_argument("statement")
-    query = add("query", run_query, data, result)
+    add("audit", audit, store, result)
+    add("sql", run_sql, store, params, result).add_argument("statement")
+    query = add("query", run_query, data, params, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.analytics.identity import CLUB_CODE
+from yardmark.analytics.identity import CLUB_CODE, numbered_team_clubs
 from yardmark.functions.labels import plain_name
 from yardmark.functions.values import present, rounded
 from yardmark.operators.joins import lookup
@@ -64,17 +64,18 @@ class MatchModel:
 
 
 def describe_records(players: DataFrame) -> DataFrame:
-    """The providers' records with their fields in comparable form."""
+    """The providers' records with their fields in comparable form, numeric team ids turned into club codes."""
+    codes = numbered_team_clubs(players).selectExpr("espn_team AS team", "abbreviation")
     plain = F.translate(plain_name("name"), ACCENTED + ACCENTED.upper(), UNACCENTED * 2)
     named = players.where("source IS NOT NULL").withColumn("name", F.trim(F.regexp_replace(plain, _NAME_NOISE, "")))
-    return named.selectExpr(
+    return lookup(named, codes, "team", "left").selectExpr(
         "player_id",
         "source",
         "substring_index(name, ' ', 1) AS given",
         "left(name, 1) AS initial",
         "substring_index(name, ' ', -1) AS surname",
         "nullif(trim(position), '') AS position",
-        f"{CLUB_CODE} AS club",
+        f"coalesce({CLUB_CODE}, abbreviation) AS club",
         "birth_date",
         "college",
         "concat(height, '/', weight) AS build",

@@ -39,7 +39,7 @@ def natural_breaks(rows: DataFrame, group: str, value: str, classes: int) -> Dat
         for name, bins in histograms.items():
             counts, means = (np.array([row[field] for row in bins], dtype=float) for field in ("size", "mean"))
             starts, between = best_split(means, counts, classes)
-            inside = sum(row.spread for row in bins if row.low < row.high)
+            inside = sum(row.spread for row in bins if not math.isclose(row.low, row.high, rel_tol=1e-14))
             if inside <= _MAX_BINNED_SHARE * between:
                 class_means = np.add.reduceat(counts * means, starts) / np.add.reduceat(counts, starts)
                 settled.append((name, [bins[start].low for start in starts[1:]], class_means[::-1].tolist()))

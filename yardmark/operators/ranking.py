@@ -22,9 +22,19 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFram
 
 
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """Each group's first ``k`` rows, led by their ``rank``. Spark cuts to ``k`` before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.select(rank.alias("rank"), "*").where(F.col("rank") <= k)
+    """Each group's first ``k`` rows, led by their ``rank``.
+
+    Up to a threshold on ``k``, Spark cuts every task's rows to ``k`` before it shuffles. Beyond it,
+    the same is done here by first ranking each group within the partitions that it arrives in.
+    """
+
+    def first_rows(candidates: DataFrame, *within: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
+        return candidates.select(rank.alias("rank"), "*").where(f"rank <= {k}")
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows.withColumn("_origin", F.spark_partition_id()), "_origin").drop("rank", "_origin")
+    return first_rows(rows)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], into: str, start: int = 1) -> DataFrame:

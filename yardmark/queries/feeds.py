@@ -14,7 +14,7 @@ from yardmark.plans import daily
 from yardmark.queries.context import SEASON, WEEK, landed_player_files, player_records, working_store
 from yardmark.schemas import GAMES, PLAYERS, PROVIDER_RESPONSES, STAT_LINES, TEAMS, TOPIC_MESSAGES, UNIFIED_GAMES
 from yardmark.session import work_folder
-from yardmark.sources.files import read_table, read_tables
+from yardmark.sources.files import read_feed, read_table, read_tables
 from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.topics import FolderTopics
 from yardmark.vocabulary import INJURIES_TOPIC, STATS_TOPIC
@@ -71,7 +71,7 @@ def player_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble and save the game feed from the providers' game logs and the live game events."""
-    unified = games.unify_games(*read_tables(spark, data_dir, PROVIDER_RESPONSES, TOPIC_MESSAGES))
+    unified = games.unify_games(*(read_feed(spark, data_dir, feed) for feed in (PROVIDER_RESPONSES, TOPIC_MESSAGES)))
     return working_store(spark, data_dir).replace(UNIFIED_GAMES, unified)
 
 

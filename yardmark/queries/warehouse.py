@@ -70,11 +70,6 @@ def warehouse_query(spark: SparkSession, data_dir: str, text: str = "O'", season
     return warehouse.warehouse_query(store, PLAYER_SEARCH, {"text": text, "season": season})
 
 
-def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared constraints that stored rows already break."""
-    return warehouse.audit_warehouse(working_store(spark, data_dir, *CORE_TABLES))
-
-
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constraints that the waiting players, games and stats would break."""
     tables = read_tables(spark, data_dir, UNIFIED_GAMES, STAT_FEED, PLAYERS, GAMES)

@@ -23,6 +23,10 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 

@@ -81,6 +81,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
+        self.is_local = self._folder.scheme == "file"
         self._frozen = frozen
         self._latest: dict | None = None
         self._versions: dict[str, tuple[str, Version]] = {}

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.messages import decode_envelopes, outcome_counts
+from yardmark.feeds.messages import outcome_counts
 from yardmark.schemas import Table
 from yardmark.session import checkpoint, concurrently
 from yardmark.sources.store import Change, Store
@@ -21,13 +21,13 @@ BATCH_OUTCOMES = Table(
 
 
 def with_accounting(consumer: Consumer) -> Consumer:
-    """Have a consumer also log, in the same commit, what became of every message of each batch."""
+    """Have a consumer that needs no payload text also log, in the same commit, what became of every message."""
 
-    def handle(store: Store, messages: DataFrame) -> list[Change]:
-        messages = checkpoint(messages)
-        outcomes = outcome_counts(decode_envelopes(messages))
+    def handle(store: Store, envelopes: DataFrame) -> list[Change]:
+        envelopes = checkpoint(envelopes.drop("payload"))
+        outcomes = outcome_counts(envelopes)
         changes, tally = concurrently(
-            store.spark, [lambda: consumer.handle(store, messages), lambda: store.stage(BATCH_OUTCOMES, outcomes)]
+            store.spark, [lambda: consumer.handle(store, envelopes), lambda: store.stage(BATCH_OUTCOMES, outcomes)]
         )
         return [*changes, tally]
 

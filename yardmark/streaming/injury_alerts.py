@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.feeds.injuries import polled_statuses
-from yardmark.feeds.messages import ARRIVAL_ORDER, decode_envelopes, is_injury_poll
+from yardmark.feeds.messages import ARRIVAL_ORDER, is_injury_poll
 from yardmark.functions import documents
 from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import Timeline, first_and_last
@@ -64,10 +64,10 @@ def read_follow_ups(store: Store) -> DataFrame:
     )
 
 
-def _raise_status_alerts(store: Store, messages: DataFrame) -> list[Change]:
+def _raise_status_alerts(store: Store, envelopes: DataFrame) -> list[Change]:
     """Compare each report with the one before it in the batch or, failing that, with the saved last one."""
     status = F.struct("game_status")
-    polled = LAST_STATUSES.conform(polled_statuses(decode_envelopes(messages)))
+    polled = LAST_STATUSES.conform(polled_statuses(envelopes))
     reports, timeline = Timeline.over(polled, ["source_id"], ARRIVAL_ORDER)
     in_batch = timeline.with_previous(reports.withColumn("status", status), "status", "before")
     saved = store.read(LAST_STATUSES.name).select("source_id", status.alias("saved"))
@@ -90,10 +90,10 @@ def _last_statuses(reports: DataFrame) -> DataFrame:
     return first_and_last(reports, ["source_id"], ARRIVAL_ORDER, last=[*ARRIVAL_ORDER, "game_status"])
 
 
-def _pair_follow_ups(store: Store, messages: DataFrame) -> list[Change]:
+def _pair_follow_ups(store: Store, envelopes: DataFrame) -> list[Change]:
     """Pair the batch's incidents, and pair again the saved ones that its reports could be closer to."""
     is_incident = (F.col("topic") == GAME_EVENTS_TOPIC) & (F.col("event_type") == "injury")
-    timed = decode_envelopes(messages).where("sent_at IS NOT NULL").drop("payload")
+    timed = envelopes.where("sent_at IS NOT NULL").drop("payload")
     relevant, (first, last) = checkpoint_with_summary(
         timed.where(is_incident | is_injury_poll()), "string(min(sent_at))", "string(max(sent_at))"
     )

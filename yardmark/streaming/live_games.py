@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.feeds.games import reported_score
-from yardmark.feeds.messages import decode_envelopes, payload_digest
+from yardmark.feeds.messages import payload_digest
 from yardmark.feeds.player_ids import resolve_player_ids
 from yardmark.functions import documents
 from yardmark.functions.values import present, rounded
@@ -78,12 +78,12 @@ def read_live_points(store: Store) -> DataFrame:
     )
 
 
-def _timed_events(messages: DataFrame) -> DataFrame:
-    return decode_envelopes(messages).where(present("game_id", "sent_at"))
+def _timed_events(envelopes: DataFrame) -> DataFrame:
+    return envelopes.where(present("game_id", "sent_at"))
 
 
-def _update_scoreboard(store: Store, messages: DataFrame) -> list[Change]:
-    events = _timed_events(messages).select(
+def _update_scoreboard(store: Store, envelopes: DataFrame) -> list[Change]:
+    events = _timed_events(envelopes).select(
         "game_id",
         reported_score().alias("score"),
         F.expr("event_type <=> 'final' AS is_final"),
@@ -99,10 +99,10 @@ def _merge_scores(states: DataFrame) -> DataFrame:
     return states.groupBy("game_id").agg(*latest, F.sum("event_count").alias("event_count"))
 
 
-def _update_points(store: Store, messages: DataFrame) -> list[Change]:
+def _update_points(store: Store, envelopes: DataFrame) -> list[Change]:
     """Add the plays whose payload text has not been counted before."""
     plays = (
-        decode_envelopes(messages)
+        envelopes
         .where("event_type = 'play'")
         .select(
             payload_digest().alias("digest"),
@@ -112,7 +112,7 @@ def _update_points(store: Store, messages: DataFrame) -> list[Change]:
         )
         .where(present("game_id", "source_id"))
     )
-    fresh = checkpoint(not_yet_stored(store, COUNTED_PLAYS, checkpoint(plays.distinct())))
+    fresh = checkpoint(not_yet_stored(store, COUNTED_PLAYS, plays.distinct()))
     counted = fresh.withColumn("play_count", F.lit(1))
     return concurrently(
         store.spark,
@@ -125,10 +125,10 @@ def _add_points(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*LIVE_POINTS.natural_key).agg(*sums)
 
 
-def _update_sessions(store: Store, messages: DataFrame) -> list[Change]:
+def _update_sessions(store: Store, envelopes: DataFrame) -> list[Change]:
     """Events within one gap-sized slot of the clock are one stretch, so a busy game sends few rows on."""
     stretches = (
-        _timed_events(messages)
+        _timed_events(envelopes)
         .groupBy("game_id", time_slot("sent_at", SESSION_GAP_MINUTES))
         .agg(
             F.min("sent_at").alias("first_event_at"),

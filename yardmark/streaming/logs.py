@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from yardmark.feeds import messages as feed
 from yardmark.feeds.injuries import dead_letter_messages
 from yardmark.schemas import PLAYERS, Table
-from yardmark.session import checkpoint
 from yardmark.sources.keyed_writes import not_yet_stored, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
@@ -97,23 +96,22 @@ TOPIC_TRAFFIC = Table(
 
 
 def _typed_log(name: str, topic: str, table: Table, transform: Callable[[DataFrame], DataFrame]) -> Consumer:
-    def append(store: Store, messages: DataFrame) -> list[Change]:
-        return [store.stage(table, transform(feed.decode_envelopes(messages)))]
+    def append(store: Store, envelopes: DataFrame) -> list[Change]:
+        return [store.stage(table, transform(envelopes))]
 
     return Consumer(name, (topic,), (table,), append)
 
 
-def _keep_dead_letters(store: Store, messages: DataFrame) -> list[Change]:
-    return [store.stage(DEAD_LETTERS, dead_letter_messages(feed.decode_envelopes(messages), store.read(PLAYERS.name)))]
+def _keep_dead_letters(store: Store, envelopes: DataFrame) -> list[Change]:
+    return [store.stage(DEAD_LETTERS, dead_letter_messages(envelopes, store.read(PLAYERS.name)))]
 
 
 def _pass_first_copies(store: Store, messages: DataFrame) -> list[Change]:
-    copies = checkpoint(feed.first_copies(messages))
-    return [store.stage(CLEAN_MESSAGES, not_yet_stored(store, CLEAN_MESSAGES, copies))]
+    return [store.stage(CLEAN_MESSAGES, not_yet_stored(store, CLEAN_MESSAGES, feed.first_copies(messages)))]
 
 
-def _count_traffic(store: Store, messages: DataFrame) -> list[Change]:
-    timed = feed.decode_envelopes(messages).where("sent_at IS NOT NULL")
+def _count_traffic(store: Store, envelopes: DataFrame) -> list[Change]:
+    timed = envelopes.where("sent_at IS NOT NULL")
     singles = timed.selectExpr(
         "topic",
         "source",
@@ -136,5 +134,5 @@ STAT_MESSAGES_CONSUMER = _typed_log("stat_messages", STATS_TOPIC, STAT_SUMMARIES
 GAME_EVENTS_CONSUMER = _typed_log("game_events", GAME_EVENTS_TOPIC, GAME_EVENTS, feed.game_event_log)
 TRANSACTIONS_CONSUMER = _typed_log("league_transactions", TRANSACTIONS_TOPIC, TRANSACTIONS, feed.transaction_log)
 DEAD_LETTERS_CONSUMER = Consumer("dead_letters", None, (DEAD_LETTERS,), _keep_dead_letters)
-FIRST_COPIES_CONSUMER = Consumer("first_copies", None, (CLEAN_MESSAGES,), _pass_first_copies)
+FIRST_COPIES_CONSUMER = Consumer("first_copies", None, (CLEAN_MESSAGES,), _pass_first_copies, raw=True)
 TRAFFIC_CONSUMER = Consumer("topic_traffic", None, (TOPIC_TRAFFIC,), _count_traffic)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yardmark.feeds.messages import decode_envelopes
 from yardmark.functions.documents import allow_repeated_keys
 from yardmark.schemas import Table
 from yardmark.session import settings
@@ -34,6 +35,13 @@ _MANY_COPIES = 1.15
 # A stateful stream fixes these for itself. The batch jobs inside it take the session's own instead.
 _BATCH_SETTINGS = (_PARTITIONS, "spark.sql.adaptive.enabled")
 
+# On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # Held while the session carries the settings that starting streams copy from it.
 _STARTING = threading.Lock()
 
@@ -42,27 +50,30 @@ _STARTING = threading.Lock()
 class Consumer:
     """Turns batches of messages from ``topics``, or from all if None, into changes to its ``tables``.
 
-    ``handle`` has to read its batch exactly once, so it checkpoints what it needs more often.
+    ``handle`` gets the messages with their envelopes decoded, unless it wants them ``raw``. Every
+    reading of a batch deduplicates and decodes it anew, so it checkpoints what it needs twice.
     """
 
     name: str
     topics: tuple[str, ...] | None
     tables: tuple[Table, ...]
     handle: Callable[[Store, DataFrame], Sequence[Change]]
+    raw: bool = False
 
 
 def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch, unless it has been committed before."""
     applied = store.progress(consumer.name)
-    if applied is not None and batch_id <= applied:
-        # Spark still expects the batch to be read, since that is what saves the ids it has seen.
+    changes: Sequence[Change] = ()
+    if applied is None or batch_id > applied:
+        with _STARTING:
+            own = {key: store.spark.conf.get(key) for key in _BATCH_SETTINGS}
+        with settings(messages.sparkSession, own):
+            changes = consumer.handle(store, messages if consumer.raw else decode_envelopes(messages))
+        store.commit(*changes, progress={consumer.name: batch_id})
+    if not any(change.added for change in changes):
+        # Reading a batch is what saves the ids seen in it, and a plan that wrote nothing may not have.
         messages.write.format("noop").mode("append").save()
-        return
-    with _STARTING:
-        own = {key: store.spark.conf.get(key) for key in _BATCH_SETTINGS}
-    with settings(messages.sparkSession, own):
-        changes = consumer.handle(store, messages)
-    store.commit(*changes, progress={consumer.name: batch_id})
 
 
 class ConsumerGroup:
@@ -87,6 +98,8 @@ class ConsumerGroup:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # Remembered ids expire with the next batch of messages; batches just for that are not worth it.
         self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if store.is_local:
+            self._settings |= _LOCAL_CHECKPOINTS
         if partitions:
             self._settings[_PARTITIONS] = str(partitions)
         self.queries: list[StreamingQuery] = []

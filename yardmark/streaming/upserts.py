@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.feeds.injuries import known_player_reports
-from yardmark.feeds.messages import ARRIVAL_ORDER, decode_envelopes
+from yardmark.feeds.messages import ARRIVAL_ORDER
 from yardmark.feeds.projections import projection_updates
 from yardmark.schemas import INJURIES, PLAYERS, PROJECTIONS
-from yardmark.session import checkpoint
 from yardmark.sources.keyed_writes import stage_upsert
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
 from yardmark.vocabulary import INJURIES_TOPIC, PROJECTIONS_TOPIC
 
 
-def _upsert_injuries(store: Store, messages: DataFrame) -> list[Change]:
+def _upsert_injuries(store: Store, envelopes: DataFrame) -> list[Change]:
     """Keep one report per known player and day: the first describes the injury, the last sets the statuses."""
-    polls = checkpoint(decode_envelopes(messages).drop("payload"))
-    reports = known_player_reports(polls, store.read(PLAYERS.name)).where("rejection IS NULL")
+    reports = known_player_reports(envelopes, store.read(PLAYERS.name)).where("rejection IS NULL")
     statuses = ["practice_status", "game_status"]
     return [stage_upsert(store, INJURIES, reports, ARRIVAL_ORDER, statuses, F.col("received_at")).change]
 
 
-def _upsert_projections(store: Store, messages: DataFrame) -> list[Change]:
+def _upsert_projections(store: Store, envelopes: DataFrame) -> list[Change]:
     """Keep each source's current projection: the first update sets the value, the last the points."""
-    updates = projection_updates(decode_envelopes(checkpoint(messages)), store.read(PLAYERS.name))
+    updates = projection_updates(envelopes, store.read(PLAYERS.name))
     order = [*ARRIVAL_ORDER, "place"]
     return [stage_upsert(store, PROJECTIONS, updates, order, ["projected_points"], F.col("received_at")).change]
 
