@@ -46,12 +46,20 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def same_value(one: Any, other: Any, tolerance: float = 1e-9) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-12, abs_tol=tolerance) or (math.isnan(one) and math.isnan(other))
+    return one == other
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """Assert that both sides hold the same rows in any order, allowing floats a ``tolerance``."""
     found = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(_same(a, b, tolerance) for a, b in zip(one, other)), f"{one} != {other}"
+        assert len(one) == len(other) and all(
+            same_value(a, b, tolerance) for a, b in zip(one, other)
+        ), f"{one} != {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
@@ -74,9 +82,3 @@ def executed_plan(rows: DataFrame) -> str:
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
-
-
-def _same(one: Any, other: Any, tolerance: float) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-12, abs_tol=tolerance) or (math.isnan(one) and math.isnan(other))
-    return one == other

@@ -84,9 +84,9 @@ def test_one_players_trend_includes_the_weeks_only_their_position_played(inputs)
 
 
 def test_the_consensus_is_a_mean_of_all_sources_means_and_the_last_week_looks_at_itself(inputs):
-    listing = projections.projection_listing(inputs.projections, inputs.players, inputs.teams, 2023, 17)
-    assert tuples(projections.projection_consensus(listing)) == [("Ash", "QB", "Alphas", 15.0, None, None, 22.5, 2)]
-    pivoted = projections.projection_pivot(listing, sources=None)
+    forecasts = projections.upcoming_forecasts(inputs.projections, inputs.players, inputs.teams, 2023, 17)
+    assert tuples(projections.projection_consensus(forecasts)) == [("Ash", "QB", "Alphas", 15.0, None, None, 22.5, 2)]
+    pivoted = projections.projection_pivot(forecasts, sources=None)
     assert pivoted.columns[3:] == ["espn", "nfl"] and tuples(pivoted) == [("Ash", "QB", "Alphas", 15.0, 30.0)]
 
 
@@ -118,9 +118,8 @@ def test_a_report_is_in_force_for_six_days_or_until_the_next(spark):
 
 
 def test_near_duplicates_are_exactly_the_names_one_edit_apart(spark):
-    names = [
-        "".join(letters) for size in range(4) for letters in product("aé🏈", repeat=size)
-    ] + ["x" * 300, "x" * 299 + "y"]
+    names = ["".join(letters) for size in range(4) for letters in product("aé🏈", repeat=size)]
+    names += ["x" * 300, "x" * 299 + "y"]
 
     def one_edit_apart(a, b):
         if len(a) == len(b):

@@ -65,9 +65,8 @@ def test_number_rows_is_gapless_across_partitions_and_ties(spark):
 def test_rank_by_value_shares_ranks_between_ties(spark):
     draw = random.Random(2)
     rows = [(draw.choice("ab"), draw.choice([0.0, round(draw.uniform(-5, 5), 1), 1e12])) for _ in range(200)]
-    expected = [
-        (g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows
-    ] + [(None, 1.0, None), ("a", None, None)]
+    expected = [(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows]
+    expected += [(None, 1.0, None), ("a", None, None)]
     ranked = ranking.rank_by_value(
         frame(spark, "g string, v double", [row[:2] for row in expected]), ["g"], "v", "rank"
     )

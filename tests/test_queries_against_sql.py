@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.spoiled_data import write_spoiled_copy
-from tests.support import assert_same_rows, database, tuples
+from tests.support import assert_same_rows, database, same_value, tuples
 from yardmark.queries.catalog import all_queries
 from yardmark.queries.sql import partial_statements, statements
 
@@ -47,15 +47,11 @@ def assert_matches_statement(spark: SparkSession, name: str, data_dir: str) -> N
 
     assert_same_rows(comparable(actual), comparable(expected))
     for place in map(columns.index, ORDERED_BY.get(name, [])):
-        assert [_coarse(row[place]) for row in actual] == [_coarse(row[place]) for row in expected]
+        assert all(same_value(one[place], other[place]) for one, other in zip(actual, expected))
 
 
 def _canonical(text: str | None) -> str:
-    return json.dumps(json.loads(text or "null", parse_int=float, parse_float=lambda n: float(n) + 0), sort_keys=True)
-
-
-def _coarse(value: object) -> object:
-    return round(value, 7) if isinstance(value, float) else value
+    return json.dumps(json.loads(text or "null"), sort_keys=True)
 
 
 @pytest.fixture(scope="module")

@@ -64,7 +64,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
     assert "10, Partial" in plan_of("top_projections_per_position")
 
 
-def test_the_order_of_a_listing_is_dropped_when_it_is_aggregated(plan_of):
+def test_the_consensus_needs_no_sort_of_the_projections(plan_of):
     assert "rangepartitioning" not in plan_of("projection_consensus")
 
 

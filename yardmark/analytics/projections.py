@@ -25,18 +25,31 @@ from yardmark.operators.sequences import first_and_last
 from yardmark.vocabulary import ALL_POSITIONS, PROJECTION_SOURCES
 
 
-def projection_listing(
+def upcoming_projections(
     projections: DataFrame, players: DataFrame, teams: DataFrame, season: int, week: int, position: str = ALL_POSITIONS
 ) -> DataFrame:
-    """Every source's projection rows for the week after ``week``, with the players as reports show them."""
+    """Every source's projection rows for the week after ``week``: those without points, then the highest."""
     upcoming = filter_period(projections, season, upcoming_week(week))
-    return join_shown_players(upcoming, filter_position(players, position), teams)
+    return (
+        join_shown_players(upcoming, filter_position(players, position), teams)
+        .orderBy(F.desc_nulls_first("projected_points"), "player_name", "projection_id")
+        .select(*SHOWN_PLAYER, "source", "projected_points", "stat_category", "projected_value")
+    )
 
 
-def upcoming_projections(listing: DataFrame) -> DataFrame:
-    """A ``projection_listing`` for display: rows without points first, then from the highest down."""
-    ordered = listing.orderBy(F.desc_nulls_first("projected_points"), "player_name", "projection_id")
-    return ordered.select(*SHOWN_PLAYER, "source", "projected_points", "stat_category", "projected_value")
+def upcoming_forecasts(
+    projections: DataFrame, players: DataFrame, teams: DataFrame, season: int, week: int, position: str = ALL_POSITIONS
+) -> DataFrame:
+    """Each source's mean ``forecast`` for the week after ``week``, per name, position and team that are known."""
+    sums = (
+        filter_period(projections, season, upcoming_week(week))
+        .where(present("source", "projected_points"))
+        .groupBy("player_id", "source")
+        .agg(F.expr("sum(projected_points) AS points"), F.expr("count(*) AS listed"))
+    )
+    placed = filter_position(players, position).where(present("position", "team"))
+    shown = join_shown_players(sums, placed, teams)
+    return shown.groupBy(*SHOWN_PLAYER, "source").agg(F.expr("sum(points) / sum(listed) AS forecast"))
 
 
 def source_forecasts(projections: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,33 +58,23 @@ def source_forecasts(projections: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usable.groupBy(*keys, "source").agg(F.avg("projected_points").alias("forecast"))
 
 
-def projection_pivot(listing: DataFrame, sources: Sequence[str] | None = PROJECTION_SOURCES) -> DataFrame:
-    """A ``projection_listing`` with a column per source. None looks the sources up, in an extra pass."""
-    forecasts = source_forecasts(listing, SHOWN_PLAYER)
+def projection_pivot(forecasts: DataFrame, sources: Sequence[str] | None = PROJECTION_SOURCES) -> DataFrame:
+    """``upcoming_forecasts`` with a column per source. None looks the sources up, in an extra pass."""
     return forecasts.groupBy(*SHOWN_PLAYER).pivot("source", sources and list(sources)).max("forecast")
 
 
-def projection_consensus(listing: DataFrame, sources: Sequence[str] = PROJECTION_SOURCES) -> DataFrame:
-    """The ``sources`` side by side, and the consensus of all sources present, shown or not.
+def projection_consensus(forecasts: DataFrame, sources: Sequence[str] = PROJECTION_SOURCES) -> DataFrame:
+    """The ``upcoming_forecasts`` of ``sources`` side by side, and the consensus of all sources, shown or not.
 
     The consensus is a mean of the sources' means, so a source with more rows weighs no more.
     """
-    return (
-        source_forecasts(listing, SHOWN_PLAYER)
-        .groupBy(*SHOWN_PLAYER)
-        .agg(
-            *forecast_columns(sources),
-            F.avg("forecast").alias("avg_projection"),
-            F.count("*").cast("int").alias("source_count"),
-        )
+    return forecasts.groupBy(*SHOWN_PLAYER).agg(
+        *(F.max(F.when(F.col("source") == source, F.col("forecast"))).alias(source) for source in sources),
+        F.avg("forecast").alias("avg_projection"),
+        F.count("*").cast("int").alias("source_count"),
     )
 
 
-def forecast_columns(sources: Sequence[str]) -> list[Column]:
-    """Aggregates that spread ``source_forecasts`` into one column per source."""
-    return [F.max(F.when(F.col("source") == source, F.col("forecast"))).alias(source) for source in sources]
-
-
 def top_projections(consensus: DataFrame, k: int = 15) -> DataFrame:
     return top_rows(consensus.drop("source_count"), _consensus_order(), k)
 

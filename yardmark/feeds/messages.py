@@ -141,4 +141,7 @@ def payload_digest() -> Column:
 
 
 def _data_text() -> Column:
-    return F.when(~F.is_variant_null("data"), F.to_json("data")).alias("data")
+    """The data as JSON text, taken from the payload because a variant would reorder keys and print 6.0 as 6."""
+    as_sent = F.from_json("payload", "data string")["data"]
+    nested = documents.is_object("data") | documents.is_array("data")
+    return F.when(nested, as_sent).when(~F.is_variant_null("data"), F.to_json("data")).alias("data")

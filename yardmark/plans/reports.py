@@ -48,13 +48,13 @@ class ReportInputs:
 def dashboard_reports(inputs: ReportInputs, season: int, week: int, position: str) -> dict[str, DataFrame]:
     """The dashboard's datasets for one choice. The two team reports always cover the whole offense."""
     people = inputs.players, inputs.teams
-    listing = projections.projection_listing(inputs.projections, *people, season, week, position)
-    consensus = projections.projection_consensus(listing)
+    choice = season, week, position
+    consensus = projections.projection_consensus(projections.upcoming_forecasts(inputs.projections, *people, *choice))
     return {
-        "top_performers": performers.top_performers(inputs.stats, *people, season, week, position),
+        "top_performers": performers.top_performers(inputs.stats, *people, *choice),
         "team_offense": teams.team_offense(inputs.stats, *people, season),
         "team_position_value": teams.team_position_value(inputs.stats, *people, season),
-        "upcoming_projections": projections.upcoming_projections(listing),
+        "upcoming_projections": projections.upcoming_projections(inputs.projections, *people, *choice),
         "projection_consensus": consensus,
         "top_projections": projections.top_projections(consensus),
         "injury_report": injuries.injury_report(inputs.injuries, *people, position),

@@ -73,19 +73,20 @@ def upcoming_projections(
     spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, position: str = ALL_POSITIONS
 ) -> DataFrame:
     """Every source's projections for the week after the selected one."""
-    return projections.upcoming_projections(_listing(spark, data_dir, season, week, position))
+    tables = read_tables(spark, data_dir, PROJECTIONS, PLAYERS, TEAMS)
+    return projections.upcoming_projections(*tables, season, week, position)
 
 
 def projection_pivot(spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK) -> DataFrame:
     """The coming week's projected points with a column per source."""
-    return projections.projection_pivot(_listing(spark, data_dir, season, week, ALL_POSITIONS))
+    return projections.projection_pivot(_forecasts(spark, data_dir, season, week, ALL_POSITIONS))
 
 
 def projection_consensus(
     spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK, position: str = ALL_POSITIONS
 ) -> DataFrame:
     """The sources' projections side by side, and their consensus."""
-    return projections.projection_consensus(_listing(spark, data_dir, season, week, position))
+    return projections.projection_consensus(_forecasts(spark, data_dir, season, week, position))
 
 
 def top_projections(
@@ -140,6 +141,6 @@ def refresh_reports(
     return describe_tables(store, saved).selectExpr("table_name AS report", "row_count")
 
 
-def _listing(spark: SparkSession, data_dir: str, season: int, week: int, position: str) -> DataFrame:
+def _forecasts(spark: SparkSession, data_dir: str, season: int, week: int, position: str) -> DataFrame:
     tables = read_tables(spark, data_dir, PROJECTIONS, PLAYERS, TEAMS)
-    return projections.projection_listing(*tables, season, week, position)
+    return projections.upcoming_forecasts(*tables, season, week, position)

@@ -21,10 +21,10 @@ BATCH_OUTCOMES = Table(
 
 
 def with_accounting(consumer: Consumer) -> Consumer:
-    """Have a consumer that needs no payload text also log, in the same commit, what became of every message."""
+    """Have a consumer also log, in the same commit, what became of every message of each batch."""
 
     def handle(store: Store, envelopes: DataFrame) -> list[Change]:
-        envelopes = checkpoint(envelopes.drop("payload"))
+        envelopes = checkpoint(envelopes)
         outcomes = outcome_counts(envelopes)
         changes, tally = concurrently(
             store.spark, [lambda: consumer.handle(store, envelopes), lambda: store.stage(BATCH_OUTCOMES, outcomes)]
