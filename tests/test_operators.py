@@ -86,7 +86,8 @@ def test_exact_quantiles_agree_for_small_and_large_groups(spark, in_memory_rows)
 
 
 @pytest.mark.parametrize("window_rows", [10, 80])
-def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, window_rows):
+def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", window_rows)
     draw = random.Random(4)
     events = sorted(
         (draw.choice("aab"), minutes(draw.randrange(60) / 4), n, draw.choice([None, None, n])) for n in range(90)
@@ -98,7 +99,7 @@ def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, window
         nearest = [next((value for value in side if value is not None), None) for side in (before[::-1], after)]
         expected.append((event[2], *nearest, len(before) + 1))
     rows = frame(spark, "key string, at timestamp_ntz, n int, value int", events)
-    rows, timeline = sequences.Timeline.over(rows, ["key"], ["at", "n"], window_rows)
+    rows, timeline = sequences.Timeline.over(rows, ["key"], ["at", "n"])
     assert timeline.split == (window_rows == 10)
     previous = timeline.with_previous(rows, "value", "found")
     following = timeline.with_next(rows, "value", "found")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from yardmark.operators.joins import lookup
 from yardmark.session import checkpoint_with_summary
 
+# The most rows of one key that a single window is given.
+MAX_WINDOW_ROWS = 50_000
+
 
 def first_and_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], first: Sequence[str] = (), last: Sequence[str] = ()
@@ -45,13 +48,11 @@ class Timeline:
     split: bool
 
     @classmethod
-    def over(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], window_rows: int = 200_000
-    ) -> tuple[DataFrame, Timeline]:
-        """Checkpoint ``rows``, and split their timeline if a key has more than ``window_rows`` of them."""
+    def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Timeline]:
+        """Checkpoint ``rows``, and split their timeline if a key has more than ``MAX_WINDOW_ROWS`` of them."""
         rows, (count,) = checkpoint_with_summary(rows, "count(*)")
-        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] if count > window_rows else count
-        return rows, cls(keys, order, split=longest > window_rows)
+        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] if count > MAX_WINDOW_ROWS else count
+        return rows, cls(keys, order, split=longest > MAX_WINDOW_ROWS)
 
     def with_previous(self, rows: DataFrame, value: str, into: str) -> DataFrame:
         """Add the nearest non-null ``value`` among the key's earlier rows."""

@@ -32,6 +32,7 @@ from yardmark.schemas import (
 from yardmark.sources.files import literal_rows, read_feed, read_table, read_tables
 from yardmark.sources.store import Store
 
+# The null-safe comparison lets Spark split a hot player's rows; see ``operators.joins.lookup``.
 PLAYER_SEARCH = """
 WITH found AS (
     SELECT player_id, name, position, team FROM players WHERE contains(name, :text)
@@ -40,7 +41,7 @@ WITH found AS (
 ), outings AS (
     SELECT player_id, game_id, count(*) AS stat_rows, sum(fantasy_points) AS points
     FROM player_stats
-    WHERE season = :season AND player_id IN (SELECT player_id FROM found)
+    WHERE season = :season AND EXISTS (SELECT 1 FROM found WHERE found.player_id <=> player_stats.player_id)
     GROUP BY player_id, game_id
 ), seasons AS (
     SELECT player_id, sum(stat_rows) AS stat_rows, count(game_id) AS game_count, sum(points) AS points
