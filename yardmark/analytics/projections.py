@@ -76,10 +76,12 @@ def projection_consensus(forecasts: DataFrame, sources: Sequence[str] = PROJECTI
 
 
 def top_projections(consensus: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` highest consensus projections."""
     return top_rows(consensus.drop("source_count"), _consensus_order(), k)
 
 
 def top_projections_per_position(consensus: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest consensus projections of each offensive position."""
     return top_rows_per_group(filter_offense(consensus).drop("source_count"), ["position"], _consensus_order(), k)
 
 

@@ -21,6 +21,7 @@ PLAYER_WEEK = ["player_id", "season", "week"]
 
 
 def filter_period(rows: DataFrame, season: int, week: int | None = None) -> DataFrame:
+    """Keep one season or, if given, one week of it."""
     rows = rows.where(F.col("season") == season)
     return rows if week is None else rows.where(F.col("week") == week)
 
@@ -40,6 +41,7 @@ def filter_open_injuries(injuries: DataFrame) -> DataFrame:
 
 
 def upcoming_week(week: int) -> int:
+    """The week that projections look ahead to. The season's last week looks at itself."""
     return min(week + 1, LAST_WEEK)
 
 
@@ -60,6 +62,7 @@ def join_players(facts: DataFrame, players: DataFrame, *columns: str) -> DataFra
 
 
 def shown_columns(players: DataFrame) -> DataFrame:
+    """What reports show of a player, the team still being a code."""
     return players.selectExpr("player_id", "name AS player_name", "position", "team")
 
 

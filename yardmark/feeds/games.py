@@ -47,6 +47,7 @@ def distinct_team_codes(feed: DataFrame) -> DataFrame:
 
 
 def with_both_codes(feed: DataFrame) -> DataFrame:
+    """The feed rows that name two clubs. The others cannot become games."""
     return feed.where("home_team_id <> '' AND away_team_id <> ''")
 
 

@@ -33,6 +33,7 @@ def latest_snapshots(messages: DataFrame) -> DataFrame:
 
 
 def leagues(snapshots: DataFrame) -> DataFrame:
+    """One row per league, with the message that its snapshot came in."""
     return snapshots.select(
         *LEAGUE_KEY,
         *ARRIVAL_ORDER,

@@ -47,6 +47,7 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 
 
 def is_kind(source: str, *types: str) -> Column:
+    """Whether a message or response has exactly this source and one of these types."""
     return (F.col("source") == source) & F.col("type").isin(*types)
 
 
@@ -60,10 +61,12 @@ def stat_route() -> Column:
 
 
 def drop_empty_messages(envelopes: DataFrame) -> DataFrame:
+    """Leave out the messages whose data is absent or carries no information."""
     return envelopes.where(~documents.is_empty("data"))
 
 
 def route_stat_messages(envelopes: DataFrame) -> DataFrame:
+    """Add each message's ``route``."""
     return envelopes.withColumn("route", stat_route())
 
 
@@ -137,6 +140,7 @@ def first_copies(messages: DataFrame) -> DataFrame:
 
 
 def payload_digest() -> Column:
+    """The SHA-256 of a payload, by which texts are compared without keeping or shuffling them."""
     return F.unhex(F.sha2("payload", 256))
 
 

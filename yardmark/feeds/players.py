@@ -38,9 +38,8 @@ def unify_players(files: DataFrame) -> DataFrame:
     values = F.when(F.size("members") == documents.size("document"), F.col("members.value"))
     listed = F.coalesce(documents.elements("document"), values, _last_value_per_key(F.col("members")))
     parsed = documents.computed_once(parsed, "records", listed)
-    records = F.when(F.forall("records", documents.is_object), F.col("records")).otherwise(
-        F.array(F.lit(None).cast("variant"))
-    )
+    one_null = F.expr("array(CAST(NULL AS VARIANT))")
+    records = F.when(F.forall("records", documents.is_object), F.col("records")).otherwise(one_null)
     exploded = parsed.select("source", "landed_at", "file_id", F.posexplode(records).alias("place", "record"))
     fields = normalize_player(F.col("source"), F.col("record"))
     return exploded.select(*fields, "source", *ARRIVAL_ORDER, F.isnull("record").alias("unparsable"))

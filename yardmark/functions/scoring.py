@@ -13,14 +13,17 @@ HALF_PPR = SCORING_FORMATS["Half PPR"]
 
 
 def score_quarterback() -> Column:
+    """Passing, less interceptions, plus rushing yards. Rushing touchdowns do not count."""
     return _weighted({"passing_yards": 0.04, "passing_tds": 4, "interceptions": -2, "rushing_yards": 0.1})
 
 
 def score_running_back(reception_points: float = HALF_PPR) -> Column:
+    """Rushing, plus receptions and their yards. Receiving touchdowns do not count."""
     return _weighted({"rushing_yards": 0.1, "rushing_tds": 6, "receptions": reception_points, "receiving_yards": 0.1})
 
 
 def score_receiver(reception_points: float = HALF_PPR) -> Column:
+    """Receiving only, for wide receivers and tight ends alike."""
     return _weighted({"receptions": reception_points, "receiving_yards": 0.1, "receiving_tds": 6})
 
 

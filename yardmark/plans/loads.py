@@ -66,6 +66,7 @@ class PreparedLoad:
     tables: Sequence[_StagedTable]
 
     def commit(self) -> list[LoadReport]:
+        """Make the loaded and the rejected rows visible together, and report on each table."""
         upserts = [staged.upsert.change for staged in self.tables if staged.upsert]
         self.store.commit(*upserts, *(staged.rejects for staged in self.tables if staged.rejects))
         reports = [staged.report for staged in self.tables]
@@ -199,21 +200,25 @@ class Loader:
 
 
 def rejects_table(table: Table) -> str:
+    """The name of the table that keeps the rows set aside by loads of ``table``."""
     return f"{table.name}_rejected"
 
 
 def check_players(records: DataFrame) -> DataFrame:
+    """Unified player records with the constraints of the players table that each breaks."""
     limits = _limits(PLAYERS, "name", "position", "team")
     return flag_violations(player_feed.conform_players(records), PLAYERS.required, limits)
 
 
 def check_games(feed: DataFrame) -> DataFrame:
+    """Game feed rows with the length limits of the teams and games tables that each breaks."""
     code = TEAMS.max_lengths["abbreviation"]
     limits = {"home_team_id": code, "away_team_id": code, "weather": GAMES.max_lengths["weather_conditions"]}
     return flag_violations(feed, max_lengths=limits | _limits(GAMES, "stadium"))
 
 
 def check_stats(feed: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
+    """Stat feed rows with the length limits and references that each breaks."""
     parents = {"player_id": players.select("player_id"), "game_id": games.select("game_id")}
     return flag_violations(feed, max_lengths=PLAYER_STATS.max_lengths, parents=parents)
 

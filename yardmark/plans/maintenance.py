@@ -54,6 +54,7 @@ def compact_player_stats(store: Store) -> DataFrame:
 
 
 def weekly_totals(stats: DataFrame) -> DataFrame:
+    """Each player's points per week; null for a week whose rows have none."""
     key = WEEKLY_TOTALS.natural_key
     return stats.where(present(*key)).groupBy(*key).agg(total("fantasy_points").alias("points"))
 

@@ -40,6 +40,7 @@ class Folder:
         return self._system.getContentSummary(self._at("")).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not yet taken."""
         target = self._at(new_name)
         if self._system.exists(target) or not self._system.rename(self._at(name), target):
             failure = FileExistsError if self._system.exists(target) else OSError

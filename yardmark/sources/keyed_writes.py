@@ -42,6 +42,7 @@ class KeyedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
+        """Checkpoint and measure ``rows`` in one pass."""
         ranged = [(name, kind) for name, kind in rows.dtypes if name in keys and kind != "binary"]
         spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name, _ in ranged)
         saved, (count, size, *ranges) = checkpoint_with_summary(rows, "count(*)", total_bytes(rows), *spans)
@@ -52,6 +53,7 @@ class KeyedRows:
 
     @property
     def dimension(self) -> DataFrame:
+        """The rows as the smaller side of a join."""
         return broadcast_if_small(self.rows, self.size)
 
     def matches(self, stored: DataFrame) -> DataFrame:

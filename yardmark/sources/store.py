@@ -90,6 +90,7 @@ class Store:
         return sorted(self._state()["tables"])
 
     def version(self, table: str) -> Version:
+        """The table's current schema and files."""
         version_id = self._state()["tables"].get(table)
         if version_id is None:
             raise LookupError(f"There is no table {table} in {self.root}.")
