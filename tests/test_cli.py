@@ -33,3 +33,15 @@ def test_a_named_query_takes_typed_parameters(spark, data_root, tmp_path):
         "SELECT DISTINCT player_id, week FROM player_stats WHERE season = 2022 AND player_id = 1"
     )
     assert set(tuples(spark.read.parquet(output), "player_id", "week")) == set(weeks.fetchall())
+
+
+def test_a_strict_run_from_the_raw_zone_reports_rollbacks_and_leaves_a_sound_warehouse(spark, data_root, tmp_path):
+    data, raw_zone = ["--data", f"{data_root}/sf0.001"], ["--raw-zone", str(tmp_path / "raw")]
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["collect", *data, *raw_zone, "--topics", str(tmp_path / "topics")]) == 0
+    # The stat feed names players and games that a new warehouse does not have.
+    assert main(["daily", *warehouse, *data, *raw_zone, "--strict", "--season", "2023", "--week", "10"]) == 1
+    store = Store(spark, warehouse[1])
+    assert store.read("player_stats").isEmpty() and not store.read("unified_players").isEmpty()
+    assert main(["audit", *warehouse, "--output", str(tmp_path / "findings")]) == 0
+    assert spark.read.parquet(str(tmp_path / "findings")).isEmpty()
