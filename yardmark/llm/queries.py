@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from yardmark.llm.bpe import round_trip
+from yardmark.llm.capture_index import capture_histories
 from yardmark.llm.chats import format_chats
 from yardmark.llm.decontamination import flag_contamination
 from yardmark.llm.line_dedup import dedup_lines
+from yardmark.llm.main_text import extract_main_text
+from yardmark.llm.near_duplicates import cluster_near_duplicates
 from yardmark.llm.quality import assess_quality
+from yardmark.llm.token_counts import count_tokens
+from yardmark.llm.toxicity import train_toxicity
+from yardmark.llm.warc import read_warc, write_warc
+from yardmark.session import work_folder
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,11 +24,28 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and SentencePiece tokens, and whether it exceeds a context of 4,096."""
+    return count_tokens(corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, and whether it is the one that stays."""
+    return cluster_near_duplicates(corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds, verbatim or with other values."""
     return flag_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, and the SHA-256 of its ids and of the text that they decode to."""
+    return round_trip(corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that many sources share."""
     return dedup_lines(corpus_table(spark, data_dir, "documents"))
@@ -33,3 +59,27 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered as ChatML."""
     return format_chats(corpus_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of the fifth that is ``held_out`` are not learned from."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
+    return model.score(docs).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def warc_captures(spark: SparkSession, data_dir: str, crawled_at: str = "2023-11-14 04:00:00") -> DataFrame:
+    """Archive every page as of ``crawled_at``, read the archives back, and index the captures by URL."""
+    archives = write_warc(corpus_table(spark, data_dir, "pages"), work_folder(spark, "warc"), F.lit(crawled_at))
+    return capture_histories(read_warc(archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(CAST(doc_id AS STRING)) % 5 <=> 0")
