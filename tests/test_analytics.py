@@ -86,8 +86,21 @@ def test_one_players_trend_includes_the_weeks_only_their_position_played(inputs)
 def test_the_consensus_is_a_mean_of_all_sources_means_and_the_last_week_looks_at_itself(inputs):
     forecasts = projections.upcoming_forecasts(inputs.projections, inputs.players, inputs.teams, 2023, 17)
     assert tuples(projections.projection_consensus(forecasts)) == [("Ash", "QB", "Alphas", 15.0, None, None, 22.5, 2)]
-    pivoted = projections.projection_pivot(forecasts, sources=None)
-    assert pivoted.columns[3:] == ["espn", "nfl"] and tuples(pivoted) == [("Ash", "QB", "Alphas", 15.0, 30.0)]
+    pivoted = projections.projection_pivot(forecasts)
+    assert pivoted.columns[3:] == ["espn", "yahoo", "sleeper", "nfl"]
+    assert tuples(pivoted) == [("Ash", "QB", "Alphas", 15.0, None, None, 30.0)]
+
+
+def test_only_the_winners_stats_are_spelled_out(inputs, monkeypatch):
+    spelled, breakdown = [], performers.stat_breakdown
+
+    def spy(counted, *arguments):
+        spelled.extend(tuples(counted, "player_name"))
+        return breakdown(counted, *arguments)
+
+    monkeypatch.setattr(performers, "stat_breakdown", spy)
+    performers.top_performers(inputs.stats, inputs.players, inputs.teams, 2023, 10, k=1)
+    assert spelled == [("Casey",)]
 
 
 def test_refreshing_replaces_the_saved_reports_and_keeps_empty_ones(store, inputs):

@@ -215,29 +215,48 @@ def test_matching_agrees_with_biographies_that_it_was_not_shown(spark, data_dir)
     assert len(accepted & true) >= 0.95 * len(true) and len(accepted & true) >= 0.85 * len(accepted)
 
 
-def test_waivers_offer_the_best_free_and_healthy_players(spark):
-    today = date(2023, 11, 14)
-    points = {"a": 30.0, "b": 10.0, "c": 12.0, "d": 11.0, "hurt": 50.0, "healed": 5.0}
-    players = frame(spark, PLAYERS, [(n, "sleeper", key, key, "WR") for n, key in enumerate(points)])
-    projections = frame(
-        spark, PROJECTIONS, [(n, n, 11, 2023, "espn", value) for n, value in enumerate(points.values())]
+def test_matching_agrees_with_the_manual_reviews(spark, data_dir):
+    reviews = database(data_dir).sql(
+        """SELECT least(a.player_id, b.player_id), greatest(a.player_id, b.player_id), same_person
+           FROM player_match_reviews AS review JOIN players AS a USING (player_id)
+           JOIN players AS b ON other_player_id = b.player_id WHERE same_person IS NOT NULL AND a.source <> b.source"""
     )
-    reports = [(1, 4, today, None, None, None, "Out"), (2, 5, today - timedelta(300), None, None, None, "Out")]
-    core = [f"core{n}" for n in range(20)]
-    rosters = {"one": [core, ["a"]], "two": [[*core, "b"]], "new": [[]]}
+    scored = predictions.learned_player_matching(spark, data_dir)
+    accepted = {row[:2] for row in tuples(scored.where("match_probability > 0.5"))}
+    assert np.mean([((one, other) in accepted) == same for one, other, same in reviews.fetchall()]) > 0.9
+
+
+def test_every_pair_of_a_block_is_scored_however_it_is_spread(spark):
+    rows = [(n, "nfl" if n < 3 else "sleeper", None, "Ash Vale") for n in range(1, 5)]
+    rows += [(n, ("nfl", "sleeper", "espn")[n % 3], None, "Ash Vale", f"P{n}") for n in range(5, 20)]
+    candidates = matching.candidate_pairs(matching.describe_records(frame(spark, PLAYERS, rows)), lane_profiles=4)
+    expected = [(one[0], other[0], one[1], other[1]) for one, other in combinations(rows, 2) if one[1] != other[1]]
+    assert_same_rows(candidates.select(candidates.columns[:4]), expected)
+
+
+def test_waivers_offer_free_and_healthy_players_where_a_team_is_weak(spark):
+    today = date(2023, 11, 14)
+    pool = {"a": ("WR", 30.0), "b": ("WR", 10.0), "c": ("WR", 12.0), "d": ("WR", 11.0), "reserve": ("WR", 50.0)}
+    pool |= {"hurt": ("RB", 20.0), "back": ("RB", 3.0), "lineman": ("OL", 99.0), "blank": ("", 99.0)}
+    players = frame(spark, PLAYERS, [(n, "sleeper", key, key, pool[key][0]) for n, key in enumerate(pool)])
+    projections = frame(spark, PROJECTIONS, [(n, n, 11, 2023, "espn", pool[key][1]) for n, key in enumerate(pool)])
+    reports = [(1, 4, today - timedelta(60), None, None, None, "Reserve"), (2, 5, today, None, None, None, "Out")]
+    core = [f"core{n}" for n in range(40)]
+    rosters = {"one": [[*core, "hurt"], ["a"]], "two": [[*core, "b", "back"]], "new": [[]]}
     messages = []
     for n, (league, teams) in enumerate(rosters.items()):
-        data = {"league_id": league, "teams": [{"roster": [{"player_id": key} for key in team]} for team in teams]}
-        messages.append(message(n, "fantasy-transactions", {"source": "sleeper", "type": "league", "data": data}))
+        listed = [{"roster": [{"player_id": key, "starting": True} for key in team]} for team in teams]
+        payload = {"source": "sleeper", "type": "league", "data": {"league_id": league, "teams": listed}}
+        messages.append(message(n, "fantasy-transactions", payload))
 
     outlook = player_outlook(players, projections, frame(spark, INJURIES, reports), 2023, 11, today)
-    recommended = waivers.waiver_recommendations(latest_snapshots(frame(spark, TOPIC_MESSAGES, messages)), outlook, k=4)
+    recommended = waivers.waiver_recommendations(latest_snapshots(frame(spark, TOPIC_MESSAGES, messages)), outlook, k=3)
     picks = defaultdict(list)
     for row in recommended.orderBy("rank").collect():
-        picks[row.league_key, row.team_index].append(row.source_id)
+        picks[row.league_key, row.team_index].append((row.source_id, row.gain))
     assert picks == {
-        ("one", 1): ["b", "c", "d", "healed"],
-        ("one", 2): ["c", "d", "b", "healed"],
-        ("two", 1): ["a", "c", "d", "healed"],
-        ("new", 1): ["a", "c", "d", "b"],
+        ("one", 1): [("b", 10), ("back", 3), ("c", 12)],
+        ("one", 2): [("back", 3)],
+        ("two", 1): [("a", 20), ("c", 2), ("d", 1)],
+        ("new", 1): [("a", 30), ("back", 3), ("c", 12)],
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -86,7 +86,7 @@ def test_exact_quantiles_agree_for_small_and_large_groups(spark, in_memory_rows)
 
 
 @pytest.mark.parametrize("window_rows", [10, 80])
-def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, monkeypatch, window_rows):
+def test_timelines_give_the_same_answers_whole_and_split(spark, monkeypatch, window_rows):
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", window_rows)
     draw = random.Random(4)
     events = sorted(
@@ -108,6 +108,16 @@ def test_timelines_give_the_same_answers_whole_and_split_by_minute(spark, monkey
         assert_same_rows(result.select("n", "found"), [(row[0], row[column]) for row in expected])
 
 
+def test_a_burst_within_one_instant_is_spread_over_tasks(spark):
+    burst = frame(spark, "key string, at timestamp_ntz, n int", [("hot", minutes(0), n) for n in range(400)])
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, unmerged):
+        chained = sequences.Timeline(["key"], ["at", "n"], split=True).with_previous(burst, "n", "before")
+        rows = tuples(chained.selectExpr("n", "before", "spark_partition_id()"))
+    assert_same_rows([row[:2] for row in rows], zip(range(400), [None, *range(399)]))
+    assert max(Counter(row[2] for row in rows).values()) < 150
+
+
 def test_first_and_last_keep_nulls(spark):
     rows = frame(
         spark, "key int, seq int, a string, b string", [(1, 2, "x", "y"), (1, 1, None, "z"), (1, 3, "w", None)]

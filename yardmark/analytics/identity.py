@@ -118,6 +118,12 @@ def team_code_crosswalk(players: DataFrame, teams: DataFrame, common_name_codes:
     return named.select("espn_team", "abbreviation", "team_name", "votes", "total_votes")
 
 
+def with_club(players: DataFrame) -> DataFrame:
+    """Add each player's ``club`` code, also where their provider numbers the teams; null if it is not known."""
+    codes = numbered_team_clubs(players).selectExpr("espn_team AS team", "abbreviation AS club")
+    return lookup(players, codes, "team", "left").withColumn("club", F.expr(f"coalesce({CLUB_CODE}, club)"))
+
+
 def numbered_team_clubs(players: DataFrame, among: DataFrame | None = None, common_name_codes: int = 50) -> DataFrame:
     """The club code behind each numeric team id, by majority among players that other providers list too.
 

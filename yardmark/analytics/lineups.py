@@ -17,33 +17,43 @@ from yardmark.operators.sequences import first_and_last
 # The share of a projection that is expected of a player with each game status.
 AVAILABILITY = {"Reserve": 0.0, "Out": 0.0, "Doubtful": 0.25, "Questionable": 0.6, "Probable": 0.9}
 
-# Many reports are never closed, so an open one is believed only for this long.
-REPORT_LIFETIME = timedelta(days=21)
-
 
 def player_outlook(
-    players: DataFrame, projections: DataFrame, injuries: DataFrame, season: int, week: int, today: date
+    players: DataFrame,
+    projections: DataFrame,
+    injuries: DataFrame,
+    season: int,
+    week: int,
+    today: date,
+    report_lifetime: timedelta | None = None,
 ) -> DataFrame:
-    """The points expected in ``week`` of each player that leagues can roster, after allowing for injuries."""
+    """The points expected in ``week`` of each player that leagues can roster, after allowing for injuries.
+
+    Nothing is expected of a player who is not ``projected``. Their latest open report up to ``today``
+    counts however old it is, unless a ``report_lifetime`` is given.
+    """
     rosterable = players.where((F.col("source") == ID_SOURCE) & F.isnotnull("source_id"))
-    reports = latest_open_reports(injuries.where(F.col("report_date").between(today - REPORT_LIFETIME, today)))
+    known = injuries.where(F.col("report_date") <= today)
+    if report_lifetime is not None:
+        known = known.where(F.col("report_date") >= today - report_lifetime)
     shares = " ".join(f"WHEN '{status}' THEN {share}D" for status, share in AVAILABILITY.items())
-    projected = (
+    expected = F.expr(f"coalesce(avg_projection, 0) * CASE trim(game_status) {shares} ELSE 1 END")
+    rated = (
         rosterable.selectExpr("source_id", "player_id", "name AS player_name", "position")
-        .join(player_consensus(projections, season, week), "player_id")
-        .join(reports, "player_id", "left")
-        .withColumn("expected_points", rounded(F.expr(f"avg_projection * CASE trim(game_status) {shares} ELSE 1 END")))
+        .join(player_consensus(projections, season, week), "player_id", "left")
+        .join(latest_open_reports(known), "player_id", "left")
+        .withColumns({"expected_points": rounded(expected), "unprojected": F.isnull("avg_projection")})
+        .withColumn("projected", ~F.col("unprojected"))
     )
-    described = ["player_id", "player_name", "position", "game_status", "expected_points"]
-    return first_and_last(projected, ["source_id"], ["player_id"], first=described)
+    described = ["player_id", "player_name", "position", "game_status", "expected_points", "projected"]
+    return first_and_last(rated, ["source_id"], ["unprojected", "player_id"], first=described)
 
 
 def lineup_suggestions(snapshots: DataFrame, outlook: DataFrame) -> DataFrame:
     """The swaps of a starter for a bench player of the same position that raise a team's expected points.
 
     The best on the bench is paired with the weakest starter, the second best with the second weakest,
-    and so on while that gains. Players without a projection are left where they are. A window holds
-    part of one roster, which came in a single message.
+    and so on while that gains. A window holds part of one roster, which came in a single message.
     """
     group = [*TEAM_KEY, "position"]
     rostered = (
@@ -76,7 +86,7 @@ def league_power_rankings(snapshots: DataFrame, outlook: DataFrame) -> DataFrame
     """Each league's teams with their record, ranked by the points expected of their starters."""
     starters = roster_entries(snapshots).where("starting").select(*TEAM_KEY, "source_id").distinct()
     expected = (
-        lookup(starters, outlook, "source_id")
+        lookup(starters, outlook.where("projected"), "source_id")
         .groupBy(*TEAM_KEY)
         .agg(F.count("*").alias("projected_starters"), total("expected_points").alias("expected_points"))
     )

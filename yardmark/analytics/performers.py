@@ -13,7 +13,6 @@ from yardmark.analytics.selections import (
     filter_period,
     filter_position,
     join_players,
-    join_shown_players,
     join_team_names,
     point_sums,
     shown_columns,
@@ -21,8 +20,10 @@ from yardmark.analytics.selections import (
 from yardmark.functions.labels import stat_label
 from yardmark.functions.scoring import SCORING_FORMATS, fantasy_points
 from yardmark.functions.values import rounded, total
+from yardmark.operators.joins import lookup, measured
 from yardmark.operators.ranking import rank_by_value, top_rows, top_rows_per_group
 from yardmark.schemas import LINE_STATS
+from yardmark.session import checkpoint
 from yardmark.vocabulary import ALL_POSITIONS, LAST_WEEK, POSITIONS
 
 
@@ -54,10 +55,17 @@ def top_performers(
     position: str = ALL_POSITIONS,
     k: int = 10,
 ) -> DataFrame:
-    """The week's ``k`` highest scorers with their key stats."""
-    counted = count_equal_stats(filter_period(stats, season, week), "player_id")
-    shown = join_shown_players(counted, filter_position(players, position), teams)
-    return top_rows(stat_breakdown(shown, SHOWN_PLAYER, "key_stats"), _leaderboard_order(), k)
+    """The week's ``k`` highest scorers with their key stats.
+
+    The ranking needs only one sum per player. Stats are then spelled out for the winners alone.
+    """
+    played, chosen = filter_period(stats, season, week), shown_columns(filter_position(players, position))
+    scorers = join_team_names(point_sums(played, "player_id").join(chosen, "player_id"), teams)
+    scorers = checkpoint(scorers.select("player_id", *SHOWN_PLAYER, "points"))
+    winners = _totals(scorers).orderBy(*_leaderboard_order()).limit(k)
+    members = lookup(scorers.drop("points"), F.broadcast(winners), SHOWN_PLAYER, "left_semi", nulls_match=True)
+    counted = count_equal_stats(join_players(played, measured(members)), *SHOWN_PLAYER)
+    return top_rows(stat_breakdown(counted, SHOWN_PLAYER, "key_stats"), _leaderboard_order(), k)
 
 
 def weekly_leaderboards(stats: DataFrame, players: DataFrame, teams: DataFrame, k: int = 10) -> DataFrame:

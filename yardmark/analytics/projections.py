@@ -22,6 +22,7 @@ from yardmark.analytics.selections import (
 from yardmark.functions.values import present, rounded, total
 from yardmark.operators.ranking import number_rows, top_rows, top_rows_per_group
 from yardmark.operators.sequences import first_and_last
+from yardmark.session import checkpoint
 from yardmark.vocabulary import ALL_POSITIONS, PROJECTION_SOURCES
 
 
@@ -58,9 +59,20 @@ def source_forecasts(projections: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usable.groupBy(*keys, "source").agg(F.avg("projected_points").alias("forecast"))
 
 
-def projection_pivot(forecasts: DataFrame, sources: Sequence[str] | None = PROJECTION_SOURCES) -> DataFrame:
-    """``upcoming_forecasts`` with a column per source. None looks the sources up, in an extra pass."""
-    return forecasts.groupBy(*SHOWN_PLAYER).pivot("source", sources and list(sources)).max("forecast")
+def projection_pivot(forecasts: DataFrame) -> DataFrame:
+    """``upcoming_forecasts`` with a column for each of the usual sources, and then for every other one in them.
+
+    A source whose name is taken by an earlier column, in any case, gets underscores appended.
+    """
+    forecasts = checkpoint(forecasts)
+    found = forecasts.agg(F.collect_set("source")).first()[0]
+    sources = [*PROJECTION_SOURCES, *sorted(set(found) - set(PROJECTION_SOURCES))]
+    names = list(SHOWN_PLAYER)
+    for name in sources:
+        while name.lower() in map(str.lower, names):
+            name += "_"
+        names.append(name)
+    return forecasts.groupBy(*SHOWN_PLAYER).pivot("source", sources).max("forecast").toDF(*names)
 
 
 def projection_consensus(forecasts: DataFrame, sources: Sequence[str] = PROJECTION_SOURCES) -> DataFrame:

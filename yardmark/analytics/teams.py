@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardmark.analytics.identity import with_club
 from yardmark.analytics.selections import (
     clubs,
     filter_offense,
     filter_period,
     join_players,
-    join_shown_players,
     mean_row_points,
     point_sums,
 )
@@ -89,16 +89,19 @@ def points_allowed_by_defense(allowed: DataFrame) -> DataFrame:
     return rank_by_value(comparable, ["season", "position"], "compared", "matchup_rank").drop("compared")
 
 
-def remaining_schedule_ease(allowed: DataFrame, games: DataFrame, season: int, week: int) -> DataFrame:
+def remaining_schedule_ease(
+    stats: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame, season: int, week: int
+) -> DataFrame:
     """Per team and position, what the opponents after ``week`` have been giving up; rank 1 is the easiest.
 
-    ``allowed`` is ``points_allowed``. Opponents that have not faced a position yet do not count for it.
+    Only the season's stats up to ``week`` are known. Opponents that have not faced a position do not count for it.
     """
+    allowed = points_allowed(filter_period(stats, season).where(F.col("week") <= week), players, games, teams)
     ahead = filter_period(games, season).where(F.col("week") > week).where("home_team_id <> away_team_id")
     fixtures = ahead.selectExpr(
         "week", "stack(2, home_team_id, away_team_id, away_team_id, home_team_id) AS (team_id, opponent_id)"
     ).distinct()
-    defenses = filter_period(allowed, season).selectExpr("team_id AS opponent_id", "position", "points_per_game")
+    defenses = allowed.selectExpr("team_id AS opponent_id", "position", "points_per_game")
     faced = (
         lookup(fixtures, defenses, "opponent_id")
         .groupBy("team_id", "position")
@@ -110,11 +113,12 @@ def remaining_schedule_ease(allowed: DataFrame, games: DataFrame, season: int, w
 def club_usage_shares(stats: DataFrame, players: DataFrame) -> DataFrame:
     """Each offensive player's share of their club's rushing yards, receptions and receiving yards per season.
 
-    A share is null if the club's total is zero.
+    A numeric team id stands for the club that ``numbered_team_clubs`` finds for it, and players without a
+    club are left out. A share is null if the club's total is zero.
     """
     totals = (F.expr(f"sum(IF(stat_type = '{stat}', coalesce(value, 0), 0)) AS {stat}") for stat in SHARED_STATS)
     relevant = stats.where("season IS NOT NULL").where(F.col("stat_type").isin(*SHARED_STATS))
-    signed = filter_offense(players).where("team <> ''")
+    signed = filter_offense(with_club(players)).where("club IS NOT NULL").withColumn("team", F.col("club"))
     own = join_players(relevant.groupBy("player_id", "season").agg(*totals), signed, "position", "team")
     club = own.groupBy("season", "team").agg(*(total(stat).alias(f"club_{stat}") for stat in SHARED_STATS))
     shares = (f"try_divide({stat}, club_{stat}) AS {stat}_share" for stat in SHARED_STATS)
@@ -157,9 +161,13 @@ def team_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _offense_by(stats: DataFrame, players: DataFrame, teams: DataFrame, season: int, *group: str) -> DataFrame:
-    per_player = point_sums(filter_period(stats, season), "player_id")
+    """Rows are folded per player and then per club code, so both joins are one to one and reuse a shuffle."""
+    per_player = point_sums(filter_period(stats, season), "player_id").join(filter_offense(players), "player_id")
+    sums = (F.sum(name).alias(name) for name in ("points", "scored_rows"))
+    per_code = per_player.groupBy(*group).agg(*sums, F.count("*").alias("players"))
     return (
-        join_shown_players(per_player, filter_offense(players), teams)
+        per_code.join(clubs(teams, "team_name").toDF("team", "team_name"), "team", "left")
+        .withColumn("team", F.coalesce("team_name", "team"))
         .groupBy(*group)
-        .agg(mean_row_points().alias("avg_fantasy_points"), F.count("*").alias("player_count"))
+        .agg(mean_row_points().alias("avg_fantasy_points"), F.sum("players").alias("player_count"))
     )

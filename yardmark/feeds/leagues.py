@@ -19,17 +19,23 @@ TEAM_SCHEMA = {"team_name": "string", "wins": "int", "losses": "int"}
 ROSTER_SCHEMA = {"starting": "boolean", "roster_position": "string"}
 
 
-def latest_snapshots(messages: DataFrame) -> DataFrame:
-    """The last snapshot of each league, checkpointed because every use reads it more than once."""
+def league_snapshots(messages: DataFrame) -> DataFrame:
+    """Every message that describes a named league with its teams."""
     envelopes = decode_envelopes(messages.where(F.col("topic") == TRANSACTIONS_TOPIC))
     snapshots = envelopes.where(is_kind("yahoo", "league_data") | is_kind("sleeper", "league")).select(
         F.col("source").alias("platform"),
         documents.member("data", "league_id", "string").alias("league_key"),
         *ARRIVAL_ORDER,
+        "sent_at",
         "data",
     )
-    named = snapshots.where("league_key IS NOT NULL")
-    return checkpoint(first_and_last(named, LEAGUE_KEY, ARRIVAL_ORDER, last=[*ARRIVAL_ORDER, "data"]))
+    return snapshots.where("league_key IS NOT NULL")
+
+
+def latest_snapshots(messages: DataFrame) -> DataFrame:
+    """The last snapshot of each league, checkpointed because every use reads it more than once."""
+    kept = [*ARRIVAL_ORDER, "data"]
+    return checkpoint(first_and_last(league_snapshots(messages), LEAGUE_KEY, ARRIVAL_ORDER, last=kept))
 
 
 def leagues(snapshots: DataFrame) -> DataFrame:

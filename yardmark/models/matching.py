@@ -17,10 +17,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.analytics.identity import CLUB_CODE, numbered_team_clubs
+from yardmark.analytics.identity import with_club
 from yardmark.functions.labels import plain_name
 from yardmark.functions.values import present, rounded
 from yardmark.operators.joins import lookup
+from yardmark.session import checkpoint
 
 # Accented Latin letters and the plain ones that they are compared as.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -45,7 +46,8 @@ BLOCKING_KEYS = (
 COMPARISONS = {
     "given": """CASE WHEN a.given = b.given AND length(a.given) > 1 THEN 2
                      WHEN a.given = b.initial OR b.given = a.initial THEN 1
-                     ELSE int(length(a.given) > 2 AND levenshtein(a.given, b.given, 1) = 1) END""",
+                     ELSE int(least(length(a.given), length(b.given)) > 2
+                              AND levenshtein(a.given, b.given, 1) = 1) END""",
     "surname": "IF(a.surname = b.surname, 2, int(levenshtein(a.surname, b.surname, 1) = 1))",
     **{name: f"2 * int(a.{name} = b.{name})" for name in ("position", "club", "birth_date", "college", "build")},
 }
@@ -65,42 +67,52 @@ class MatchModel:
 
 def describe_records(players: DataFrame) -> DataFrame:
     """The providers' records with their fields in comparable form, numeric team ids turned into club codes."""
-    codes = numbered_team_clubs(players).selectExpr("espn_team AS team", "abbreviation")
     plain = F.translate(plain_name("name"), ACCENTED + ACCENTED.upper(), UNACCENTED * 2)
-    named = players.where("source IS NOT NULL").withColumn("name", F.trim(F.regexp_replace(plain, _NAME_NOISE, "")))
-    return lookup(named, codes, "team", "left").selectExpr(
+    named = with_club(players).withColumn("name", F.trim(F.regexp_replace(plain, _NAME_NOISE, "")))
+    return named.where("source IS NOT NULL").selectExpr(
         "player_id",
         "source",
         "substring_index(name, ' ', 1) AS given",
         "left(name, 1) AS initial",
         "substring_index(name, ' ', -1) AS surname",
         "nullif(trim(position), '') AS position",
-        f"coalesce({CLUB_CODE}, abbreviation) AS club",
+        "club",
         "birth_date",
         "college",
         "concat(height, '/', weight) AS build",
     )
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs of different providers' records that are worth a look, with the outcome of each comparison.
+def candidate_pairs(records: DataFrame, lane_profiles: int = 256) -> DataFrame:
+    """All pairs of different providers' records that share a blocking key, with the outcome of each comparison.
 
-    Within a block a record meets one record of each other provider, the one with the lowest id, so
-    the pairs grow only as the records do. Namesakes that this passes over meet under a finer key.
+    Records with equal descriptions are compared once, as one profile. A block is dealt into lanes of about
+    ``lane_profiles`` profiles, and every two lanes meet under a key of their own, so a large block spreads.
     """
+    fields = records.drop("player_id").columns
+    profiles = checkpoint(records.groupBy(*fields).agg(F.min("player_id").alias("profile")))
     keys = (F.when(present(*key), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(BLOCKING_KEYS))
-    blocked = records.select("player_id", "source", F.explode(F.array(*keys)).alias("block")).where("block IS NOT NULL")
-    anchors = blocked.groupBy("block", "source").agg(F.min("player_id")).toDF("block", "other_source", "other_id")
-    pairs = (
-        lookup(blocked, anchors, "block")
-        .where("source <> other_source")
-        .selectExpr("least(player_id, other_id) AS player_id_a", "greatest(player_id, other_id) AS player_id_b")
-        .distinct()
+    blocked = profiles.select("profile", "source", F.explode(F.array(*keys)).alias("block"))
+    blocks = blocked.groupBy("block").agg(
+        F.ceil(F.count("*") / lane_profiles).alias("lanes"), F.expr("min(source) < max(source) AS mixed")
     )
+    dealt = lookup(blocked, blocks.where("mixed"), "block").selectExpr(
+        "block", "profile", "source", "pmod(xxhash64(profile), lanes) AS own", "explode(sequence(0, lanes - 1)) AS other"
+    )
+    left = dealt.toDF("block", "profile_a", "source_a", "lane_a", "lane_b")
+    right = dealt.toDF("block", "profile_b", "source_b", "lane_b", "lane_a")
+    met = left.join(right, ["block", "lane_a", "lane_b"]).where("source_a < source_b")
+    pairs = met.select("profile_a", "profile_b").distinct()
+    for side in "ab":
+        pairs = lookup(pairs, profiles.selectExpr(f"profile AS profile_{side}", f"struct(*) {side}"), f"profile_{side}")
+    pairs = pairs.selectExpr("profile_a", "profile_b", *_outcomes())
+
+    members = lookup(records, profiles, fields, nulls_match=True).selectExpr("profile", "struct(player_id, source)")
     for side in "ab":
-        described = records.selectExpr(f"player_id AS player_id_{side}", f"struct(*) AS {side}")
-        pairs = lookup(pairs, described, f"player_id_{side}")
-    return pairs.selectExpr("player_id_a", "player_id_b", "a.source AS source_a", "b.source AS source_b", *_outcomes())
+        pairs = lookup(pairs, members.toDF(f"profile_{side}", side), f"profile_{side}")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", *COMPARISONS).selectExpr(
+        *(f"{side}.{name} AS {name}_{side}" for name in ("player_id", "source") for side in "ab"), *COMPARISONS
+    )
 
 
 def fit(records: DataFrame, candidates: DataFrame, iterations: int = 50) -> MatchModel:

@@ -2,58 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.feeds.leagues import LEAGUE_KEY, TEAM_KEY, league_teams, roster_entries
 from yardmark.functions.values import rounded
 from yardmark.operators.joins import lookup
-from yardmark.operators.ranking import top_rows_per_group
+from yardmark.operators.ranking import number_rows, top_rows_per_group
 from yardmark.session import checkpoint
+from yardmark.vocabulary import POSITIONS
 
 # Each roster falls into this many neighbourhoods of similar ones.
 NEIGHBOURHOODS = 4
 
-_EVERYONE = "everyone"
 
+def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5, shortlist: int = 10) -> DataFrame:
+    """For each league team, up to ``k`` players that nobody in its league has and that would improve its lineup.
 
-def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5) -> DataFrame:
-    """For each league team, the ``k`` best players that nobody in its league has.
-
-    A player's score is their expected points, raised by their ``affinity``: the highest share, among
-    the team's neighbourhoods, of rosters that hold them. Rosters share a neighbourhood if they have
-    the same MinHash, so no two rosters are ever compared. Every neighbourhood keeps a list that is
-    ``k`` longer than the largest league, which is certain to contain the best ``k`` free players.
+    A league's ``shortlist`` best free players of each position are offered to its teams. An offer's ``gain``
+    is over the team's weakest starter at that position, or over nothing if it starts nobody there. The
+    ``score`` raises the gain by the ``affinity``: the highest share of similar rosters that hold the player.
+    A team is told the best offer of every position before any second one.
     """
-    outlook = checkpoint(outlook.where("expected_points > 0"))
+    outlook = checkpoint(outlook.where(F.col("position").isin(*POSITIONS)))
     entries = roster_entries(snapshots).where("source_id IS NOT NULL")
-    held = checkpoint(entries.select(*TEAM_KEY, "source_id").distinct())
-    hashes = (F.expr(f"concat({seed}, ':', min(xxhash64({seed}, source_id)))") for seed in range(NEIGHBOURHOODS))
-    similar = held.groupBy(*TEAM_KEY).agg(F.array(*hashes).alias("lists")).selectExpr(*TEAM_KEY, "explode(lists) list")
-    taken = held.groupBy(*LEAGUE_KEY).agg(F.collect_set("source_id").alias("taken"))
-    largest_league = taken.agg(F.max(F.size("taken"))).first()[0] or 0
-
-    holders = similar.join(held, list(TEAM_KEY)).groupBy("list", "source_id").agg(F.count("*").alias("holders"))
-    affinities = lookup(holders, similar.groupBy("list").count(), "list").selectExpr(
-        "list", "source_id", "holders / count AS affinity"
-    )
-    offers = lookup(affinities, outlook.select("source_id", "expected_points"), "source_id").unionByName(
-        outlook.selectExpr(f"'{_EVERYONE}' AS list", "source_id", "0D AS affinity", "expected_points")
-    )
-    offers = offers.withColumn("score", rounded(F.expr("expected_points * (1 + affinity)"))).drop("expected_points")
-    best_first = [F.desc("score"), "source_id"]
-    offers = checkpoint(top_rows_per_group(offers, ["list"], best_first, k + largest_league))
-    lists = offers.groupBy("list").agg(F.expr("sort_array(collect_list(struct(rank, source_id))).source_id AS listed"))
+    held = checkpoint(entries.groupBy(*TEAM_KEY, "source_id").agg(F.expr("count_if(starting) > 0 AS starts")))
+    place = [*TEAM_KEY, "position"]
+    starters = lookup(held.where("starts"), outlook, "source_id")
+    weakest = starters.groupBy(*place).agg(F.min("expected_points").alias("bar"))
 
     teams = league_teams(snapshots).select(*TEAM_KEY, "team_name")
-    browsing = similar.unionByName(teams.select(*TEAM_KEY, F.lit(_EVERYONE).alias("list")))
-    free = lookup(lookup(browsing, taken, LEAGUE_KEY, "left"), lists, "list").selectExpr(
-        *TEAM_KEY, "list", f"explode(slice(array_except(listed, coalesce(taken, array())), 1, {k})) AS source_id"
-    )
+    offers = lookup(teams, _best_free_players(snapshots, held, outlook, shortlist), LEAGUE_KEY)
+    gain = rounded(F.expr("expected_points - coalesce(bar, 0)"))
+    upgrades = checkpoint(offers.join(weakest, place, "left").withColumn("gain", gain).where("gain > 0"))
+
+    best_first = [F.desc("score"), "source_id"]
     scored = (
-        lookup(free, offers, ["list", "source_id"])
-        .groupBy(*TEAM_KEY, "source_id")
-        .agg(F.max("affinity").alias("affinity"), F.max("score").alias("score"))
+        upgrades.join(_affinities(upgrades, held), [*TEAM_KEY, "source_id"], "left")
+        .fillna({"affinity": 0.0})
+        .withColumn("score", rounded(F.expr("gain * (1 + affinity)")))
+        .withColumn("turn", F.row_number().over(Window.partitionBy(*place).orderBy(*best_first)))
     )
-    picks = top_rows_per_group(scored, TEAM_KEY, best_first, k).join(teams, list(TEAM_KEY))
-    return lookup(picks, outlook, "source_id").select(*teams.columns, "rank", *outlook.columns, "affinity", "score")
+    picks = top_rows_per_group(scored, TEAM_KEY, ["turn", *best_first], k)
+    return picks.select(*teams.columns, "rank", *outlook.drop("projected").columns, "gain", "affinity", "score")
+
+
+def _best_free_players(snapshots: DataFrame, held: DataFrame, outlook: DataFrame, count: int) -> DataFrame:
+    """Each league's ``count`` best free players per position.
+
+    A league reads a position's ranking only as far as ``count`` plus the players that it holds there itself.
+    """
+    order = ["position", F.desc("expected_points"), "source_id"]
+    numbered = number_rows(outlook.where("expected_points > 0"), order, "n")
+    firsts = numbered.groupBy("position").agg(F.min("n").alias("first"))
+    ranked = lookup(numbered, firsts, "position").selectExpr(*outlook.columns, "n - first + 1 AS depth")
+
+    taken = held.select(*LEAGUE_KEY, "source_id").distinct()
+    market = [*LEAGUE_KEY, "position"]
+    depths = (
+        snapshots.select(*LEAGUE_KEY, F.explode(F.lit(list(POSITIONS))).alias("position"))
+        .join(lookup(taken, outlook, "source_id").groupBy(*market).count(), market, "left")
+        .selectExpr(*market, f"explode(sequence(1, {count} + coalesce(count, 0))) AS depth")
+    )
+    free = lookup(depths, ranked, ["position", "depth"]).join(taken, taken.columns, "left_anti")
+    return top_rows_per_group(free, market, ["depth"], count).drop("rank", "depth")
+
+
+def _affinities(offers: DataFrame, held: DataFrame) -> DataFrame:
+    """Rosters share a neighbourhood if they have the same MinHash, so no two rosters are ever compared."""
+    hashes = (F.expr(f"concat({seed}, ':', min(xxhash64({seed}, source_id)))") for seed in range(NEIGHBOURHOODS))
+    similar = held.groupBy(*TEAM_KEY).agg(F.array(*hashes).alias("hoods")).selectExpr(*TEAM_KEY, "explode(hoods) hood")
+    holders = similar.join(held, list(TEAM_KEY)).groupBy("hood", "source_id").agg(F.count("*").alias("holders"))
+    shares = lookup(holders, similar.groupBy("hood").count(), "hood")
+    asked = offers.select(*TEAM_KEY, "source_id").join(similar, list(TEAM_KEY))
+    found = lookup(asked, shares, ["hood", "source_id"])
+    return found.groupBy(*TEAM_KEY, "source_id").agg(F.expr("max(holders / count) AS affinity"))

@@ -1,8 +1,8 @@
 """Per-key questions about order: the first and last row, the previous value, a running count.
 
 A window over a key would put a hot key's whole history in one task. If any key has that many rows,
-they are split by the minute of their time instead. Each minute is handled on its own, and only one
-summary row per minute, a number bounded by the calendar, meets the key's other minutes.
+the rows are cut into even slices of their whole order instead, however close their times are. Each
+slice is handled on its own, and only one summary row per slice meets the key's other slices.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.operators.joins import lookup
-from yardmark.session import checkpoint_with_summary
+from yardmark.session import checkpoint, checkpoint_with_summary
 
 # The most rows of one key that a single window is given.
 MAX_WINDOW_ROWS = 50_000
@@ -34,14 +34,14 @@ def first_and_last(
     return folded.select(*keys, *(f"{name}.*" for name in picks))
 
 
-def time_slot(time: str, minutes: int = 1) -> Column:
+def time_slot(time: str, minutes: int) -> Column:
     """The number of the slot, ``minutes`` long, that a zoneless timestamp falls in."""
     return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', `{time}`) DIV {minutes}")
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ``order``, whose first column is a time. A ``split`` one reads them twice."""
+    """The rows of each key in ``order``. A ``split`` one spreads each key over many tasks."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -66,13 +66,13 @@ class Timeline:
         """Number each key's rows from 1."""
         if not self.split:
             return rows.withColumn(into, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
-        minute = [*self.keys, "_minute"]
-        rows = rows.withColumn("_minute", time_slot(self.order[0]))
-        earlier = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_minute")) - F.col("count")
-        offsets = rows.groupBy(*minute).count().select(*minute, earlier.alias("_earlier"))
-        within = rows.withColumn(into, F.row_number().over(Window.partitionBy(*minute).orderBy(*self.order)))
-        numbered = lookup(within, offsets, minute, nulls_match=True)
-        return numbered.withColumn(into, F.col(into) + F.col("_earlier")).drop("_minute", "_earlier")
+        piece = [*self.keys, "_slice"]
+        rows = self._sliced(rows)
+        earlier = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_slice")) - F.col("count")
+        offsets = rows.groupBy(*piece).count().select(*piece, earlier.alias("_earlier"))
+        within = rows.withColumn(into, F.row_number().over(Window.partitionBy(*piece).orderBy(*self.order)))
+        numbered = lookup(within, offsets, piece, nulls_match=True)
+        return numbered.withColumn(into, F.col(into) + F.col("_earlier")).drop("_slice", "_earlier")
 
     def _with_nearest(
         self, rows: DataFrame, value: str, into: str, direction: Callable[..., Column], edge: Callable[..., Column]
@@ -83,13 +83,16 @@ class Timeline:
 
         if not self.split:
             return rows.withColumn(into, nearest(self.keys, self.order))
-        minute = [*self.keys, "_minute"]
-        rows = rows.withColumn("_minute", time_slot(self.order[0]))
+        piece = [*self.keys, "_slice"]
+        rows = self._sliced(rows)
         carried = (
-            rows.groupBy(*minute)
+            rows.groupBy(*piece)
             .agg(edge(value, F.when(F.isnotnull(value), F.struct(*self.order))).alias(value))
-            .select(*minute, nearest(self.keys, ["_minute"]).alias("_carried"))
+            .select(*piece, nearest(self.keys, ["_slice"]).alias("_carried"))
             .where(F.isnotnull("_carried"))
         )
-        joined = lookup(rows.withColumn(into, nearest(minute, self.order)), carried, minute, "left", nulls_match=True)
-        return joined.withColumn(into, F.coalesce(into, "_carried")).drop("_minute", "_carried")
+        joined = lookup(rows.withColumn(into, nearest(piece, self.order)), carried, piece, "left", nulls_match=True)
+        return joined.withColumn(into, F.coalesce(into, "_carried")).drop("_slice", "_carried")
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows.repartitionByRange(*self.keys, *self.order).withColumn("_slice", F.spark_partition_id()))

@@ -6,10 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardmark.analytics import estimates, identity, injuries, lineups, performers, projections, ratings, teams, trends
+from yardmark.analytics import (
+    estimates,
+    identity,
+    injuries,
+    lineups,
+    performers,
+    projections,
+    ratings,
+    roster_moves,
+    teams,
+    trends,
+)
 from yardmark.plans.reports import refresh_active_players
 from yardmark.queries.context import SEASON, TODAY, WEEK, leagues_and_outlook, working_store
-from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS
+from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS, TOPIC_MESSAGES
 from yardmark.sources.files import read_table, read_tables
 
 
@@ -67,8 +78,8 @@ def points_allowed_by_defense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_schedule_ease(spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK) -> DataFrame:
     """How generous each team's remaining opponents have been to each offensive position."""
-    allowed = teams.points_allowed(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES, TEAMS))
-    return teams.remaining_schedule_ease(allowed, read_table(spark, data_dir, GAMES), season, week)
+    tables = read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES, TEAMS)
+    return teams.remaining_schedule_ease(*tables, season, week)
 
 
 def club_usage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +101,11 @@ def league_power_rankings(
     return lineups.league_power_rankings(*leagues_and_outlook(spark, data_dir, season, week, today))
 
 
+def league_roster_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league's adds, drops and transfers, with how long each player had been held."""
+    return roster_moves.league_roster_moves(*read_tables(spark, data_dir, TOPIC_MESSAGES, PLAYERS))
+
+
 def points_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals by team, division and conference."""
     return teams.points_rollup(*read_tables(spark, data_dir, PLAYER_STATS, PLAYERS, TEAMS))

@@ -4,7 +4,7 @@ WITH
 -- include: outlook
 , starters AS (
     SELECT DISTINCT platform, league_key, team_index, source_id, expected
-    FROM roster_places JOIN outlook USING (source_id) WHERE starting
+    FROM roster_places JOIN outlook USING (source_id) WHERE starting AND projected
 ), rated AS (
     SELECT platform, league_key, team_index, team ->> 'team_name' AS team_name,
            IF(json_type(team, 'wins') LIKE '%BIGINT', team ->> 'wins', NULL)::INT AS wins,

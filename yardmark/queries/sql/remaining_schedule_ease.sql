@@ -1,4 +1,6 @@
-WITH
+WITH player_stats AS (
+    SELECT * FROM main.player_stats WHERE week <= 10
+),
 -- include: allowed
 , ahead AS (
     SELECT * FROM games WHERE season = 2023 AND week > 10 AND home_team_id <> away_team_id
