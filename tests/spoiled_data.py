@@ -18,11 +18,12 @@ from yardmark import schemas
 
 # The feeds whose rows may be delivered twice, and the inputs whose first column stays unique.
 REDELIVERED = (schemas.UNIFIED_GAMES, schemas.STAT_FEED, schemas.STAT_LINES, schemas.TOPIC_MESSAGES)
-DELIVERED_ONCE = (*schemas.CORE_TABLES, schemas.RAW_PLAYER_FILES, schemas.PROVIDER_RESPONSES)
+DELIVERED_ONCE = (*schemas.CORE_TABLES, schemas.RAW_PLAYER_FILES, schemas.RAW_GAME_FILES, schemas.PROVIDER_RESPONSES)
 
 # The columns, besides the first and the required ones, that are always filled.
 FILLED = {
     schemas.RAW_PLAYER_FILES: ("source", "object_name", "landed_at", "content"),
+    schemas.RAW_GAME_FILES: ("source", "object_name", "landed_at", "content"),
     schemas.PROVIDER_RESPONSES: ("source", "type", "fetched_at"),
     schemas.TOPIC_MESSAGES: ("topic", "partition_no", "received_at"),
 }
@@ -74,4 +75,4 @@ def _spoil_json(text: str | None, draw: random.Random) -> str | None:
     try:
         return json.dumps(spoil(json.loads(text or "")))
     except ValueError:
-        return text
+        return "\n".join(_spoil_json(line, draw) for line in text.split("\n")) if text and "\n" in text else text

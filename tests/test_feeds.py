@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, message, minutes, tuples
-from yardmark.feeds import games, leagues, messages, players, projections, responses, stats
-from yardmark.schemas import PROVIDER_RESPONSES, RAW_PLAYER_FILES, STAT_LINES, TOPIC_MESSAGES
-from yardmark.sources.raw_zone import RawZone, scan_player_bundles, scan_player_documents, write_player_bundles
+from yardmark.feeds import game_reports, leagues, messages, players, projections, responses, stats
+from yardmark.schemas import PROVIDER_RESPONSES, RAW_GAME_FILES, RAW_PLAYER_FILES, STAT_LINES, TOPIC_MESSAGES
+from yardmark.sources.raw_files import scan_bundles, scan_raw_files, scan_raw_lines, write_bundles
+from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.topics import from_kafka_records, to_kafka_records
 
 
@@ -83,21 +84,42 @@ def test_player_documents_are_read_from_nested_folders(spark, tmp_path):
         "raw-sleeper-data/players/all_players.json": {"2": {"player_id": "2", "full_name": "Blake"}},
         "raw-sleeper-data/injuries/latest.json": {"2": {"status": "Out"}},
     }
-    assert scan_player_documents(spark, str(tmp_path)).isEmpty()
+    assert scan_raw_files(spark, str(tmp_path), "players").isEmpty()
     for name, content in documents.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(json.dumps(content, indent=2))
-    records = players.unify_players(scan_player_documents(spark, str(tmp_path)))
+    records = players.unify_players(scan_raw_files(spark, str(tmp_path), "players"))
     assert_same_rows(records.select("source", "source_id", "name"), [("espn", "1", "Ash"), ("sleeper", "2", "Blake")])
 
 
+def test_a_damaged_line_of_json_lines_costs_only_itself(spark, tmp_path):
+    lines = ['{"id": 1, "fullName": "Ash", "proTeamId": "x"}', "{", "", '[{"id": 2}]', '{"id": 3} tail', '{"id": 4}\r']
+    assert players.unify_player_lines(scan_raw_lines(spark, str(tmp_path), "players")).isEmpty()
+    (tmp_path / "raw-espn-data/players/2023").mkdir(parents=True)
+    (tmp_path / "raw-espn-data/players/2023/all.jsonl").write_text("\n".join(lines))
+    records = players.unify_player_lines(scan_raw_lines(spark, str(tmp_path), "players")).orderBy(*players.ARRIVAL_ORDER)
+    damaged = [(None, None, None, True)] * 3
+    expected = [("1", "Ash", None, False), *damaged, ("4", None, None, False)]
+    assert tuples(records, "source_id", "name", "team_id", "unparsable") == expected
+
+
+def test_a_document_too_large_for_one_variant_keeps_its_records(spark):
+    record = """concat('"', n, '": {"player_id": ', n, ', "notes": "', repeat('x', 1000000), '"}')"""
+    document = F.expr(f"concat('{{', array_join(transform(sequence(id, 139), n -> {record}), ','), '}}')")
+    large = spark.range(0, 1, 1, 1).selectExpr("id", "'sleeper' AS source", "'players' AS type")
+    records = players.unify_players(RAW_PLAYER_FILES.conform(large.withColumn("content", document)))
+    assert_same_rows(records.select("source_id"), [(str(n),) for n in range(140)])
+    payloads = responses.extract_payloads(PROVIDER_RESPONSES.conform(large.withColumn("body", document)))
+    assert payloads.select(F.octet_length("data")).first()[0] > 128 << 20
+
+
 def test_player_bundles_round_trip(spark, tmp_path):
     rows = [
         (1, "espn", "players/é.json", datetime(2023, 3, 12, 2, 30, 0, 123456), '["a\\n",\n'),
         (2, "nfl", "", NOON, ""),
     ]
-    write_player_bundles(frame(spark, RAW_PLAYER_FILES, rows), str(tmp_path))
-    assert_same_rows(scan_player_bundles(spark, str(tmp_path)), rows)
+    write_bundles(frame(spark, RAW_PLAYER_FILES, rows), str(tmp_path))
+    assert_same_rows(scan_bundles(spark, str(tmp_path)), rows)
 
 
 def test_envelopes_carry_their_kinds_extras_and_nested_data(spark):
@@ -116,6 +138,9 @@ def test_envelopes_carry_their_kinds_extras_and_nested_data(spark):
         (11, "sleeper/injuries", None, "<html>Try again</html>"),
         (12, "sleeper/injuries", None, None),
         (13, "yahoo/scoreboard", None, "{}"),
+        (14, "sleeper/players", None, '{"a":1},{"b":2}]'),
+        (15, "espn/teams", None, "null"),
+        (16, "espn/teams", None, '{"teams": [], "teams": 1}'),
     )
     published = {row.message_id: row for row in responses.encode_envelopes(answers).collect()}
     expected = {
@@ -135,8 +160,8 @@ def test_envelopes_carry_their_kinds_extras_and_nested_data(spark):
         assert (row.topic, json.loads(row.payload)) == (topic, header | members)
 
 
-def test_a_later_landing_replaces_only_the_objects_it_names(spark, tmp_path):
-    zone = RawZone(spark, str(tmp_path))
+def test_a_later_landing_replaces_only_the_objects_it_names(spark, store):
+    zone = RawZone(store)
 
     def land(*answers):
         zone.land(responses.latest_raw_objects(fetched(spark, *answers)))
@@ -153,22 +178,26 @@ def test_a_later_landing_replaces_only_the_objects_it_names(spark, tmp_path):
         zone.objects().drop("fetched_at"),
         [
             ("raw-nfl-data", "stats/2023/full_season.json", 2, 2, '{"n": 2}'),
-            ("raw-sleeper-data", "injuries/latest.json", 6, 1, '{"n": 6}'),
-            ("raw-sleeper-data", "players/all_players.json", 5, 1, '{"n": 4}'),
+            ("raw-sleeper-data", "injuries/latest.json", 6, 2, '{"n": 6}'),
+            ("raw-sleeper-data", "players/all_players.json", 5, 2, '{"n": 4}'),
         ],
     )
     assert zone.get("raw-sleeper-data", "injuries/latest.json") == '{"n": 6}'
     assert zone.get("raw-sleeper-data", "missing.json") is None
+    land((7, "sleeper/injuries", None, '{"n": 7}'), (8, "sleeper/injuries", None, '{"a":1},{"b":2}]'))
+    assert tuples(zone.objects("object_name LIKE 'injuries%'"), "versions", "content") == [(3, '{"n": 7}')]
+    assert len({name.split("landing=")[1].split("/")[0] for name in zone.objects().inputFiles() if ".txt" in name}) == 2
+    assert zone.objects("false").columns == zone.objects().columns
 
 
-def test_landed_player_lists_feed_the_unification(spark, tmp_path):
+def test_landed_player_lists_feed_the_unification(spark, store):
     answers = fetched(
         spark,
         (1, "espn/players", {"year": 2023, "page_offset": 0, "page_limit": 50}, '{"players": [{"id": 1}]}'),
         (2, "sleeper/players", None, '{"2": {"player_id": "2"}}'),
         (3, "pfr/gamelog", {"player_id": "3", "season": 2023}, '[{"player_id": "3"}]'),
     )
-    zone = RawZone(spark, str(tmp_path))
+    zone = RawZone(store)
     zone.land(responses.latest_raw_objects(answers))
     records = players.unify_players(zone.player_files())
     assert_same_rows(records.select("source", "source_id"), [("espn", "1"), ("sleeper", "2")])
@@ -245,7 +274,7 @@ def test_ownership_counts_each_league_once_and_only_its_latest_snapshot(spark):
     assert_same_rows(ownership, [("a", 1, 1, 0.5, 0.5), ("b", 1, 0, 0.5, 0.0)])
 
 
-def test_games_are_assembled_from_live_events_and_game_logs(spark):
+def test_games_are_assembled_from_files_and_events_and_the_rest_is_set_aside(spark):
     def event(n, kind, game_id, home, away):
         data = {"home_score": home, "away_score": away}
         return message(
@@ -253,24 +282,38 @@ def test_games_are_assembled_from_live_events_and_game_logs(spark):
         )
 
     events = [
-        event(1, "kickoff", "2023w09-AAA-BBB", 0, 0),
-        event(900, "final", "2023w09-AAA-BBB", 20, 17),
-        event(901, "final", "2023w09-AAA-BBB", 21, 17),
-        event(902, "final", "2023w09-AAA-BBB", None, 17),
-        event(5, "score", "2023w09-CCC-DDD", 7, 0),
+        event(1, "kickoff", "2023w09-BBB-AAA", 0, 0),
+        event(900, "final", "2023w09-BBB-AAA", 20, 17),
+        event(901, "final", "2023w09-DDD-CCC", 21, 17),
+        event(902, "final", "2023w09-DDD-CCC", None, 3),
+        event(5, "score", "2023w09-FFF-EEE", 7, 0),
         event(6, "final", "friendly", 1, 0),
     ]
-    log = [
-        {"season": 2023, "week": week, "opponent": club} for week, club in [(9, "AAA"), (8, "AAA"), (8, "AAA"), (7, "")]
+    period = {"season": 2023, "week": 9}
+    nfl = [
+        period | {"home": "AAA", "away": "BBB", "stadium": "Old", "weather": "Rain", "home_score": 3, "away_score": 4},
+        period | {"home": "AAA", "away": ""},
+    ]
+    clubs = {"home": {"team": "AAA", "score": 9}, "away": {"team": "BBB", "score": "9"}}
+    pfr = period | clubs | {"date": "2023-02-30", "venue": {"stadium": ""}}
+    files = [
+        (2, "nfl", "a", minutes(0), "{cut\r\n\r\n" + "\r\n".join(map(json.dumps, nfl))),
+        (1, "pfr", "b", minutes(1), json.dumps(pfr) + "\n"),
+        (3, "espn", "c", minutes(2), json.dumps(nfl[0])),
     ]
-    unified = games.unify_games(
-        fetched(spark, (1, "pfr/gamelog", None, json.dumps(log))), frame(spark, TOPIC_MESSAGES, events)
+    logs = fetched(spark, (1, "pfr/gamelog", None, json.dumps([period | {"opponent": "GGG"}])))
+    reports = game_reports.game_reports(frame(spark, RAW_GAME_FILES, files), frame(spark, TOPIC_MESSAGES, events), logs)
+    assert_same_rows(
+        game_reports.unify_games(reports),
+        [(1, "AAA", "BBB", date(2023, 11, 5), 9, 2023, "", "Rain", 3, 4), (2, "CCC", "DDD", None, 9, 2023, None, None, 21, 17)],
     )
     assert_same_rows(
-        unified.drop("stadium", "weather"),
+        game_reports.set_aside(reports).select("origin", "origin_id", "reason"),
         [
-            (1, None, "AAA", None, 8, 2023, None, None),
-            (2, "AAA", "BBB", date(2023, 11, 5), 9, 2023, 21, 17),
-            (3, "CCC", "DDD", date(2023, 11, 5), 9, 2023, None, None),
+            ("file", 2, "damaged_line"),
+            ("file", 2, "incomplete"),
+            ("file", 3, "other_source"),
+            ("event", 6, "incomplete"),
+            ("game_log", 1, "one_club"),
         ],
     )

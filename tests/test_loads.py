@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import NOON, NOW, assert_same_rows, frame, message, tuples
 from yardmark import schemas
@@ -35,19 +36,20 @@ def stocked(spark, store):
     return store
 
 
-def sleeper_files(spark, *records):
+def sleeper_records(spark, *records):
     content = json.dumps([dict(zip(("player_id", "full_name", "position"), record)) for record in records])
-    return frame(spark, schemas.RAW_PLAYER_FILES, [(1, "sleeper", "players/all.json", NOON, content)])
+    return unify_players(frame(spark, schemas.RAW_PLAYER_FILES, [(1, "sleeper", "players/all.json", NOON, content)]))
 
 
 def clean_feeds(spark):
     poll = json.dumps({"new": {"injury_type": "Sprain", "body_part": "Knee", "status": "Out"}, "stranger": {"a": 1}})
     return daily.Feeds(
-        sleeper_files(spark, ("a", "Ashe", "QB"), ("new", "Casey", "TE"), (None, "Nobody", "K")),
+        sleeper_records(spark, ("a", "Ashe", "QB"), ("new", "Casey", "TE"), (None, "Nobody", "K")),
         frame(spark, schemas.UNIFIED_GAMES, [(1, "AAA", "CCC", SUNDAY, 10, 2023)]),
         frame(spark, schemas.STAT_FEED, [(1, 1, 1, 10, 2023, "passing_tds", 2.0), (2, None, 1, 10, 2023, "sacks")]),
         frame(spark, schemas.STAT_LINES, [(1, 1, "QB", 250.0)]),
         frame(spark, schemas.PROVIDER_RESPONSES, [(1, "sleeper", "injuries", NOON, None, poll)]),
+        {"yahoo": F.lit(1.1), "sleeper": F.lit(0.9)},
     )
 
 
@@ -65,10 +67,10 @@ def test_creating_again_leaves_the_nine_tables_alone(spark, stocked):
 
 
 def test_players_take_their_last_record_and_keep_their_biography(spark, stocked):
-    files = sleeper_files(
+    records = sleeper_records(
         spark, ("a", "First", "RB"), ("a", "Last", None), ("b", None, "K"), (None, "No Id", "Quarterback")
     )
-    assert Loader(stocked, NOW).players(unify_players(files)).commit() == [LoadReport("players", LOADED, 1, 2)]
+    assert Loader(stocked, NOW).players(records).commit() == [LoadReport("players", LOADED, 1, 2)]
     assert_same_rows(
         stocked.read("players").select("player_id", "name", "position", "age", "created_at", "updated_at"),
         [(1, "Last", None, 30, None, NOW), (2, "Blake", "WR", None, None, None)],
@@ -79,7 +81,7 @@ def test_players_take_their_last_record_and_keep_their_biography(spark, stocked)
 
 def test_empty_and_missing_feeds_change_no_rows(spark, stocked, tmp_path):
     before = everything(stocked)
-    feeds = daily.read_feeds(spark, str(tmp_path / "nothing"), frame(spark, schemas.RAW_PLAYER_FILES))
+    feeds = daily.read_feeds(spark, str(tmp_path / "nothing"), sleeper_records(spark))
     reports = daily.load_warehouse(stocked, feeds, NOW, 2023, 10)
     assert [(report.status, report.rows_loaded) for report in reports] == [(LOADED, 0)] * 6
     assert everything(stocked) == before
@@ -119,7 +121,7 @@ def test_one_violation_rolls_back_its_load_and_no_other(spark, stocked):
     before = everything(stocked)
     feeds = replace(
         clean_feeds(spark),
-        player_files=sleeper_files(spark, ("new", "Casey", "TE"), ("b", None, "K")),
+        players=sleeper_records(spark, ("new", "Casey", "TE"), ("b", None, "K")),
         games=frame(spark, schemas.UNIFIED_GAMES, [(1, "AAA", "CCC", SUNDAY, 10, 2023, "x" * 101)]),
     )
     statuses = [report.status for report in daily.load_warehouse(stocked, feeds, NOW, 2023, 10)]
@@ -147,6 +149,11 @@ def test_a_daily_run_that_stopped_is_finished_by_a_retry(spark, stocked, monkeyp
     assert dict(tuples(warehouse.describe_tables(stocked, list(counts)), "table_name", "row_count")) == counts
 
 
+def test_no_source_is_made_up_unless_its_factor_is_given(spark, stocked):
+    Loader(stocked, NOW).projections(clean_feeds(spark).stat_lines, 2023, 10).commit()
+    assert set(tuples(stocked.read("projections"), "source")) == {("espn",)}
+
+
 def test_appending_keeps_repeats_and_numbers_without_gaps(spark, stocked):
     feed = frame(spark, schemas.STAT_FEED, [(9, 2, 1), (3, 1, 1), (3, 1, 1), (4, 99, 1), (5, None, None)])
     assert Loader(stocked, NOW).appended_stats(feed).commit() == [LoadReport("player_stats", LOADED, 4, 1)]

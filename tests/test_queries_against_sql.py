@@ -13,7 +13,6 @@ from tests.support import assert_same_rows, database, same_value, tuples
 from yardmark.operators import joins, sequences
 from yardmark.queries.catalog import all_queries
 from yardmark.queries.sql import partial_statements, statements
-from yardmark.sources.store import Store
 
 STATEMENTS = statements() | partial_statements()
 
@@ -80,10 +79,15 @@ def test_query_matches_its_statement(comparisons, data, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["player_feed_history", "refresh_weekly_totals", "stream_injury_status_changes", "stream_in_game_injury_followups"],
+    [
+        "player_feed_history",
+        "league_roster_moves",
+        "refresh_weekly_totals",
+        "stream_injury_status_changes",
+        "stream_in_game_injury_followups",
+    ],
 )
 def test_the_ways_for_large_tables_and_hot_keys_give_the_same_result(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 0)
     monkeypatch.setattr(joins, "MEASURED_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(Store, "small_table_bytes", 0)
     assert_matches_statement(spark, name, f"{data_root}/sf0.001")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import executed_plan
 from yardmark.queries.catalog import all_queries
 from yardmark.session import settings
 
-# The reports that are a single lazy plan, with the number of times each may scan the stats.
+JSON_READERS = "parseJson|from_json|json_array_length|lengthOfJsonArray|get_json_object|json_tuple"
+
+# Reports, with the number of times that their final plan may scan the stats.
 STAT_SCANS = {
     "top_performers": 1,
     "player_weekly_trend": 1,
@@ -68,6 +72,16 @@ def test_the_consensus_needs_no_sort_of_the_projections(plan_of):
     assert "rangepartitioning" not in plan_of("projection_consensus")
 
 
-@pytest.mark.parametrize("name", ["flatten_game_logs", "known_player_reports", "raw_object_paths"])
+@pytest.mark.parametrize("name", ["flatten_game_logs", "known_player_reports", "unknown_player_reports"])
 def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    assert len(re.findall(JSON_READERS, plan_of(name))) == 1
+
+
+def test_a_response_is_parsed_only_in_the_branch_of_its_kind(plan_of):
+    """Each of the two wrapped kinds reads its member twice, and all other kinds share one check."""
+    (line,) = (line for line in plan_of("raw_object_paths").splitlines() if re.search(JSON_READERS, line))
+    assert len(re.findall(JSON_READERS, line)) == 2 + 2 + 1
+
+
+def test_team_offense_reuses_the_shuffles_of_its_folds(plan_of):
+    assert plan_of("team_offense").count("Exchange") <= 6

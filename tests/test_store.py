@@ -1,7 +1,7 @@
 from __future__ import annotations
 
+import re
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import NOW, assert_same_rows, executed_plan, frame, tuples
 from yardmark.functions.values import time_literal
 from yardmark.schemas import AUDIT_COLUMNS, Table
-from yardmark.session import shared_folder, work_folder
-from yardmark.sources.files import Folder, scan_parquet_prefix
+from yardmark.session import settings, shared_folder, work_folder
+from yardmark.sources.files import scan_parquet_prefix
 from yardmark.sources.keyed_writes import stage_fold, stage_key_replacement, stage_upsert
 from yardmark.sources.store import ConcurrentChangeError, Store
 
@@ -50,11 +50,12 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(filled):
     assert_same_rows(contents(filled), ROWS[1:])
 
 
-def test_replaced_files_are_listed_for_retention_and_current_ones_are_not(spark, filled):
-    former = {Path(name).name for name in filled.version(SCORES.name).files}
-    assert filled.unreferenced_files(SCORES.name).isEmpty()
-    filled.replace(SCORES, frame(spark, SCORES, ROWS))
-    assert {Path(row.path).name for row in filled.unreferenced_files(SCORES.name).collect()} == former
+def test_the_marker_of_a_log_does_not_grow_and_skips_a_write_that_was_never_committed(spark, store):
+    for n in range(5):
+        change = Store(spark, store.root).stage("log", spark.range(n, n + 1))
+        store.commit(*[change] * (n != 1))
+    assert store.version("log").partitions == {"": [[1, 1], [3, 5]]}
+    assert_same_rows(store.read("log"), [(0,), (2,), (3,), (4,)])
 
 
 def test_a_failed_write_leaves_the_table_intact(filled):
@@ -72,20 +73,6 @@ def test_a_rewrite_of_an_outdated_version_is_refused_with_its_whole_commit(spark
     assert filled.tables() == [SCORES.name] and contents(filled).count() == 4
 
 
-def test_a_commit_that_loses_its_number_to_another_process_takes_the_next(spark, filled, monkeypatch):
-    other = Store(spark, filled.root)
-    pending, create = [other.stage("theirs", spark.range(1))], Folder.create_json
-
-    def overtaken(folder, name, content):
-        if name.startswith("_commits") and pending:
-            other.commit(pending.pop())
-        create(folder, name, content)
-
-    monkeypatch.setattr(Folder, "create_json", overtaken)
-    filled.commit(filled.stage("ours", spark.range(1)))
-    assert other.tables() == filled.tables() == ["ours", "scores", "theirs"]
-
-
 def test_an_empty_table_keeps_its_schema_and_a_missing_one_raises(store):
     store.create(SCORES)
     assert dict(store.read(SCORES.name).dtypes) == SCORES.types and store.read(SCORES.name).isEmpty()
@@ -104,14 +91,6 @@ def test_a_store_can_be_copied_elsewhere(spark, filled, tmp_path):
     assert all("/copy/" in name for name in copy.read(SCORES.name).inputFiles())
 
 
-def test_a_pin_keeps_showing_the_first_state(spark, filled):
-    filled.pinned("run")
-    filled.replace(SCORES, frame(spark, SCORES))
-    assert_same_rows(contents(filled.pinned("run")), ROWS)
-    with pytest.raises(PermissionError):
-        filled.pinned("run").commit()
-
-
 @pytest.mark.parametrize("partition_by", [[], ["season"]])
 def test_adopted_files_are_never_changed(spark, store, tmp_path, partition_by):
     export = tmp_path / "an export"
@@ -124,8 +103,8 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path, partition_by):
     assert {path: path.read_bytes() for path in export.rglob("*.parquet")} == before
 
 
-def test_keyed_writes_to_a_large_table_rewrite_only_the_files_they_touch(spark, filled):
-    filled.small_table_bytes = 0
+def test_keyed_writes_rewrite_only_the_partitions_they_touch(spark, filled):
+    others = {name for name in contents(filled).inputFiles() if "season=2022" not in name}
     news = frame(spark, SCORES, [(None, "b", 2022, 5)]).drop("id")
 
     def add_up(rows):
@@ -137,18 +116,35 @@ def test_keyed_writes_to_a_large_table_rewrite_only_the_files_they_touch(spark,
             lambda: stage_upsert(filled, SCORES, news, ["points"], ["points"], time_literal(NOW)).change,
             (2, "b", 2022, 5),
         ),
-        (lambda: stage_key_replacement(filled, SCORES, news.select("name"), news), (None, "b", 2022, 5)),
+        (lambda: stage_key_replacement(filled, SCORES, news.select("name", "season"), news), (None, "b", 2022, 5)),
     ]
     for stage, row in writes:
         change = stage()
         filled.commit(change)
-        assert [Path(name).parent.name for name in change.removed] == ["season=2022"]
+        assert change.replaced == {"season=2022"} and others < set(contents(filled).inputFiles())
         assert_same_rows(contents(filled), [ROWS[0], row, ROWS[2]])
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, Store.small_table_bytes])
-def test_ids_keep_rising_over_successive_upserts(spark, filled, small_table_bytes):
-    filled.small_table_bytes = small_table_bytes
+@pytest.mark.parametrize("broadcasts, shuffles", [("10m", 0), ("-1", 1)])
+def test_an_upsert_finds_a_row_in_another_season_and_shuffles_it_once_at_most(
+    spark, filled, monkeypatch, broadcasts, shuffles
+):
+    plans, stage = [], Store.stage
+
+    def spy(store, table, rows, clustered=False):
+        plans.append((rows._jdf.queryExecution().executedPlan().toString(), clustered))
+        return stage(store, table, rows, clustered)
+
+    monkeypatch.setattr(Store, "stage", spy)
+    news = frame(spark, "name string, season int, points bigint", [("a", 2022, 11)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+        change = stage_upsert(filled, SCORES, news, ["points"], ["points"], time_literal(NOW)).change
+    ((plan, clustered),) = plans
+    assert clustered and len(re.findall(r"\bExchange", plan.split("FileScan parquet")[0])) == shuffles
+    assert change.replaced == set(change.added.partitions) == {"season=2021"}
+
+
+def test_ids_keep_rising_over_successive_upserts(spark, filled):
     for name in ("d", "a", None, None):
         news = frame(spark, "name string, points bigint", [(name, 1)])
         filled.commit(stage_upsert(filled, SCORES, news, ["points"], ["points"], time_literal(NOW)).change)

@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import NOON, assert_same_rows, frame, message, minutes, tuples
-from yardmark.schemas import PLAYERS, TOPIC_MESSAGES
+from yardmark.schemas import GAMES, PLAYERS, PROVIDER_RESPONSES, TEAMS, TOPIC_MESSAGES
+from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.store import Store
-from yardmark.sources.topics import FolderTopics
+from yardmark.sources.topics import FolderTopics, ResponseInbox
 from yardmark.streaming import injury_alerts, live_games, logs, upserts
+from yardmark.streaming.collector import collection_report, collector
 from yardmark.streaming.consumers import CORE_CONSUMERS, read_outcomes
 from yardmark.streaming.runner import ConsumerGroup, apply_batch, drain, replay
 
@@ -25,8 +27,7 @@ def topics(tmp_path):
 
 @pytest.fixture
 def deliver(spark, store, topics):
-    """Publish each batch and run the consumer over it, treating all tables as too large to rewrite whole."""
-    store.small_table_bytes = 0
+    """Publish each batch and run the consumer over it."""
     known = [(1, "sleeper", "a", "Ash", "QB"), (2, "sleeper", "b", "Blake"), (3, "nfl", "zz", "Other")]
     store.replace(
         PLAYERS, frame(spark, PLAYERS, [*known, (4, "sleeper", "twin", "One"), (5, "sleeper", "twin", "Two")])
@@ -35,7 +36,7 @@ def deliver(spark, store, topics):
     def run(consumer, *batches):
         for batch in batches:
             topics.publish(frame(spark, TOPIC_MESSAGES, batch))
-            drain([consumer], topics, store, partitions=1)
+            drain([consumer], topics, store)
 
     return run
 
@@ -89,9 +90,10 @@ def test_polls_for_a_warehouse_without_players_are_consumed_and_change_nothing(s
 
 def test_dead_letters_give_the_first_reason_that_applies(store, deliver):
     others = [message(10, "elsewhere", None), message(11, "player-stats", {"data": 7}), event(12, 0)]
+    others.append(message(13, "game-events", '{"game_id":"g"},2] junk'))
     deliver(logs.DEAD_LETTERS_CONSUMER, POLLS + others)
     reasons = {5: "bad_entry", 6: "malformed", 7: "ambiguous_player", 8: "too_long", 9: "bad_data"}
-    reasons |= {10: "malformed", 11: "bad_data"}
+    reasons |= {10: "malformed", 11: "bad_data", 13: "malformed"}
     expected = [(row["message_id"], reasons.get(row["message_id"]), row["payload"]) for row in POLLS + others]
     assert_same_rows(
         store.read("dead_letters").select("message_id", "reason", "payload"), [row for row in expected if row[1]]
@@ -126,7 +128,7 @@ def test_the_core_consumers_run_together_until_asked_to_stop(spark, store, topic
     store.create(PLAYERS)
     first = [POLLS[0], POLLS[3], message(20, "player-stats", {"data": [1]}), message(21, "fantasy-transactions", "{")]
     stop_requested = threading.Event()
-    with ConsumerGroup(CORE_CONSUMERS, topics, store, interval="1 second", partitions=1) as group:
+    with ConsumerGroup(CORE_CONSUMERS, topics, store, interval="1 second") as group:
         topics.publish(frame(spark, TOPIC_MESSAGES, [*first, event(22, 0)]))
         deadline = time.monotonic() + 120
         while any(store.progress(consumer.name) is None for consumer in CORE_CONSUMERS):
@@ -234,3 +236,66 @@ def test_a_projection_keeps_its_first_value_and_takes_its_last_points(store, del
     deliver(upserts.PROJECTIONS_CONSUMER, [updates(1, (1, 10), (2, 20))], [updates(2, (3, 30), (None, 40))])
     current = tuples(store.read("projections"), "player_id", "projected_points", "projected_value", "updated_at")
     assert current == [(4, None, 10.0, minutes(2))]
+
+
+def test_an_older_poll_in_a_later_batch_does_not_undo_a_status(store, deliver):
+    deliver(upserts.INJURIES_CONSUMER, [poll(2, {"a": {"status": "Out"}})], [poll(1, {"a": {"status": "Probable"}})])
+    assert tuples(store.read("injuries"), "game_status", "updated_at") == [("Out", minutes(2))]
+
+
+def test_a_redelivery_counts_once_however_much_later_and_a_batch_searches_only_its_own_days(
+    store, deliver, monkeypatch
+):
+    years, searched, read = 3 * 365 * 24 * 60, [], Store.read
+
+    def spy(self, table, partitions=None):
+        searched.append((table, sorted(partitions)))
+        return read(self, table, partitions)
+
+    deliver(logs.GAME_EVENTS_CONSUMER, [event(1, 1)] * 500, [event(years, years)], [event(1, 1)])
+    assert_same_rows(store.read("game_events").select("message_id"), [(1,), (years,)])
+    deliver(logs.FIRST_COPIES_CONSUMER, [])
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", spy)
+        deliver(logs.FIRST_COPIES_CONSUMER, [event(years + 1, 1)])
+    assert searched == [("first_copies_seen", ["arrival_day=2026-11-04"]), ("payload_digests", ["stated_day=2023-11-05"])]
+    assert store.read("clean_messages").count() == 2
+
+
+def test_weekly_lines_become_scored_facts_or_are_set_aside(spark, store, deliver):
+    def weekly(n, week, *lines):
+        data = {"season": 2023, "week": week, "lines": [{"id": key, "stats": stats} for key, stats in lines]}
+        return message(n, "player-stats", {"source": "nfl", "type": "player_stats", "data": data})
+
+    store.replace(PLAYERS, frame(spark, PLAYERS, [(8, "nfl", "7", "Ash", "QB", "BBB"), (3, "nfl", "7", "Ash", "QB", "AAA")]))
+    store.replace(TEAMS, frame(spark, TEAMS, [(1, "Alphas", "AAA"), (2, "Betas", "BBB")]))
+    store.replace(GAMES, frame(spark, GAMES, [(6, 1, 2, None, 9, 2023), (5, None, 1, None, 9, 2023)]))
+    first = [weekly(1, 9, (7, {"passing_yards": 100, "sacks": 2, "note": "9", "x" * 51: 1}), ("zz", {})), weekly(2, 0, (7, {}))]
+    second = [weekly(3, 9, (7, {"passing_yards": 1}), (7, {"passing_yards": 250})), weekly(4, 8, (7, {}))]
+    deliver(upserts.WEEKLY_STATS_CONSUMER, first, [*second, message(5, "player-stats", "{")])
+    facts = store.read("player_stats").select("player_id", "game_id", "stat_type", "value", "fantasy_points", "updated_at")
+    assert_same_rows(facts, [(3, 5, "passing_yards", 250.0, 10.0, minutes(3)), (3, 5, "sacks", 2.0, None, minutes(1))])
+    unresolved = store.read("unresolved_stat_lines").select("message_id", "reason")
+    assert_same_rows(unresolved, [(1, "unknown_player"), (4, "no_game")])
+
+
+def test_the_collector_publishes_and_lands_each_response_once_despite_a_crash(spark, store, topics, tmp_path, monkeypatch):
+    inbox, commit = ResponseInbox(str(tmp_path / "inbox")), Store.commit
+
+    def collect(*bodies):
+        rows = [(n, "sleeper", "injuries", minutes(n), None, body) for n, body in bodies]
+        frame(spark, PROVIDER_RESPONSES, rows).write.mode("append").parquet(inbox.root)
+        drain([collector(topics)], inbox, store)
+
+    def crash(self, *changes, progress=None):
+        if progress:
+            raise ConnectionError("the cluster went away")
+        commit(self, *changes)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "commit", crash)
+        collect((1, '{"a": 1, "b": 2, "a": 3}'), (2, "<html>"))
+    collect((3, '{"c": 1}'))
+    report = collection_report(topics.read(spark), store.read("skipped_responses"))
+    assert tuples(report) == [("sleeper", "injuries", NOON.date(), "player-injuries", 2, 1, 3, minutes(3))]
+    assert tuples(RawZone(store).objects(), "response_id", "versions", "content") == [(3, 2, '{"c": 1}')]

@@ -10,11 +10,13 @@ import signal
 import threading
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardmark.feeds.players import unify_player_lines, unify_players
 from yardmark.feeds.responses import encode_envelopes, latest_raw_objects
 from yardmark.functions.values import utc_now
 from yardmark.plans import daily, leagues, maintenance, reports, warehouse
@@ -22,10 +24,12 @@ from yardmark.plans.loads import LOADED
 from yardmark.queries.catalog import all_queries
 from yardmark.schemas import CORE_TABLES, PLAYERS, PROVIDER_RESPONSES, RAW_PLAYER_FILES, TOPIC_MESSAGES
 from yardmark.session import get_session
-from yardmark.sources.files import read_table
-from yardmark.sources.raw_zone import RawZone, scan_player_documents
+from yardmark.sources.files import read_feed, read_table
+from yardmark.sources.raw_files import scan_raw_files, scan_raw_lines
+from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.store import Store
-from yardmark.sources.topics import FolderTopics, KafkaTopics, Transport
+from yardmark.sources.topics import FolderTopics, KafkaTopics, ResponseInbox, Transport
+from yardmark.streaming.collector import collector
 from yardmark.streaming.consumers import CONSUMERS, CORE_CONSUMERS
 from yardmark.streaming.runner import ConsumerGroup
 from yardmark.vocabulary import ALL_POSITIONS, POSITIONS
@@ -42,20 +46,24 @@ def create(spark: SparkSession, args: argparse.Namespace) -> None:
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish fetched provider responses to their topics and archive them in the raw zone."""
     responses = read_table(spark, args.data, PROVIDER_RESPONSES)
-    RawZone(spark, args.raw_zone).land(latest_raw_objects(responses))
+    RawZone(Store(spark, args.raw_zone)).land(latest_raw_objects(responses))
     _transport(args).publish(encode_envelopes(responses))
 
 
+def relay_responses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect the responses in an inbox, each once, until it is drained or, with an interval, until interrupted."""
+    inbox, raw_zone = ResponseInbox(args.inbox), Store(spark, args.raw_zone)
+    _run_until_stopped(ConsumerGroup([collector(_transport(args))], inbox, raw_zone, args.interval))
+
+
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Unify the player files and load all tables. Exits with 1 if a strict load was rolled back."""
-    if args.player_files:
-        player_files = scan_player_documents(spark, args.player_files)
-    elif args.raw_zone:
-        player_files = RawZone(spark, args.raw_zone).player_files()
-    else:
-        player_files = read_table(spark, args.data, RAW_PLAYER_FILES)
-    feeds = daily.read_feeds(spark, args.data, player_files)
-    outcomes = daily.daily_batch(Store(spark, args.warehouse), feeds, args.now, args.season, args.week, args.strict)
+    store, feeds = Store(spark, args.warehouse), daily.read_feeds(spark, args.data, _player_records(spark, args))
+    if args.game_files:
+        others = (read_feed(spark, args.data, feed) for feed in (TOPIC_MESSAGES, PROVIDER_RESPONSES))
+        games = daily.unify_game_feeds(store, scan_raw_files(spark, args.game_files, "games"), *others)
+        feeds = replace(feeds, games=games)
+    outcomes = daily.daily_batch(store, feeds, args.now, args.season, args.week, args.strict)
     for outcome in outcomes:
         print(json.dumps(vars(outcome)))
     return int(any(outcome.status != LOADED for outcome in outcomes))
@@ -70,16 +78,8 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run consumers until the topics are drained or, with an interval, until interrupted."""
     store = Store(spark, args.warehouse)
     store.create(PLAYERS)
-    stop_requested = threading.Event()
-    stop_signals = signal.SIGINT, signal.SIGTERM
-    former = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in stop_signals}
-    try:
-        consumers = [CONSUMERS[name] for name in args.consumers]
-        with ConsumerGroup(consumers, _transport(args), store, args.interval) as group:
-            group.wait(stop_requested)
-    finally:
-        for number, handler in former.items():
-            signal.signal(number, handler)
+    consumers = [CONSUMERS[name] for name in args.consumers]
+    _run_until_stopped(ConsumerGroup(consumers, _transport(args), store, args.interval))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,12 +117,13 @@ def build_parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    store, data, topics, period, clock, params, result = (shared() for _ in range(7))
+    store, data, topics, period, clock, params, result, polling = (shared() for _ in range(8))
     store.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     data.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     carrier = topics.add_mutually_exclusive_group(required=True)
     carrier.add_argument("--topics", help="folder that holds the topics")
     carrier.add_argument("--kafka", help="bootstrap servers of the brokers that hold the topics")
+    polling.add_argument("--interval", help='time between polls, as in "30 seconds"')
     period.add_argument("--season", type=int, required=True)
     period.add_argument("--week", type=int, required=True)
     clock.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="load time; reuse it to retry")
@@ -141,14 +142,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("create", create, store).add_argument("--data", help="folder of the <table>.parquet exports")
     add("collect", collect, data, topics).add_argument("--raw-zone", required=True, help="root folder of the raw zone")
+    relay = add("relay", relay_responses, topics, polling)
+    relay.add_argument("--inbox", required=True, help="folder into which fetchers move Parquet files of responses")
+    relay.add_argument("--raw-zone", required=True, help="root folder of the raw zone")
     batch = add("daily", run_daily, store, data, period, clock)
     players = batch.add_mutually_exclusive_group()
     players.add_argument("--raw-zone", help="take the player files from this raw zone instead of the data folder")
     players.add_argument("--player-files", help="folder of raw-<source>-data buckets with one JSON document per file")
+    players.add_argument("--player-lines", help="folder of raw-<source>-data buckets with one JSON record per line")
+    batch.add_argument("--game-files", help="folder of raw-<source>-data buckets from which to assemble the game feed")
     batch.add_argument("--strict", action="store_true", help="roll a load back instead of setting bad rows aside")
     add("leagues", load_leagues, store, data, clock)
-    stream = add("consume", consume, store, topics)
-    stream.add_argument("--interval", help='time between polls, as in "30 seconds"')
+    stream = add("consume", consume, store, topics, polling)
     stream.add_argument("--consumers", nargs="+", choices=CONSUMERS, default=[core.name for core in CORE_CONSUMERS])
     choices = (ALL_POSITIONS, *POSITIONS)
     add("reports", refresh, store, period).add_argument("--position", choices=choices, default=ALL_POSITIONS)
@@ -168,6 +173,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(SparkSession.getActiveSession() or get_session(args.master), args) or 0
 
 
+def _run_until_stopped(group: ConsumerGroup) -> None:
+    stop_requested = threading.Event()
+    stop_signals = signal.SIGINT, signal.SIGTERM
+    former = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in stop_signals}
+    try:
+        with group:
+            group.wait(stop_requested)
+    finally:
+        for number, handler in former.items():
+            signal.signal(number, handler)
+
+
+def _player_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.player_lines:
+        return unify_player_lines(scan_raw_lines(spark, args.player_lines, "players"))
+    if args.player_files:
+        return unify_players(scan_raw_files(spark, args.player_files, "players"))
+    if args.raw_zone:
+        return unify_players(RawZone(Store(spark, args.raw_zone)).player_files())
+    return unify_players(read_table(spark, args.data, RAW_PLAYER_FILES))
+
+
 def _transport(args: argparse.Namespace) -> Transport:
     return KafkaTopics(args.kafka) if args.kafka else FolderTopics(args.topics)
 

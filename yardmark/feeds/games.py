@@ -1,43 +1,12 @@
-"""The game feed: assembling it from what providers send, and resolving its club codes."""
+"""The game feed on its way into the warehouse: its club codes, and the stored games that it matches."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.messages import decode_envelopes, is_kind
-from yardmark.feeds.stats import GAME_LOG_LINE
-from yardmark.functions import documents
-from yardmark.functions.values import present
-from yardmark.operators.joins import lookup, without_keys_of
-from yardmark.operators.ranking import number_rows
-from yardmark.schemas import GAMES, UNIFIED_GAMES
-from yardmark.session import checkpoint
-from yardmark.vocabulary import GAME_EVENTS_TOPIC
-
-# A live game's id spells out its season, week, home club and away club, as in 2023w07-AAA-BBB.
-LIVE_GAME_ID = r"^(\d{4})w(\d\d?)-([^-]+)-([^-]+)\z"
-
-
-def reported_score() -> Column:
-    """A game event's score, led by its time and id so that the greatest is the latest; null if incomplete."""
-    home, away = documents.members("data", {"home_score": "int", "away_score": "int"})
-    return F.when(F.isnotnull(home) & F.isnotnull(away), F.struct("sent_at", "message_id", home, away))
-
-
-def unify_games(responses: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per game that any provider tells of, in the shape that the games load reads.
-
-    Live events give both clubs, the day of kickoff and, once a game is final, its score. A game log
-    names only the opponent, so it adds a game with one known club, and only if no live game has that
-    club in that week. Such a row introduces the club to the warehouse but is not loaded as a game.
-    """
-    live = checkpoint(_live_games(messages))
-    covered = live.selectExpr("season", "week", "explode(array(home_team_id, away_team_id)) AS away_team_id")
-    logged = without_keys_of(_logged_games(responses), covered, covered.columns)
-    games = live.unionByName(logged, allowMissingColumns=True)
-    order = ["season", "week", "home_team_id", "away_team_id", "game_date"]
-    return UNIFIED_GAMES.conform(number_rows(games, order, "seq"))
+from yardmark.operators.joins import lookup
+from yardmark.schemas import GAMES
 
 
 def distinct_team_codes(feed: DataFrame) -> DataFrame:
@@ -68,32 +37,3 @@ def match_existing_games(resolved: DataFrame, games: DataFrame) -> DataFrame:
     """Add the lowest stored ``game_id`` with the same teams, date, season and week; null for a new game."""
     stored = games.groupBy(*GAMES.natural_key).agg(F.min("game_id").alias("game_id"))
     return lookup(resolved, stored, GAMES.natural_key, "left", nulls_match=True)
-
-
-def _live_games(messages: DataFrame) -> DataFrame:
-    events = decode_envelopes(messages.where(F.col("topic") == GAME_EVENTS_TOPIC))
-    season, week, home, away = (F.regexp_extract("game_id", LIVE_GAME_ID, part) for part in range(1, 5))
-    return (
-        events.where(F.col("game_id").rlike(LIVE_GAME_ID))
-        .groupBy("game_id")
-        .agg(
-            F.expr("coalesce(min(sent_at) FILTER (WHERE event_type = 'kickoff'), min(sent_at))").alias("kickoff"),
-            F.max(F.when(F.col("event_type") == "final", reported_score())).alias("result"),
-        )
-        .select(
-            home.alias("home_team_id"),
-            away.alias("away_team_id"),
-            F.col("kickoff").cast("date").alias("game_date"),
-            week.cast("int").alias("week"),
-            season.cast("int").alias("season"),
-            "result.home_score",
-            "result.away_score",
-        )
-    )
-
-
-def _logged_games(responses: DataFrame) -> DataFrame:
-    logs = documents.with_document(responses.where(is_kind("pfr", "gamelog")), "body", "lines", "array<variant>")
-    lines = logs.select(F.explode("lines").alias("line")).select(documents.members("line", GAME_LOG_LINE))
-    dated = lines.where(present("season", "week")).where("opponent <> ''")
-    return dated.selectExpr("season", "week", "opponent AS away_team_id").distinct()

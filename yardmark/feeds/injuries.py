@@ -81,7 +81,9 @@ def known_player_reports(envelopes: DataFrame, players: DataFrame) -> DataFrame:
 def dead_letter_messages(envelopes: DataFrame, players: DataFrame) -> DataFrame:
     """The messages of any topic that no consumer can apply, verbatim and with the ``reason``."""
     kept = ["message_id", "topic", "received_at", "reason", "payload"]
-    unreadable = F.when(F.col("malformed"), "malformed").when(has_bad_data(), "bad_data")
+    is_object = F.isnotnull(documents.whole_value("payload", "struct<source:string>")[0])
+    undecoded = F.when(is_object, "too_large").otherwise("malformed")
+    unreadable = F.when(F.col("malformed"), undecoded).when(has_bad_data(), "bad_data")
     suspects = checkpoint(envelopes.withColumn("reason", unreadable).where(F.isnotnull("reason") | is_injury_poll()))
     refused = (
         known_player_reports(suspects, players)

@@ -129,13 +129,14 @@ def outcome_counts(envelopes: DataFrame) -> DataFrame:
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """The earliest message of each topic and payload text, with the ``digest`` that stands for the text."""
+    """The earliest message of each topic and payload text, with the text's ``digest`` and ``stated_day``."""
+    stated_day = F.regexp_extract("earliest.payload", r'"timestamp"\s*:\s*"(2\d{3}-\d\d-\d\d)', 1).try_cast("date")
     earliest = F.min_by(F.struct("message_id", "received_at", "payload"), F.struct(*ARRIVAL_ORDER))
     return (
         messages.where("payload IS NOT NULL")
         .groupBy("topic", payload_digest().alias("digest"))
         .agg(earliest.alias("earliest"))
-        .select("topic", "digest", "earliest.*")
+        .select("topic", "digest", stated_day.alias("stated_day"), "earliest.*")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, measured
 
 # Injury polls, rosters, plays and projection updates all name players by this provider's ids.
 ID_SOURCE = "sleeper"
@@ -21,6 +21,11 @@ def resolve_player_ids(
     return lookup(rows, ids if count_matches else ids.drop("matches"), "source_id", how)
 
 
+def players_named_in(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The players whose ``source_id`` occurs in ``rows``, so that a small batch shuffles only those."""
+    return _provider_records(players).join(measured(rows.select("source_id").distinct()), "source_id", "left_semi")
+
+
 def unknown_players(rows: DataFrame, players: DataFrame) -> DataFrame:
     """The rows whose ``source_id`` no player has. Another provider's equal id does not count."""
     return lookup(rows, _provider_records(players).select("source_id").distinct(), "source_id", "left_anti")

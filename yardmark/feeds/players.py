@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.functions import documents
 from yardmark.operators.sequences import Timeline, first_and_last
-from yardmark.session import checkpoint
 
 UNIFIED_FIELDS = ("source_id", "name", "position", "team_id")
 
@@ -30,19 +31,35 @@ def unify_players(files: DataFrame) -> DataFrame:
     Nothing is trimmed, reconciled or deduplicated. A file that is not a collection of JSON objects
     gives one ``unparsable`` record of nulls, so that it is counted and rejected rather than lost.
     """
-    parsed = documents.with_document(files.where(F.col("source").isin(*RECORD_SCHEMAS)), "content", "document")
-    keyed = (F.col("source") == KEYED_SOURCE) & documents.is_object("document")
-    # A variant sorts its keys, so the members of a keyed file are read again, in the file's order.
-    members = F.when(keyed, F.map_entries(F.from_json("content", "map<string,variant>")))
-    parsed = documents.computed_once(parsed, "members", members)
-    values = F.when(F.size("members") == documents.size("document"), F.col("members.value"))
-    listed = F.coalesce(documents.elements("document"), values, _last_value_per_key(F.col("members")))
-    parsed = documents.computed_once(parsed, "records", listed)
+    fields = normalize_player(F.col("source"), F.col("record"))
+    return file_records(files).select(*fields, "source", *ARRIVAL_ORDER, F.isnull("record").alias("unparsable"))
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` of the known providers' files, or one null for a file that is unparsable.
+
+    Only the records become variants, so a file may be of any size.
+    """
+    documents.allow_repeated_keys(files.sparkSession)
+    keyed = (F.col("source") == KEYED_SOURCE) & F.col("content").rlike(r"^\s*\{")
+    by_key = F.transform(documents.whole_value("content", "map<string,variant>"), _last_value_per_key)
+    listed = F.when(keyed, by_key).otherwise(documents.whole_value("content", "array<variant>"))[0]
+    parsed = documents.computed_once(files.where(F.col("source").isin(*RECORD_SCHEMAS)), "records", listed)
     one_null = F.expr("array(CAST(NULL AS VARIANT))")
     records = F.when(F.forall("records", documents.is_object), F.col("records")).otherwise(one_null)
-    exploded = parsed.select("source", "landed_at", "file_id", F.posexplode(records).alias("place", "record"))
-    fields = normalize_player(F.col("source"), F.col("record"))
-    return exploded.select(*fields, "source", *ARRIVAL_ORDER, F.isnull("record").alias("unparsable"))
+    return parsed.select("source", "landed_at", "file_id", F.posexplode(records).alias("place", "record"))
+
+
+def unify_player_lines(lines: DataFrame, extra_members: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``unify_players``, for the lines of JSON Lines files: a damaged line costs only itself.
+
+    ``extra_members`` declares further members of the records, which take the place of columns of their name.
+    """
+    parsed = documents.with_document(lines.where(F.col("source").isin(*RECORD_SCHEMAS)), "content", "record")
+    extras = {name: documents.member("record", name, kind) for name, kind in (extra_members or {}).items()}
+    fields, kept = normalize_player(F.col("source"), F.col("record")), dict.fromkeys([*ARRIVAL_ORDER, *extras])
+    unparsable = ~documents.is_object("record")
+    return parsed.withColumns(extras).select(*fields, "source", *kept, unparsable.alias("unparsable"))
 
 
 def normalize_player(source: Column, record: Column) -> list[Column]:
@@ -94,19 +111,19 @@ def player_feed_history(records: DataFrame) -> DataFrame:
     sightings = first_and_last(identified, key + time, ["file_id", "place"], last=facts)
     sightings, timeline = Timeline.over(sightings.select(*key, *time, F.struct(*facts).alias("facts")), key, time)
     changes = timeline.with_previous(sightings, "facts", "before").where("NOT facts <=> before").drop("before")
-    if timeline.split:
-        changes = checkpoint(changes)
     versions = timeline.with_next(timeline.with_number(changes, "version_no"), "landed_at", "valid_to")
     return versions.selectExpr(*key, "int(version_no)", "facts.*", "landed_at AS valid_from", "valid_to")
 
 
 def _last_value_per_key(members: Column) -> Column:
     """The values of an object's members in their order, without those whose key comes again."""
-    numbered = F.transform(members, lambda item, place: F.struct(item["key"].alias("key"), place.alias("place")))
+    keys = F.map_keys(members)
+    numbered = F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place")))
 
     def last_places(by_key: Column) -> Column:
         return F.filter(by_key, lambda item, index: ~item["key"].eqNullSafe(F.get(by_key, index + 1)["key"]))["place"]
 
     # Wrapping the sorted array binds it to a variable, so that it is not sorted again per element.
     places = F.flatten(F.transform(F.array(F.sort_array(numbered)), last_places))
-    return F.transform(F.sort_array(places), lambda place: members[place]["value"])
+    without_repeats = F.transform(F.sort_array(places), lambda place: F.map_values(members)[place])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_values(members)).otherwise(without_repeats)

@@ -48,12 +48,6 @@ def current_stat_lines(stat_lines: DataFrame) -> DataFrame:
     return latest.where(F.col("position").isin(*OFFENSE))
 
 
-def default_source_factors() -> dict[str, Column]:
-    """How far the sources that send no stat lines are taken to lie from the scored points."""
-    spread = F.expr("0.9D + 0.1D * pmod(pmod(player_id, 3) + 1, 3)")
-    return {"yahoo": spread, "sleeper": spread}
-
-
 def expand_projection_weeks(rows: DataFrame, season: int, first_week: int, horizon: int = 3) -> DataFrame:
     """Repeat every row for ``horizon`` weeks from ``first_week`` on."""
     weeks = F.lit(list(range(first_week, first_week + horizon))).cast("array<int>")
@@ -96,8 +90,7 @@ def project_stat_lines(
     reception_points: float = HALF_PPR,
     factors: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Score one stat line per player and spread it over categories, sources and the coming weeks."""
-    factors = default_source_factors() if factors is None else factors
+    """Score one stat line per player and spread it over categories, the coming weeks and any ``factors``."""
     scored = lines.withColumn("points", fantasy_points(reception_points))
     rows = projection_category_rows(scored)
     if factors:

@@ -63,25 +63,26 @@ def extract_payloads(responses: DataFrame) -> DataFrame:
 
     Unknown kinds and bodies that are not JSON, or not of their kind's wrapping, are left out.
     """
-    cases = " ".join(
-        f"WHEN source = '{kind.source}'" + (f" AND type = '{kind.type}'" if kind.type else "") + f" THEN {index}"
-        for index, kind in enumerate(KINDS)
-    )
-    known = responses.selectExpr(
-        "response_id", "source", "type", "fetched_at", "params.*", "body", f"CASE {cases} END AS kind"
-    ).where("kind IS NOT NULL")
-    parsed = documents.with_document(known, "body", "document").where("document IS NOT NULL")
-    data = _per_kind(lambda kind: _unwrapped(kind.type) if kind.wrapped else F.col("body"))
+    known = responses.select("response_id", "source", "type", "fetched_at", "params.*", "body", _kind().alias("kind"))
+    data = F.when(F.isnotnull(documents.whole_value("body", "string")), F.col("body"))
+    for index, kind in enumerate(KINDS):
+        if kind.wrapped:
+            data = F.when(F.col("kind") == index, _unwrapped(kind.type)).otherwise(data)
     # Valid JSON has line breaks only between its tokens, so spaces can take their place.
     one_line = F.replace(F.replace(data, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return (
-        documents.computed_once(parsed, "data", one_line)
+        documents.computed_once(known.where("kind IS NOT NULL"), "data", one_line)
         .where("data IS NOT NULL")
         .withColumn("record_count", F.expr("IF(source = 'espn' AND type = 'players', json_array_length(data), NULL)"))
-        .drop("body", "document")
+        .drop("body")
     )
 
 
+def topic_of_response() -> Column:
+    """The ``topic`` for a response's source and type; null for a kind that is not collected."""
+    return F.elt(_kind() + 1, *(F.lit(kind.topic) for kind in KINDS)).alias("topic")
+
+
 def encode_envelopes(responses: DataFrame) -> DataFrame:
     """Wrap each usable response as a message: ``{source, type, timestamp, <extras>, data}``."""
 
@@ -93,7 +94,7 @@ def encode_envelopes(responses: DataFrame) -> DataFrame:
     opening = F.regexp_replace(_per_kind(header), r"\}\z", ',"data":')
     return extract_payloads(responses).select(
         F.col("response_id").alias("message_id"),
-        _per_kind(lambda kind: F.lit(kind.topic)).alias("topic"),
+        topic_of_response(),
         F.col("fetched_at").alias("received_at"),
         F.concat(opening, "data", F.lit("}")).alias("payload"),
     )
@@ -128,15 +129,30 @@ def bucket_of(source: Column) -> Column:
     return F.concat(F.lit("raw-"), source, F.lit("-data"))
 
 
+def _kind() -> Column:
+    """A response's place in ``KINDS``."""
+    cases = " ".join(
+        f"WHEN source = '{kind.source}'" + (f" AND type = '{kind.type}'" if kind.type else "") + f" THEN {index}"
+        for index, kind in enumerate(KINDS)
+    )
+    return F.expr(f"CASE {cases} END")
+
+
 def _per_kind(value: Callable[[Kind], Column]) -> Column:
     return F.elt(F.col("kind") + 1, *map(value, KINDS))
 
 
 def _unwrapped(name: str) -> Column:
     """The text of the body's array member ``name``, or ``[]`` if the body is an object without it."""
-    inner = documents.member("document", name)
-    verbatim = F.from_json("body", f"`{name}` string")[name]
-    return F.when(documents.is_array(inner), verbatim).when(documents.is_object("document") & inner.isNull(), "[]")
+    # As text, an array looks like a string that spells one. Only reading it as an array tells them apart.
+    is_array = F.isnotnull(F.from_json("body", f"`{name}` array<string>")[name])
+
+    def member_text(members: Column) -> Column:
+        last = F.try_element_at(F.filter(F.map_entries(members), lambda entry: entry["key"] == name), F.lit(-1))
+        return F.when(F.isnull(last), "[]").when(last["value"].startswith("[") & is_array, last["value"])
+
+    objects = F.array_compact(documents.whole_value("body", "map<string,string>"))
+    return F.get(F.transform(objects, member_text), 0)
 
 
 def _filled(template: str) -> Column:

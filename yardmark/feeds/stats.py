@@ -7,8 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.messages import SEASON_STAT_TYPES, is_kind
+from yardmark.feeds.messages import ARRIVAL_ORDER, SEASON_STAT_TYPES, is_kind
 from yardmark.functions import documents
+from yardmark.functions.scoring import stat_points
+from yardmark.operators.joins import lookup
+from yardmark.operators.sequences import first_and_last
+from yardmark.schemas import PLAYER_STATS
 
 SEASON_LINE = {"player_name": "string", "team": "string", "season": "int", "stat_type": "string"}
 GAME_LOG_LINE = {"player_id": "string", "season": "int", "week": "int", "opponent": "string"}
@@ -24,6 +28,36 @@ def flatten_game_logs(envelopes: DataFrame) -> DataFrame:
     return _flatten(envelopes.where(is_kind("pfr", "gamelog")), GAME_LOG_LINE)
 
 
+def weekly_stat_lines(envelopes: DataFrame, players: DataFrame, teams: DataFrame, games: DataFrame) -> DataFrame:
+    """The lines of the league's weekly stat messages, with their ``player_id`` and ``game_id`` or else a ``reason``.
+
+    The player is the lowest id with the line's provider id, and the game the lowest one of their club in that week.
+    """
+    weekly = envelopes.where(is_kind("nfl", "player_stats")).select(
+        *ARRIVAL_ORDER, *documents.members("data", {"season": "int", "week": "int", "lines": "array<variant>"})
+    )
+    lines = (
+        weekly.where("season IS NOT NULL AND week > 0")
+        .select(*ARRIVAL_ORDER, "season", "week", F.posexplode("lines").alias("place", "line"))
+        .withColumn("source_id", documents.member("line", "id", "string"))
+    )
+    known = first_and_last(players.where("source = 'nfl'"), ["source_id"], ["player_id"], first=["player_id", "team"])
+    sides = games.selectExpr("game_id", "season", "week", "explode(array(home_team_id, away_team_id)) AS team_id")
+    fixture = ["season", "week", "team"]
+    clubs = lookup(sides, teams.selectExpr("team_id", "abbreviation AS team"), "team_id")
+    fixtures = clubs.groupBy(*fixture).agg(F.min("game_id").alias("game_id"))
+    reason = F.expr("CASE WHEN player_id IS NULL THEN 'unknown_player' WHEN game_id IS NULL THEN 'no_game' END")
+    return lookup(lookup(lines, known, "source_id", "left"), fixtures, fixture, "left").withColumn("reason", reason)
+
+
+def scored_stat_rows(lines: DataFrame) -> DataFrame:
+    """A scored row for each number in the resolved ``weekly_stat_lines`` whose name fits the stats table."""
+    members = F.explode(documents.member("line", "stats", "map<string,variant>")).alias("stat_type", "raw")
+    stats = lines.where("reason IS NULL").select("*", members).withColumn("value", documents.scalar("raw", "double"))
+    usable = stats.where(F.isnotnull("value") & (F.length("stat_type") <= PLAYER_STATS.max_lengths["stat_type"]))
+    return usable.withColumn("fantasy_points", stat_points()).drop("line", "raw")
+
+
 def _flatten(envelopes: DataFrame, line_schema: Mapping[str, str]) -> DataFrame:
     lines = envelopes.select("message_id", F.posexplode(documents.elements("data")).alias("place", "line")).select(
         "message_id", (F.col("place") + 1).alias("line_no"), *documents.members("line", line_schema), "line"

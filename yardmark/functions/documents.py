@@ -1,7 +1,7 @@
 """Reading provider JSON, in which any member may be absent, null, repeated or of the wrong type.
 
 A document is parsed once into a variant. A member of the wrong type then spoils only itself: it
-reads as its JSON text where text is expected, and as null elsewhere.
+reads as its JSON text, with sorted keys, where text is expected, and as null elsewhere.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ EMPTY_VALUES = ("null", "[]", "{}", '""', "0", "0.0", "-0.0", "false")
 # ISO-8601 without a zone, the fraction of a second being optional.
 _LOCAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
 # The variant types that each declared type accepts. Spark alone would also turn "12" into 12.
 _ACCEPTED = {
     "int": "^BIGINT",
@@ -32,14 +34,31 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def with_document(rows: DataFrame, text: str, into: str, shape: str = "variant") -> DataFrame:
-    """Parse the column ``text`` into a new column, null unless it is one JSON value of that shape."""
+    """Parse the column ``text`` into a new column, null unless it is one JSON value of that shape.
+
+    Spark's parsers stop after the first value. So the text is parsed as the first element of an array
+    whose second must be its own hash, which no text can supply by closing the array itself. The value
+    has to fit one variant, 128 MiB; ``whole_value`` has no such limit.
+    """
     allow_repeated_keys(rows.sparkSession)
-    parsed = F.try_parse_json(text)
-    if shape != "variant":
-        parsed = F.try_variant_get(parsed, "$", shape)
-    # The parser stops after the first value, so text trailing it has to be looked for separately.
-    nothing_trails = F.expr(f"json_array_length(concat('[', `{text}`, ',0]')) = 2")
-    return computed_once(rows, into, F.when(nothing_trails, parsed))
+    seal = F.xxhash64(text).cast("string")
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
+    sealed = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
+    return computed_once(rows, into, F.try_variant_get(F.get(sealed, 0), "$[0]", shape))
+
+
+def whole_value(text: str, shape: str) -> Column:
+    """The column ``text`` in an array of one, if it is one JSON value of ``shape`` or null; else null.
+
+    This streams through text of any size, and makes a variant only of each part that ``shape`` declares as
+    one. Maps keep their members' order and repeats. The text is sealed between two keys made of its hash.
+    """
+    first, last = (F.concat(F.lit(side), F.xxhash64(text).cast("string")) for side in "<>")
+    wrapped = F.concat(F.lit('{"sealed":{"'), first, F.lit('":['), text, F.lit('],"'), last, F.lit('":[]}}'))
+    parsed = F.from_json(wrapped, f"sealed map<string,array<{shape}>>, fault string", _STRICT)
+    sound = F.filter(F.array(parsed), lambda result: F.isnull(result["fault"]))["sealed"]
+    whole = F.filter(sound, lambda it: (F.map_keys(it) == F.array(first, last)) & (F.array_size(it[first]) == 1))
+    return F.get(whole, 0)[first]
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

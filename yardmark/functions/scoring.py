@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,20 +11,38 @@ from pyspark.sql import functions as F
 SCORING_FORMATS = {"Standard": 0.0, "Half PPR": 0.5, "PPR": 1.0}
 HALF_PPR = SCORING_FORMATS["Half PPR"]
 
+# Points per unit of each stat but receptions.
+STAT_POINTS = {
+    "passing_yards": 0.04,
+    "passing_tds": 4,
+    "interceptions": -2,
+    "rushing_yards": 0.1,
+    "rushing_tds": 6,
+    "receiving_yards": 0.1,
+    "receiving_tds": 6,
+}
+
+
+def stat_points(reception_points: float = HALF_PPR) -> Column:
+    """The points of one ``stat_type`` and ``value``, whoever scored it; null for a stat that earns none."""
+    weights = {**STAT_POINTS, "receptions": reception_points}
+    cases = " ".join(f"WHEN '{stat}' THEN {float(points)}D" for stat, points in weights.items())
+    return F.expr(f"value * CASE stat_type {cases} END")
+
 
 def score_quarterback() -> Column:
     """Passing, less interceptions, plus rushing yards. Rushing touchdowns do not count."""
-    return _weighted({"passing_yards": 0.04, "passing_tds": 4, "interceptions": -2, "rushing_yards": 0.1})
+    return _weighted(["passing_yards", "passing_tds", "interceptions", "rushing_yards"])
 
 
 def score_running_back(reception_points: float = HALF_PPR) -> Column:
     """Rushing, plus receptions and their yards. Receiving touchdowns do not count."""
-    return _weighted({"rushing_yards": 0.1, "rushing_tds": 6, "receptions": reception_points, "receiving_yards": 0.1})
+    return _weighted(["rushing_yards", "rushing_tds", "receptions", "receiving_yards"], reception_points)
 
 
 def score_receiver(reception_points: float = HALF_PPR) -> Column:
     """Receiving only, for wide receivers and tight ends alike."""
-    return _weighted({"receptions": reception_points, "receiving_yards": 0.1, "receiving_tds": 6})
+    return _weighted(["receptions", "receiving_yards", "receiving_tds"], reception_points)
 
 
 def fantasy_points(reception_points: float = HALF_PPR) -> Column:
@@ -37,6 +55,7 @@ def fantasy_points(reception_points: float = HALF_PPR) -> Column:
     )
 
 
-def _weighted(points_per_unit: Mapping[str, float]) -> Column:
+def _weighted(stats: Sequence[str], reception_points: float = 0) -> Column:
     """The sum of stats times their points. A null stat counts as zero."""
-    return F.expr(" + ".join(f"coalesce({stat}, 0) * {float(points)}D" for stat, points in points_per_unit.items()))
+    weights = {**STAT_POINTS, "receptions": reception_points}
+    return F.expr(" + ".join(f"coalesce({stat}, 0) * {float(weights[stat])}D" for stat in stats))

@@ -42,16 +42,22 @@ def assign_surrogate_keys(rows: DataFrame, keys: Sequence[str], into: str, above
     return rows.withColumn(into, F.expr(f"{above + 1}L + ({turn}) * {ID_SERIES} + {series}"))
 
 
-def apply_updates(stored: DataFrame, incoming: DataFrame, table: Table, updates: Sequence[str]) -> DataFrame:
-    """The stored rows, of which all that match an incoming key take its ``updates`` and ``updated_at``."""
+def apply_updates(
+    stored: DataFrame, incoming: DataFrame, table: Table, updates: Sequence[str], keep_newer: bool = False
+) -> DataFrame:
+    """The stored rows, of which all that match an incoming key take its ``updates`` and ``updated_at``.
+
+    With ``keep_newer``, a stored row whose ``updated_at`` is the later one stays as it is.
+    """
     changed = [*updates, "updated_at"]
     news = incoming.select(*table.natural_key, F.struct(*changed).alias("_new"))
     matched = lookup(stored, news, table.natural_key, "left", nulls_match=True)
-    values = {name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in changed}
+    stays = "_new IS NULL" + " OR updated_at > _new.updated_at" * keep_newer
+    values = {name: F.expr(f"IF({stays}, `{name}`, _new.`{name}`)") for name in changed}
     return matched.withColumns(values).drop("_new")
 
 
 def new_rows(incoming: DataFrame, matched: DataFrame, table: Table, highest_id: int) -> DataFrame:
     """The incoming rows whose key is not among the ``matched`` ones, in the table's shape and with new ids."""
-    numbered = assign_surrogate_keys(incoming, table.natural_key, table.id_column, highest_id)
-    return table.conform(lookup(numbered, matched, table.natural_key, "left_anti", nulls_match=True))
+    unseen = lookup(incoming, matched, table.natural_key, "left_anti", nulls_match=True)
+    return table.conform(assign_surrogate_keys(unseen, table.natural_key, table.id_column, highest_id))

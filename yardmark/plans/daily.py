@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from yardmark.feeds.players import multi_source_players, position_counts, stamp_processed_at, unify_players
+from yardmark.feeds.game_reports import game_reports, set_aside, unify_games
+from yardmark.feeds.players import multi_source_players, position_counts, stamp_processed_at
 from yardmark.functions.values import time_literal
 from yardmark.plans.loads import Loader, LoadReport
-from yardmark.schemas import CORE_TABLES, PROVIDER_RESPONSES, STAT_FEED, STAT_LINES, UNIFIED_GAMES
+from yardmark.schemas import CORE_TABLES, GAMES, PLAYERS, PROVIDER_RESPONSES, STAT_FEED, STAT_LINES, UNIFIED_GAMES
 from yardmark.session import background, checkpoint, concurrently
 from yardmark.sources.files import read_feed
+from yardmark.sources.keyed_writes import highest_id
 from yardmark.sources.store import Store
 
 UNIFIED_PLAYERS = "unified_players"
 POSITION_COUNTS = "player_position_counts"
 MULTIPLE_SOURCES = "player_multiple_sources"
+GAME_REPORTS_SET_ASIDE = "game_reports_set_aside"
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The inputs of one run, in the shapes that ``yardmark.schemas`` declares."""
+    """The inputs of one run: unified player records, and feeds in the shapes that ``yardmark.schemas`` declares.
 
-    player_files: DataFrame
+    ``source_factors`` scale the scored stat lines into projections of further sources.
+    """
+
+    players: DataFrame
     games: DataFrame
     stats: DataFrame
     stat_lines: DataFrame
     responses: DataFrame
+    source_factors: Mapping[str, Column] | None = None
 
 
-def read_feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> Feeds:
-    """The given player files with a data folder's other feeds. A feed that is missing has no rows."""
+def read_feeds(spark: SparkSession, data_dir: str, players: DataFrame) -> Feeds:
+    """The given player records with a data folder's other feeds. A feed that is missing has no rows."""
     tables = UNIFIED_GAMES, STAT_FEED, STAT_LINES, PROVIDER_RESPONSES
-    return Feeds(player_files, *(read_feed(spark, data_dir, table) for table in tables))
+    return Feeds(players, *(read_feed(spark, data_dir, table) for table in tables))
 
 
 def publish_unified_players(store: Store, records: DataFrame, now: datetime) -> None:
@@ -48,16 +56,24 @@ def publish_unified_players(store: Store, records: DataFrame, now: datetime) ->
     store.commit(*concurrently(store.spark, (partial(store.stage_replacement, *item) for item in datasets.items())))
 
 
-def unify_player_feeds(store: Store, player_files: DataFrame, now: datetime) -> None:
-    """Parse the providers' player files once and publish the snapshot and its summaries."""
-    publish_unified_players(store, checkpoint(unify_players(player_files)), now)
+def unify_player_feeds(store: Store, records: DataFrame, now: datetime) -> None:
+    """Publish the snapshot and its summaries, parsing once what ``unify_players`` or ``unify_player_lines`` reads."""
+    publish_unified_players(store, checkpoint(records), now)
+
+
+def unify_game_feeds(store: Store, files: DataFrame, messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace the unified game snapshot and the list of what was set aside, in one commit, and read the first."""
+    reports = checkpoint(game_reports(files, messages, responses))
+    datasets = {UNIFIED_GAMES: unify_games(reports), GAME_REPORTS_SET_ASIDE: set_aside(reports)}
+    store.commit(*concurrently(store.spark, (partial(store.stage_replacement, *item) for item in datasets.items())))
+    return store.read(UNIFIED_GAMES.name)
 
 
 def load_warehouse(
     store: Store, feeds: Feeds, now: datetime, season: int, week: int, strict: bool = True
 ) -> list[LoadReport]:
     """Run all loads in dependency order. Strictly, one violation rolls back its load and the rest go on."""
-    return _run_loads(store, unify_players(feeds.player_files), feeds, now, season, week, strict)
+    return _run_loads(store, feeds.players, feeds, now, season, week, strict)
 
 
 def daily_batch(
@@ -68,7 +84,7 @@ def daily_batch(
     ``now`` identifies the run: calling again with the same time, after a failure or a success,
     finishes it without doubling anything. Projections start at ``season`` and ``week``.
     """
-    records = checkpoint(unify_players(feeds.player_files))
+    records = checkpoint(feeds.players)
     publish_unified_players(store, records, now)
     return _run_loads(store, records, feeds, now, season, week, strict)
 
@@ -77,18 +93,29 @@ def _run_loads(
     store: Store, records: DataFrame, feeds: Feeds, now: datetime, season: int, week: int, strict: bool
 ) -> list[LoadReport]:
     store.create(*CORE_TABLES)
-    # Feeds that carry warehouse ids were made before this run. An id that the run itself deals out
-    # can match theirs only by accident, so they are checked against the state before its first attempt.
-    loader = Loader(store, now, strict, parents=store.pinned(f"before-{now:%Y%m%dT%H%M%S%f}"))
+    loader = Loader(store, now, strict, _ids_before_run(store, now))
     # Only the injuries need another load's result. The rest are prepared side by side and committed in order.
     with background(store.spark) as start:
         waiting = [
             start(loader.games, feeds.games),
             start(loader.player_stats, feeds.stats),
-            start(loader.projections, feeds.stat_lines, season, week),
+            start(partial(loader.projections, factors=feeds.source_factors), feeds.stat_lines, season, week),
         ]
         reports = loader.players(records).commit()
         waiting.append(start(loader.injuries, feeds.responses))
         for load in waiting:
             reports += load.result().commit()
     return reports
+
+
+def _ids_before_run(store: Store, now: datetime) -> dict[str, int]:
+    """The highest player and game id before the first attempt of the run at ``now``.
+
+    Feeds were made before the run, so an id that the run itself deals out can match theirs only by accident.
+    """
+    run = int(f"{now:%Y%m%d%H%M%S%f}")
+    marks = {table: f"{table.name} before the daily run" for table in (PLAYERS, GAMES)}
+    if store.progress("daily run") != run:
+        highest = concurrently(store.spark, (partial(highest_id, store.read(table.name), table) for table in marks))
+        store.commit(progress={"daily run": run, **dict(zip(marks.values(), highest))})
+    return {table.name: store.progress(mark) for table, mark in marks.items()}

@@ -66,7 +66,7 @@ def load_league_rosters(store: Store, messages: DataFrame, now: datetime) -> Non
     entities = leagues.unionByName(teams.select(*TEAM_KEY), True).unionByName(rosters, True)
     provenance = ["league_name", "source_id", *ARRIVAL_ORDER]
     staged = stage_upsert(store, LEAGUE_KEYS, entities, ARRIVAL_ORDER, provenance, time_literal(now)).change
-    keys = checkpoint(lookup(store.read(LEAGUE_KEYS.name, staged.files_afterwards), snapshots, LEAGUE_KEY, "left_semi"))
+    keys = checkpoint(lookup(store.read_after(staged), snapshots, LEAGUE_KEY, "left_semi"))
 
     def identified(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
         return lookup(rows, _ids(keys, table, *kept), _LEVELS[table.name][0])

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.feeds import games as game_feed
@@ -65,6 +65,10 @@ class PreparedLoad:
     store: Store
     tables: Sequence[_StagedTable]
 
+    def upsert_of(self, table: Table) -> Upsert | None:
+        """What the load writes to one of its tables; None if that was rolled back."""
+        return next(staged.upsert for staged in self.tables if staged.table is table)
+
     def commit(self) -> list[LoadReport]:
         """Make the loaded and the rejected rows visible together, and report on each table."""
         upserts = [staged.upsert.change for staged in self.tables if staged.upsert]
@@ -80,13 +84,13 @@ class Loader:
     """Prepares loads stamped with the time ``now``, as in ``Loader(store, now).players(records).commit()``.
 
     A ``strict`` load that meets a constraint violation records it and loads nothing. The warehouse
-    ids in a feed must exist in ``parents``, by default the store as it is.
+    ids in a feed must be stored, and no higher than ``known_ids`` says for their table.
     """
 
     store: Store
     now: datetime
     strict: bool = False
-    parents: Store | None = None
+    known_ids: Mapping[str, int] = field(default_factory=dict)
 
     def players(self, records: DataFrame) -> PreparedLoad:
         """Upsert unified player records. A known player takes the latest name, position and team."""
@@ -107,7 +111,7 @@ class Loader:
         def upsert(valid: DataFrame) -> Upsert | None:
             if teams.upsert is None:
                 return None
-            known = self.store.read(TEAMS.name, teams.upsert.change.files_afterwards)
+            known = self.store.read_after(teams.upsert.change)
             resolved = game_feed.conform_games(game_feed.resolve_game_teams(valid, known))
             return self._upsert(GAMES, ["seq"], ["home_score", "away_score"])(resolved)
 
@@ -125,24 +129,29 @@ class Loader:
 
         def append(valid: DataFrame) -> Upsert:
             version = self.store.version(PLAYER_STATS.name)
-            stored = self.store.read(PLAYER_STATS.name, version.files)
+            stored = self.store.read(PLAYER_STATS.name)
             numbered, highest, count = concurrently(
                 self.store.spark,
                 [lambda: number_rows(valid, ["seq"], "place"), lambda: highest_id(stored, PLAYER_STATS), valid.count],
             )
             rows = stamp_audit_columns(numbered.withColumn("stat_id", F.col("place") + highest), time_literal(self.now))
-            return Upsert(replace(self.store.stage(PLAYER_STATS, rows), based_on=version, id_floor=highest), count)
+            return Upsert(replace(self.store.stage(PLAYER_STATS, rows), based_on=version), count, highest)
 
         checked = check_stats(feed, self._parent(PLAYERS), self._parent(GAMES))
         return self._prepared(self._stage(PLAYER_STATS, checked, append))
 
     def projections(
-        self, stat_lines: DataFrame, season: int, first_week: int, reception_points: float = HALF_PPR
+        self,
+        stat_lines: DataFrame,
+        season: int,
+        first_week: int,
+        reception_points: float = HALF_PPR,
+        factors: Mapping[str, Column] | None = None,
     ) -> PreparedLoad:
         """Project each player's latest stat line over three weeks. A known projection takes only the points."""
 
         def upsert(valid: DataFrame) -> Upsert:
-            rows = project_stat_lines(valid, season, first_week, reception_points=reception_points)
+            rows = project_stat_lines(valid, season, first_week, reception_points=reception_points, factors=factors)
             return self._upsert(PROJECTIONS, ["week"], ["projected_points"])(rows)
 
         known = {"player_id": self._parent(PLAYERS).select("player_id")}
@@ -156,7 +165,8 @@ class Loader:
         return self._prepared(self._stage(INJURIES, flag_violations(reports, max_lengths=INJURIES.max_lengths), upsert))
 
     def _parent(self, table: Table) -> DataFrame:
-        return (self.parents or self.store).read(table.name)
+        rows, highest = self.store.read(table.name), self.known_ids.get(table.name)
+        return rows if highest is None else rows.where(F.col(table.id_column) <= highest)
 
     def _prepared(self, *tables: _StagedTable) -> PreparedLoad:
         return PreparedLoad(self.store, tables)

@@ -20,8 +20,7 @@ WEEKLY_TOTALS = Table(
     "weekly_totals",
     {"player_id": "bigint", "season": "int", "week": "int", "points": "double"},
     natural_key=("player_id", "season", "week"),
-    partition_by=("season",),
-    sort_by=("week",),
+    partition_by=("season", "week"),
 )
 
 
@@ -32,7 +31,7 @@ def compact_player_stats(store: Store) -> DataFrame:
     ``versions``. Only the keys and three numbers are shuffled to find them, not whole rows.
     """
     version = store.version(PLAYER_STATS.name)
-    stats = store.read(PLAYER_STATS.name, version.files)
+    stats = store.read(PLAYER_STATS.name)
     key, corrected = PLAYER_STATS.natural_key, ("value", "fantasy_points", "updated_at")
     repeated = materialize(
         stats.where(present(*key))
@@ -49,7 +48,7 @@ def compact_player_stats(store: Store) -> DataFrame:
         .where("kept_id IS NULL OR kept_id = stat_id")
         .withColumns({name: F.expr(f"IF(kept_id IS NULL, {name}, last_{name})") for name in corrected})
     )
-    store.commit(replace(store.stage(PLAYER_STATS, compacted), removed=frozenset(version.files), based_on=version))
+    store.commit(replace(store.stage_replacement(PLAYER_STATS, compacted), based_on=version))
     return repeated.selectExpr("kept_id AS stat_id", "versions")
 
 
@@ -72,16 +71,18 @@ def refresh_weekly_totals(store: Store, feed: DataFrame, now: datetime) -> DataF
     """
     key = WEEKLY_TOTALS.natural_key
     before = store.read(WEEKLY_TOTALS.name).withColumnRenamed("points", "old_points")
-    _, fed = concurrently(
+    load, fed = concurrently(
         store.spark,
         [
-            lambda: Loader(store, now).player_stats(feed).commit(),
+            lambda: Loader(store, now).player_stats(feed),
             lambda: measured(feed.select(*PLAYER_STATS.natural_key).distinct()),
         ],
     )
-    rewritten = store.read(PLAYER_STATS.name, store.version(PLAYER_STATS.name).added)
-    touched = KeyedRows.of(lookup(rewritten, fed, PLAYER_STATS.natural_key, "left_semi").select(*key).distinct(), key)
-    fresh = materialize(weekly_totals(touched.matches(store.read(PLAYER_STATS.name))))
+    load.commit()
+    rewritten = store.read(PLAYER_STATS.name, load.upsert_of(PLAYER_STATS).change.added.partitions)
+    weeks = lookup(rewritten, fed, PLAYER_STATS.natural_key, "left_semi").select(*key).distinct()
+    touched = KeyedRows.of(weeks, key, PLAYER_STATS.partition)
+    fresh = materialize(weekly_totals(touched.matches(store.read(PLAYER_STATS.name, touched.partitions))))
     store.commit(stage_key_replacement(store, WEEKLY_TOTALS, fresh.select(*key), fresh))
     compared = fresh.join(before, list(key), "left").selectExpr(*key, "old_points", "points AS new_points")
     return compared.where("NOT old_points <=> new_points")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardmark.analytics.lineups import player_outlook
 from yardmark.analytics.selections import upcoming_week
@@ -14,7 +15,7 @@ from yardmark.plans.warehouse import adopt_tables
 from yardmark.schemas import INJURIES, PLAYERS, PROJECTIONS, RAW_PLAYER_FILES, TOPIC_MESSAGES, Table
 from yardmark.session import work_folder
 from yardmark.sources.files import read_table, read_tables
-from yardmark.sources.raw_zone import scan_player_bundles, write_player_bundles
+from yardmark.sources.raw_files import scan_bundles, write_bundles
 from yardmark.sources.store import Store
 
 # Unless told otherwise, queries take the view of the load that follows week 10 of the 2023 season.
@@ -31,11 +32,17 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
-def landed_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the data folder's player files as JSON in folders per provider, and read them from there."""
-    folder = work_folder(spark, "player-files")
-    write_player_bundles(read_table(spark, data_dir, RAW_PLAYER_FILES), folder)
-    return scan_player_bundles(spark, folder)
+def landed_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Land one of the data folder's tables of raw files as JSON in folders per provider, and read it from there."""
+    folder = work_folder(spark, table.name)
+    write_bundles(read_table(spark, data_dir, table), folder)
+    return scan_bundles(spark, folder)
+
+
+def assumed_source_factors() -> dict[str, Column]:
+    """The load queries' stand-in for Yahoo and Sleeper, which send no stat lines: 90, 100 or 110% of the points."""
+    spread = F.expr("0.9D + 0.1D * pmod(pmod(player_id, 3) + 1, 3)")
+    return {"yahoo": spread, "sleeper": spread}
 
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:

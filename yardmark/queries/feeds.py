@@ -11,8 +11,18 @@ from yardmark.feeds import games, injuries, leagues, players, projections, respo
 from yardmark.feeds.messages import decode_envelopes, distinct_messages
 from yardmark.functions.values import utc_now
 from yardmark.plans import daily
-from yardmark.queries.context import SEASON, WEEK, landed_player_files, player_records, working_store
-from yardmark.schemas import GAMES, PLAYERS, PROVIDER_RESPONSES, STAT_LINES, TEAMS, TOPIC_MESSAGES, UNIFIED_GAMES
+from yardmark.queries.context import SEASON, WEEK, landed_files, player_records, working_store
+from yardmark.schemas import (
+    GAMES,
+    PLAYERS,
+    PROVIDER_RESPONSES,
+    RAW_GAME_FILES,
+    RAW_PLAYER_FILES,
+    STAT_LINES,
+    TEAMS,
+    TOPIC_MESSAGES,
+    UNIFIED_GAMES,
+)
 from yardmark.session import work_folder
 from yardmark.sources.files import read_feed, read_table, read_tables
 from yardmark.sources.raw_zone import RawZone
@@ -32,7 +42,7 @@ def publish_feed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the latest payload of every provider request, and list the raw zone's objects."""
-    zone = RawZone(spark, work_folder(spark, "raw-zone"))
+    zone = RawZone(working_store(spark, data_dir))
     zone.land(responses.latest_raw_objects(read_table(spark, data_dir, PROVIDER_RESPONSES)))
     return zone.objects()
 
@@ -45,7 +55,8 @@ def raw_object_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_player_feeds(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Bring three providers' player files to one shape, and save the snapshot and its two summaries."""
     store = working_store(spark, data_dir)
-    daily.unify_player_feeds(store, landed_player_files(spark, data_dir), now or utc_now())
+    records = players.unify_players(landed_files(spark, data_dir, RAW_PLAYER_FILES))
+    daily.unify_player_feeds(store, records, now or utc_now())
     return store.read(daily.UNIFIED_PLAYERS)
 
 
@@ -70,9 +81,10 @@ def player_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble and save the game feed from the providers' game logs and the live game events."""
-    unified = games.unify_games(*(read_feed(spark, data_dir, feed) for feed in (PROVIDER_RESPONSES, TOPIC_MESSAGES)))
-    return working_store(spark, data_dir).replace(UNIFIED_GAMES, unified)
+    """Assemble and save the game feed from the providers' game files and the live game events."""
+    others = (read_feed(spark, data_dir, feed) for feed in (TOPIC_MESSAGES, PROVIDER_RESPONSES))
+    files = landed_files(spark, data_dir, RAW_GAME_FILES)
+    return daily.unify_game_feeds(working_store(spark, data_dir), files, *others)
 
 
 def distinct_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +126,7 @@ def score_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_stat_lines(spark: SparkSession, data_dir: str, season: int = SEASON, week: int = WEEK) -> DataFrame:
-    """Each player's latest stat line as projection rows for three weeks, by category and source."""
+    """Each player's latest stat line as projection rows for three weeks, by category."""
     lines = projections.current_stat_lines(read_table(spark, data_dir, STAT_LINES))
     return projections.project_stat_lines(lines, season, week)
 

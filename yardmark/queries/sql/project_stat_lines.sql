@@ -1,3 +1,3 @@
 WITH
 -- include: projected_rows
-SELECT * FROM projected_rows
+SELECT * FROM projected_rows WHERE source = 'espn'

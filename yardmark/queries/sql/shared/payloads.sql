@@ -1,14 +1,14 @@
 bodies AS (
     SELECT response_id, source, type, fetched_at, params.*, source || '/' || type AS kind,
-           kind IN ('espn/players', 'espn/teams') AS wrapped, TRY_CAST(body AS JSON) AS doc
-    FROM provider_responses
-), payloads AS (
-    SELECT *, IF(wrapped, IF(json_exists(doc, type), doc -> type, '[]'::JSON), doc) AS data,
+           kind IN ('espn/players', 'espn/teams') AS wrapped, TRY_CAST(body AS JSON) AS doc,
            CASE WHEN source = 'pfr' OR kind IN ('espn/players', 'nfl/player_stats', 'sleeper/players')
                     THEN 'player-stats'
                 WHEN kind IN ('espn/teams', 'espn/league_info', 'yahoo/league_data', 'sleeper/league')
                     THEN 'fantasy-transactions'
-                WHEN kind = 'sleeper/injuries' THEN 'player-injuries' END AS topic,
+                WHEN kind = 'sleeper/injuries' THEN 'player-injuries' END AS topic
+    FROM provider_responses
+), payloads AS (
+    SELECT *, IF(wrapped, IF(json_exists(doc, type), doc -> type, '[]'::JSON), doc) AS data,
            'raw-' || source || '-data' AS bucket,
            CASE WHEN kind = 'espn/players' THEN 'players/' || year || '/batch_' || page_offset || '_' || page_limit
                 WHEN kind = 'espn/teams' THEN 'league/' || league_id || '/' || year || '/teams'

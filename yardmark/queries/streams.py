@@ -14,12 +14,23 @@ from yardmark.analytics.injuries import injuries_by_position_and_status
 from yardmark.feeds.messages import is_kind
 from yardmark.feeds.responses import encode_envelopes
 from yardmark.queries.context import working_store
-from yardmark.schemas import INJURIES, PLAYERS, PROJECTIONS, PROVIDER_RESPONSES, TOPIC_MESSAGES, Table
+from yardmark.schemas import (
+    GAMES,
+    INJURIES,
+    PLAYER_STATS,
+    PLAYERS,
+    PROJECTIONS,
+    PROVIDER_RESPONSES,
+    TEAMS,
+    TOPIC_MESSAGES,
+    Table,
+)
 from yardmark.session import checkpoint, work_folder
 from yardmark.sources.files import read_table
 from yardmark.sources.store import Store
-from yardmark.sources.topics import FolderTopics
+from yardmark.sources.topics import FolderTopics, ResponseInbox
 from yardmark.streaming import injury_alerts, live_games, logs, upserts
+from yardmark.streaming.collector import SKIPPED_RESPONSES, collection_report, collector
 from yardmark.streaming.consumers import CORE_CONSUMERS, read_outcomes
 from yardmark.streaming.runner import Consumer, replay
 
@@ -67,6 +78,20 @@ def stream_projection_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*PROJECTIONS.natural_key, "projected_points", "projected_value", "updated_at")
 
 
+def stream_weekly_stats_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored stat rows per player and game, built up from the league's weekly stat messages."""
+    facts = _replayed(spark, data_dir, [upserts.WEEKLY_STATS_CONSUMER], PLAYERS, TEAMS, GAMES).read(PLAYER_STATS.name)
+    return facts.select(*PLAYER_STATS.natural_key, "season", "week", "value", "fantasy_points", "updated_at")
+
+
+def stream_collect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the providers' responses to their topics and the raw zone, and account for them by kind and day."""
+    store, topics = working_store(spark, data_dir), _new_topics(spark)
+    inbox = ResponseInbox(work_folder(spark, "inbox"))
+    replay(read_table(spark, data_dir, PROVIDER_RESPONSES), [collector(topics)], inbox, store, arrival="fetched_at")
+    return collection_report(topics.read(spark), store.read(SKIPPED_RESPONSES.name))
+
+
 def stream_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four core consumers together, and tally what became of every message."""
     return read_outcomes(_replayed(spark, data_dir, CORE_CONSUMERS, PLAYERS))
@@ -101,7 +126,8 @@ def stream_responses_to_injury_counts(spark: SparkSession, data_dir: str) -> Dat
     """Publish the fetched injury polls, stream them into the stored table, and count the open reports."""
     store = working_store(spark, data_dir, PLAYERS, INJURIES)
     polls = read_table(spark, data_dir, PROVIDER_RESPONSES).where(is_kind("sleeper", "injuries"))
-    replay(checkpoint(encode_envelopes(polls)), [upserts.INJURIES_CONSUMER], _new_topics(spark), store)
+    consumer = upserts.injuries_consumer(keep_newer=False)
+    replay(checkpoint(encode_envelopes(polls)), [consumer], _new_topics(spark), store)
     return injuries_by_position_and_status(store.read(INJURIES.name), store.read(PLAYERS.name))
 
 

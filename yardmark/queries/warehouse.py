@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardmark.feeds.players import unify_players
 from yardmark.operators.joins import lookup
 from yardmark.plans import daily, leagues, loads, maintenance, warehouse
-from yardmark.plans.loads import Loader
-from yardmark.queries.context import LOAD_TIME, SEASON, WEEK, landed_player_files, player_records, working_store
+from yardmark.plans.loads import Loader, PreparedLoad
+from yardmark.queries.context import (
+    LOAD_TIME,
+    SEASON,
+    WEEK,
+    assumed_source_factors,
+    landed_files,
+    player_records,
+    working_store,
+)
 from yardmark.schemas import (
     AUDIT_COLUMNS,
     CORE_TABLES,
@@ -30,7 +40,6 @@ from yardmark.schemas import (
     Table,
 )
 from yardmark.sources.files import literal_rows, read_feed, read_table, read_tables
-from yardmark.sources.store import Store
 
 # The null-safe comparison lets Spark split a hot player's rows; see ``operators.joins.lookup``.
 PLAYER_SEARCH = """
@@ -80,24 +89,24 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_players(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The players dimension after upserting the providers' records."""
     store = working_store(spark, data_dir, PLAYERS)
-    Loader(store, now).players(player_records(spark, data_dir)).commit()
+    load = Loader(store, now).players(player_records(spark, data_dir))
     shown = ["source", "source_id", "name", "position", "team", "birth_date", "college"]
-    return _after_load(store, PLAYERS).select("player_id", "stored_id", *shown, *AUDIT_COLUMNS)
+    return _after(load, PLAYERS).select("player_id", "stored_id", *shown, *AUDIT_COLUMNS)
 
 
 def load_teams(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The teams dimension after adding the game feed's unseen clubs."""
     store = working_store(spark, data_dir, TEAMS)
-    Loader(store, now).teams(read_feed(spark, data_dir, UNIFIED_GAMES)).commit()
+    load = Loader(store, now).teams(read_feed(spark, data_dir, UNIFIED_GAMES))
     shown = ["team_name", "abbreviation", "conference", "division"]
-    return _after_load(store, TEAMS).select("team_id", "stored_id", *shown, *AUDIT_COLUMNS)
+    return _after(load, TEAMS).select("team_id", "stored_id", *shown, *AUDIT_COLUMNS)
 
 
 def load_games(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The games dimension after upserting the game feed, with both clubs' codes."""
     store = working_store(spark, data_dir, TEAMS, GAMES)
-    Loader(store, now).games(read_feed(spark, data_dir, UNIFIED_GAMES)).commit()
-    games, codes = _after_load(store, GAMES), store.read(TEAMS.name).select("team_id", "abbreviation")
+    load = Loader(store, now).games(read_feed(spark, data_dir, UNIFIED_GAMES))
+    games, codes = _after(load, GAMES), store.read(TEAMS.name).select("team_id", "abbreviation")
     for side in ("home_team", "away_team"):
         games = lookup(games, codes.toDF(f"{side}_id", side), f"{side}_id", "left")
     shown = ["game_date", "season", "week", "stadium", "weather_conditions", "home_score", "away_score"]
@@ -107,15 +116,15 @@ def load_games(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) ->
 def load_player_stats(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The stats table after upserting the stat feed."""
     store = working_store(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES)
-    Loader(store, now).player_stats(read_table(spark, data_dir, STAT_FEED)).commit()
-    return _after_load(store, PLAYER_STATS)
+    load = Loader(store, now).player_stats(read_table(spark, data_dir, STAT_FEED))
+    return _after(load, PLAYER_STATS)
 
 
 def append_stat_rows(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The rows that bulk-inserting the stat feed adds to the stats table."""
     store = working_store(spark, data_dir, PLAYER_STATS, PLAYERS, GAMES)
-    Loader(store, now).appended_stats(read_table(spark, data_dir, STAT_FEED)).commit()
-    return store.read(PLAYER_STATS.name).where(F.col("stat_id") > store.version(PLAYER_STATS.name).id_floor)
+    load = Loader(store, now).appended_stats(read_table(spark, data_dir, STAT_FEED))
+    return _after(load, PLAYER_STATS).where("stored_id IS NULL").drop("stored_id")
 
 
 def load_projections(
@@ -123,16 +132,17 @@ def load_projections(
 ) -> DataFrame:
     """The projections table after upserting three weeks of projections made from the stat lines."""
     store = working_store(spark, data_dir, PROJECTIONS, PLAYERS)
-    Loader(store, now).projections(read_table(spark, data_dir, STAT_LINES), season, week).commit()
+    lines = read_table(spark, data_dir, STAT_LINES)
+    load = Loader(store, now).projections(lines, season, week, factors=assumed_source_factors())
     shown = [*PROJECTIONS.natural_key, "projected_points", "projected_value"]
-    return _after_load(store, PROJECTIONS).select("stored_id", *shown, "updated_at")
+    return _after(load, PROJECTIONS).select("stored_id", *shown, "updated_at")
 
 
 def load_injuries(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The injuries table after upserting the fetched reports."""
     store = working_store(spark, data_dir, INJURIES, PLAYERS)
-    Loader(store, now).injuries(read_table(spark, data_dir, PROVIDER_RESPONSES)).commit()
-    return _after_load(store, INJURIES).drop("injury_id", "created_at")
+    load = Loader(store, now).injuries(read_table(spark, data_dir, PROVIDER_RESPONSES))
+    return _after(load, INJURIES).drop("injury_id", "created_at")
 
 
 def load_league_rosters(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
@@ -147,7 +157,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Run all loads strictly, and tell for each table whether it was loaded or rolled back."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    feeds = daily.read_feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
+    feeds = _feeds(spark, data_dir, read_table(spark, data_dir, RAW_PLAYER_FILES))
     reports = daily.load_warehouse(store, feeds, now, season, week)
     outcomes = [(report.table_name, report.status, report.rows_loaded) for report in reports]
     return literal_rows(spark, outcomes, "table_name string, status string, rows_loaded bigint")
@@ -158,7 +168,7 @@ def daily_batch(
 ) -> DataFrame:
     """Run the daily job from raw files to warehouse, and count the rows of its main datasets."""
     store = working_store(spark, data_dir, *CORE_TABLES)
-    feeds = daily.read_feeds(spark, data_dir, landed_player_files(spark, data_dir))
+    feeds = _feeds(spark, data_dir, landed_files(spark, data_dir, RAW_PLAYER_FILES))
     daily.daily_batch(store, feeds, now, season, week)
     datasets = [daily.UNIFIED_PLAYERS, daily.POSITION_COUNTS, daily.MULTIPLE_SOURCES]
     datasets += [table.name for table in (PLAYERS, TEAMS, GAMES, PLAYER_STATS)]
@@ -179,8 +189,14 @@ def refresh_weekly_totals(spark: SparkSession, data_dir: str, now: datetime = LO
     return maintenance.refresh_weekly_totals(store, read_table(spark, data_dir, STAT_FEED), now)
 
 
-def _after_load(store: Store, table: Table) -> DataFrame:
-    """A table with ``stored_id``, which repeats the id of the rows that were there before the last load."""
+def _feeds(spark: SparkSession, data_dir: str, player_files: DataFrame) -> daily.Feeds:
+    feeds = daily.read_feeds(spark, data_dir, unify_players(player_files))
+    return replace(feeds, source_factors=assumed_source_factors())
+
+
+def _after(load: PreparedLoad, table: Table) -> DataFrame:
+    """Commit a load, and read a table with ``stored_id``, which repeats the id of the rows that were there before."""
+    load.commit()
     identifier, *others = table.columns
-    stored_id = F.when(F.col(identifier) <= store.version(table.name).id_floor, F.col(identifier))
-    return store.read(table.name).select(identifier, stored_id.alias("stored_id"), *others)
+    stored_id = F.when(F.col(identifier) <= load.upsert_of(table).ids_above, F.col(identifier))
+    return load.store.read(table.name).select(identifier, stored_id.alias("stored_id"), *others)

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
+# What Spark calls the folder of a null partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns, identity, constraints and file layout.
 
     A ``varchar(n)`` column is stored as a string; loads enforce its length. ``references`` maps a
-    column to the table whose ``id_column`` it must match.
+    column to the table whose ``id_column`` it must match. Partitions go by integers or dates: columns,
+    or values that are ``derived`` by SQL and are the same for all rows of a natural key.
     """
 
     name: str
@@ -26,6 +30,7 @@ class Table:
     required: tuple[str, ...] = ()
     references: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -41,6 +46,16 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
+    @property
+    def partition(self) -> str:
+        """SQL for the folder of a row's partition, such as ``season=2023/week=9``; empty without partitions."""
+        values = {name: f"coalesce(string({self.derived.get(name, name)}), '{_NO_VALUE}')" for name in self.partition_by}
+        return " || '/' || ".join(f"'{name}=' || {value}" for name, value in values.items()) or "''"
+
+    @property
+    def key_tells_partition(self) -> bool:
+        return set(self.partition_by) <= {*self.natural_key, *self.derived}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; those they lack are null."""
         present = set(rows.columns)
@@ -131,8 +146,7 @@ PLAYER_STATS = Table(
     id_column="stat_id",
     natural_key=("player_id", "game_id", "stat_type"),
     references={"player_id": "players", "game_id": "games"},
-    partition_by=("season",),
-    sort_by=("week",),
+    partition_by=("season", "week"),
 )
 
 PROJECTIONS = Table(
@@ -151,8 +165,7 @@ PROJECTIONS = Table(
     id_column="projection_id",
     natural_key=("player_id", "season", "week", "source", "stat_category"),
     references={"player_id": "players"},
-    partition_by=("season",),
-    sort_by=("week",),
+    partition_by=("season", "week"),
 )
 
 INJURIES = Table(
@@ -172,6 +185,8 @@ INJURIES = Table(
     id_column="injury_id",
     natural_key=("player_id", "report_date"),
     references={"player_id": "players"},
+    partition_by=("report_month",),
+    derived={"report_month": "trunc(report_date, 'MONTH')"},
     sort_by=("report_date",),
 )
 
@@ -253,6 +268,8 @@ RAW_PLAYER_FILES = Table(
     },
 )
 
+RAW_GAME_FILES = Table("raw_game_files", RAW_PLAYER_FILES.columns)
+
 UNIFIED_GAMES = Table(
     "unified_games",
     {

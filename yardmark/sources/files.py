@@ -27,6 +27,11 @@ class Folder:
     def scheme(self) -> str:
         return self._system.getUri().getScheme()
 
+    @property
+    def location(self) -> str:
+        """The root in a form that does not depend on the working directory."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
@@ -35,9 +40,11 @@ class Folder:
         matches = self._system.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The number of bytes at or under the root."""
-        return self._system.getContentSummary(self._at("")).getLength()
+    def partitions(self, name: str, columns: Sequence[str]) -> list[str]:
+        """The partition folders that Spark wrote under ``name``; without columns, just the empty path."""
+        found = self._system.globStatus(self._at("/".join([name, *(f"{column}=*" for column in columns)])))
+        paths = (status.getPath().toString().split("/") for status in found)
+        return ["/".join(parts[len(parts) - len(columns) :]) for parts in paths]
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not yet taken."""

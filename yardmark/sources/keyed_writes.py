@@ -1,4 +1,4 @@
-"""Changing a stored table by key while rewriting only the files that hold those keys.
+"""Changing a stored table by key while rewriting only the partitions that hold those keys.
 
 Each function returns a staged change, so that the caller decides what is committed together.
 """
@@ -8,30 +8,31 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import broadcast_if_small, can_broadcast, lookup, total_bytes, without_keys_of
+from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes, without_keys_of
 from yardmark.schemas import Table
-from yardmark.session import background, checkpoint, checkpoint_with_summary
-from yardmark.sources.store import FILE_COLUMN, Change, Store
+from yardmark.session import background, checkpoint_with_summary
+from yardmark.sources.store import Change, Store
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """A staged upsert and the number of distinct keys that it inserted or matched."""
+    """A staged upsert, the number of distinct keys that it inserted or matched, and the highest id before it."""
 
     change: Change
     key_count: int
+    ids_above: int
 
 
 @dataclass(frozen=True)
 class KeyedRows:
     """Checkpointed rows with distinct keys, and what was measured of them on the way.
 
-    ``in_range`` holds for every row whose key lies within theirs. Pushed into a scan, it skips the
-    partitions and row groups of the seasons, days or games that these rows do not mention.
+    ``in_range`` holds for every row whose key lies within theirs. Pushed into a scan, it skips the row
+    groups of the days or games that these rows do not mention. ``partitions`` are those that they belong to.
     """
 
     rows: DataFrame
@@ -39,17 +40,20 @@ class KeyedRows:
     count: int
     size: int
     in_range: Column
+    partitions: frozenset[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
-        """Checkpoint and measure ``rows`` in one pass."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> KeyedRows:
+        """Checkpoint and measure ``rows`` in one pass. ``partition`` is SQL, as in ``Table.partition``."""
         ranged = [(name, kind) for name, kind in rows.dtypes if name in keys and kind != "binary"]
         spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name, _ in ranged)
-        saved, (count, size, *ranges) = checkpoint_with_summary(rows, "count(*)", total_bytes(rows), *spans)
+        saved, (count, size, partitions, *ranges) = checkpoint_with_summary(
+            rows, "count(*)", total_bytes(rows), f"collect_set({partition})", *spans
+        )
         in_range = F.lit(count > 0)
         for (name, kind), ends in zip(ranged, ranges):
             in_range &= F.col(name).between(*(F.lit(end).cast(kind) for end in ends)) | F.isnull(name)
-        return cls(saved, keys, count, size, in_range)
+        return cls(saved, keys, count, size, in_range, frozenset(partitions))
 
     @property
     def dimension(self) -> DataFrame:
@@ -62,85 +66,72 @@ class KeyedRows:
 
 
 def stage_upsert(
-    store: Store, table: Table, rows: DataFrame, order: Sequence[str], updates: Sequence[str], at: Column
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    updates: Sequence[str],
+    at: Column,
+    keep_newer: bool = False,
 ) -> Upsert:
     """Upsert ``rows``, stamped with the time ``at``, as if one by one in ``order``.
 
-    Every stored row with a matching natural key takes the ``updates`` columns; without any, stored
-    rows stay untouched. Unseen keys are inserted with ids above the stored ones.
+    Every stored row with a matching natural key takes the ``updates`` columns, unless ``keep_newer`` is set
+    and it was updated later than ``at``. Unseen keys are inserted with ids above the stored ones.
+
+    A scan of the key columns finds the partitions with a match, and only those are rewritten. Their rows
+    pass one join: they are shuffled once if the feed is too large to broadcast, and otherwise not at all.
     """
-    version = store.version(table.name)
+    version, key = store.version(table.name), table.natural_key
     with background(store.spark) as start:
-        ceiling = start(_id_ceiling, store, table)
+        highest = start(lambda: version.highest_id or highest_id(store.read(table.name), table))
         folded = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
-        incoming = KeyedRows.of(folded, table.natural_key)
-        searched = bool(updates) and not store.is_small(table.name)
-        if searched:
-            matched, files = _search(store, table, incoming)
-        else:
-            files = version.files
-            matched = incoming.matches(store.read(table.name, files)).select(*table.natural_key).distinct()
-    unchanged = Change(table.name, version.schema, [], based_on=version, id_floor=ceiling.result())
-    if not incoming.count:
-        return Upsert(unchanged, 0)
-
-    written = merge.new_rows(incoming.rows, matched, table, unchanged.id_floor)
-    removed = frozenset(files if updates else ())
-    if removed:
-        written = merge.apply_updates(store.read(table.name, files), incoming.dimension, table, updates).union(written)
-    # With a broadcast, stored rows go from file to file without a shuffle and so keep their layout.
-    added = store.stage(table, written, clustered=searched and can_broadcast(store.spark, incoming.size)).added
-    return Upsert(replace(unchanged, added=added, removed=removed), incoming.count)
+        incoming = KeyedRows.of(table.conform(folded), key, table.partition)
+        searched = store.read(table.name, incoming.partitions if table.key_tells_partition else None)
+        found = incoming.matches(searched).selectExpr(*key, f"{table.partition} AS partition").distinct()
+        matched = KeyedRows.of(found, key, "partition")
+
+    written = merge.new_rows(incoming.rows, matched.dimension, table, highest.result())
+    touched = matched.partitions if updates and matched.count else None
+    if touched:
+        stored = store.read(table.name, touched)
+        written = merge.apply_updates(stored, incoming.dimension, table, updates, keep_newer).union(written)
+    ids = Observation()
+    added = store.stage(table, written.observe(ids, F.max(table.id_column).alias("highest")), clustered=True).added
+    added = replace(added, highest_id=max(ids.get["highest"] or 0, highest.result()))
+    return Upsert(Change(table.name, added, touched, version), incoming.count, highest.result())
 
 
 def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
-    """Fold partial aggregates into a table of running ones.
+    """Fold partial aggregates into a table of running ones, in which a key never changes its partition.
 
     ``combine`` merges rows of the table's shape that share a natural key, and must leave rows that
     are merged already as they are.
     """
     version = store.version(table.name)
-    partials, files = table.conform(partials), version.files
-    if not store.is_small(table.name):
-        partials = checkpoint(table.conform(combine(partials)))
-        keys = partials.select(*table.natural_key).distinct()
-        _, files = _search(store, table, KeyedRows.of(keys, table.natural_key))
-    change = store.stage(table, combine(store.read(table.name, files).union(partials)))
-    return replace(change, removed=frozenset(files), based_on=version)
+    combined = table.conform(combine(table.conform(partials)))
+    partials, (touched,) = checkpoint_with_summary(combined, f"collect_set({table.partition})")
+    change = store.stage(table, combine(store.read(table.name, touched).union(partials)), clustered=True)
+    return replace(change, replaced=frozenset(touched), based_on=version)
 
 
 def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: DataFrame) -> Change:
-    """Put ``rows`` in the place of all stored rows that match one of the distinct ``keys``."""
+    """Put ``rows`` in the place of all stored rows that match one of the distinct ``keys``, which tell partitions."""
     version = store.version(table.name)
-    files = version.files
-    if not store.is_small(table.name):
-        wanted = KeyedRows.of(keys, keys.columns)
-        keys, files = wanted.dimension, _search(store, table, wanted)[1]
-    kept = lookup(store.read(table.name, files), keys, keys.columns, "left_anti", nulls_match=True)
-    return replace(store.stage(table, kept.union(table.conform(rows))), removed=frozenset(files), based_on=version)
+    wanted = KeyedRows.of(keys, keys.columns, table.partition)
+    stored = store.read(table.name, wanted.partitions)
+    kept = lookup(stored, wanted.dimension, keys.columns, "left_anti", nulls_match=True)
+    change = store.stage(table, kept.union(table.conform(rows)), clustered=True)
+    return replace(change, replaced=wanted.partitions, based_on=version)
 
 
 def not_yet_stored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Of rows with distinct natural keys, those that the table lacks. Only its key columns are scanned."""
-    incoming = KeyedRows.of(rows, table.natural_key)
-    return without_keys_of(incoming.rows, incoming.matches(store.read(table.name)), table.natural_key)
+    """Of rows with distinct natural keys, those that the table lacks. Only their partitions' keys are scanned."""
+    incoming = KeyedRows.of(rows, table.natural_key, table.partition)
+    stored = store.read(table.name, incoming.partitions)
+    return without_keys_of(incoming.rows, incoming.matches(stored), table.natural_key)
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:
     """The highest surrogate key among the rows; 0 if there are none."""
     return rows.agg(F.max(table.id_column)).first()[0] or 0
-
-
-def _id_ceiling(store: Store, table: Table) -> int:
-    version = store.version(table.name)
-    unchecked = version.files if version.id_floor is None else version.added
-    found = highest_id(store.read(table.name, unchecked), table) if unchecked else 0
-    return max(found, version.id_floor or 0)
-
-
-def _search(store: Store, table: Table, wanted: KeyedRows) -> tuple[DataFrame, list[str]]:
-    """Which of the wanted keys the table holds, and in which files. Only its key columns are scanned."""
-    found = wanted.matches(store.read(table.name, with_file=True)).select(*wanted.keys, FILE_COLUMN).distinct()
-    keys = found.select(*wanted.keys)
-    found, (uris, size) = checkpoint_with_summary(found, f"collect_set({FILE_COLUMN})", total_bytes(keys))
-    return broadcast_if_small(found.select(*wanted.keys), size), store.files_at(table.name, uris)

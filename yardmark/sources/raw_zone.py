@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.operators.joins import lookup
-from yardmark.operators.sequences import first_and_last
-from yardmark.schemas import RAW_PLAYER_FILES, Table
+from yardmark.schemas import Table
 from yardmark.session import checkpoint, concurrently
-from yardmark.sources.files import Folder, literal_rows
 from yardmark.sources.keyed_writes import stage_fold
 from yardmark.sources.store import Store
 
@@ -39,14 +37,18 @@ class RawZone:
     leads from a bucket and object name to the line, and a landing counts once the index is committed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._store = Store(spark, root)
-        self._payloads = f"{self._store.root}/payloads"
+    def __init__(self, store: Store):
+        self.spark = store.spark
+        self._store = store
+        self._payloads = f"{store.root}/payloads"
 
     def land(self, objects: DataFrame) -> None:
-        """Save one payload per object. Objects not named, or held in a later version, stay as they are."""
+        """Save one payload per object. Objects not named, or held in a later version, keep their content."""
         self._store.create(OBJECT_INDEX)
+        self._store.commit(self.stage_landing(objects))
+
+    def stage_landing(self, objects: DataFrame) -> Change:
+        """Write a landing, for a caller that commits it together with other changes."""
         landing = f"l{uuid.uuid4().hex}"
         objects = checkpoint(objects)
         lines = objects.select("bucket", "content").distinct()
@@ -58,21 +60,22 @@ class RawZone:
                 lambda: stage_fold(self._store, OBJECT_INDEX, entries, _latest_entries),
             ],
         )
-        self._store.commit(change)
-
-    def objects(self) -> DataFrame:
-        """Every object with its current content."""
-        index = self._store.read(OBJECT_INDEX.name)
-        lines = self.spark.read.text(self._payloads, recursiveFileLookup=True).selectExpr(
-            "value AS content",
-            *(f"regexp_extract(_metadata.file_path, '.*/{name}=([^/]+)/') AS {name}" for name in ("landing", "bucket")),
-        )
+        return change
+
+    def objects(self, condition: str = "true") -> DataFrame:
+        """The objects whose index entry meets a SQL ``condition``, read from only the folders that still hold one."""
+        index = self._store.read(OBJECT_INDEX.name).where(condition)
+        live = index.select("landing", "bucket").distinct().collect()
+        folders = [f"{self._payloads}/landing={landing}/bucket={bucket}" for landing, bucket in live]
+        if not folders:
+            return index.drop("landing").withColumnRenamed("digest", "content")
+        lines = self.spark.read.option("basePath", self._payloads).text(folders).withColumnRenamed("value", "content")
         found = lookup(index, lines.withColumn("digest", _digest("content")), ["landing", "bucket", "digest"])
         return found.drop("landing", "digest")
 
     def player_files(self) -> DataFrame:
         """The archived player lists, in the shape that the daily run reads."""
-        listed = self.objects().where("object_name LIKE 'players/%'")
+        listed = self.objects("object_name LIKE 'players/%' AND object_name NOT LIKE '%/gamelog%'")
         return listed.selectExpr(
             "response_id AS file_id",
             "regexp_extract(bucket, '^raw-(.*)-data$') AS source",
@@ -91,42 +94,11 @@ class RawZone:
         return lines.where(_digest("value") == entry.digest).first().value
 
 
-def scan_player_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Player files that lie one document each, at any depth, under ``<root>/raw-<source>-data/players``.
-
-    A file's modification time stands for the time it landed.
-    """
-    pattern = "raw-*-data/players"
-    if Folder(spark, root).last_match(pattern) is None:
-        return literal_rows(spark, [], RAW_PLAYER_FILES.ddl)
-    files = spark.read.text(f"{root}/{pattern}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    source, name = (F.regexp_extract("_metadata.file_path", ".*/raw-([^/]+)-data/(players/.*)", n) for n in (1, 2))
-    return files.select(
-        F.xxhash64(source, name).alias("file_id"),
-        source.alias("source"),
-        name.alias("object_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("content"),
-    )
-
-
-def write_player_bundles(files: DataFrame, root: str) -> None:
-    """Add player files to ``root`` as JSON Lines, many to a bundle, in folders by provider and year."""
-    landed_at = F.col("landed_at")
-    bundles = files.withColumns({"year": F.year(landed_at), "landed_at": landed_at.cast("string")})
-    bundles.write.mode("append").partitionBy("source", "year").json(root)
-
-
-def scan_player_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """The player files in the bundles under ``root``."""
-    schema = "file_id bigint, object_name string, landed_at string, content string, source string, year int"
-    return RAW_PLAYER_FILES.conform(spark.read.schema(schema).json(root))
-
-
 def _digest(content: str) -> Column:
     return F.sha2(content, 256)
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
-    facts = [name for name in OBJECT_INDEX.columns if name not in OBJECT_INDEX.natural_key]
-    return first_and_last(entries, OBJECT_INDEX.natural_key, ["fetched_at", "response_id", "versions"], last=facts)
+    latest = F.max(F.struct("fetched_at", "response_id", "landing", "digest"))
+    folded = entries.groupBy(*OBJECT_INDEX.natural_key).agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+    return folded.select(*OBJECT_INDEX.natural_key, "latest.*", "versions")

@@ -1,25 +1,21 @@
 """Named Parquet tables that change whole or not at all.
 
-Plain Parquet has no transactions, and overwriting a folder while it is read destroys it. So every
-write goes to a new folder, and readers see it only once a small commit file lists its files:
+Overwriting a Parquet folder while it is read destroys it. So every write goes to a new numbered folder,
+and readers see it only once a small marker names it:
 
-    <root>/<table>/write=<id>/...parquet     rows, written by Spark
-    <root>/<table>/_versions/<id>.json       the schema and the files of one version of the table
-    <root>/_commits/<number>.json            the current version of every table
+    <root>/<table>/write=<number>/<partition>/    rows, written by Spark
+    <root>/_commits/<number>.json                 the writes that make up each partition of each table
 
-Nothing is ever overwritten or removed. Several processes may write to a store if the file system
-refuses to rename onto an existing file, as HDFS does. Elsewhere keep to one, which may use threads.
+Nothing is overwritten or removed. A store has one writing process at a time, which may use threads.
 """
 
 from __future__ import annotations
 
-import logging
 import threading
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +24,7 @@ from pyspark.sql.types import StructType
 from yardmark.schemas import Table
 from yardmark.sources.files import Folder, literal_rows
 
-log = logging.getLogger(__name__)
-
-FILE_COLUMN = "_file"
-
-_WRITE_FOLDER = "write="
-_SMALL_TABLE_FILES = 16
-_COMMIT_LOCK = threading.RLock()
+_LOCK = threading.RLock()
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -43,128 +33,101 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
+    """A table as a marker describes it.
 
-    ``added`` are the files that the last change brought. ``id_floor``, where known, is at least
-    the highest id in all the others, which spares the next load from scanning them for it.
+    ``partitions`` gives each partition's writes as ``[first, last]`` spans, so a log stays one span however
+    often it is appended to. ``export`` is Parquet that the table started from and has not rewritten yet.
+    ``highest_id``, where known, spares the next load a scan.
     """
 
     schema: dict
-    files: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
-    id_floor: int | None = None
+    partitions: dict[str, list[list[int]]] = field(default_factory=dict)
+    export: str | None = None
+    highest_id: int | None = None
 
 
 @dataclass(frozen=True)
 class Change:
-    """Files written for a table but not yet visible. ``based_on`` is the version they were derived from."""
+    """A write that is not yet visible: ``added`` describes it as a table of its own.
+
+    It appends, unless it takes the place of the ``replaced`` partitions and of any export. ``based_on`` is
+    the version that its rows were derived from.
+    """
 
     table: str
-    schema: dict
-    added: list[str]
-    removed: frozenset[str] = frozenset()
+    added: Version
+    replaced: frozenset[str] | None = None
     based_on: Version | None = None
-    id_floor: int | None = None
 
-    @property
-    def files_afterwards(self) -> list[str]:
-        """The files that a derived change leaves its table with, for reading it ahead of the commit."""
-        return [name for name in self.based_on.files if name not in self.removed] + self.added
+    def applied_to(self, current: Version) -> Version:
+        partitions = {name: spans for name, spans in current.partitions.items() if name not in (self.replaced or ())}
+        for name, spans in self.added.partitions.items():
+            partitions[name] = _joined([*partitions.get(name, []), *spans])
+        export = self.added.export or (current.export if self.replaced is None else None)
+        return replace(self.added, partitions=partitions, export=export)
 
 
 class Store:
     """The tables under one root folder."""
 
-    small_table_bytes = 16 << 20
-
-    def __init__(self, spark: SparkSession, root: str, frozen: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self.is_local = self._folder.scheme == "file"
-        self._frozen = frozen
-        self._latest: dict | None = None
-        self._versions: dict[str, tuple[str, Version]] = {}
+        self._last_writes: dict[str, int] = {}
+        newest = self._folder.last_match("_commits/[0-9]*.json")
+        self._latest = self._folder.read_json(f"_commits/{newest}") if newest else dict(number=0, tables={}, progress={})
 
     def tables(self) -> list[str]:
-        return sorted(self._state()["tables"])
+        return sorted(self._marker()["tables"])
 
     def version(self, table: str) -> Version:
-        """The table's current schema and files."""
-        version_id = self._state()["tables"].get(table)
-        if version_id is None:
+        described = self._marker()["tables"].get(table)
+        if described is None:
             raise LookupError(f"There is no table {table} in {self.root}.")
-        known = self._versions.get(table)
-        if known is None or known[0] != version_id:
-            known = version_id, Version(**self._folder.read_json(f"{table}/_versions/{version_id}.json"))
-            self._versions[table] = known
-        return known[1]
-
-    def read(self, table: str, files: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
-        """The table as it is now, or some of its files. Later commits do not affect the result."""
-        version = self.version(table)
-        schema = StructType.fromJson(version.schema)
-        files = version.files if files is None else files
-        own = [self._path(table, name) for name in files if name.startswith(_WRITE_FOLDER)]
-        adopted = [name for name in files if not name.startswith(_WRITE_FOLDER)]
-        scans = []
-        if own:
-            scans.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*own))
-        if adopted:
-            scans.append(self.spark.read.schema(schema).parquet(*adopted))
-        if not scans:
-            return literal_rows(self.spark, [], schema.add(FILE_COLUMN, "string") if with_file else schema)
-        columns = [f"`{name}`" for name in schema.names] + [f"_metadata.file_path AS {FILE_COLUMN}"] * with_file
-        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
-
-    def files_at(self, table: str, uris: Iterable[str]) -> list[str]:
-        """The table's files behind the URIs that reading it ``with_file`` gave."""
-        found = set(map(_location, uris))
-        found |= {_within_table(location) for location in found}
-        return [name for name in self.version(table).files if name in found]
-
-    def is_small(self, table: str) -> bool:
-        """Whether rewriting the whole table costs less than searching it for the files to rewrite."""
-        files = self.version(table).files
-        sizes = (Folder(self.spark, self._path(table, name)).size() for name in files)
-        return len(files) <= _SMALL_TABLE_FILES and sum(sizes) <= self.small_table_bytes
-
-    def unreferenced_files(self, table: str) -> DataFrame:
-        """The table's own files that its current version does not use, with their size and age.
-
-        Readers that began earlier and jobs about to commit still need the recent ones.
-        """
-        written = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        names = literal_rows(self.spark, [(name,) for name in self.version(table).files], "name string")
-        location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        name = F.regexp_extract(location, f".*/({_WRITE_FOLDER}.*)", 1)
-        listed = written.load(f"{self.root}/{table}").select(name.alias("name"), "path", "length", "modificationTime")
-        return listed.join(names, "name", "left_anti").drop("name")
+        return Version(**described)
+
+    def progress(self, mark: str) -> int | None:
+        """The last value committed for a progress mark, such as a consumer's batch number."""
+        return self._marker()["progress"].get(mark)
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or the folders that may hold rows of ``partitions``. Later commits do not show."""
+        return self._read(table, self.version(table), partitions)
+
+    def read_after(self, change: Change) -> DataFrame:
+        """A table as it will be once ``change`` is committed."""
+        return self._read(change.table, change.applied_to(self.version(change.table)), None)
 
     def stage(self, table: Table | str, rows: DataFrame, clustered: bool = False) -> Change:
         """Write rows to append, in a declared table's shape and layout or, given a name, as they are.
 
-        Rows that are ``clustered`` by the table's partitions already are spared a shuffle.
+        Rows that are ``clustered`` well enough already are spared the shuffle that gathers each partition.
         """
-        name, partition_by = table, ()
-        if isinstance(table, Table):
-            name, partition_by, rows = table.name, table.partition_by, table.conform(rows)
-            if partition_by and not clustered:
-                # Rebalancing gathers a partition's rows into full files, yet splits one that is too large.
-                rows = rows.hint("rebalance", *map(F.col, (*partition_by, *table.sort_by)))
-            if table.sort_by:
-                rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
-        folder = f"{self.root}/{name}/{_WRITE_FOLDER}w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        added = sorted(_within_table(_location(uri)) for uri in written)
-        return Change(name, rows.schema.toNullable().jsonValue(), added)
+        table, rows = (table, table.conform(rows)) if isinstance(table, Table) else (Table(table, {}), rows)
+        laid_out = rows.withColumns({name: F.expr(value) for name, value in table.derived.items()})
+        if table.partition_by and not clustered:
+            laid_out = laid_out.hint("rebalance", *map(F.col, table.partition_by))
+        if table.sort_by:
+            laid_out = laid_out.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        number = self._next_write(table.name)
+        folder = f"{table.name}/write={number}"
+        laid_out.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
+        written = self._folder.partitions(folder, table.partition_by)
+        added = Version(rows.schema.toNullable().jsonValue(), {name: [[number, number]] for name in written})
+        return Change(table.name, added)
 
     def stage_replacement(self, table: Table | str, rows: DataFrame) -> Change:
         """Write rows that take the place of all that the table holds."""
         name = table.name if isinstance(table, Table) else table
         former = self.version(name) if name in self.tables() else None
-        return replace(self.stage(table, rows), removed=frozenset(former.files if former else ()), based_on=former)
+        replaced = frozenset(former.partitions if former else ())
+        return replace(self.stage(table, rows), replaced=replaced, based_on=former)
+
+    def stage_adoption(self, table: Table, path: str) -> Change:
+        """Start a table from Parquet that stays where it is and is never changed."""
+        return Change(table.name, replace(_empty(table), export=Folder(self.spark, path).location))
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents, creating it if need be, and read it back."""
@@ -174,90 +137,67 @@ class Store:
 
     def create(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that do not exist."""
-        with _COMMIT_LOCK:
+        with _LOCK:
             existing = self.tables()
-            self.commit(*(Change(table.name, _schema(table), []) for table in tables if table.name not in existing))
-
-    def stage_adoption(self, table: Table, path: str) -> Change:
-        """Append existing Parquet files where they lie. Only a partitioned folder has to be copied."""
-        rows = self.spark.read.schema(table.ddl).parquet(path)
-        files = sorted(map(_location, rows.inputFiles()))
-        if any(f"/{column}=" in name for name in files[:1] for column in table.columns):
-            return self.stage(table, rows)
-        return Change(table.name, _schema(table), files)
+            self.commit(*(Change(table.name, _empty(table)) for table in tables if table.name not in existing))
 
     def commit(self, *changes: Change, progress: dict[str, int] | None = None) -> None:
         """Make the changes visible all at once, together with any ``progress`` marks."""
-        if self._frozen is not None:
-            raise PermissionError("A pinned store cannot be changed.")
-        if len({change.table for change in changes}) < len(changes):
-            raise ValueError("A commit takes one change per table.")
         if not changes and not progress:
             return
-        with _COMMIT_LOCK:
-            while not self._try_commit(changes, progress or {}):
-                log.info("Another process committed to %s first; trying again.", self.root)
-
-    def progress(self, mark: str) -> int | None:
-        """The last value committed for a progress mark, such as a consumer's batch number."""
-        return self._state()["progress"].get(mark)
-
-    def pinned(self, label: str) -> Store:
-        """A read-only view of the store as it was when ``label`` was first asked for."""
-        name = f"_pins/{label}.json"
-        if not self._folder.exists(name):
-            self._folder.create_json(name, self._state())
-        return Store(self.spark, self.root, frozen=self._folder.read_json(name))
-
-    def _path(self, table: str, name: str) -> str:
-        return f"{self.root}/{table}/{name}" if name.startswith(_WRITE_FOLDER) else name
-
-    def _state(self) -> dict:
-        """The latest commit. The folder is listed once; after that only the next number is looked for."""
-        if self._frozen is not None:
-            return self._frozen
-        state = self._latest
-        if state is None:
-            name = self._folder.last_match("_commits/[0-9]*.json")
-            state = self._folder.read_json(f"_commits/{name}") if name else {"number": 0, "tables": {}, "progress": {}}
-        while self._folder.exists(_commit_file(state["number"] + 1)):
-            state = self._folder.read_json(_commit_file(state["number"] + 1))
-        self._latest = state
-        return state
-
-    def _try_commit(self, changes: Sequence[Change], progress: dict[str, int]) -> bool:
-        state = self._state()
-        tables, number = dict(state["tables"]), state["number"] + 1
-        for change in changes:
-            current = self.version(change.table) if change.table in tables else Version(change.schema)
-            if change.based_on not in (None, current):
-                raise ConcurrentChangeError(f"{change.table} was changed by another job.")
-            files = [name for name in current.files if name not in change.removed] + change.added
-            tables[change.table] = uuid.uuid4().hex
-            version = Version(change.schema, files, change.added, change.id_floor)
-            self._folder.create_json(f"{change.table}/_versions/{tables[change.table]}.json", asdict(version))
-        following = {"number": number, "tables": tables, "progress": state["progress"] | progress}
-        try:
-            self._folder.create_json(_commit_file(number), following)
-        except FileExistsError:
-            return False
-        self._latest = following
-        return True
-
-
-def _commit_file(number: int) -> str:
+        with _LOCK:
+            marker = self._marker()
+            tables, number = dict(marker["tables"]), marker["number"] + 1
+            for change in changes:
+                current = Version(**tables.get(change.table, {"schema": change.added.schema}))
+                if change.based_on not in (None, current):
+                    raise ConcurrentChangeError(f"{change.table} was changed by another job.")
+                tables[change.table] = asdict(change.applied_to(current))
+            following = dict(number=number, tables=tables, progress=marker["progress"] | (progress or {}))
+            self._folder.create_json(_marker_file(number), following)
+            self._latest = following
+
+    def _read(self, table: str, version: Version, partitions: Collection[str] | None) -> DataFrame:
+        schema, base = StructType.fromJson(version.schema), f"{self.root}/{table}"
+        folders = [
+            f"{base}/write={number}/{partition}"
+            for partition in (version.partitions if partitions is None else sorted(partitions))
+            for first, last in version.partitions.get(partition, [])
+            for number in range(first, last + 1)
+        ]
+        scans = [self.spark.read.schema(schema).option("basePath", base).parquet(*folders)] if folders else []
+        scans += [self.spark.read.schema(schema).parquet(version.export)] if version.export else []
+        columns = [f"`{name}`" for name in schema.names]
+        selected = [scan.selectExpr(*columns) for scan in scans]
+        return reduce(DataFrame.union, selected) if scans else literal_rows(self.spark, [], schema)
+
+    def _marker(self) -> dict:
+        """The latest marker. The folder was listed once; since then only the next number is looked for."""
+        with _LOCK:
+            while self._folder.exists(following := _marker_file(self._latest["number"] + 1)):
+                self._latest = self._folder.read_json(following)
+            return self._latest
+
+    def _next_write(self, table: str) -> int:
+        """A number that neither another thread nor a failed run has used."""
+        with _LOCK:
+            committed = self._marker()["tables"].get(table, {}).get("partitions", {}).values()
+            start = max([self._last_writes.get(table, 0), *(spans[-1][1] for spans in committed)]) + 1
+            number = next(free for free in count(start) if not self._folder.exists(f"{table}/write={free}"))
+            self._last_writes[table] = number
+            return number
+
+
+def _marker_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
 
-def _schema(table: Table) -> dict:
-    return StructType.fromDDL(table.ddl).jsonValue()
-
-
-def _location(uri: str) -> str:
-    """One spelling for the escaped file URIs that Spark reports, and one that it can read again."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def _empty(table: Table) -> Version:
+    return Version(StructType.fromDDL(table.ddl).jsonValue())
 
 
-def _within_table(location: str) -> str:
-    return location[location.rfind(f"/{_WRITE_FOLDER}") + 1 :]
+def _joined(spans: Iterable[list[int]]) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted(spans):
+        joined.append([joined.pop()[0] if joined and joined[-1][1] + 1 == first else first, last])
+    return joined

@@ -10,8 +10,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardmark.schemas import TOPIC_MESSAGES
-from yardmark.sources.files import Folder
+from yardmark.schemas import PROVIDER_RESPONSES, TOPIC_MESSAGES
+from yardmark.sources.files import Folder, scan_parquet_prefix
 from yardmark.vocabulary import GAME_EVENTS_TOPIC, INJURIES_TOPIC, PROJECTIONS_TOPIC, STATS_TOPIC, TRANSACTIONS_TOPIC
 
 # The topics on a broker. A topic's place here is part of its messages' ids, so add new ones at the end.
@@ -21,58 +21,63 @@ _OFFSET_BITS = 44
 _PARTITION_BITS = 14
 
 
-class Transport(Protocol):
-    """Carries unkeyed JSON messages from publishers to consumers."""
+class Source(Protocol):
+    """Something that consumers read. If it ``redelivers``, a message may come again, equal in every column."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each row's ``payload`` to its ``topic``."""
+    redelivers: bool
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
-        """A stream of the given topics, or of all, in which every message occurs once."""
+        """A stream of the given topics, or of everything."""
+
+
+class Transport(Source, Protocol):
+    """Carries unkeyed JSON messages from publishers to consumers."""
+
+    def publish(self, messages: DataFrame, publication: str | None = None) -> None:
+        """Send each row's ``payload`` to its ``topic``. A retry may repeat the name of its ``publication``."""
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as folders of Parquet files, for archives, backfills and sites without a broker.
-
-    A message that is delivered again within ``redelivery_horizon`` of being read is passed on once.
-    """
+    """Topics as folders of Parquet files, for archives, backfills and sites without a broker."""
 
     root: str
-    redelivery_horizon: str = "7 days"
+    redelivers = True
 
-    def publish(self, messages: DataFrame) -> None:
-        """Publish the messages so that consumers see all of them or none."""
-        for _ in self.publish_in_parts(messages, F.lit(0), 1):
-            pass
+    def publish(self, messages: DataFrame, publication: str | None = None) -> None:
+        """Publish the messages so that consumers see all of them or none, and a named publication once."""
+        if not (publication and Folder(messages.sparkSession, self.root).exists(f"published-{publication}-0")):
+            list(self.publish_in_parts(messages, F.lit(0), 1, publication))
 
-    def publish_in_parts(self, messages: DataFrame, part: Column, parts: int) -> Iterator[int]:
+    def publish_in_parts(self, messages: DataFrame, part: Column, parts: int, name: str | None = None) -> Iterator[int]:
         """Write all messages out of sight, then reveal one ``part``, numbered from 0, at each step."""
-        folder, publication = Folder(messages.sparkSession, self.root), uuid.uuid4().hex
         rows = TOPIC_MESSAGES.conform(messages).withColumns({"part": part, "destination": F.col("topic")})
-        rows.write.partitionBy("part", "destination").parquet(f"{folder.root}/_draft-{publication}")
-        for number in range(parts):
-            if folder.exists(f"_draft-{publication}/part={number}"):
-                folder.rename(f"_draft-{publication}/part={number}", f"published-{publication}-{number}")
-            yield number
+        return _revealed(rows, ["part", "destination"], self.root, parts, name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a batch."""
-        return spark.read.schema(TOPIC_MESSAGES.ddl).parquet(self.root, recursiveFileLookup=True)
+        return scan_parquet_prefix(spark, self.root, TOPIC_MESSAGES.ddl)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
         folders = "*" if topics is None else "{" + ",".join(topics) + "}"
-        messages = spark.readStream.schema(TOPIC_MESSAGES.ddl).parquet(
+        return spark.readStream.schema(TOPIC_MESSAGES.ddl).parquet(
             f"{self.root}/published-*/destination={folders}", recursiveFileLookup=True
         )
-        # The watermark runs on the time of reading, not on a time in the message. It therefore bounds
-        # the ids that are remembered without ever finding a message too late.
-        return (
-            messages.withColumn("read_at", F.current_timestamp())
-            .withWatermark("read_at", self.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .drop("read_at")
-        )
+
+
+@dataclass(frozen=True)
+class ResponseInbox:
+    """A folder into which fetchers move Parquet files of ``PROVIDER_RESPONSES``, at any depth."""
+
+    root: str
+    redelivers = False
+
+    def publish_in_parts(self, responses: DataFrame, part: Column, parts: int) -> Iterator[int]:
+        """Write all responses out of sight, then reveal one ``part``, numbered from 0, at each step."""
+        return _revealed(responses.withColumn("part", part), ["part"], self.root, parts, None)
+
+    def subscribe(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
+        return spark.readStream.schema(PROVIDER_RESPONSES.ddl).parquet(self.root, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -85,8 +90,9 @@ class KafkaTopics:
     bootstrap_servers: str
     starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
+    redelivers = False
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, publication: str | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._connection()).save()
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None) -> DataFrame:
@@ -115,3 +121,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _revealed(rows: DataFrame, partition_by: list[str], root: str, parts: int, name: str | None) -> Iterator[int]:
+    folder, attempt = Folder(rows.sparkSession, root), uuid.uuid4().hex
+    rows.write.partitionBy(*partition_by).parquet(f"{folder.root}/_draft-{attempt}")
+    for number in range(parts):
+        if folder.exists(f"_draft-{attempt}/part={number}"):
+            folder.rename(f"_draft-{attempt}/part={number}", f"published-{name or attempt}-{number}")
+        yield number

@@ -58,6 +58,7 @@ CONSUMERS = {
     for consumer in (
         *CORE_CONSUMERS,
         upserts.PROJECTIONS_CONSUMER,
+        upserts.WEEKLY_STATS_CONSUMER,
         logs.DEAD_LETTERS_CONSUMER,
         logs.FIRST_COPIES_CONSUMER,
         logs.TRAFFIC_CONSUMER,

@@ -53,6 +53,8 @@ INCIDENTS = Table(
         "follow_up": "struct<sent_at:timestamp_ntz, message_id:bigint, game_status:string>",
     },
     natural_key=("message_id",),
+    partition_by=("week",),
+    derived={"week": "trunc(date(injured_at), 'WEEK')"},
     sort_by=("injured_at",),
 )
 

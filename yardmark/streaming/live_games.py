@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmark.feeds.games import reported_score
 from yardmark.feeds.messages import payload_digest
 from yardmark.feeds.player_ids import resolve_player_ids
 from yardmark.functions import documents
@@ -22,6 +21,13 @@ from yardmark.vocabulary import GAME_EVENTS_TOPIC
 # A game's feed counts as broken off after a longer silence than this.
 SESSION_GAP_MINUTES = 15
 
+# A live game's id starts with its season and week, so a batch touches only the weeks being played.
+BY_GAME_WEEK = {
+    "partition_by": ("game_week",),
+    "derived": {"game_week": "try_cast(replace(left(game_id, 7), 'w') AS INT)"},
+    "sort_by": ("game_id",),
+}
+
 SCOREBOARD = Table(
     "live_scoreboard",
     {
@@ -32,28 +38,28 @@ SCOREBOARD = Table(
         "last_event_at": "timestamp_ntz",
     },
     natural_key=("game_id",),
-    sort_by=("game_id",),
+    **BY_GAME_WEEK,
 )
 
 COUNTED_PLAYS = Table(
     "live_plays",
     {"digest": "binary", "game_id": "string", "source_id": "string", "fantasy_points": "double"},
     natural_key=("game_id", "digest"),
-    sort_by=("game_id",),
+    **BY_GAME_WEEK,
 )
 
 LIVE_POINTS = Table(
     "live_player_points",
     {"game_id": "string", "source_id": "string", "play_count": "bigint", "fantasy_points": "double"},
     natural_key=("game_id", "source_id"),
-    sort_by=("game_id",),
+    **BY_GAME_WEEK,
 )
 
 FEED_SESSIONS = Table(
     "game_feed_sessions",
     {"game_id": "string", "first_event_at": "timestamp_ntz", "last_event_at": "timestamp_ntz", "event_count": "bigint"},
     natural_key=("game_id",),
-    sort_by=("game_id",),
+    **BY_GAME_WEEK,
 )
 
 
@@ -82,10 +88,16 @@ def _timed_events(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(present("game_id", "sent_at"))
 
 
+def _reported_score() -> Column:
+    """A game event's score, led by its time and id so that the greatest is the latest; null if incomplete."""
+    home, away = documents.members("data", {"home_score": "int", "away_score": "int"})
+    return F.when(F.isnotnull(home) & F.isnotnull(away), F.struct("sent_at", "message_id", home, away))
+
+
 def _update_scoreboard(store: Store, envelopes: DataFrame) -> list[Change]:
     events = _timed_events(envelopes).select(
         "game_id",
-        reported_score().alias("score"),
+        _reported_score().alias("score"),
         F.expr("event_type <=> 'final' AS is_final"),
         F.lit(1).alias("event_count"),
         F.col("sent_at").alias("last_event_at"),

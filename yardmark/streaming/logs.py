@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from yardmark.feeds import messages as feed
 from yardmark.feeds.injuries import dead_letter_messages
 from yardmark.schemas import PLAYERS, Table
+from yardmark.session import concurrently
 from yardmark.sources.keyed_writes import not_yet_stored, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
@@ -70,14 +72,15 @@ DEAD_LETTERS = Table(
 
 CLEAN_MESSAGES = Table(
     "clean_messages",
-    {
-        "message_id": "bigint",
-        "topic": "string",
-        "received_at": "timestamp_ntz",
-        "payload": "string",
-        "digest": "binary",
-    },
-    natural_key=("topic", "digest"),
+    {"message_id": "bigint", "topic": "string", "received_at": "timestamp_ntz", "payload": "string"},
+)
+
+# Copies state the same time of sending, so a batch searches only the days that its own payloads state.
+PAYLOAD_DIGESTS = Table(
+    "payload_digests",
+    {"topic": "string", "digest": "binary", "stated_day": "date"},
+    natural_key=("topic", "digest", "stated_day"),
+    partition_by=("stated_day",),
 )
 
 TOPIC_TRAFFIC = Table(
@@ -91,7 +94,8 @@ TOPIC_TRAFFIC = Table(
         "max_delay_seconds": "double",
     },
     natural_key=("topic", "source", "window_start"),
-    sort_by=("window_start",),
+    partition_by=("week",),
+    derived={"week": "trunc(date(window_start), 'WEEK')"},
 )
 
 
@@ -107,7 +111,8 @@ def _keep_dead_letters(store: Store, envelopes: DataFrame) -> list[Change]:
 
 
 def _pass_first_copies(store: Store, messages: DataFrame) -> list[Change]:
-    return [store.stage(CLEAN_MESSAGES, not_yet_stored(store, CLEAN_MESSAGES, feed.first_copies(messages)))]
+    fresh = not_yet_stored(store, PAYLOAD_DIGESTS, feed.first_copies(messages))
+    return concurrently(store.spark, (partial(store.stage, log, fresh) for log in (CLEAN_MESSAGES, PAYLOAD_DIGESTS)))
 
 
 def _count_traffic(store: Store, envelopes: DataFrame) -> list[Change]:
@@ -134,5 +139,5 @@ STAT_MESSAGES_CONSUMER = _typed_log("stat_messages", STATS_TOPIC, STAT_SUMMARIES
 GAME_EVENTS_CONSUMER = _typed_log("game_events", GAME_EVENTS_TOPIC, GAME_EVENTS, feed.game_event_log)
 TRANSACTIONS_CONSUMER = _typed_log("league_transactions", TRANSACTIONS_TOPIC, TRANSACTIONS, feed.transaction_log)
 DEAD_LETTERS_CONSUMER = Consumer("dead_letters", None, (DEAD_LETTERS,), _keep_dead_letters)
-FIRST_COPIES_CONSUMER = Consumer("first_copies", None, (CLEAN_MESSAGES,), _pass_first_copies, raw=True)
+FIRST_COPIES_CONSUMER = Consumer("first_copies", None, (CLEAN_MESSAGES, PAYLOAD_DIGESTS), _pass_first_copies, raw=True)
 TRAFFIC_CONSUMER = Consumer("topic_traffic", None, (TOPIC_TRAFFIC,), _count_traffic)

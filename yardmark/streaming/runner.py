@@ -7,6 +7,7 @@ table, a message counts however late it is, and no watermark on event time is ne
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from collections.abc import Callable, Sequence
@@ -20,20 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from yardmark.feeds.messages import decode_envelopes
 from yardmark.functions.documents import allow_repeated_keys
 from yardmark.schemas import Table
-from yardmark.session import settings
+from yardmark.session import concurrently, settings
+from yardmark.sources.keyed_writes import not_yet_stored
 from yardmark.sources.store import Change, Store
-from yardmark.sources.topics import FolderTopics, Transport
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# A task of a replayed batch is not worth starting for fewer messages than this.
-_MESSAGES_PER_TASK = 5000
-
-# An archive with more than this many rows per message id is thinned out before it is replayed.
-_MANY_COPIES = 1.15
-
-# A stateful stream fixes these for itself. The batch jobs inside it take the session's own instead.
-_BATCH_SETTINGS = (_PARTITIONS, "spark.sql.adaptive.enabled")
+from yardmark.sources.topics import FolderTopics, ResponseInbox, Source
 
 # On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands.
 _LOCAL_CHECKPOINTS = {
@@ -51,7 +42,7 @@ class Consumer:
     """Turns batches of messages from ``topics``, or from all if None, into changes to its ``tables``.
 
     ``handle`` gets the messages with their envelopes decoded, unless it wants them ``raw``. Every
-    reading of a batch deduplicates and decodes it anew, so it checkpoints what it needs twice.
+    reading of a batch decodes it anew, so it checkpoints what it needs twice.
     """
 
     name: str
@@ -61,19 +52,28 @@ class Consumer:
     raw: bool = False
 
 
-def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch, unless it has been committed before."""
+def seen_messages(consumer: Consumer) -> Table:
+    """The ids that a consumer has applied. A redelivery keeps its arrival time, so only that day is searched."""
+    return Table(
+        f"{consumer.name}_seen",
+        {"message_id": "bigint", "received_at": "timestamp_ntz"},
+        natural_key=("message_id", "received_at"),
+        partition_by=("arrival_day",),
+        derived={"arrival_day": "date(received_at)"},
+    )
+
+
+def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id: int, once_per_id: bool = True) -> None:
+    """Apply one micro-batch, unless it has been committed before, and without messages that were."""
     applied = store.progress(consumer.name)
-    changes: Sequence[Change] = ()
-    if applied is None or batch_id > applied:
-        with _STARTING:
-            own = {key: store.spark.conf.get(key) for key in _BATCH_SETTINGS}
-        with settings(messages.sparkSession, own):
-            changes = consumer.handle(store, messages if consumer.raw else decode_envelopes(messages))
-        store.commit(*changes, progress={consumer.name: batch_id})
-    if not any(change.added for change in changes):
-        # Reading a batch is what saves the ids seen in it, and a plan that wrote nothing may not have.
-        messages.write.format("noop").mode("append").save()
+    if applied is not None and batch_id <= applied:
+        return
+    steps = [lambda: consumer.handle(store, messages if consumer.raw else decode_envelopes(messages))]
+    if once_per_id:
+        messages = not_yet_stored(store, seen_messages(consumer), messages.distinct())
+        steps.append(lambda: [store.stage(seen_messages(consumer), messages)])
+    changes = [change for staged in concurrently(store.spark, steps) for change in staged]
+    store.commit(*changes, progress={consumer.name: batch_id})
 
 
 class ConsumerGroup:
@@ -81,35 +81,22 @@ class ConsumerGroup:
 
     With an ``interval`` such as "30 seconds" they keep polling; without, they end once they have
     applied what was waiting. Checkpoints lie in the store, beside the tables that they belong to.
-    ``partitions`` fixes, on a consumer's first start, how many tasks remember the ids it has seen.
     """
 
-    def __init__(
-        self,
-        consumers: Sequence[Consumer],
-        transport: Transport,
-        store: Store,
-        interval: str | None = None,
-        partitions: int | None = None,
-    ):
+    def __init__(self, consumers: Sequence[Consumer], source: Source, store: Store, interval: str | None = None):
         self._consumers = consumers
-        self._transport = transport
+        self._source = source
         self._store = store
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # Remembered ids expire with the next batch of messages; batches just for that are not worth it.
-        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if store.is_local:
-            self._settings |= _LOCAL_CHECKPOINTS
-        if partitions:
-            self._settings[_PARTITIONS] = str(partitions)
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> ConsumerGroup:
         # Batches belong to a copy of the session, yet are also planned in joins with the store's tables.
         allow_repeated_keys(self._store.spark)
-        self._store.create(*{table.name: table for consumer in self._consumers for table in consumer.tables}.values())
+        seen = map(seen_messages, self._consumers) if self._source.redelivers else ()
+        self._store.create(*seen, *(table for consumer in self._consumers for table in consumer.tables))
         try:
-            with _STARTING, settings(self._store.spark, self._settings):
+            with _STARTING, settings(self._store.spark, _LOCAL_CHECKPOINTS if self._store.is_local else {}):
                 for consumer in self._consumers:
                     self.queries.append(self._start(consumer))
         except BaseException:
@@ -137,36 +124,38 @@ class ConsumerGroup:
 
     def _start(self, consumer: Consumer) -> StreamingQuery:
         return (
-            self._transport.subscribe(self._store.spark, consumer.topics)
-            .writeStream.foreachBatch(partial(apply_batch, consumer, self._store))
+            self._source.subscribe(self._store.spark, consumer.topics)
+            .writeStream.foreachBatch(partial(apply_batch, consumer, self._store, once_per_id=self._source.redelivers))
             .option("checkpointLocation", f"{self._store.root}/_streams/{consumer.name}")
             .trigger(**self._trigger)
             .start()
         )
 
 
-def drain(consumers: Sequence[Consumer], transport: Transport, store: Store, partitions: int | None = None) -> None:
+def drain(consumers: Sequence[Consumer], source: Source, store: Store) -> None:
     """Resume the consumers where they stopped, apply all waiting messages and stop again."""
-    with ConsumerGroup(consumers, transport, store, partitions=partitions) as group:
+    with ConsumerGroup(consumers, source, store) as group:
         group.wait()
 
 
 def replay(
-    messages: DataFrame, consumers: Sequence[Consumer], topics: FolderTopics, store: Store, batches: int = 3
+    archive: DataFrame,
+    consumers: Sequence[Consumer],
+    folder: FolderTopics | ResponseInbox,
+    store: Store,
+    arrival: str = "received_at",
+    min_batches: int = 3,
+    batch_rows: int = 100_000_000,
 ) -> None:
-    """Backfill from archived messages, in arrival order and in ``batches`` spans of about equal size.
+    """Backfill from an archive in the order of ``arrival``, in even spans of about ``batch_rows`` rows at most.
 
     Each span is published and drained before the next, since a folder keeps no order among files.
     """
     if all(consumer.topics for consumer in consumers):
-        messages = messages.where(F.col("topic").isin([topic for consumer in consumers for topic in consumer.topics]))
+        archive = archive.where(F.col("topic").isin([topic for consumer in consumers for topic in consumer.topics]))
+    batches = max(min_batches, math.ceil(archive.count() / batch_rows))
     shares = [(index + 1) / batches for index in range(batches)]
-    ends = F.percentile_approx("received_at", shares, 100 * batches).cast("array<string>")
-    count, ids, cuts = messages.agg(F.count("*"), F.approx_count_distinct("message_id"), ends).first()
-    if count > _MANY_COPIES * ids:
-        # A stream sends all copies of a message to one task, whereas a batch folds them before it shuffles.
-        messages = messages.distinct()
-    span = F.expr(" + ".join(["0", *(f"int(received_at > TIMESTAMP_NTZ '{cut}')" for cut in (cuts or [])[:-1])]))
-    partitions = min(count // batches // _MESSAGES_PER_TASK + 1, int(store.spark.conf.get(_PARTITIONS)))
-    for _ in topics.publish_in_parts(messages, span, batches):
-        drain(consumers, topics, store, partitions)
+    cuts = archive.agg(F.percentile_approx(arrival, shares, 100 * batches).cast("array<string>")).first()[0] or []
+    ends = F.lit(cuts[:-1]).cast("array<timestamp_ntz>")
+    for _ in folder.publish_in_parts(archive, F.size(F.filter(ends, lambda end: end < F.col(arrival))), batches):
+        drain(consumers, folder, store)

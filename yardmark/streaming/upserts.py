@@ -1,33 +1,82 @@
-"""Consumers that upsert into warehouse tables. Rows are stamped with their messages' arrival times."""
+"""Consumers that upsert into warehouse tables.
+
+Rows are stamped with their messages' arrival times, and a message that is older than a stored row does not
+change it. So a lagging partition or a backfill never undoes what a later message said.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.injuries import known_player_reports
+from yardmark.feeds.injuries import explode_injuries, known_player_reports
 from yardmark.feeds.messages import ARRIVAL_ORDER
+from yardmark.feeds.player_ids import players_named_in
 from yardmark.feeds.projections import projection_updates
-from yardmark.schemas import INJURIES, PLAYERS, PROJECTIONS
+from yardmark.feeds.stats import scored_stat_rows, weekly_stat_lines
+from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS, Table
+from yardmark.session import checkpoint, concurrently
 from yardmark.sources.keyed_writes import stage_upsert
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
-from yardmark.vocabulary import INJURIES_TOPIC, PROJECTIONS_TOPIC
+from yardmark.vocabulary import INJURIES_TOPIC, PROJECTIONS_TOPIC, STATS_TOPIC
+
+UNRESOLVED_LINES = Table(
+    "unresolved_stat_lines",
+    {
+        "message_id": "bigint",
+        "received_at": "timestamp_ntz",
+        "place": "int",
+        "season": "int",
+        "week": "int",
+        "line": "string",
+        "reason": "string",
+    },
+)
+
+_LINE_ORDER = (*ARRIVAL_ORDER, "place")
+
+
+def injuries_consumer(keep_newer: bool = True) -> Consumer:
+    """Keeps one report per known player and day: the first describes the injury, the last sets the statuses.
 
+    Turn ``keep_newer`` off to replay polls over imported rows, whose stamps say nothing of their statuses' age.
+    """
+    return Consumer("injuries", (INJURIES_TOPIC,), (INJURIES,), partial(_upsert_injuries, keep_newer=keep_newer))
 
-def _upsert_injuries(store: Store, envelopes: DataFrame) -> list[Change]:
-    """Keep one report per known player and day: the first describes the injury, the last sets the statuses."""
-    reports = known_player_reports(envelopes, store.read(PLAYERS.name)).where("rejection IS NULL")
+
+def _upsert_injuries(store: Store, envelopes: DataFrame, keep_newer: bool) -> list[Change]:
+    players = players_named_in(explode_injuries(envelopes), store.read(PLAYERS.name))
+    reports = known_player_reports(envelopes, players).where("rejection IS NULL")
     statuses = ["practice_status", "game_status"]
-    return [stage_upsert(store, INJURIES, reports, ARRIVAL_ORDER, statuses, F.col("received_at")).change]
+    return [stage_upsert(store, INJURIES, reports, ARRIVAL_ORDER, statuses, F.col("received_at"), keep_newer).change]
 
 
 def _upsert_projections(store: Store, envelopes: DataFrame) -> list[Change]:
     """Keep each source's current projection: the first update sets the value, the last the points."""
     updates = projection_updates(envelopes, store.read(PLAYERS.name))
-    order = [*ARRIVAL_ORDER, "place"]
-    return [stage_upsert(store, PROJECTIONS, updates, order, ["projected_points"], F.col("received_at")).change]
+    return [_upsert_lines(store, PROJECTIONS, updates, ["projected_points"])]
+
+
+def _upsert_weekly_stats(store: Store, envelopes: DataFrame) -> list[Change]:
+    """Keep each player's last value per game and stat, and set aside the lines without a player or a game."""
+    lines = checkpoint(weekly_stat_lines(envelopes, *(store.read(table.name) for table in (PLAYERS, TEAMS, GAMES))))
+    unresolved = lines.where("reason IS NOT NULL").withColumn("line", F.to_json("line"))
+    steps = [
+        partial(_upsert_lines, store, PLAYER_STATS, scored_stat_rows(lines), ["value", "fantasy_points"]),
+        partial(store.stage, UNRESOLVED_LINES, unresolved),
+    ]
+    return concurrently(store.spark, steps)
+
+
+def _upsert_lines(store: Store, table: Table, rows: DataFrame, updates: list[str]) -> Change:
+    return stage_upsert(store, table, rows, _LINE_ORDER, updates, F.col("received_at"), keep_newer=True).change
 
 
-INJURIES_CONSUMER = Consumer("injuries", (INJURIES_TOPIC,), (INJURIES,), _upsert_injuries)
+INJURIES_CONSUMER = injuries_consumer()
 PROJECTIONS_CONSUMER = Consumer("projections", (PROJECTIONS_TOPIC,), (PROJECTIONS,), _upsert_projections)
+WEEKLY_STATS_CONSUMER = Consumer(
+    "weekly_stats", (STATS_TOPIC,), (TEAMS, GAMES, PLAYER_STATS, UNRESOLVED_LINES), _upsert_weekly_stats
+)
