@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import NOW, assert_same_rows, executed_plan, frame, tuples
 from yardmark.functions.values import time_literal
 from yardmark.schemas import AUDIT_COLUMNS, Table
-from yardmark.session import settings, shared_folder, work_folder
-from yardmark.sources.files import scan_parquet_prefix
+from yardmark.session import materialize, settings, shared_folder, work_folder
+from yardmark.sources.files import Folder, scan_parquet_prefix
 from yardmark.sources.keyed_writes import stage_fold, stage_key_replacement, stage_upsert
 from yardmark.sources.store import ConcurrentChangeError, Store
 
@@ -168,3 +168,12 @@ def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_step_removes_the_step_that_it_supersedes_but_never_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = materialize(given, superseding=given)
+    second = materialize(first, superseding=first)
+    assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in (given, first, second)] == [True, False, True]
+    assert second.count() == 3

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("one", "other").where("one <> other")
     links = materialize(pairs.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), superseding=links)
     return links.toDF("node", "component")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +42,9 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The folders that ``materialize`` made in this process, which are the only ones it ever removes.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -81,16 +85,22 @@ def checkpoint_with_summary(rows: DataFrame, *aggregates: str) -> tuple[DataFram
     return saved, [values[f"_{place}"] for place in range(len(aggregates))]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
     Loops use this instead of ``checkpoint``, which inherits the size estimate of the plan it cuts:
     after a few self-joins that estimate is useless, whereas a written table has its true size.
+    If ``superseding`` is an earlier result of this function, its files are then removed; any other is left alone.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    saved = spark.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[saved] = folder
+    if superseding is not None and superseding in _STEP_FOLDERS:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_STEP_FOLDERS.pop(superseding))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return saved
 
 
 @contextmanager
