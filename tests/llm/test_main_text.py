@@ -31,6 +31,9 @@ LAYOUTS = {
     "<div class=e>{comments}</div></div><p>{notice}</p>",
     "table": "<table><tr><td colspan=3>{site}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}"
     "<tr><td>{notice}</table>",
+    "split": "<div>{menu}</div><div><h1>{title}</h1>{lead}</div><div class=k>{advert}</div><div>{rest}</div>"
+    "<div>{comments}</div>",
+    "lead": "<div class=a><h1>{title}</h1><p class=b>{lead_text}<div class=c>{rest}</div></div><div class=d><p>{teaser}",
     "flat": "{menu}<h1>{title}</h1>{body}<div>{comments}</div><p>{notice}</p>",
 }
 
@@ -49,6 +52,9 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
         site="The Daily Yard",
         title=title,
         body=f"<p>{blocks[0]}" + "".join(generator.choice(kinds).format(block) for block in blocks[1:]),
+        lead=f"<p>{blocks[0]}",
+        lead_text=blocks[0],
+        rest="".join(f"<p>{block}" for block in blocks[1:]),
         menu="<ul>" + "".join(f"<li><a href=/{n}>{text(1, 4)}</a>" for n in range(6)) + "</ul>",
         comments="".join(comments),
         teaser=text(10, 30),

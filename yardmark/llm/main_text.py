@@ -45,6 +45,8 @@ _MERGE_WAYS = 32
 _EMPHASIS = 5
 # The search for the article goes deeper only into an element with this many times the text that stands beside it.
 _DOMINANCE = 4
+# A paragraph that has a class and no more text than this may be a date or a byline.
+_BYLINE_CHARS = 80
 # Within an article these may say the same on every page, as the headings of recipes do.
 _CAPTION_TAGS = (HEADINGS - {"h1"}) | {"th", "td", "dt", "caption"}
 
@@ -109,28 +111,35 @@ def article_text(html: str, wrapper: Term | None = None) -> str:
 
 
 class _Reading:
-    """A page aligned with a wrapper: for each of its terms, the wrapper's term, and the text to be expected there."""
+    """A page aligned with a wrapper.
+
+    Each of its terms has a *known* term of the wrapper, a *weight*, which is the changing text outside links
+    that the host's pages have there on average, and a *pull*, which is that weight with emphasis.
+    """
 
     def __init__(self, page: Term, wrapper: Term):
         self._known: dict[Term, Term] = {}
         self._weight: dict[Term, float] = {}
+        self._pull: dict[Term, float] = {}
         self._match(page, wrapper)
 
     def region(self, element: Term) -> list[Term]:
-        """The innermost element that dominates the text of ``element``, after any title passed on the way."""
-        containers = [item for item in element.items if item.tag in LAYOUT_TAGS]
-        beside = sum(self._weight[item] for item in element.items if item.tag not in LAYOUT_TAGS)
-        best = max(containers, key=self._weight.get, default=None)
-        is_article = element.tag == "article" or {"h1", "p"} <= {it.label for it in element.items if self._weight[it]}
-        if best is None or is_article or self._weight[best] <= _DOMINANCE * beside:
+        """The innermost elements that dominate the text of ``element``, after any title passed on the way."""
+        items = [item for item in element.items if self._weight[item]]
+        containers = [item for item in items if item.tag in LAYOUT_TAGS]
+        beside = sum(self._weight[item] for item in items if item.tag not in LAYOUT_TAGS)
+        best = max(containers, key=self._pull.get, default=None)
+        is_titled = any(item.tag == "h1" for item in items)
+        has_prose = any(item.tag == "p" and (item.label == "p" or self._weight[item] > _BYLINE_CHARS) for item in items)
+        if not best or element.tag == "article" or (is_titled and has_prose) or self._pull[best] <= _DOMINANCE * beside:
             return [element]
-        inner = self.region(best)
+        parts = [item for item in containers if item is best or self._continues(item, best, is_titled)]
+        inner = [found for part in parts for found in self.region(part)]
         if best.repeated and inner == [best]:
             return [element]
-        passed = [item for item in element.items[: element.items.index(best)] if self._weight[item]]
-        titles = [term for item in passed for term in item.walk() if term.tag == "h1" and self._weight[term]]
+        passed = [term for item in items[: items.index(parts[0])] for term in self._weighty(item)]
         has_title = any(term.tag == "h1" for part in inner for term in part.walk())
-        return inner if has_title else titles[-1:] + inner
+        return inner if has_title else [term for term in passed if term.tag == "h1"][-1:] + inner
 
     def blocks(self, element: Term) -> Iterator[tuple[int, str]]:
         """The blocks within an element of the article, less furniture, template text, link lists and comments."""
@@ -153,18 +162,27 @@ class _Reading:
         self._known[term] = known
         if term.tag == SLOT:
             expected = (known.chars - known.link_chars) / known.pages
-            self._weight[term] = expected if self._changing_blocks(term) else 0
+            self._weight[term] = self._pull[term] = expected if self._changing_blocks(term) else 0
             return
         for item, match in align(term.items, known.items):
             if item:
                 elsewhere = (other for other in known.items if other.label == item.label and not item.is_anonymous)
                 self._match(item, match or next(elsewhere, item))
-        weight = 0 if term.furniture else sum(self._weight[item] for item in term.items)
-        if self._is_record(term):
-            weight /= _EMPHASIS
-        elif term.tag in ("article", "main") or any(item.tag == "h1" and self._weight[item] for item in term.items):
-            weight *= _EMPHASIS
-        self._weight[term] = weight
+        counted = [] if term.furniture else term.items
+        is_claimed = term.tag in ("article", "main") or any(it.tag == "h1" and self._weight[it] for it in counted)
+        emphasis = 1 / _EMPHASIS if self._is_record(term) else _EMPHASIS if is_claimed else 1
+        self._weight[term] = sum(map(self._weight.get, counted))
+        self._pull[term] = sum(map(self._pull.get, counted)) * emphasis
+
+    def _weighty(self, term: Term) -> list[Term]:
+        """``term`` and those within it that hold changing text outside of furniture."""
+        return [term, *(found for item in term.items if self._weight[item] for found in self._weighty(item))]
+
+    def _continues(self, item: Term, best: Term, under_title: bool) -> bool:
+        """Whether a sibling of the article's main element is a further part of it, as after an advert."""
+        is_related = under_title or item.label == best.label
+        is_prose = any(inner.tag == "p" for inner in item.items) and not any(map(self._is_record, item.walk()))
+        return is_related and is_prose and _DOMINANCE * self._weight[item] >= self._weight[best]
 
     def _changing_blocks(self, slot: Term) -> list[tuple[int, str]]:
         known = self._known[slot]
@@ -175,11 +193,15 @@ class _Reading:
     def _is_record(self, term: Term) -> bool:
         """Whether the element is one of a list of like ones with several fields, as comments and teasers are."""
         known = self._known[term]
-        return known.repeated and term.tag in ("div", "li", "article") and len(known.items) > 1
+        if not (known.repeated and term.tag in ("div", "li", "article")):
+            return False
+        parts = [item for item in known.items if not item.furniture]
+        is_section = any(item.tag in ("h1", "h2", "h3") and not item.is_links for item in parts)
+        return len(parts) > 1 and not is_section and not any(item.joined for item in parts)
 
     def _is_appendix(self, item: Term, element: Term) -> bool:
         """Whether ``item`` is a list of records that follows the last paragraph of ``element``."""
-        if item.tag not in ("div", "section") or not any(map(self._is_record, item.walk()[1:])):
+        if item.tag not in ("div", "section") or not any(map(self._is_record, item.walk())):
             return False
         slots = [slot for other in element.items if other.tag == "p" for slot in other.items]
         paragraphs = [number for slot in slots for number, _ in self._changing_blocks(slot)]
