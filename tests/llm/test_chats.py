@@ -17,18 +17,19 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     chats = defaultdict(list)
     for conv_id, _, role, text in sorted(set(rows)):
         chats[conv_id].append(f"<|im_start|>{role}\n{text}<|im_end|>\n")
-    return [
-        (conv_id, "".join(turns))
-        for conv_id, turns in chats.items()
-        if not any(theirs[: len(turns)] == turns and (theirs != turns or other < conv_id) for other, theirs in chats.items())
-    ]
+
+    def absorbs(one: int, other: int) -> bool:
+        return chats[one][: len(chats[other])] == chats[other] and (chats[one] != chats[other] or one < other)
+
+    return [(own, "".join(turns)) for own, turns in chats.items() if not any(absorbs(one, own) for one in chats)]
 
 
 def test_snapshots_and_copies_collapse_as_by_brute_force_in_parts_of_any_size(spark):
     generator, rows = random.Random(4), []
     for conv_id in range(200):
         numbers = sorted(generator.sample(range(-5, 30), generator.randint(1, 7)))
-        rows += [(conv_id, turn, ["user", "assistant"][n % 2], generator.choice("aab")) for n, turn in enumerate(numbers)]
+        roles = ["user", "assistant"] * 4
+        rows += [(conv_id, turn, role, generator.choice("aab")) for turn, role in zip(numbers, roles)]
     rows += rows[:40]
     expected, joined = brute_force(rows), defaultdict(str)
     assert 10 < len(expected) < 100
@@ -44,8 +45,14 @@ def test_the_samples_equal_brute_force(spark, data_root):
     assert_same_rows(found.select("conv_id", "text"), brute_force(rows))
 
 
+def test_a_conversation_whose_turns_all_tie_is_split_into_parts(spark):
+    parts = format_chats(frame(spark, LOGS, [(1, None, "user", str(n)) for n in range(1000)]), part_turns=300)
+    assert tuples(parts.orderBy("part"), "part", "n_turns") == [(0, 300), (1, 300), (2, 300), (3, 100)]
+
+
 def test_spans_cover_the_replies(spark):
-    turns = [("system", "Be brief 🙂"), ("user", "Hi"), ("assistant", "Hé!"), ("user", "More"), ("assistant", "x" * 50_000)]
+    turns = [("system", "Be brief 🙂"), ("user", "Hi"), ("assistant", "Hé!")]
+    turns += [("user", "More"), ("assistant", "x" * 50_000)]
     logs = frame(spark, LOGS, [(conv_id, n, *turn) for conv_id in (7, 8) for n, turn in enumerate(turns)])
     (chat,) = format_chats(logs, ChatTemplate("[", "] ", "</s>")).collect()
     assert (chat.conv_id, chat.n_turns, chat.n_copies, chat.has_markers) == (7, 5, 2, False)

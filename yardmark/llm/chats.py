@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.llm.documents import text_or_empty
-from yardmark.operators.joins import lookup, without_keys_of
+from yardmark.operators.joins import lookup, measured, without_keys_of
 from yardmark.session import materialize
 
 _TURN_KEY = ["conv_id", "turn", "digest"]
@@ -46,18 +46,26 @@ def format_chats(logs: DataFrame, template: ChatTemplate = ChatTemplate(), part_
     turns = logs.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text")
     ).withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
-    prefixes = materialize(_turn_prefixes(turns, part_turns))
-    staying = lookup(prefixes.select(*_TURN_KEY, "position"), _maximal(prefixes), "conv_id", nulls_match=True)
-    return _render(lookup(turns.distinct(), staying, _TURN_KEY, nulls_match=True), template, part_turns)
+    prefixes = materialize(_turn_prefixes(turns))
+    part = F.expr(f"(position - 1) div {part_turns}").alias("part")
+    staying = lookup(prefixes.select("conv_id", part).distinct(), _maximal(prefixes), "conv_id", nulls_match=True)
 
+    # Few turns lie beyond a first part, so the texts are usually shuffled just once, to be gathered.
+    later_parts = measured(prefixes.select(*_TURN_KEY, part).where("part > 0"))
+    key = F.struct("conv_id", F.coalesce("part", F.lit(0)).alias("part")).alias("key")
+    in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("last"), "turn", "digest", "role", "text")))
+    gathered = lookup(turns, later_parts, _TURN_KEY, "left", nulls_match=True).groupBy(key).agg(in_order.alias("turns"))
+    return _rendered(gathered.join(staying.select(key, "n_copies").hint("shuffle_hash"), "key"), template)
 
-def _turn_prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
+
+def _turn_prefixes(turns: DataFrame) -> DataFrame:
     """Per turn: its ``position`` from 1, and the hashes of the turns ``before`` it and ``through`` it.
 
-    A prefix hashes to the sum of 96-bit hashes of its positioned turns. Sums can be taken in blocks,
-    which lets a very long conversation spread over many tasks.
+    A prefix hashes to the sum of 96-bit hashes of its positioned turns. Sums can be taken in blocks, here
+    even ranges of all turns, so a very long conversation spreads over many tasks however it is numbered.
     """
-    keys = turns.select(*_TURN_KEY).distinct().withColumn("block", F.floor(F.col("turn") / block_turns))
+    ranged = turns.select(*_TURN_KEY).distinct().repartitionByRange("conv_id", F.asc_nulls_last("turn"), "digest")
+    keys = materialize(ranged.withColumn("block", F.spark_partition_id()))
     placed = materialize(_with_running_sum(keys, F.lit(1), "position"))
     term = F.xxhash64("position", "digest").cast("decimal(19,0)") * (1 << 32) + F.hash("position", "digest")
     hashed = _with_running_sum(placed, term, "through")
@@ -67,8 +75,8 @@ def _turn_prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
 def _with_running_sum(turns: DataFrame, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` up to each turn: that of the earlier blocks, plus that within its own."""
     block = ["conv_id", "block"]
-    earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
-    within = Window.partitionBy(*block).orderBy("turn", "digest")
+    earlier = Window.partitionBy("conv_id").orderBy("block")
+    within = Window.partitionBy(*block).orderBy(F.asc_nulls_last("turn"), "digest")
     totals = turns.groupBy(*block).agg(F.sum(value).alias("total"))
     carried = totals.select(*block, (F.sum("total").over(earlier) - F.col("total")).alias("carried"))
     summed = lookup(turns.withColumn(name, F.sum(value).over(within)), carried, block, nulls_match=True)
@@ -82,22 +90,27 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return without_keys_of(different, prefixes.select(F.col("before").alias("prefix")), ["prefix"]).drop("prefix")
 
 
-def _render(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
-    header = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
-    body = F.concat("text", F.lit(template.closing))
-    markers = F.lit([marker for marker in (template.opening.strip(), template.closing.strip()) if marker])
-    end = F.sum(F.length(header) + F.length(body)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    pieces = F.sort_array(F.collect_list(F.struct("position", F.concat(header, body).alias("piece"))))
-    return (
-        turns.withColumn("part", F.floor((F.col("position") - 1) / part_turns))
-        .withColumn("end", end)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.array_join(pieces["piece"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
-            F.bool_or(F.exists(markers, lambda marker: F.concat("role", "text").contains(marker))).alias("has_markers"),
-        )
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def header(turn: Column) -> Column:
+        return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
+
+    def body(turn: Column) -> Column:
+        return F.concat(turn["text"], F.lit(template.closing))
+
+    def with_span(spans: Column, turn: Column) -> Column:
+        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(header(turn))
+        return F.array_append(spans, F.struct(start.alias("start"), (start + F.length(body(turn))).alias("end")))
+
+    def spells_marker(turn: Column) -> Column:
+        markers = F.lit([marker for marker in (template.opening.strip(), template.closing.strip()) if marker])
+        return F.exists(markers, lambda marker: F.concat(turn["role"], turn["text"]).contains(marker))
+
+    spans = F.aggregate("turns", F.array().cast("array<struct<start:long, end:long>>"), with_span)
+    return parts.select(
+        "key.*",
+        F.size("turns").cast("long").alias("n_turns"),
+        "n_copies",
+        F.array_join(F.transform("turns", lambda turn: F.concat(header(turn), body(turn))), "").alias("text"),
+        F.filter(spans, lambda _, place: F.col("turns")[place]["role"] == template.trained_role).alias("trained_spans"),
+        F.exists("turns", spells_marker).alias("has_markers"),
     )
