@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from yardmark.llm.tasks import valid_text
 from yardmark.llm.urls import url_key
 from yardmark.operators.joins import lookup
+from yardmark.operators.ranking import number_rows
 from yardmark.session import materialize
 
 T = TypeVar("T")
@@ -99,7 +100,7 @@ def _splitters(entries: DataFrame, range_rows: int) -> list[str]:
     total = entries.count()
     n_ranges = max(math.ceil(total / range_rows), int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sample = entries.select("sort_key").sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(total, 1)), seed=1)
-    ordered = sample.orderBy("sort_key").withColumn("place", F.monotonically_increasing_id() + 1)
+    ordered = number_rows(sample, ["sort_key"], "place")
     return sorted(row.sort_key for row in ordered.where(F.col("place") % _SAMPLES_PER_RANGE == 0).collect())
 
 
