@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
-    """Per ``host``: its ``wrapper`` of at most ``max_terms`` terms as JSON, and as a readable ``expression``."""
+    """Per ``host`` with several pages: a ``wrapper`` of at most ``max_terms`` terms, and its ``expression``."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches, "html")
@@ -87,6 +87,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
         return _batches(
             {"host": host, "wrapper": to_json(settle(wrapper)), "expression": str(wrapper)}
             for host, wrapper in merged(batches)
+            if wrapper.pages > 1
         )
 
     schema = "host string, wrapper string"
