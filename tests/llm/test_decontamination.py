@@ -22,9 +22,9 @@ def benchmark(spark, *extra):
 
 
 def test_numbers_names_and_units_become_typed_slots(spark):
-    text = F.lit("Then Zoë paid $1,250.50 for three KG, at 5%.")
+    text = F.lit("Then Zoë paid him $1,250.50 for three KG, at 5%.")
     assert spark.range(1).select(template_of(tokens_of(text))).first()[0] == (
-        "then <name> paid <unit> <number> for <number> <unit> at <number> <unit>".split()
+        "then <name> paid <pronoun> <unit> <number> for <number> <unit> at <number> <unit>".split()
     )
 
 
@@ -75,4 +75,5 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark)).count() == 0
-    assert tuples(flag_contamination(numbered(spark, [QUESTION]), benchmark(spark).limit(0))) == [(0, False, [], 0, False)]
+    flagged = flag_contamination(numbered(spark, [QUESTION]), benchmark(spark).limit(0))
+    assert tuples(flagged) == [(0, False, [], 0, False)]

@@ -39,12 +39,15 @@ UNITS = """
 
 # Words that are capitalised because they open a sentence. Any other capitalised word is taken for a name.
 SENTENCE_OPENERS = """
-    after all an and are as at before but by calculate can did do does during each every find for from given he
-    her his how if in is it its let my no not of on our she so some suppose that the their then there these
-    they this those to was we were what when where which while who why with you your
+    after all an and are as at before but by calculate can did do does during each every find for from given
+    how if in is it its let my no not of on our so some suppose that the their then there these they this
+    those to was we were what when where which while who why with you your
 """.split()
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# Pronouns that change with a name. They share a placeholder, but are no slot: "her" becomes both "him" and "his".
+PRONOUNS = "he she him her his hers himself herself".split()
+
+NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 _CAPITAL_MARK = "\x01"
 _CAPITAL = r"\p{Lu}(?<!\p{L}.)(?=\p{Ll})"
@@ -109,6 +112,7 @@ def template_of(tokens: Column) -> Column:
         return (
             F.when(((token < ":") & (token >= "0")) | token.isin(NUMBER_WORDS + marked(NUMBER_WORDS)), NUMBER)
             .when(token.isin(UNITS + marked(UNITS)), UNIT)
+            .when(token.isin(PRONOUNS + marked(PRONOUNS)), PRONOUN)
             .when(token.startswith(_CAPITAL_MARK), capitalised)
             .otherwise(token)
         )
