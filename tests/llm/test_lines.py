@@ -96,7 +96,8 @@ def test_lines_near_the_threshold_are_counted_exactly_and_others_by_sketch(spark
 
 def test_only_spread_over_sites_removes_a_line(spark):
     rows = [(1, "own\n\nShared  line\nlocal", "a"), (2, "shared line", "b"), (2, "shared line", "b"), (3, None, "c")]
-    rows += [(None, "x\nSHARED LINE\ny\nshared line", None), (None, "local\nlocal", "a"), (6, "local", "a"), (7, "", "d")]
+    rows += [(None, "x\nSHARED LINE\ny\nshared line", None), (None, "local\nlocal", "a")]
+    rows += [(6, "local", "a"), (7, "", "d")]
     docs, rule = with_clashing_columns(documents(spark, rows), "line_hash", "cut_lines"), SpreadRule(min_sites=3)
     untouched = [(3, None), (None, "local\nlocal"), (6, "local"), (7, "")]
     cleaned = [(1, "own\n\nlocal", 1, 2), (2, "", 1, 2), (2, "", 1, 2), (None, "x\ny", 2, 4)]

@@ -26,14 +26,16 @@ LAYOUTS = {
     "<div class='ad-box'>{teaser}</div>{body}</div><div class=sidebar><p>{teaser}</div><form>{notice}</form></div>",
     "obscure": "<div class=x1>{menu}</div><div class=x2><div class=x3><h1>{title}</h1><div class=x9>{advert}</div>"
     "{body}<div class=x4>{notice}</div></div><div class=x5>{comments}</div></div><div class=x6><p>{teaser}</div>",
-    "bare": "<div>{menu}</div>{maybe_notice}<div><h1>{title}</h1>{body}</div><div>{comments}</div><div><p>{notice}</div>",
+    "bare": "<div>{menu}</div>{maybe_notice}<div><h1>{title}</h1>{body}</div><div>{comments}</div>"
+    "<div><p>{notice}</div>",
     "titled": "<div class=a>{menu}</div><div class=b><h1>{title}</h1><div class=c>{body}</div><div class=d>{menu}</div>"
     "<div class=e>{comments}</div></div><p>{notice}</p>",
     "table": "<table><tr><td colspan=3>{site}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}"
     "<tr><td>{notice}</table>",
     "split": "<div>{menu}</div><div><h1>{title}</h1>{lead}</div><div class=k>{advert}</div><div>{rest}</div>"
     "<div>{comments}</div>",
-    "lead": "<div class=a><h1>{title}</h1><p class=b>{lead_text}<div class=c>{rest}</div></div><div class=d><p>{teaser}",
+    "lead": "<div class=a><h1>{title}</h1><p class=b>{lead_text}<div class=c>{rest}</div></div>"
+    "<div class=d><p>{teaser}",
     "flat": "{menu}<h1>{title}</h1>{body}<div>{comments}</div><p>{notice}</p>",
 }
 
@@ -66,7 +68,8 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
 
 
 def test_articles_are_found_in_every_layout(spark):
-    sites = [(layout, layout) for layout in LAYOUTS] + [(layout, "mixed") for layout in ("semantic", "obscure", "titled")]
+    sites = [(layout, layout) for layout in LAYOUTS]
+    sites += [(layout, "mixed") for layout in ("semantic", "obscure", "titled")]
     pages = [(f"https://{host}.example/{n}", *made_up_page(layout, n)) for n, (layout, host) in enumerate(sites * 40)]
     found = extract_main_text(frame(spark, PAGES, [(n, url, html) for n, (url, html, _) in enumerate(pages)]))
     assert_same_rows(found, [(n, url, text, len(text)) for n, (url, _, text) in enumerate(pages)])
@@ -97,8 +100,9 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("plain  text", "plain text"),
         ("<P>a&amp;b&nbsp;&lt;i&gt; &#233;<BR>c<b>d</b>\n e<p>1 < 2 <3", "a&b <i> é cd e 1 < 2 <3"),
         ("<title>t</title><script>s='</p><p>x'</script><style>p{}</style><!-- <p>y --><p title='>'>z", "z"),
-        ("<p>see <a href=x>this</a><span class=ad>buy <span>it</span> now</span> too</div></p><p hidden>no", "see this too"),
-        ("<article><h1>a</h1><section><h2>b</h2><p>c</section><section><h2>d</h2><p>e</section></article>", "a b c d e"),
+        ("<p>see <a href=x>this</a><span class=ad>buy <span>it</span> now</span> too", "see this too"),
+        ("<p>stray</div></p><p hidden>no", "stray"),
+        ("<article><h1>a</h1><section><h2>b</h2><p>c</section><section><h2>d</h2><p>e</section>", "a b c d e"),
         ("<p>cut<script>off", "cut"),
         ("<p>cut<a href='off", "cut"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),

@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, frame
 from yardmark.llm import queries
+from yardmark.llm.__main__ import main
 
 
 def data_folder(spark, folder, rows) -> str:
@@ -40,4 +41,10 @@ def test_no_documents(spark, tmp_path):
     "query", [queries.quality_rules, queries.line_dedup, queries.benchmark_leaks, queries.chat_transcripts]
 )
 def test_plans_have_neither_python_nor_products(spark, data_root, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plan(query(spark, f"{data_root}/sf0.001")))
+    plan = executed_plan(query(spark, f"{data_root}/sf0.001"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_a_query_runs_from_the_command_line(spark, data_root, tmp_path):
+    main(["token_counts", "--data", f"{data_root}/sf0.001", "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 200

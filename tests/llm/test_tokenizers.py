@@ -44,7 +44,7 @@ def packed(ids: list[int]) -> bytes:
 
 def test_counts_equal_the_library_on_odd_texts(spark, pieces, texts):
     counts = [len(ids) for ids in pieces.encode([text or "" for text in texts])]
-    expected = [(n, len((text or "").encode()), count, count > 4096) for n, (text, count) in enumerate(zip(texts, counts))]
+    expected = [(n, len((texts[n] or "").encode()), count, count > 4096) for n, count in enumerate(counts)]
     assert_same_rows(count_tokens(numbered(spark, texts)).drop("n_whole_tokens"), expected)
 
 
@@ -70,7 +70,8 @@ def test_digests_equal_the_library_on_the_samples(spark, data_root, byte_bpe):
     for row in sample_rows(data_root, "documents"):
         ids = byte_bpe.encode(row["text"], add_special_tokens=False).ids
         decoded = byte_bpe.decode(ids, skip_special_tokens=False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), decoded))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), decoded))
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, f"{data_root}/sf0.01"), expected)
 
 

@@ -22,7 +22,8 @@ HARMLESS = ["the idiot is a novel", "you are welcome", "r2d2 and h4x"]
 def model(spark) -> ToxicityModel:
     generator = random.Random(1)
     toxic = [n % 4 == 0 for n in range(480)]
-    texts = [f"{prose(n, 12)} {generator.choice(ABUSE if bad else HARMLESS)} {prose(-n - 1000, 9)}" for n, bad in enumerate(toxic)]
+    phrases = [generator.choice(ABUSE if bad else HARMLESS) for bad in toxic]
+    texts = [f"{prose(n, 12)} {phrase} {prose(n + 1000, 9)}" for n, phrase in enumerate(phrases)]
     labels = frame(spark, LABELS, [*enumerate(map(int, toxic)), (0, 0), (1, None), (None, 1), (9999, 1)])
     return train_toxicity(with_clashing_columns(numbered(spark, texts), "label", "fold"), labels, n_trees=8)
 
@@ -52,7 +53,8 @@ def test_held_out_samples_are_ranked_classified_and_calibrated(spark, data_root)
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(data_root, "labels", "sf0.1")}
     scored = queries.toxicity_scores(spark, f"{data_root}/sf0.1").collect()
     assert len(scored) == 10_000
-    score, toxic = np.array([(row.score, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]).T
+    unseen = [row for row in scored if row.held_out and row.doc_id in labels]
+    score, toxic = np.array([(row.score, labels[row.doc_id]) for row in unseen]).T
     assert (score[toxic == 1, None] > score[toxic == 0]).mean() > 0.97
     assert 2 * toxic[score >= 0.5].sum() / (toxic.sum() + (score >= 0.5).sum()) > 0.9
     assert abs(score.mean() - toxic.mean()) < 0.02

@@ -32,7 +32,8 @@ def archived(spark, folder: Path, rows: list[tuple], **options):
 def expected_records(pages: list[tuple]) -> list[tuple]:
     records = []
     for page_id, html in pages:
-        first = min((other for other, same in pages if (same or "") == (html or "") and other is not None), default=None)
+        equal = [other for other, same in pages if (same or "") == (html or "") and other is not None]
+        first = min(equal, default=None)
         payload, refers_to = (html or "").encode(), None if first == page_id else first
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         records.append((page_id, len(payload), digest, "response" if refers_to is None else "revisit", refers_to))

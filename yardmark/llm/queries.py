@@ -83,3 +83,17 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.expr("crc32(CAST(doc_id AS STRING)) % 5 <=> 0")
+
+
+QUERIES = (
+    token_counts,
+    near_duplicates,
+    benchmark_leaks,
+    bpe_round_trip,
+    line_dedup,
+    quality_rules,
+    chat_transcripts,
+    toxicity_scores,
+    warc_captures,
+    page_articles,
+)
