@@ -5,6 +5,7 @@ import json
 from tests.support import database, tuples
 from yardmark.cli import main
 from yardmark.sources.store import Store
+from yardmark.sources.topics import FolderTopics
 
 
 def test_a_day_of_operations_on_one_warehouse(spark, data_root, tmp_path, capsys):
@@ -45,3 +46,25 @@ def test_a_strict_run_from_the_raw_zone_reports_rollbacks_and_leaves_a_sound_war
     assert store.read("player_stats").isEmpty() and not store.read("unified_players").isEmpty()
     assert main(["audit", *warehouse, "--output", str(tmp_path / "findings")]) == 0
     assert spark.read.parquet(str(tmp_path / "findings")).isEmpty()
+
+
+def test_a_daily_run_reads_json_lines_where_they_lie_and_loads_every_assembled_game(spark, tmp_path):
+    # Made-up files, each with one deliberately damaged line.
+    game = {"season": 2023, "week": 9, "home": "AAA", "away": "BBB"}
+    for subject, record in (("players", {"id": "1", "name": "Ash"}), ("games", game)):
+        (tmp_path / f"raw-nfl-data/{subject}/2023").mkdir(parents=True)
+        (tmp_path / f"raw-nfl-data/{subject}/2023/all.jsonl").write_text(f"{{cut\n{json.dumps(record)}\n")
+    inputs = [word for option in ("--data", "--player-lines", "--game-files") for word in (option, str(tmp_path))]
+    assert main(["daily", "--warehouse", str(tmp_path / "warehouse"), *inputs, "--season", "2023", "--week", "10"]) == 0
+    store = Store(spark, str(tmp_path / "warehouse"))
+    assert tuples(store.read("players"), "name") == [("Ash",)] and tuples(store.read("games"), "week") == [(9,)]
+    assert tuples(store.read("game_reports_set_aside"), "reason", "text") == [("damaged_line", "{cut")]
+
+
+def test_relaying_an_inbox_again_publishes_nothing_twice(spark, data_root, tmp_path):
+    responses = spark.read.parquet(f"{data_root}/sf0.001/provider_responses.parquet")
+    responses.write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        assert main(["relay", *(f"--{name}={tmp_path / name}" for name in ("inbox", "topics", "raw-zone"))]) == 0
+    skipped = Store(spark, str(tmp_path / "raw-zone")).read("skipped_responses")
+    assert FolderTopics(str(tmp_path / "topics")).read(spark).count() + skipped.count() == responses.count()

@@ -97,10 +97,10 @@ def test_a_damaged_line_of_json_lines_costs_only_itself(spark, tmp_path):
     assert players.unify_player_lines(scan_raw_lines(spark, str(tmp_path), "players")).isEmpty()
     (tmp_path / "raw-espn-data/players/2023").mkdir(parents=True)
     (tmp_path / "raw-espn-data/players/2023/all.jsonl").write_text("\n".join(lines))
-    records = players.unify_player_lines(scan_raw_lines(spark, str(tmp_path), "players")).orderBy(*players.ARRIVAL_ORDER)
+    records = players.unify_player_lines(scan_raw_lines(spark, str(tmp_path), "players"))
     damaged = [(None, None, None, True)] * 3
     expected = [("1", "Ash", None, False), *damaged, ("4", None, None, False)]
-    assert tuples(records, "source_id", "name", "team_id", "unparsable") == expected
+    assert tuples(records.orderBy(*players.ARRIVAL_ORDER), "source_id", "name", "team_id", "unparsable") == expected
 
 
 def test_a_document_too_large_for_one_variant_keeps_its_records(spark):
@@ -305,7 +305,10 @@ def test_games_are_assembled_from_files_and_events_and_the_rest_is_set_aside(spa
     reports = game_reports.game_reports(frame(spark, RAW_GAME_FILES, files), frame(spark, TOPIC_MESSAGES, events), logs)
     assert_same_rows(
         game_reports.unify_games(reports),
-        [(1, "AAA", "BBB", date(2023, 11, 5), 9, 2023, "", "Rain", 3, 4), (2, "CCC", "DDD", None, 9, 2023, None, None, 21, 17)],
+        [
+            (1, "AAA", "BBB", date(2023, 11, 5), 9, 2023, "", "Rain", 3, 4),
+            (2, "CCC", "DDD", None, 9, 2023, None, None, 21, 17),
+        ],
     )
     assert_same_rows(
         game_reports.set_aside(reports).select("origin", "origin_id", "reason"),

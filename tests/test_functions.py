@@ -24,7 +24,8 @@ def on_documents(spark, texts, *expressions):
 def test_only_one_whole_json_value_parses(spark):
     # The broken texts are made up for this test.
     broken = [None, "", "heartbeat", '{"a": 1', '{"a": 1} tail', '{"a": 1}]', "1, 2", "{'a': 1}", "<html>"]
-    broken += ['{"a":1},{"b":2}]', '{"a":"g"},2] junk', '1],"x":[2', '1]},"sealed":{"x":[2', "NaN", '{"a": [1,], "b": 2}']
+    broken += ['{"a":1},{"b":2}]', '{"a":"g"},2] junk', '1],"x":[2', '1]},"sealed":{"x":[2']
+    broken += ["NaN", '{"a": [1,], "b": 2}']
     whole = ['{"a": 1}', " [1,\n 2] ", "null", "0", '"text"']
     streamed = (F.isnotnull(documents.whole_value("text", shape)) for shape in ("string", "map<string,variant>"))
     parsed = on_documents(spark, broken + whole, F.isnotnull("document"), *streamed)

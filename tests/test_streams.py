@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import NOON, assert_same_rows, frame, message, minutes, tuples
-from yardmark.schemas import GAMES, PLAYERS, PROVIDER_RESPONSES, TEAMS, TOPIC_MESSAGES
+from yardmark.schemas import GAMES, PLAYER_STATS, PLAYERS, PROVIDER_RESPONSES, TEAMS, TOPIC_MESSAGES
 from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.store import Store
 from yardmark.sources.topics import FolderTopics, ResponseInbox
@@ -258,7 +258,10 @@ def test_a_redelivery_counts_once_however_much_later_and_a_batch_searches_only_i
     with monkeypatch.context() as patch:
         patch.setattr(Store, "read", spy)
         deliver(logs.FIRST_COPIES_CONSUMER, [event(years + 1, 1)])
-    assert searched == [("first_copies_seen", ["arrival_day=2026-11-04"]), ("payload_digests", ["stated_day=2023-11-05"])]
+    assert searched == [
+        ("first_copies_seen", ["arrival_day=2026-11-04"]),
+        ("payload_digests", ["stated_day=2023-11-05"]),
+    ]
     assert store.read("clean_messages").count() == 2
 
 
@@ -267,19 +270,21 @@ def test_weekly_lines_become_scored_facts_or_are_set_aside(spark, store, deliver
         data = {"season": 2023, "week": week, "lines": [{"id": key, "stats": stats} for key, stats in lines]}
         return message(n, "player-stats", {"source": "nfl", "type": "player_stats", "data": data})
 
-    store.replace(PLAYERS, frame(spark, PLAYERS, [(8, "nfl", "7", "Ash", "QB", "BBB"), (3, "nfl", "7", "Ash", "QB", "AAA")]))
+    stored_twice = [(8, "nfl", "7", "Ash", "QB", "BBB"), (3, "nfl", "7", "Ash", "QB", "AAA")]
+    store.replace(PLAYERS, frame(spark, PLAYERS, stored_twice))
     store.replace(TEAMS, frame(spark, TEAMS, [(1, "Alphas", "AAA"), (2, "Betas", "BBB")]))
     store.replace(GAMES, frame(spark, GAMES, [(6, 1, 2, None, 9, 2023), (5, None, 1, None, 9, 2023)]))
-    first = [weekly(1, 9, (7, {"passing_yards": 100, "sacks": 2, "note": "9", "x" * 51: 1}), ("zz", {})), weekly(2, 0, (7, {}))]
+    mixed = {"passing_yards": 100, "sacks": 2, "note": "9", "x" * 51: 1}
+    first = [weekly(1, 9, (7, mixed), ("zz", {})), weekly(2, 0, (7, {}))]
     second = [weekly(3, 9, (7, {"passing_yards": 1}), (7, {"passing_yards": 250})), weekly(4, 8, (7, {}))]
     deliver(upserts.WEEKLY_STATS_CONSUMER, first, [*second, message(5, "player-stats", "{")])
-    facts = store.read("player_stats").select("player_id", "game_id", "stat_type", "value", "fantasy_points", "updated_at")
+    facts = store.read("player_stats").select(*PLAYER_STATS.natural_key, "value", "fantasy_points", "updated_at")
     assert_same_rows(facts, [(3, 5, "passing_yards", 250.0, 10.0, minutes(3)), (3, 5, "sacks", 2.0, None, minutes(1))])
     unresolved = store.read("unresolved_stat_lines").select("message_id", "reason")
     assert_same_rows(unresolved, [(1, "unknown_player"), (4, "no_game")])
 
 
-def test_the_collector_publishes_and_lands_each_response_once_despite_a_crash(spark, store, topics, tmp_path, monkeypatch):
+def test_each_response_is_published_and_landed_once_despite_a_crash(spark, store, topics, tmp_path, monkeypatch):
     inbox, commit = ResponseInbox(str(tmp_path / "inbox")), Store.commit
 
     def collect(*bodies):

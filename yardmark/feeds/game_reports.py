@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.messages import decode_envelopes, distinct_messages, is_kind
+from yardmark.feeds.messages import decode_envelopes, is_kind
 from yardmark.functions import documents
 from yardmark.operators.ranking import number_rows
 from yardmark.schemas import UNIFIED_GAMES
@@ -37,7 +37,7 @@ def game_reports(files: DataFrame, messages: DataFrame, responses: DataFrame) ->
     What cannot become a game has a ``reason`` and keeps its ``text``: damaged lines, files of other
     sources, reports without a season, a week or two clubs, and game logs, which name only the opponent.
     """
-    reports = _file_lines(files).unionByName(_live_events(messages), allowMissingColumns=True)
+    reports = _file_lines(files).unionByName(_live_events(messages).distinct(), allowMissingColumns=True)
     complete = "season IS NOT NULL AND week IS NOT NULL AND home_team_id <> '' AND away_team_id <> ''"
     return (
         reports.unionByName(_game_log_lines(responses), allowMissingColumns=True)
@@ -91,7 +91,7 @@ def _file_lines(files: DataFrame) -> DataFrame:
 
 def _live_events(messages: DataFrame) -> DataFrame:
     """A kickoff tells the day of a game and a final its score; other events tell nothing that lasts."""
-    events = decode_envelopes(distinct_messages(messages, GAME_EVENTS_TOPIC))
+    events = decode_envelopes(messages.where(F.col("topic") == GAME_EVENTS_TOPIC))
     season, week, away, home = (F.regexp_extract("game_id", LIVE_GAME_ID, part) for part in range(1, 5))
     is_final = F.col("event_type") == "final"
     return events.where("event_type IN ('kickoff', 'final')").select(

@@ -21,9 +21,10 @@ def resolve_player_ids(
     return lookup(rows, ids if count_matches else ids.drop("matches"), "source_id", how)
 
 
-def players_named_in(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """The players whose ``source_id`` occurs in ``rows``, so that a small batch shuffles only those."""
-    return _provider_records(players).join(measured(rows.select("source_id").distinct()), "source_id", "left_semi")
+def players_named_in(rows: DataFrame, players: DataFrame, source: str = ID_SOURCE) -> DataFrame:
+    """A provider's players whose ``source_id`` occurs in ``rows``, so that a small batch shuffles only those."""
+    named = measured(rows.select("source_id").distinct())
+    return players.where(F.col("source") == source).join(named, "source_id", "left_semi")
 
 
 def unknown_players(rows: DataFrame, players: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.feeds.player_ids import resolve_player_ids
+from yardmark.feeds.player_ids import players_named_in, resolve_player_ids
 from yardmark.functions import documents
 from yardmark.functions.scoring import HALF_PPR, SCORING_FORMATS, fantasy_points
 from yardmark.functions.values import present, rounded
@@ -108,4 +108,5 @@ def projection_updates(envelopes: DataFrame, players: DataFrame) -> DataFrame:
         documents.member("update", "player_id", "string").alias("source_id"),
         *documents.members("update", UPDATE_SCHEMA),
     ).drop("update")
-    return resolve_player_ids(updates.where(present("season", "week", "stat_category")), players)
+    complete = updates.where(present("season", "week", "stat_category"))
+    return resolve_player_ids(complete, players_named_in(complete, players))

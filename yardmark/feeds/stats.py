@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.feeds.messages import ARRIVAL_ORDER, SEASON_STAT_TYPES, is_kind
+from yardmark.feeds.player_ids import players_named_in
 from yardmark.functions import documents
 from yardmark.functions.scoring import stat_points
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, measured
 from yardmark.operators.sequences import first_and_last
 from yardmark.schemas import PLAYER_STATS
+from yardmark.session import checkpoint
 
 SEASON_LINE = {"player_name": "string", "team": "string", "season": "int", "stat_type": "string"}
 GAME_LOG_LINE = {"player_id": "string", "season": "int", "week": "int", "opponent": "string"}
@@ -36,13 +38,15 @@ def weekly_stat_lines(envelopes: DataFrame, players: DataFrame, teams: DataFrame
     weekly = envelopes.where(is_kind("nfl", "player_stats")).select(
         *ARRIVAL_ORDER, *documents.members("data", {"season": "int", "week": "int", "lines": "array<variant>"})
     )
-    lines = (
+    lines = checkpoint(
         weekly.where("season IS NOT NULL AND week > 0")
         .select(*ARRIVAL_ORDER, "season", "week", F.posexplode("lines").alias("place", "line"))
         .withColumn("source_id", documents.member("line", "id", "string"))
     )
-    known = first_and_last(players.where("source = 'nfl'"), ["source_id"], ["player_id"], first=["player_id", "team"])
-    sides = games.selectExpr("game_id", "season", "week", "explode(array(home_team_id, away_team_id)) AS team_id")
+    named = players_named_in(lines, players, "nfl")
+    known = first_and_last(named, ["source_id"], ["player_id"], first=["player_id", "team"])
+    played = games.join(measured(lines.select("season", "week").distinct()), ["season", "week"], "left_semi")
+    sides = played.selectExpr("game_id", "season", "week", "explode(array(home_team_id, away_team_id)) AS team_id")
     fixture = ["season", "week", "team"]
     clubs = lookup(sides, teams.selectExpr("team_id", "abbreviation AS team"), "team_id")
     fixtures = clubs.groupBy(*fixture).agg(F.min("game_id").alias("game_id"))

@@ -97,7 +97,7 @@ def candidate_pairs(records: DataFrame, lane_profiles: int = 256) -> DataFrame:
         F.ceil(F.count("*") / lane_profiles).alias("lanes"), F.expr("min(source) < max(source) AS mixed")
     )
     dealt = lookup(blocked, blocks.where("mixed"), "block").selectExpr(
-        "block", "profile", "source", "pmod(xxhash64(profile), lanes) AS own", "explode(sequence(0, lanes - 1)) AS other"
+        "block", "profile", "source", "pmod(xxhash64(profile), lanes) own", "explode(sequence(0, lanes - 1)) other"
     )
     left = dealt.toDF("block", "profile_a", "source_a", "lane_a", "lane_b")
     right = dealt.toDF("block", "profile_b", "source_b", "lane_b", "lane_a")

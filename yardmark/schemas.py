@@ -49,8 +49,9 @@ class Table:
     @property
     def partition(self) -> str:
         """SQL for the folder of a row's partition, such as ``season=2023/week=9``; empty without partitions."""
-        values = {name: f"coalesce(string({self.derived.get(name, name)}), '{_NO_VALUE}')" for name in self.partition_by}
-        return " || '/' || ".join(f"'{name}=' || {value}" for name, value in values.items()) or "''"
+        values = {name: self.derived.get(name, name) for name in self.partition_by}
+        levels = [f"'{name}=' || coalesce(string({value}), '{_NO_VALUE}')" for name, value in values.items()]
+        return " || '/' || ".join(levels) or "''"
 
     @property
     def key_tells_partition(self) -> bool:

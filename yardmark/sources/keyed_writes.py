@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import broadcast_if_small, lookup, total_bytes, without_keys_of
+from yardmark.operators.joins import broadcast_if_small, lookup, measured, total_bytes
 from yardmark.schemas import Table
 from yardmark.session import background, checkpoint_with_summary
 from yardmark.sources.store import Change, Store
@@ -128,8 +128,8 @@ def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: Dat
 def not_yet_stored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Of rows with distinct natural keys, those that the table lacks. Only their partitions' keys are scanned."""
     incoming = KeyedRows.of(rows, table.natural_key, table.partition)
-    stored = store.read(table.name, incoming.partitions)
-    return without_keys_of(incoming.rows, incoming.matches(stored), table.natural_key)
+    stored = incoming.matches(store.read(table.name, incoming.partitions)).select(*table.natural_key)
+    return lookup(incoming.rows, measured(stored), table.natural_key, "left_anti", nulls_match=True)
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from yardmark.operators.joins import lookup
 from yardmark.schemas import Table
 from yardmark.session import checkpoint, concurrently
-from yardmark.sources.keyed_writes import stage_fold
-from yardmark.sources.store import Store
+from yardmark.sources.store import Change, Store
 
 OBJECT_INDEX = Table(
     "object_index",
@@ -34,7 +33,8 @@ class RawZone:
 
     A file per object would swamp any file system, so each landing packs its payloads, one bare JSON
     document per line, into text files under ``payloads/landing=<id>/bucket=<bucket>``. An index table
-    leads from a bucket and object name to the line, and a landing counts once the index is committed.
+    leads from a bucket and object name to the line, and a landing counts once its entries are committed.
+    They are only appended, so a landing costs what it holds; readers take each object's latest entry.
     """
 
     def __init__(self, store: Store):
@@ -57,14 +57,14 @@ class RawZone:
             self.spark,
             [
                 lambda: lines.write.partitionBy("bucket").text(f"{self._payloads}/landing={landing}"),
-                lambda: stage_fold(self._store, OBJECT_INDEX, entries, _latest_entries),
+                lambda: self._store.stage(OBJECT_INDEX, entries),
             ],
         )
         return change
 
     def objects(self, condition: str = "true") -> DataFrame:
         """The objects whose index entry meets a SQL ``condition``, read from only the folders that still hold one."""
-        index = self._store.read(OBJECT_INDEX.name).where(condition)
+        index = self._index().where(condition)
         live = index.select("landing", "bucket").distinct().collect()
         folders = [f"{self._payloads}/landing={landing}/bucket={bucket}" for landing, bucket in live]
         if not folders:
@@ -86,19 +86,17 @@ class RawZone:
 
     def get(self, bucket: str, object_name: str) -> str | None:
         """One object's JSON text, read from only the landing and bucket that hold it; None if absent."""
-        index = self._store.read(OBJECT_INDEX.name)
-        entry = index.where((F.col("bucket") == bucket) & (F.col("object_name") == object_name)).first()
+        entry = self._index().where((F.col("bucket") == bucket) & (F.col("object_name") == object_name)).first()
         if entry is None:
             return None
         lines = self.spark.read.text(f"{self._payloads}/landing={entry.landing}").where(F.col("bucket") == bucket)
         return lines.where(_digest("value") == entry.digest).first().value
 
+    def _index(self) -> DataFrame:
+        latest = F.max(F.struct("fetched_at", "response_id", "landing", "digest")).alias("latest")
+        entries = self._store.read(OBJECT_INDEX.name).groupBy(*OBJECT_INDEX.natural_key)
+        return OBJECT_INDEX.conform(entries.agg(latest, F.sum("versions").alias("versions")).select("*", "latest.*"))
+
 
 def _digest(content: str) -> Column:
     return F.sha2(content, 256)
-
-
-def _latest_entries(entries: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("fetched_at", "response_id", "landing", "digest"))
-    folded = entries.groupBy(*OBJECT_INDEX.natural_key).agg(latest.alias("latest"), F.sum("versions").alias("versions"))
-    return folded.select(*OBJECT_INDEX.natural_key, "latest.*", "versions")

@@ -25,6 +25,7 @@ from yardmark.schemas import Table
 from yardmark.sources.files import Folder, literal_rows
 
 _LOCK = threading.RLock()
+_FIRST_MARKER = {"number": 0, "tables": {}, "progress": {}}
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -77,7 +78,7 @@ class Store:
         self.is_local = self._folder.scheme == "file"
         self._last_writes: dict[str, int] = {}
         newest = self._folder.last_match("_commits/[0-9]*.json")
-        self._latest = self._folder.read_json(f"_commits/{newest}") if newest else dict(number=0, tables={}, progress={})
+        self._latest = self._folder.read_json(f"_commits/{newest}") if newest else _FIRST_MARKER
 
     def tables(self) -> list[str]:
         return sorted(self._marker()["tables"])

@@ -48,9 +48,7 @@ def collector(topics: Transport) -> Consumer:
 
 def collection_report(published: DataFrame, skipped: DataFrame) -> DataFrame:
     """Account for every response per kind and day, from the ``published`` messages and the ``skipped`` responses."""
-    sent = decode_envelopes(published).select(
-        "source", "type", F.to_date("sent_at").alias("fetch_date"), "topic", "sent_at", documents.size("data").alias("n")
-    )
+    sent = decode_envelopes(published).withColumns({"fetch_date": F.to_date("sent_at"), "size": documents.size("data")})
     unsent = skipped.select("source", "type", F.to_date("fetched_at").alias("fetch_date"), topic_of_response())
     return (
         sent.unionByName(unsent, allowMissingColumns=True)
@@ -58,7 +56,7 @@ def collection_report(published: DataFrame, skipped: DataFrame) -> DataFrame:
         .agg(
             F.count("sent_at").alias("published_count"),
             F.count_if(F.isnull("sent_at")).alias("skipped_count"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("record_count"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("record_count"),
             F.max("sent_at").alias("last_timestamp"),
         )
     )

@@ -40,6 +40,8 @@ STATUS_CHANGES = Table(
 POLLED_REPORTS = Table(
     "polled_injury_reports",
     {"source_id": "string", "sent_at": "timestamp_ntz", "message_id": "bigint", "game_status": "string"},
+    partition_by=("week",),
+    derived={"week": "trunc(date(sent_at), 'WEEK')"},
     sort_by=("sent_at",),
 )
 
@@ -96,8 +98,11 @@ def _pair_follow_ups(store: Store, envelopes: DataFrame) -> list[Change]:
     """Pair the batch's incidents, and pair again the saved ones that its reports could be closer to."""
     is_incident = (F.col("topic") == GAME_EVENTS_TOPIC) & (F.col("event_type") == "injury")
     timed = envelopes.where("sent_at IS NOT NULL").drop("payload")
-    relevant, (first, last) = checkpoint_with_summary(
-        timed.where(is_incident | is_injury_poll()), "string(min(sent_at))", "string(max(sent_at))"
+    relevant, (first, last, first_week) = checkpoint_with_summary(
+        timed.where(is_incident | is_injury_poll()),
+        "string(min(sent_at))",
+        "string(max(sent_at))",
+        f"concat('week=', trunc(date(min(sent_at) - {FOLLOW_UP_WINDOW}), 'WEEK'))",
     )
     if first is None:
         return []
@@ -107,9 +112,9 @@ def _pair_follow_ups(store: Store, envelopes: DataFrame) -> list[Change]:
     )
     # Only what was saved within the window around this batch's times can pair with any of it.
     near = f"BETWEEN TIMESTAMP_NTZ '{first}' - {FOLLOW_UP_WINDOW} AND TIMESTAMP_NTZ '{last}' + {FOLLOW_UP_WINDOW}"
-    saved_incidents = store.read(INCIDENTS.name).where(f"injured_at {near}")
+    saved_incidents = _saved_since(store, INCIDENTS, first_week).where(f"injured_at {near}")
     incidents = INCIDENTS.conform(named.where("source_id IS NOT NULL")).union(saved_incidents)
-    reports = new_reports.union(store.read(POLLED_REPORTS.name).where(f"sent_at {near}"))
+    reports = new_reports.union(_saved_since(store, POLLED_REPORTS, first_week).where(f"sent_at {near}"))
     return concurrently(
         store.spark,
         [
@@ -119,6 +124,10 @@ def _pair_follow_ups(store: Store, envelopes: DataFrame) -> list[Change]:
     )
 
 
+def _saved_since(store: Store, table: Table, partition: str) -> DataFrame:
+    return store.read(table.name, [name for name in store.version(table.name).partitions if name >= partition])
+
+
 def _with_follow_up(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """An as-of join: both kinds of row go onto one timeline per player, so no pairs are ever formed."""
     both = incidents.selectExpr("*", "injured_at AS sent_at", "false AS is_report").unionByName(

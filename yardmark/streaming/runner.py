@@ -68,12 +68,13 @@ def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id:
     applied = store.progress(consumer.name)
     if applied is not None and batch_id <= applied:
         return
-    steps = [lambda: consumer.handle(store, messages if consumer.raw else decode_envelopes(messages))]
+    steps = []
     if once_per_id:
         messages = not_yet_stored(store, seen_messages(consumer), messages.distinct())
-        steps.append(lambda: [store.stage(seen_messages(consumer), messages)])
-    changes = [change for staged in concurrently(store.spark, steps) for change in staged]
-    store.commit(*changes, progress={consumer.name: batch_id})
+        steps.append(partial(store.stage, seen_messages(consumer), messages))
+    steps.append(partial(consumer.handle, store, messages if consumer.raw else decode_envelopes(messages)))
+    *seen, handled = concurrently(store.spark, steps)
+    store.commit(*seen, *handled, progress={consumer.name: batch_id})
 
 
 class ConsumerGroup:
