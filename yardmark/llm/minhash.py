@@ -140,5 +140,7 @@ class MinHasher:
             for other in self.survivors(signatures, one, others[is_candidate]).tolist():
                 if roots[other] != roots[one] and is_link(one, other):
                     roots[roots == max(roots[one], roots[other])] = min(roots[one], roots[other])
+                    del sets[other]
+            sets.pop(one, None)
         joined = first_rows[roots[first_rows] != first_rows]
         return pa.table({"label": labels[joined], "root": labels[roots[joined]]})
