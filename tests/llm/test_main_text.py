@@ -103,6 +103,8 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("<p>see <a href=x>this</a><span class=ad>buy <span>it</span> now</span> too", "see this too"),
         ("<p>stray</div></p><p hidden>no", "stray"),
         ("<article><h1>a</h1><section><h2>b</h2><p>c</section><section><h2>d</h2><p>e</section>", "a b c d e"),
+        ("<div><div class=a>one</div><div class=b>two</div><div class=c>three</div></div>", "one two three"),
+        pytest.param(f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="long references"),
         ("<p>cut<script>off", "cut"),
         ("<p>cut<a href='off", "cut"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),

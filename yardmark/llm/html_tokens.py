@@ -37,6 +37,7 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _NAMED = re.compile("class|hidden|style", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _GENERATED_NAME = re.compile(r"\b[a-z]*+[0-9]++[a-z]\w*")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS | FURNITURE_TAGS
 _WRAPPING_INLINE_TAGS = frozenset(["span", "a", "small", "ins"])
@@ -88,7 +89,7 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
             parts.append(" ")
         if tag not in _BLOCK_TAGS and tag != "hr" and not _is_inline_furniture(tag, slash, attributes, open_tags):
             continue
-        if parts and (block := " ".join("".join(map(unescape, parts)).split())):
+        if parts and (block := " ".join("".join(map(_decoded, parts)).split())):
             yield Text(block, min(link_chars, len(block)))
         parts, link_chars = [], 0
         if slash:
@@ -108,6 +109,11 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
     yield from [None] * len(open_tags)
 
 
+def _decoded(text: str) -> str:
+    """Eight digits are past every character already, and Python refuses to read a number with thousands."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _is_inline_furniture(tag: str, slash: str, attributes: str, open_tags: list[str]) -> bool:
     """Whether an inline tag starts or ends something hidden or an advert. In code, classes only colour."""
     if tag not in _WRAPPING_INLINE_TAGS:

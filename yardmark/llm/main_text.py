@@ -128,8 +128,11 @@ class _Reading:
         """The innermost elements that dominate the text of ``element``, after any title passed on the way."""
         items = [item for item in element.items if self._weight[item]]
         containers = [item for item in items if item.tag in LAYOUT_TAGS]
-        beside = sum(self._weight[item] for item in items if item.tag not in LAYOUT_TAGS)
         best = max(containers, key=self._pull.get, default=None)
+        # Layout elements that hold nothing but text are paragraphs if the best one is such an element too.
+        bare = [item for item in containers if all(inner.tag == SLOT for inner in item.items)]
+        peers = [item for item in items if item.tag not in LAYOUT_TAGS] + (bare if best in bare else [])
+        beside = sum(self._weight[item] for item in peers if item is not best)
         is_titled = any(item.tag == "h1" for item in items)
         has_prose = any(item.tag == "p" and (item.label == "p" or self._weight[item] > _BYLINE_CHARS) for item in items)
         if not best or element.tag == "article" or (is_titled and has_prose) or self._pull[best] <= _DOMINANCE * beside:
