@@ -8,8 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, message, minutes, tuples
-from yardmark.feeds import game_reports, leagues, messages, players, projections, responses, stats
-from yardmark.schemas import PROVIDER_RESPONSES, RAW_GAME_FILES, RAW_PLAYER_FILES, STAT_LINES, TOPIC_MESSAGES
+from yardmark.feeds import game_reports, injuries, leagues, messages, players, projections, responses, stats
+from yardmark.schemas import PLAYERS, PROVIDER_RESPONSES, RAW_GAME_FILES, RAW_PLAYER_FILES, STAT_LINES, TOPIC_MESSAGES
 from yardmark.sources.raw_files import scan_bundles, scan_raw_files, scan_raw_lines, write_bundles
 from yardmark.sources.raw_zone import RawZone
 from yardmark.sources.topics import from_kafka_records, to_kafka_records
@@ -111,6 +111,8 @@ def test_a_document_too_large_for_one_variant_keeps_its_records(spark):
     assert_same_rows(records.select("source_id"), [(str(n),) for n in range(140)])
     payloads = responses.extract_payloads(PROVIDER_RESPONSES.conform(large.withColumn("body", document)))
     assert payloads.select(F.octet_length("data")).first()[0] > 128 << 20
+    undecoded = messages.decode_envelopes(TOPIC_MESSAGES.conform(large.withColumn("payload", document)))
+    assert tuples(injuries.dead_letter_messages(undecoded, frame(spark, PLAYERS)), "reason") == [("too_large",)]
 
 
 def test_player_bundles_round_trip(spark, tmp_path):
