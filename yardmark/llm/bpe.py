@@ -26,6 +26,8 @@ from yardmark.llm.tasks import pieces, schema_after, tokenizer_file, valid_text
 
 ID_BYTES = 4
 _REMEMBERED = 400_000
+# Splitting a piece and building its trie take some forty times its size.
+_PIECE_BYTES = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ def _converted(rows: DataFrame, tokenizer_path: str | None, convert: Callable, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(vocabulary, tokens)
-        for piece in pieces(batches, column):
+        for piece in pieces(batches, column, _PIECE_BYTES):
             yield pa.record_batch({"doc_id": piece["doc_id"], **convert(codec, piece[column])})
 
     return rows.mapInArrow(run, schema_after(rows, "doc_id", schema))

@@ -33,10 +33,10 @@ def schema_after(rows: DataFrame, key: str, added: str) -> str:
     return f"{key} {rows.schema[key].dataType.simpleString()}, {added}"
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds about ``PIECE_BYTES`` of ``column``, or one longer value."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each holds about ``size`` bytes of ``column``, or one longer value."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // PIECE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         cuts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
