@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import NOW, assert_same_rows, executed_plan, frame, tuples
 from yardmark.functions.values import time_literal
 from yardmark.schemas import AUDIT_COLUMNS, Table
-from yardmark.session import materialize, settings, shared_folder, work_folder
+from yardmark.session import materialize, materialize_job, settings, shared_folder, work_folder
 from yardmark.sources.files import Folder, scan_parquet_prefix
 from yardmark.sources.keyed_writes import stage_fold, stage_key_replacement, stage_upsert
 from yardmark.sources.store import ConcurrentChangeError, Store
@@ -177,3 +177,17 @@ def test_a_step_removes_the_step_that_it_supersedes_but_never_an_input(spark, tm
     second = materialize(first, superseding=first)
     assert [Folder(spark, rows.inputFiles()[0]).exists() for rows in (given, first, second)] == [True, False, True]
     assert second.count() == 3
+
+
+def test_a_job_removes_its_own_steps_and_no_earlier_one(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def job():
+        steps.append(materialize(earlier.where("id > 0")))
+        steps.append(materialize_job(lambda: steps[0].where("id > 1")))
+        return steps[0].union(steps[1])
+
+    result = materialize_job(job)
+    left = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (earlier, *steps, result)]
+    assert left == [True, False, False, True]
+    assert sorted(row.id for row in result.collect()) == [1, 2, 2]

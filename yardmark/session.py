@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -44,6 +45,7 @@ LOCAL_SETTINGS = {
 
 # The folders that ``materialize`` made in this process, which are the only ones it ever removes.
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_JOB_STEPS: ContextVar[list[DataFrame]] = ContextVar("job_steps")
 
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -97,12 +99,33 @@ def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFr
     rows.write.parquet(folder)
     saved = spark.read.schema(rows.schema).parquet(folder)
     _STEP_FOLDERS[saved] = folder
-    if superseding is not None and superseding in _STEP_FOLDERS:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_STEP_FOLDERS.pop(superseding))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _JOB_STEPS.get([]).append(saved)
+    if superseding is not None:
+        _release(superseding)
     return saved
 
 
+def materialize_job(job: Callable[[], DataFrame], superseding: DataFrame | None = None) -> DataFrame:
+    """``materialize`` what ``job`` returns, then remove the steps that it materialized on this thread to get there."""
+    steps: list[DataFrame] = []
+    outer = _JOB_STEPS.set(steps)
+    try:
+        rows = job()
+    finally:
+        _JOB_STEPS.reset(outer)
+    saved = materialize(rows, superseding)
+    for step in steps:
+        _release(step)
+    return saved
+
+
+def _release(step: DataFrame) -> None:
+    if step in _STEP_FOLDERS:
+        spark = step.sparkSession
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_STEP_FOLDERS.pop(step))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for one block, then put the former ones back."""
