@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+from dataclasses import replace
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, documents, numbered, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 from yardmark.llm import bpe, queries
+from yardmark.llm.byte_vocabulary import ByteVocabulary
 from yardmark.llm.tasks import tokenizer_file
 from yardmark.llm.token_counts import count_tokens, whole_token_words
 
@@ -88,6 +90,16 @@ def test_any_ids_decode_as_in_the_library(spark, byte_bpe):
     assert_same_rows(bpe.decode(rows), expected)
 
 
+def test_cutting_a_text_into_stretches_changes_no_word(texts):
+    plain = ByteVocabulary.load(tokenizer_file(None, "byte_bpe_50k.json"))
+    vocabulary = replace(plain, specials={**plain.specials, "<end of turn>": 50_257})
+    text = "<end of turn>".join(filter(None, texts[:3000]))
+    for size in (1, 7, 100):
+        stretches = list(vocabulary.stretches(text, size))
+        assert len(stretches) > 500
+        assert vocabulary.split(stretches).values == vocabulary.split([text]).values
+
+
 def test_the_trie_holds_a_shared_prefix_once():
     trie = bpe.WordTrie()
     for word in (b"tackles", b"tackled", b"tack"):

@@ -6,8 +6,8 @@ common prefix. Each task inserts its distinct words into a trie and passes those
 first. Nothing is shuffled.
 
 Token ids are packed as little-endian unsigned 32-bit integers, as training shards store them. Every
-input row gives one output row, whatever its id. Null counts as empty, long texts are encoded whole,
-and an empty table gives an empty result.
+input row gives one output row, whatever its id. Null counts as empty, and an empty table gives an empty
+result. A long text is encoded whole, a stretch of words at a time.
 """
 
 from __future__ import annotations
@@ -113,14 +113,11 @@ class _Codec:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if max(len(self._encoded), len(self._apart)) > _REMEMBERED:
-            self._forget()
-        split = self._vocabulary.split(texts.to_pylist())
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self._encoded.update(self._encode_words([word for word in distinct if word not in self._encoded]))
-        packed = pa.array([self._encoded[word] for word in distinct], pa.binary())
-        return pc.binary_join(pa.LargeListArray.from_arrays(split.offsets, packed.take(words.indices)), b"")
+        cut = [list(self._vocabulary.stretches(text, _PIECE_BYTES)) for text in texts.to_pylist()]
+        stretches = pa.array(cut, pa.list_(pa.string()))
+        batch = pa.record_batch({"text": stretches.values})
+        encoded = [self._encode_piece(piece["text"]) for piece in pieces([batch], "text", _PIECE_BYTES)]
+        return pc.binary_join(pa.ListArray.from_arrays(stretches.offsets, pa.concat_arrays(encoded)), b"")
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         packed = [row[: len(row) - len(row) % ID_BYTES] for row in token_ids.to_pylist()]
@@ -134,6 +131,16 @@ class _Codec:
         self._encoded = {special.encode(): token.to_bytes(ID_BYTES, "little") for special, token in specials}
         self._apart: dict[tuple[int, int], bool] = {}
 
+    def _encode_piece(self, texts: pa.Array) -> pa.Array:
+        if max(len(self._encoded), len(self._apart)) > _REMEMBERED:
+            self._forget()
+        split = self._vocabulary.split(texts.to_pylist())
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._encoded.update(self._encode_words([word for word in distinct if word not in self._encoded]))
+        packed = pa.array([self._encoded[word] for word in distinct], pa.binary())
+        return pc.binary_join(pa.LargeListArray.from_arrays(split.offsets, packed.take(words.indices)), b"")
+
     def _encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Walk the trie of ``words``. ``last[i]`` is the last token of the first ``i + 1`` bytes of the path."""
         trie = WordTrie()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -18,6 +19,9 @@ LETTER, DIGIT, OTHER, BLANK = range(4)
 # The English endings that byte-level tokenizers split off as words of their own.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
+# Where white space begins a word ends, whatever stands further left or right.
+_WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
+
 # Unicode has neither letters, digits nor white space beyond its first four planes.
 _CLASSIFIED_POINTS = 0x40000
 
@@ -107,6 +111,19 @@ class ByteVocabulary:
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         return pa.LargeListArray.from_arrays(np.searchsorted(word_starts, bounds), words)
 
+    def stretches(self, text: str, size: int) -> Iterator[str]:
+        """Cut a text at the first word end after every ``size`` characters. The stretches have the text's words."""
+        start = 0
+        found = _WORD_END.search(text, size)
+        while found:
+            end = found.start()
+            if any(token in text[max(end - len(token) + 1, 0) : end + len(token) - 1] for token in self.specials):
+                found = _WORD_END.search(text, end + 1)
+            else:
+                yield text[start:end]
+                start, found = end, _WORD_END.search(text, end + size)
+        yield text[start:]
+
     def _special_spans(self, joined: str, bounds: np.ndarray) -> list[tuple[int, int]]:
         present = sorted((special for special in self.specials if special in joined), key=len, reverse=True)
         if not present:
