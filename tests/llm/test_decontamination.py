@@ -73,6 +73,19 @@ def test_odd_rows_on_both_sides(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_tables_of_figures_meet_only_their_own_copies(spark):
+    """By template alone, these windows would form two billion pairs."""
+    figures = [str(number) for number in range(110_000)]
+    items = benchmark(spark, (3, " ".join(figures[:20_000])))
+    docs = numbered(spark, [" ".join(figures[:9_999:-1]), " ".join(figures[500:520])])
+    assert_same_rows(flag_contamination(docs, items).select("doc_id", "item_ids"), [(0, []), (1, [3])])
+
+
+def test_every_id_of_a_copied_item_is_reported(spark):
+    items = benchmark(spark, *((item_id, QUESTION) for item_id in range(10, 500)))
+    assert tuples(flag_contamination(numbered(spark, [QUESTION]), items), "item_ids") == [([1, *range(10, 500)],)]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark)).count() == 0
     flagged = flag_contamination(numbered(spark, [QUESTION]), benchmark(spark).limit(0))

@@ -4,7 +4,8 @@ Both sides are reduced to *templates*: lower-case tokens without punctuation, in
 name and unit is a typed slot. Windows of a template are hashed and joined. The windows that line up
 one item with one place of a document then have to fill their slots consistently: a value of the item
 always becomes the same value, and different names stay different. Windows that are equal word for
-word count in any case. Only built-in Spark functions are used.
+word count in any case, and a window that is mostly slots counts only so: its template would meet every
+table of figures in the corpus. Only built-in Spark functions are used.
 
 Null and empty texts match nothing, on either side. Every row of the documents gets its own verdict,
 whatever its id or length, and repeated benchmark rows count once. With an empty benchmark all
@@ -14,6 +15,7 @@ documents are clean, and no documents give an empty result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,10 +123,12 @@ def template_of(tokens: Column) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """One row per contaminated ``ROW_KEY``."""
+    """One row per contaminated ``ROW_KEY``. Items with one text are searched for once."""
     items = materialize(_item_windows(benchmark, rule))
     widths = items.agg(F.collect_set("width")).first()[0] or [rule.window]
-    hits = lookup(_screened(_document_windows(docs, widths), items), items, "window_hash")
+    plausible = _with_window_hash(_screened(_document_windows(docs, widths), items, "template_hash"))
+    wanted = _screened(plausible, items, "window_hash").select(*ROW_KEY, "start", "window_hash", "wording")
+    hits = lookup(wanted, items, "window_hash")
     per_item = (
         _consistent_windows(hits)
         .withColumn("place", F.explode(F.sequence("item_start", F.col("item_start") + F.col("width") - 1)))
@@ -133,8 +137,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .withColumn("coverage", F.col("covered") / F.col("item.n_tokens"))
     )
     leaked = per_item.where((F.col("covered") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
-    return leaked.groupBy(*ROW_KEY).agg(
-        F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
+    ids = benchmark.select(fingerprint("text").alias("item_fingerprint"), "item_id").distinct()
+    named = lookup(leaked.withColumn("item_fingerprint", F.col("item.fingerprint")), ids, "item_fingerprint")
+    return named.groupBy(*ROW_KEY).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("coverage").alias("coverage"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
@@ -143,19 +149,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Every window of every item, as written and in lower case: a copy in a single case shows no names."""
     spellings = benchmark.select(
-        "item_id",
         fingerprint("text").alias("fingerprint"),
         F.explode(F.array(text_or_empty(), F.lower(text_or_empty()))).alias("text"),
     )
     n_tokens = F.size("tokens")
     items = _with_template(spellings).withColumn("width", F.least(n_tokens, F.lit(rule.window)))
-    windows = _windows(items).where(F.col("width") >= min(rule.min_item_tokens, rule.window))
+    windows = _with_window_hash(_windows(items)).where(F.col("width") >= min(rule.min_item_tokens, rule.window))
     return windows.select(
-        F.struct("item_id", "fingerprint", n_tokens.alias("n_tokens")).alias("item"),
+        F.struct("fingerprint", n_tokens.alias("n_tokens")).alias("item"),
         F.col("start").alias("item_start"),
         "width",
+        "template_hash",
         "window_hash",
-        F.slice("template", F.col("start"), F.col("width")).alias("kinds"),
+        "kinds",
         F.col("wording").alias("item_wording"),
     ).distinct()
 
@@ -163,7 +169,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     texts = docs.select("doc_id", fingerprint("text").alias("fingerprint"), text_or_empty().alias("text"))
     sized = _with_template(texts).withColumn("width", F.explode(F.lit(sorted(widths))))
-    return _windows(sized).select(*ROW_KEY, "start", "window_hash", "wording")
+    return _windows(sized).select(*ROW_KEY, "start", "template_hash", "kinds", "wording")
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
@@ -171,25 +177,33 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row per window of ``width`` tokens, with its ``start``, its ``window_hash`` and its actual ``wording``."""
+    """A row per window of ``width`` tokens: its ``start``, ``kinds``, ``template_hash`` and actual ``wording``."""
     start, width = F.col("start"), F.col("width")
     last = F.size("tokens") - width + 1
     return templates.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))).withColumns(
         {
-            "window_hash": F.xxhash64(F.slice("template", start, width)),
+            "kinds": F.slice("template", start, width),
+            "template_hash": F.xxhash64(F.slice("template", start, width)),
             "wording": F.replace(F.array_join(F.slice("tokens", start, width), " "), F.lit(_CAPITAL_MARK)),
         }
     )
 
 
-def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop windows that no item can have, before any shuffle.
+def _with_window_hash(windows: DataFrame) -> DataFrame:
+    """Add the key of the join: the template's hash, with the wording too if over two thirds of it are slots."""
+    fixed = reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("kinds"))
+    spelled_out = F.when(3 * F.size(fixed) < F.size("kinds"), F.xxhash64("template_hash", "wording"))
+    return windows.withColumn("window_hash", spelled_out.otherwise(F.col("template_hash")))
+
+
+def _screened(windows: DataFrame, items: DataFrame, hashed: str) -> DataFrame:
+    """Drop windows with a ``hashed`` value that no item has, before any shuffle.
 
     The screen is a Bloom filter kept as a table: a hash picks a cell and three of its 64 bits. Its size
     is bounded whatever the benchmark's is, so it can always be broadcast.
     """
-    cell = F.col("window_hash").bitwiseAND(_SCREEN_CELLS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window_hash, {at}) & 63))" for at in (40, 46, 52)))
+    cell = F.col(hashed).bitwiseAND(_SCREEN_CELLS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52)))
     screen = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
     return windows.join(F.broadcast(screen), passes).drop("cell", "bits")
@@ -199,20 +213,15 @@ def _consistent_windows(hits: DataFrame) -> DataFrame:
     """The matching windows that are verbatim, or part of an alignment whose slots are filled consistently.
 
     An alignment is one item at one offset in one document, so it has no more windows than the item.
-    A window that is mostly slots would match any table of figures, and counts only if it is verbatim.
     """
     paired = F.arrays_zip(
         F.col("kinds").alias("kind"), F.split("item_wording", " ").alias("old"), F.split("wording", " ").alias("new")
     )
     slots = F.transform(F.filter(paired, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT)), _without_plurals)
     windows = hits.withColumns({"verbatim": F.col("wording") == F.col("item_wording"), "slots": slots})
-    alignments = (
-        windows.where(F.col("verbatim") | (3 * F.size("slots") <= 2 * F.col("width")))
-        .groupBy(*ROW_KEY, "item", (F.col("start") - F.col("item_start")).alias("offset"))
-        .agg(
-            F.collect_set(F.struct("item_start", "width", "verbatim")).alias("windows"),
-            F.array_distinct(F.flatten(F.collect_set("slots"))).alias("bindings"),
-        )
+    alignments = windows.groupBy(*ROW_KEY, "item", (F.col("start") - F.col("item_start")).alias("offset")).agg(
+        F.collect_set(F.struct("item_start", "width", "verbatim")).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("bindings"),
     )
     names = F.filter("bindings", lambda binding: binding["kind"] == NAME)
     consistent = _all_different(F.col("bindings.old")) & _all_different(names["new"])
