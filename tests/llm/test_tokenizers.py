@@ -7,6 +7,7 @@ import random
 import struct
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,8 +16,9 @@ from tests.llm.support import ODD_TEXTS, documents, numbered, sample_rows, with_
 from tests.support import assert_same_rows, frame, tuples
 from yardmark.llm import bpe, queries
 from yardmark.llm.byte_vocabulary import ByteVocabulary
-from yardmark.llm.tasks import tokenizer_file
+from yardmark.llm.tasks import BATCH_BYTES_SETTING, PIECE_BYTES, map_texts, tokenizer_file
 from yardmark.llm.token_counts import count_tokens, whole_token_words
+from yardmark.session import settings
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +122,16 @@ def test_every_row_is_tokenized_whatever_its_id_and_columns(spark, operator):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, "a b")]), "n_tokens", "token_ids")
     assert_same_rows(operator(docs).select("doc_id", "n_tokens"), [(1, 1), (1, 1), (None, 2)])
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_chooses(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        rows = spark.range(200, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+        return max(row["size"] for row in map_texts(rows, sizes, "size long").collect())
+
+    assert largest_batch() < 2 * PIECE_BYTES
+    with settings(spark, {BATCH_BYTES_SETTING: "16m"}):
+        assert largest_batch() > 4 * PIECE_BYTES

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.llm.byte_vocabulary import ByteVocabulary
-from yardmark.llm.tasks import pieces, schema_after, tokenizer_file, valid_text
+from yardmark.llm.tasks import map_texts, pieces, schema_after, tokenizer_file, valid_text
 
 ID_BYTES = 4
 _REMEMBERED = 400_000
@@ -70,7 +70,7 @@ def _converted(rows: DataFrame, tokenizer_path: str | None, convert: Callable, s
         for piece in pieces(batches, column, _PIECE_BYTES):
             yield pa.record_batch({"doc_id": piece["doc_id"], **convert(codec, piece[column])})
 
-    return rows.mapInArrow(run, schema_after(rows, "doc_id", schema))
+    return map_texts(rows, run, schema_after(rows, "doc_id", schema))
 
 
 def _counted(encoded: DataFrame) -> DataFrame:

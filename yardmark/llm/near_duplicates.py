@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from yardmark.llm.documents import ROW_KEY, fingerprint
 from yardmark.llm.minhash import MinHasher, MinHashSettings
-from yardmark.llm.tasks import valid_text
+from yardmark.llm.tasks import map_texts, valid_text
 from yardmark.operators.components import connected_components
 from yardmark.operators.joins import lookup, measured
 from yardmark.session import materialize
@@ -55,7 +55,7 @@ def _clustered(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     sketch = ["fingerprint", "n_shingles", "digest", "signature"]
     schema = "doc_id long, fingerprint long, n_shingles long, digest binary, signature binary"
     sketches = materialize(
-        texts.mapInArrow(hasher.sketch, schema)
+        map_texts(texts, hasher.sketch, schema)
         .groupBy("doc_id")
         .agg(F.min(F.struct(*sketch)).alias("sketch"), F.count("*").alias("n_rows"))
         .select("doc_id", "n_rows", "sketch.*")
@@ -171,7 +171,7 @@ def _without_loners(seats: DataFrame, candidates: DataFrame, hasher: MinHasher)
     """
     seated = candidates.join(seats.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
     private = (
-        seated.mapInArrow(hasher.list_shingles, "doc_id long, shingle long")
+        map_texts(seated, hasher.list_shingles, "doc_id long, shingle long")
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
         .where("owners = 1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +21,19 @@ from yardmark.llm.documents import text_or_empty
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 PIECE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, convert: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of ``PIECE_BYTES``, unless the session has chosen a size.
+
+    Spark's own batches reach 64 MiB, and a task holds several copies outside the heap. A plan reads the
+    size only when it runs, so the setting stays in the session; it changes no result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, PIECE_BYTES)
+    return rows.mapInArrow(convert, schema)
 
 
 def valid_text(column: str = "text") -> Column:
