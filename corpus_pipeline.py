@@ -7,6 +7,8 @@ no documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardmark.llm.bpe import round_trip
@@ -15,7 +17,7 @@ from yardmark.llm.line_dedup import SpreadRule, apply_line_dedup
 from yardmark.llm.near_duplicates import drop_near_duplicates
 from yardmark.llm.quality import apply_quality_rules
 from yardmark.llm.queries import corpus_table
-from yardmark.session import materialize
+from yardmark.session import materialize_job
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    Once a stage is written, its working tables and its predecessor's result are removed.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), superseding=docs)
+        docs = materialize_job(partial(stage, spark, docs, sf_dir), superseding=docs)
     return docs
