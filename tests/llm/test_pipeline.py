@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, frame
 from yardmark.llm import queries
 from yardmark.llm.__main__ import main
+from yardmark.session import shared_folder
 
 
 def data_folder(spark, folder, rows) -> str:
@@ -28,7 +30,10 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_stay(spark, tmp_pat
     rows += [(40, prose(3, 60) + " more", None), (41, f"{prose(41, 40)} {prose(900, 25)}", None), rows[5]]
     rows += [(None, prose(42, 30), None), (43, "again and " * 50, None)]
     rows += [(50 + n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    shared = Path(shared_folder(spark))
+    earlier_steps = set(shared.glob("step-*"))
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
+    assert len(set(shared.glob("step-*")) - earlier_steps) == 1
     expected = [(0, f"{clean[0][1]}\n{licence}"), *clean[1:], (30, story), (None, prose(42, 30))]
     assert_same_rows(result.where("n_tokens > 0").select("doc_id", "text"), expected)
 

@@ -27,7 +27,7 @@ from yardmark.llm.minhash import MinHasher, MinHashSettings
 from yardmark.llm.tasks import map_texts, valid_text
 from yardmark.operators.components import connected_components
 from yardmark.operators.joins import lookup, measured
-from yardmark.session import materialize
+from yardmark.session import materialize, materialize_job
 
 _BUCKET = ["band", "key"]
 
@@ -41,7 +41,8 @@ def cluster_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHash
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row of each kept document, with all its columns, and every row that has no id."""
-    clustered = materialize(_clustered(docs, MinHasher(settings)).where("doc_id <> component_id OR n_rows > 1"))
+    hasher = MinHasher(settings)
+    clustered = materialize_job(lambda: _clustered(docs, hasher).where("doc_id <> component_id OR n_rows > 1"))
     untouched = docs.join(measured(clustered.select("doc_id")), "doc_id", "left_anti")
     repeated = measured(clustered.where("doc_id = component_id").select(*ROW_KEY))
     rows = docs.select("doc_id", fingerprint("text").alias("fingerprint"), F.struct("*").alias("row"))
