@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.llm.html_tokens import HEADINGS, LAYOUT_TAGS, tokenize
-from yardmark.llm.tasks import pieces, schema_after, valid_text
+from yardmark.llm.tasks import map_texts, pieces, schema_after, valid_text
 from yardmark.llm.urls import host_of
 from yardmark.llm.wrappers import (
     SLOT,
@@ -59,9 +59,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     known = measured((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
     hosted = pages.select("page_id", "url", valid_text("html"), host_of(valid_text("url")).alias("host"))
-    extracted = lookup(hosted, known, "host", "left").mapInArrow(
-        _extract, schema_after(pages, "page_id", "url string, text string")
-    )
+    schema = schema_after(pages, "page_id", "url string, text string")
+    extracted = map_texts(lookup(hosted, known, "host", "left"), _extract, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -93,7 +92,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
     schema = "host string, wrapper string"
     hosted = pages.select(host_of(valid_text("url")).alias("host"), valid_text("html")).where("host <> ''")
     return (
-        hosted.mapInArrow(learn, schema)
+        map_texts(hosted, learn, schema)
         .repartition("host", F.pmod(F.hash("wrapper"), F.lit(_MERGE_WAYS)))
         .sortWithinPartitions("host", "wrapper")
         .mapInArrow(merge, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from yardmark.llm.tasks import pieces, schema_after, tokenizer_file, valid_text
+from yardmark.llm.tasks import map_texts, pieces, schema_after, tokenizer_file, valid_text
 
 SPACE = "▁"
 _REMEMBERED_WORDS = 500_000
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, limit: int = 40
             )
 
     schema = schema_after(docs, "doc_id", "n_bytes long, n_tokens long, n_whole_tokens long")
-    counted = docs.select("doc_id", valid_text()).mapInArrow(count, schema)
+    counted = map_texts(docs.select("doc_id", valid_text()), count, schema)
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 

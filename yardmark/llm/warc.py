@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yardmark.llm.documents import text_or_empty
-from yardmark.llm.tasks import PIECE_BYTES, pieces, valid_text
+from yardmark.llm.tasks import PIECE_BYTES, map_texts, pieces, valid_text
 from yardmark.operators.joins import lookup, measured
 
 MANIFEST = "archive string, n_records long, n_bytes long"
@@ -79,7 +79,7 @@ def write_warc(
             yield pa.RecordBatch.from_pylist([entry])
 
     planned = lookup(captures, measured(originals), "sha1", "left")
-    planned.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    map_texts(planned, write, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(pages.sparkSession, folder)
 
 
