@@ -73,6 +73,16 @@ def test_a_host_loses_its_own_boilerplate_and_its_depleted_documents(spark):
     assert assess_quality(docs, rules=QualityRules(max_line_share=0.8)).where("n_boilerplate_lines > 0").count() == 0
 
 
+def test_a_large_host_loses_the_same_lines_as_a_small_one(spark):
+    passage, footer, quotation = prose(5001, 120), prose(5002, 3), prose(5003, 15)
+    endings = [passage] * 30 + [footer] * 4 + [quotation] * 3 + [""] * 3963
+    docs = documents(spark, [(n, f"{prose(n, 25)}\n{ending}", "hot") for n, ending in enumerate(endings)])
+    found = assess_quality(docs).where("n_boilerplate_lines > 0").select("doc_id", "n_boilerplate_words", "kept")
+    assert_same_rows(found, [(n, 120, False) for n in range(30)] + [(n, 3, True) for n in range(30, 34)])
+    expected = [(n, prose(n, 25)) for n in range(30, 34)] + [(n, f"{prose(n, 25)}\n{quotation}") for n in range(34, 37)]
+    assert_same_rows(apply_quality_rules(docs).where("doc_id < 37").select("doc_id", "text"), expected)
+
+
 def test_line_dedup_of_the_samples_equals_brute_force(spark, data_root):
     rows, sites = sample_rows(data_root, "documents"), defaultdict(set)
     for row in rows:

@@ -39,14 +39,17 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. A line is boilerplate if it stands in more than
-    ``max_line_documents`` documents of a host and in more than ``max_line_share`` of them. A document
-    is depleted if cutting leaves it fewer than ``min_words`` words, or under ``min_share_left`` of them.
+    ``max_line_documents`` documents of a host, however large the host is. A document is depleted if
+    cutting leaves it fewer than ``min_words`` words, or under ``min_share_left`` of them.
+
+    To cut only what runs through a whole site, set ``max_line_share``: a line then also has to stand
+    in more than that share of its host's documents.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_line_documents: int = 3
-    max_line_share: float = 0.01
+    max_line_share: float | None = None
     min_share_left: float = 0.3
 
 
@@ -139,10 +142,12 @@ def _n_repeat_words(tokens: Column) -> Column:
 def _host_boilerplate(docs: DataFrame, host_column: str, rules: QualityRules) -> DataFrame:
     """The cuts of each document. Distinct counts spread by document first, so a hot host or line is no burden."""
     lines = hashed_lines(docs, host_column)
-    hosts = lines.groupBy("site").agg(F.count_distinct("fingerprint").alias("host_documents"))
     counted = lines.groupBy("site", "line_hash").agg(F.count_distinct("fingerprint").alias("documents"))
-    repeated = lookup(counted.where(F.col("documents") > rules.max_line_documents), hosts, "site")
-    frequent = repeated.where(F.col("documents") > F.col("host_documents") * rules.max_line_share)
+    frequent = counted.where(F.col("documents") > rules.max_line_documents)
+    if rules.max_line_share is not None:
+        hosts = lines.groupBy("site").agg(F.count_distinct("fingerprint").alias("host_documents"))
+        is_site_wide = F.col("documents") > F.col("host_documents") * rules.max_line_share
+        frequent = lookup(frequent, hosts, "site").where(is_site_wide)
     return cuts_by_document(lookup(lines, frequent, ["site", "line_hash"], "left_semi"))
 
 
