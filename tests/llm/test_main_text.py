@@ -75,6 +75,15 @@ def test_articles_are_found_in_every_layout(spark):
     assert_same_rows(found, [(n, url, text, len(text)) for n, (url, _, text) in enumerate(pages)])
 
 
+@pytest.mark.parametrize("n_adverts, n_pages", [(300, 1200), (2200, 6000)])
+def test_rotating_adverts_are_removed_however_many_there_are(spark, n_adverts, n_pages):
+    layout = "<div class=x3><h1>{}</h1><div class=x9>{}</div><p>{}</div>"
+    parts = [(f"title {n}", f"offer {n % n_adverts}", prose(n, 20)) for n in range(n_pages)]
+    pages = frame(spark, PAGES, [(n, "http://a.example/", layout.format(*part)) for n, part in enumerate(parts)])
+    expected = [(n, f"{title} {body}") for n, (title, _, body) in enumerate(parts)]
+    assert_same_rows(extract_main_text(pages.repartition(3)).select("page_id", "text"), expected)
+
+
 def test_the_samples_give_their_article_element(spark, data_root):
     expected = []
     for row in sample_rows(data_root, "pages"):
@@ -83,6 +92,14 @@ def test_the_samples_give_their_article_element(spark, data_root):
     assert_same_rows(queries.page_articles(spark, f"{data_root}/sf0.01").select("page_id", "text"), expected)
 
 
+def test_near_copies_do_not_turn_the_titles_of_their_host_into_a_template(spark):
+    parts = [(f"title {n}", prose(n, 20)) for n in range(100)]
+    parts += [("one title", f"{prose(-500, 20)} edit {n}") for n in range(300)]
+    rows = [(n, "http://a.example/", "<div><h1>{}</h1><p>{}</div>".format(*part)) for n, part in enumerate(parts)]
+    found = extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text")
+    assert_same_rows(found, [(n, " ".join(part)) for n, part in enumerate(parts)])
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     pages = [
         "<h1>a</h1><ul><li>b</ul><dl><dt>c<dd>d</dl>",

@@ -10,19 +10,24 @@ they do with pages, any share of a host's pages can be learned on its own.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator
 from dataclasses import dataclass, field, fields
 from difflib import SequenceMatcher
-from zlib import crc32
+from hashlib import blake2b
 
 from yardmark.llm.html_tokens import LAYOUT_TAGS, Open, Text
 
 SLOT = "#text"
 
-# A slot tells this many texts and articles apart; more are just "many".
-MANY_TEXTS, MANY_ARTICLES = 64, 128
+# Fewer texts or articles than this are counted exactly. More are estimated from this many of their lowest
+# hashes, with a standard error of 3% at any size and the same outcome in any order.
+SKETCH_SIZE = 1024
+_HASH_BYTES = 6
 # Text is part of the template if this many different articles share it.
 MIN_ARTICLES = 4
+# A slot holds content if most of its texts belong to one article each, and this share of the articles have such a text.
+MIN_OWN_SHARE = 0.1
+_SEVERAL_ARTICLES = -1
 
 
 @dataclass(eq=False)
@@ -30,9 +35,9 @@ class Term:
     """An element with its ``items``, or a slot with what was seen in it.
 
     ``joined`` puts a term into one repeated group with the term before it. ``pages`` have the term;
-    ``chars`` and ``link_chars`` total its text. A slot keeps hashes of its ``texts``, of the ``articles``
-    that it stood beside, and of its ``literals``, the texts that it had on every page. In the expression
-    of a single page it also keeps its numbered ``blocks``.
+    ``chars`` and ``link_chars`` total its text. A slot keeps sketches of its ``texts`` and of the ``articles``
+    that it stood beside, and hashes of its ``literals``, the texts that it had on every page. In the expression
+    of a single page it also keeps its numbered ``blocks``. Each of the ``texts`` names its article, if it has only one.
     """
 
     tag: str
@@ -45,7 +50,7 @@ class Term:
     pages: int = 0
     chars: int = 0
     link_chars: int = 0
-    texts: set[int] = field(default_factory=set)
+    texts: dict[int, int] = field(default_factory=dict)
     articles: set[int] = field(default_factory=set)
     literals: set[int] = field(default_factory=set)
     items: list[Term] = field(default_factory=list)
@@ -78,7 +83,14 @@ class Term:
 
 
 def text_hash(text: str) -> int:
-    return crc32(text.encode())
+    return int.from_bytes(blake2b(text.encode(), digest_size=_HASH_BYTES).digest())
+
+
+def distinct_count(sketch: Collection[int]) -> float:
+    """How many different hashes went into a sketch."""
+    if len(sketch) < SKETCH_SIZE:
+        return len(sketch)
+    return (SKETCH_SIZE - 1) * 256**_HASH_BYTES / sorted(sketch)[SKETCH_SIZE - 1]
 
 
 def page_expression(tokens: Iterable[Open | Text | None]) -> Term:
@@ -95,7 +107,7 @@ def page_expression(tokens: Iterable[Open | Text | None]) -> Term:
             path[-1].items += [element] if element.items else []
         else:
             slot, hashed = Term(SLOT, SLOT, chars=len(token.text), link_chars=token.link_chars), text_hash(token.text)
-            slot.texts, slot.articles, slot.literals = {hashed}, {article}, {hashed}
+            slot.texts, slot.articles, slot.literals = {hashed: article}, {article}, {hashed}
             slot.blocks.append((number, token.text))
             path[-1].items.append(slot)
     page = _closed(path[0], total)
@@ -115,10 +127,7 @@ def generalise(wrapper: Term, other: Term, same_pages: bool = False) -> Term:
     wrapper.chars += other.chars
     wrapper.link_chars += other.link_chars
     if wrapper.tag == SLOT:
-        if len(wrapper.texts) < MANY_TEXTS:
-            wrapper.texts |= other.texts
-        if len(wrapper.articles) < MANY_ARTICLES:
-            wrapper.articles |= other.articles
+        _unite_sketches(wrapper, other)
         if same_pages:
             wrapper.literals |= other.literals
             wrapper.blocks += other.blocks
@@ -149,10 +158,10 @@ def align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term
 def settle(wrapper: Term) -> Term:
     """Turn a host's evidence into verdicts. A slot is ``template`` if few texts serve many articles."""
     for term in wrapper.walk():
-        articles = min(len(term.articles), MANY_ARTICLES)
-        term.template = len(term.texts) < MANY_TEXTS and articles >= max(MIN_ARTICLES, 2 * len(term.texts))
+        articles = distinct_count(term.articles)
+        term.template = articles >= max(MIN_ARTICLES, 2 * distinct_count(term.texts)) and not _is_content(term)
         term.literals = term.literals if articles >= MIN_ARTICLES else set()
-        term.texts, term.articles = set(), set()
+        term.texts, term.articles = {}, set()
     return wrapper
 
 
@@ -171,19 +180,40 @@ def to_json(wrapper: Term) -> str:
     def plain(value: Term | set[int]) -> dict | list:
         if isinstance(value, set):
             return sorted(value)
-        return {name: getattr(value, name) for name in names if getattr(value, name)}
+        values = {name: getattr(value, name) for name in names} | {"texts": sorted(value.texts.items())}
+        return {name: member for name, member in values.items() if member}
 
     return json.dumps(wrapper, default=plain, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
     def term(values: dict) -> Term:
-        sets = {name: set(values.get(name, ())) for name in ("texts", "articles", "literals")}
-        return Term(**{"tag": "", "label": "", **values, **sets})
+        sets = {name: set(values.get(name, ())) for name in ("articles", "literals")}
+        return Term(**{"tag": "", "label": "", **values, **sets, "texts": dict(values.get("texts", ()))})
 
     return json.loads(text, object_hook=term)
 
 
+def _unite_sketches(slot: Term, other: Term) -> None:
+    """Add what ``other`` has seen. Only the lowest hashes count; the rest are shed in bulk, which saves sorting."""
+    slot.articles |= other.articles
+    for text, article in other.texts.items():
+        if slot.texts.setdefault(text, article) != article:
+            slot.texts[text] = _SEVERAL_ARTICLES
+    if len(slot.articles) > 2 * SKETCH_SIZE:
+        slot.articles = set(sorted(slot.articles)[:SKETCH_SIZE])
+    if len(slot.texts) > 2 * SKETCH_SIZE:
+        slot.texts = dict(sorted(slot.texts.items())[:SKETCH_SIZE])
+
+
+def _is_content(slot: Term) -> bool:
+    """Whether its texts are mostly their articles' own, as titles still are when many near copies share one."""
+    sample = sorted(slot.texts)[:SKETCH_SIZE]
+    share = sum(slot.texts[text] != _SEVERAL_ARTICLES for text in sample) / len(sample)
+    needed = max(MIN_ARTICLES, MIN_OWN_SHARE * distinct_count(slot.articles))
+    return share > 0.5 and share * distinct_count(slot.texts) >= needed
+
+
 def _closed(element: Term, page_chars: int) -> Term:
     """Fold a finished element. Whatever it calls itself, it is no furniture if it holds the titled article."""
     element.chars = sum(item.chars for item in element.items)
