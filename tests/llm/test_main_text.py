@@ -84,6 +84,26 @@ def test_rotating_adverts_are_removed_however_many_there_are(spark, n_adverts, n
     assert_same_rows(extract_main_text(pages.repartition(3)).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_layout_of_a_host_is_learned_however_many_there_are(spark, partitions):
+    layout = "<div class=v{}><h1>{}</h1><p>{}</p><div class=x4>printed on recycled paper</div></div>"
+    parts = [(n // 5, f"title {n}", prose(n, 20)) for n in range(750)]
+    pages = frame(spark, PAGES, [(n, "http://a.example/", layout.format(*part)) for n, part in enumerate(parts)])
+    expected = [(n, f"{title} {body}") for n, (_, title, body) in enumerate(parts)]
+    assert_same_rows(extract_main_text(pages.repartition(partitions)).select("page_id", "text"), expected)
+
+
+def test_names_of_a_single_page_stay_out_of_the_wrapper_and_change_no_text(spark):
+    comments = "<div class=r><div class=u{0}>reader {0}</div><p>remark {0}</p></div>" * 2
+    layout = "<div class=a><h1>title {0}</h1><p>{1}<p class=q{0}>end {0}</p><div class=b>" + comments + "</div></div>"
+    rows = [(n, "http://a.example/", layout.format(n, prose(n, 20))) for n in range(60)] * 2
+    pages = frame(spark, PAGES, rows).repartition(3)
+    wrappers = infer_wrappers(pages)
+    assert set(re.findall(r"\.(\w+)>", wrappers.first().expression)) == {"a", "b", "r"}
+    expected = [(n, f"title {n} {prose(n, 20)} end {n}") for n, *_ in rows]
+    assert_same_rows(extract_main_text(pages, wrappers).select("page_id", "text"), expected)
+
+
 def test_the_samples_give_their_article_element(spark, data_root):
     expected = []
     for row in sample_rows(data_root, "pages"):

@@ -5,6 +5,9 @@ and merged in two steps, so a host with a third of the web is no burden. A secon
 with its host's wrapper, which knows what is template, what is links, and where the bulk of the changing
 text usually stands. Elements that call themselves a menu, an advert or the like are believed.
 
+A wrapper holds every layout of its host. It lacks only the elements whose class or id is found on no other
+page of the host, counted over all tasks: their own page tells all that is known of them.
+
 Pages have ``page_id``, ``url`` and ``html``; other columns are ignored. Every row gives one output row,
 whatever its id, and repeated pages do not make their article look like a template. Null html is empty.
 A page without a host, or with a part that the wrapper lacks, is judged by its own content. Pages of any
@@ -14,6 +17,7 @@ size are read whole. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -30,16 +34,22 @@ from yardmark.llm.wrappers import (
     from_json,
     generalise,
     page_expression,
+    prune,
     settle,
     text_hash,
     to_json,
     trim,
 )
 from yardmark.operators.joins import lookup, measured
+from yardmark.session import materialize
 
 # A task sends off its wrappers after this many pages, and a host's wrappers are first merged in this many tasks.
 _PAGES_HELD = 2000
 _MERGE_WAYS = 32
+# A draft is the wrapper of some of a host's pages. Each of its names has the hash of the one page with it, or -1.
+_DRAFT = "host string, wrapper string, names array<struct<label: string, page: long>>"
+_NAMES = pa.list_(pa.struct({"label": pa.string(), "page": pa.int64()}))
+_SEVERAL_PAGES = -1
 
 # How much more text counts in an element that claims to be the article, and less in a list of like records.
 _EMPHASIS = 5
@@ -64,35 +74,38 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
-    """Per ``host`` with several pages: a ``wrapper`` of at most ``max_terms`` terms, and its ``expression``."""
+def infer_wrappers(pages: DataFrame, max_terms: int | None = None) -> DataFrame:
+    """Per ``host`` with several pages: its ``wrapper`` and that wrapper's ``expression``.
+
+    Wrappers are whole, unless ``max_terms`` asks for only that many of the terms that most pages have.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches, "html")
-        while held := _generalised_by_host(islice(rows, _PAGES_HELD), max_terms):
-            yield pa.record_batch({"host": list(held), "wrapper": [to_json(wrapper) for wrapper in held.values()]})
+        while drafts := _drafts(islice(rows, _PAGES_HELD)):
+            yield drafts
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
-        for host, rows in groupby(_rows(batches, "wrapper"), key=lambda row: row[0]):
-            wrapper = from_json(next(rows)[1])
-            for _, other in rows:
-                trim(generalise(wrapper, from_json(other)), max_terms)
-            yield host, wrapper
+        for host, rows in groupby(_rows(batches, "wrapper"), key=lambda row: row["host"]):
+            drafts = (prune(from_json(row["wrapper"]), set(row.get("one_offs") or ())) for row in rows)
+            yield host, reduce(generalise, drafts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches({"host": host, "wrapper": to_json(wrapper)} for host, wrapper in merged(batches))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = ((host, whole if max_terms is None else trim(whole, max_terms)) for host, whole in merged(batches))
         return _batches(
             {"host": host, "wrapper": to_json(settle(wrapper)), "expression": str(wrapper)}
-            for host, wrapper in merged(batches)
+            for host, wrapper in wanted
             if wrapper.pages > 1
         )
 
     schema = "host string, wrapper string"
     hosted = pages.select(host_of(valid_text("url")).alias("host"), valid_text("html")).where("host <> ''")
+    drafts = materialize(map_texts(hosted, learn, _DRAFT).withColumn("draft", F.xxhash64("wrapper")))
     return (
-        map_texts(hosted, learn, schema)
+        lookup(drafts.drop("names"), _one_offs(drafts), ["host", "draft"], "left")
         .repartition("host", F.pmod(F.hash("wrapper"), F.lit(_MERGE_WAYS)))
         .sortWithinPartitions("host", "wrapper")
         .mapInArrow(merge, schema)
@@ -198,7 +211,8 @@ class _Reading:
         known = self._known[term]
         if not (known.repeated and term.tag in ("div", "li", "article")):
             return False
-        parts = [item for item in known.items if not item.furniture]
+        own = [] if known is term else [item for item in term.items if self._known[item] is item]
+        parts = [item for item in known.items + own if not item.furniture]
         is_section = any(item.tag in ("h1", "h2", "h3") and not item.is_links for item in parts)
         return len(parts) > 1 and not is_section and not any(item.joined for item in parts)
 
@@ -212,25 +226,43 @@ class _Reading:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parsed = lru_cache(maxsize=16)(from_json)
     for piece in pieces(batches, "html"):
         shared = piece["wrapper"].dictionary_encode()
-        wrappers = {None: None, **dict(enumerate(map(from_json, shared.dictionary.to_pylist())))}
+        wrappers = {None: None, **dict(enumerate(map(parsed, shared.dictionary.to_pylist())))}
         pages = zip(piece["html"].to_pylist(), shared.indices.to_pylist())
         texts = pa.array([article_text(html, wrappers[code]) for html, code in pages], pa.string())
         yield piece.select(["page_id", "url"]).append_column("text", texts)
 
 
-def _generalised_by_host(pages: Iterable[tuple[str, str]], max_terms: int) -> dict[str, Term]:
+def _drafts(pages: Iterable[dict[str, str]]) -> pa.RecordBatch:
+    """A row of ``_DRAFT`` for each host of the pages."""
     held: dict[str, Term] = {}
-    for host, html in pages:
-        page = page_expression(tokenize(html))
-        held[host] = trim(generalise(held[host], page) if host in held else page, max_terms)
-    return held
-
-
-def _rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:
+    owners: dict[str, dict[str, int]] = {}
+    for row in pages:
+        host, page, identity = row["host"], page_expression(tokenize(row["html"])), text_hash(row["html"])
+        owner = owners.setdefault(host, {})
+        for term in page.walk():
+            term.blocks = []
+            if "." in term.label and owner.setdefault(term.label, identity) != identity:
+                owner[term.label] = _SEVERAL_PAGES
+        held[host] = generalise(held[host], page) if host in held else page
+    names = pa.array([list(owners[host].items()) for host in held], _NAMES)
+    return pa.record_batch({"host": list(held), "wrapper": list(map(to_json, held.values())), "names": names})
+
+
+def _one_offs(drafts: DataFrame) -> DataFrame:
+    """Per ``host`` and ``draft``: as ``one_offs``, its labels that only one page of the host and its copies have."""
+    names = drafts.select("host", "draft", F.inline("names"))
+    seen = names.groupBy("host", "label").agg(F.min("page").alias("lowest"), F.max("page").alias("highest"))
+    single = seen.where((F.col("lowest") == F.col("highest")) & (F.col("lowest") != _SEVERAL_PAGES))
+    found = lookup(names.where(F.col("page") != _SEVERAL_PAGES), single, ["host", "label"], "left_semi")
+    return found.groupBy("host", "draft").agg(F.collect_set("label").alias("one_offs"))
+
+
+def _rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[dict]:
     for piece in pieces(batches, column):
-        yield from zip(piece["host"].to_pylist(), piece[column].to_pylist())
+        yield from piece.to_pylist()
 
 
 def _batches(rows: Iterator[dict[str, str]], size: int = 256) -> Iterator[pa.RecordBatch]:

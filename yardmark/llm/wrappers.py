@@ -165,6 +165,13 @@ def settle(wrapper: Term) -> Term:
     return wrapper
 
 
+def prune(wrapper: Term, labels: set[str]) -> Term:
+    """Forget the elements with these labels, and all within them."""
+    for term in wrapper.walk() if labels else ():
+        term.items = [item for item in term.items if item.label not in labels]
+    return wrapper
+
+
 def trim(wrapper: Term, max_terms: int) -> Term:
     """Forget all text, and the rarest terms beyond ``max_terms``. Pages that have those speak for themselves."""
     terms = sorted(wrapper.walk(), key=lambda term: -term.pages)
