@@ -48,6 +48,27 @@ def test_copies_and_consistent_variants_are_caught(spark):
     assert_same_rows(found, [(n, bool(items), items, changed) for n, (_, items, changed) in enumerate(cases)])
 
 
+def test_formulas_are_found_with_other_numbers_and_tables_of_dates_are_not(spark):
+    def dates(year: int) -> str:
+        return " ".join(f"{year}-03-{day}" for day in range(10, 30))
+
+    items = benchmark(spark, (3, "What is 12 + 7 * 3 - 4 / 2 + 9?"), (4, dates(2021)), (5, "1 + 2 = 3"))
+    cases = [
+        ("What is 12 + 7 * 3 - 4 / 2 + 9?", [3], False),
+        ("what is 12 7 3 4 2 9", [3], False),
+        ("What is 15 + 8 * 6 - 10 / 5 + 1?", [3], True),
+        ("What is 15+8×6−10÷5+1?", [3], True),
+        ("What is 15 - 8 / 6 + 10 * 5 - 1?", [], False),
+        ("What is 15 8 6 10 5 1?", [], False),
+        (dates(2021), [4], False),
+        (dates(1999), [], False),
+        ("4 + 5 = 9", [], False),
+    ]
+    docs = numbered(spark, [f"{prose(n, 30)} {text} {prose(-n, 30)}" for n, (text, *_) in enumerate(cases)])
+    found = flag_contamination(docs, items).drop("coverage")
+    assert_same_rows(found, [(n, bool(ids), ids, changed) for n, (_, ids, changed) in enumerate(cases)])
+
+
 def test_the_samples_equal_a_search_for_thirteen_shared_words(spark, data_root):
     def runs(text: str) -> set[tuple]:
         tokens = re.findall(r"[^\W\d_]+", text.casefold())

@@ -7,6 +7,9 @@ always becomes the same value, and different names stay different. Windows that
 word count in any case, and a window that is mostly slots counts only so: its template would meet every
 table of figures in the corpus. Only built-in Spark functions are used.
 
+A text with arithmetic or comparison signs between its numbers is read a second time, with those signs as
+fixed tokens. That finds a bare formula with other numbers, while a copy that lost its signs still matches.
+
 Null and empty texts match nothing, on either side. Every row of the documents gets its own verdict,
 whatever its id or length, and repeated benchmark rows count once. With an empty benchmark all
 documents are clean, and no documents give an empty result.
@@ -14,6 +17,7 @@ documents are clean, and no documents give an empty result.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,12 +53,18 @@ SENTENCE_OPENERS = """
 # Pronouns that change with a name. They share a placeholder, but are no slot: "her" becomes both "him" and "his".
 PRONOUNS = "he she him her his hers himself herself".split()
 
+# The signs of arithmetic and comparison.
+SIGNS = "** <= >= == != + - * / ^ = < > ≤ ≥ ≠ × ÷ −".split()
+
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 _CAPITAL_MARK = "\x01"
 _CAPITAL = r"\p{Lu}(?<!\p{L}.)(?=\p{Ll})"
 # A kana or Han character, a word, a number with its separators, or a unit sign.
 _TOKEN = r"[぀-ヿ一-鿿]|\x01?[\p{L}\p{M}]+|[0-9]+(?:,[0-9]{3})*+(?:\.[0-9]+)?|[$€£¥%]"
+_ANY_SIGN = "|".join(map(re.escape, SIGNS))
+# A sign between two numbers, which may be bracketed, negative or sums of money. Rules and bullets are none.
+_SIGN = rf"(?=[-+*/^=<>!≤≥≠×÷−])(?<=[0-9)%]\s{{0,8}})(?:{_ANY_SIGN})(?=[\s($€£¥]*+[-−]?[0-9])"
 
 # The screen that spares nearly all windows the join has at most this many rows of two longs.
 _SCREEN_CELLS = 1 << 20
@@ -66,7 +76,7 @@ class LeakRule:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or
     ``min_coverage`` of them. A shorter item is one window; under ``min_item_tokens`` tokens it is too
-    common a phrase to match anything.
+    common a phrase to match anything. Signs take a place in a window, but count towards none of these limits.
     """
 
     window: int = 8
@@ -97,10 +107,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return joined.where(F.col("found.coverage").isNull()).select("doc.*")
 
 
-def tokens_of(text: Column) -> Column:
+def tokens_of(text: Column, pattern: str = _TOKEN) -> Column:
     """The lower-cased tokens of a text. Those that were capitalised start with a mark."""
     marked = F.lower(F.regexp_replace(text, _CAPITAL, _CAPITAL_MARK + "$0"))
-    return F.regexp_extract_all(F.replace(marked, F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.replace(marked, F.lit("ß"), F.lit("ss")), F.lit(pattern), 0)
 
 
 def template_of(tokens: Column) -> Column:
@@ -125,13 +135,14 @@ def template_of(tokens: Column) -> Column:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per contaminated ``ROW_KEY``. Items with one text are searched for once."""
     items = materialize(_item_windows(benchmark, rule))
-    widths = items.agg(F.collect_set("width")).first()[0] or [rule.window]
-    plausible = _with_window_hash(_screened(_document_windows(docs, widths), items, "template_hash"))
+    widths, any_signed = items.agg(F.collect_set("width"), F.bool_or("item.signed")).first()
+    windows = _document_windows(docs, widths or [rule.window], bool(any_signed))
+    plausible = _with_window_hash(_screened(windows, items, "template_hash"))
     wanted = _screened(plausible, items, "window_hash").select(*ROW_KEY, "start", "window_hash", "wording")
     hits = lookup(wanted, items, "window_hash")
     per_item = (
         _consistent_windows(hits)
-        .withColumn("place", F.explode(F.sequence("item_start", F.col("item_start") + F.col("width") - 1)))
+        .withColumn("place", F.explode("places"))
         .groupBy(*ROW_KEY, "item")
         .agg(F.size(F.collect_set("place")).alias("covered"), F.bool_or(~F.col("verbatim")).alias("reparameterised"))
         .withColumn("coverage", F.col("covered") / F.col("item.n_tokens"))
@@ -152,12 +163,15 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         fingerprint("text").alias("fingerprint"),
         F.explode(F.array(text_or_empty(), F.lower(text_or_empty()))).alias("text"),
     )
-    n_tokens = F.size("tokens")
-    items = _with_template(spellings).withColumn("width", F.least(n_tokens, F.lit(rule.window)))
-    windows = _with_window_hash(_windows(items)).where(F.col("width") >= min(rule.min_item_tokens, rule.window))
+    items = _with_template(spellings, with_signs=True).withColumns(
+        {"width": F.least(F.size("tokens"), F.lit(rule.window)), "n_tokens": F.size(_without_signs(F.col("tokens")))}
+    )
+    windows = _with_window_hash(_windows(items)).where(F.col("n_tokens") >= min(rule.min_item_tokens, rule.window))
+    places = F.transform("kinds", lambda kind, step: F.when(~kind.isin(SIGNS), F.col("start") + step))
     return windows.select(
-        F.struct("fingerprint", n_tokens.alias("n_tokens")).alias("item"),
+        F.struct("fingerprint", "n_tokens", "signed").alias("item"),
         F.col("start").alias("item_start"),
+        F.array_compact(places).alias("places"),
         "width",
         "template_hash",
         "window_hash",
@@ -166,14 +180,27 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     ).distinct()
 
 
-def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _document_windows(docs: DataFrame, widths: list[int], with_signs: bool) -> DataFrame:
     texts = docs.select("doc_id", fingerprint("text").alias("fingerprint"), text_or_empty().alias("text"))
-    sized = _with_template(texts).withColumn("width", F.explode(F.lit(sorted(widths))))
+    sized = _with_template(texts, with_signs).withColumn("width", F.explode(F.lit(sorted(widths))))
     return _windows(sized).select(*ROW_KEY, "start", "template_hash", "kinds", "wording")
 
 
-def _with_template(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", tokens_of(F.col("text"))).withColumn("template", template_of(F.col("tokens")))
+def _with_template(texts: DataFrame, with_signs: bool) -> DataFrame:
+    """A row per reading of a text: the plain one and, ``with_signs``, a ``signed`` one if the text has any."""
+    text, signed = F.col("text"), F.lit(False)
+    if with_signs:
+        signed = F.explode(F.when(text.rlike(_SIGN), F.lit([False, True])).otherwise(F.lit([False])))
+    signed_tokens = tokens_of(F.translate(text, "×÷−", "*/-"), f"{_TOKEN}|{_SIGN}")
+    return (
+        texts.withColumn("signed", signed)
+        .withColumn("tokens", F.when(F.col("signed"), signed_tokens).otherwise(tokens_of(text)))
+        .withColumn("template", template_of(F.col("tokens")))
+    )
+
+
+def _without_signs(tokens: Column) -> Column:
+    return F.filter(tokens, lambda token: ~token.isin(SIGNS))
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -183,15 +210,20 @@ def _windows(templates: DataFrame) -> DataFrame:
     return templates.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))).withColumns(
         {
             "kinds": F.slice("template", start, width),
-            "template_hash": F.xxhash64(F.slice("template", start, width)),
+            "template_hash": F.xxhash64(F.slice("template", start, width), "signed"),
             "wording": F.replace(F.array_join(F.slice("tokens", start, width), " "), F.lit(_CAPITAL_MARK)),
         }
     )
 
 
 def _with_window_hash(windows: DataFrame) -> DataFrame:
-    """Add the key of the join: the template's hash, with the wording too if over two thirds of it are slots."""
+    """Add the key of the join: the template's hash, with the wording too if over two thirds of it are slots.
+
+    Where numbers also stand side by side, as in a table of dates or scores, signs are counted with the slots.
+    """
     fixed = reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("kinds"))
+    is_table = F.array_join("kinds", " ").rlike(f"{NUMBER} (?:(?:{NAME}|{UNIT}) )*{NUMBER}")
+    fixed = F.when(is_table, reduce(F.array_remove, SIGNS, fixed)).otherwise(fixed)
     spelled_out = F.when(3 * F.size(fixed) < F.size("kinds"), F.xxhash64("template_hash", "wording"))
     return windows.withColumn("window_hash", spelled_out.otherwise(F.col("template_hash")))
 
@@ -220,7 +252,7 @@ def _consistent_windows(hits: DataFrame) -> DataFrame:
     slots = F.transform(F.filter(paired, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT)), _without_plurals)
     windows = hits.withColumns({"verbatim": F.col("wording") == F.col("item_wording"), "slots": slots})
     alignments = windows.groupBy(*ROW_KEY, "item", (F.col("start") - F.col("item_start")).alias("offset")).agg(
-        F.collect_set(F.struct("item_start", "width", "verbatim")).alias("windows"),
+        F.collect_set(F.struct("places", "verbatim")).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("bindings"),
     )
     names = F.filter("bindings", lambda binding: binding["kind"] == NAME)
