@@ -17,7 +17,7 @@ from yardmark.analytics.selections import (
     scores,
 )
 from yardmark.functions.values import present
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, shuffled
 from yardmark.operators.ranking import top_rows
 from yardmark.operators.sequences import first_and_last
 from yardmark.vocabulary import ALL_POSITIONS, GAME_STATUSES
@@ -98,12 +98,13 @@ def injury_spells(injuries: DataFrame, max_gap_days: int = 7) -> DataFrame:
 def reports_in_force(injuries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each player and ``game_date``, the latest report of the six days before, if there is one.
 
-    Listing the days on which a report is the latest turns a range join into a plain lookup.
+    Listing the days on which a report is the latest turns a range join into a plain lookup. There are up to
+    six times as many of those days as reports, so that lookup is never a broadcast.
     """
     dated = injuries.where(present("player_id", "report_date"))
     daily = first_and_last(dated, ["player_id", "report_date"], ["injury_id"], last=columns)
     next_report = F.lead("report_date").over(Window.partitionBy("player_id").orderBy("report_date"))
-    return (
+    return shuffled(
         daily.withColumn("days_valid", F.least(F.datediff(next_report, "report_date"), F.lit(REPORT_VALID_DAYS)))
         .selectExpr("*", "explode(sequence(1, days_valid)) AS report_age")
         .selectExpr("player_id", "date_add(report_date, report_age) AS game_date", "report_age", *columns)

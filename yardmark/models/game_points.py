@@ -10,7 +10,7 @@ from yardmark.analytics.injuries import reports_in_force
 from yardmark.analytics.projections import source_forecasts
 from yardmark.analytics.selections import PLAYER_WEEK, filter_offense, join_players, scores
 from yardmark.models.training import Features, train_and_save
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, shuffled
 from yardmark.vocabulary import OFFENSE
 
 # A player's average is drawn towards the position's as if by this many further outings.
@@ -37,7 +37,7 @@ def outing_examples(
     stats: DataFrame, players: DataFrame, projections: DataFrame, injuries: DataFrame, games: DataFrame
 ) -> DataFrame:
     """Every offensive outing with its points, the player's earlier weeks, projection and injury status."""
-    outings = join_players(scores(stats, *PLAYER_WEEK, "game_id"), filter_offense(players), "position")
+    outings = join_players(scores(stats, *PLAYER_WEEK, "game_id"), shuffled(filter_offense(players)), "position")
     career = Window.partitionBy("player_id").orderBy("season", "week")
     spans = {"career": career.rowsBetween(Window.unboundedPreceding, -1), "recent": career.rowsBetween(-4, -1)}
     history = (
@@ -54,8 +54,8 @@ def outing_examples(
     )
     forecasts = source_forecasts(projections, PLAYER_WEEK)
     consensus = forecasts.groupBy(*PLAYER_WEEK).agg(F.avg("forecast").alias("projection"))
-    known = lookup(outings, history.join(consensus, PLAYER_WEEK, "left"), PLAYER_WEEK)
-    dated = lookup(known, games.select("game_id", "game_date"), "game_id", "left")
+    known = lookup(outings, shuffled(history.join(shuffled(consensus), PLAYER_WEEK, "left")), PLAYER_WEEK)
+    dated = lookup(known, shuffled(games.select("game_id", "game_date")), "game_id", "left")
     return lookup(dated, reports_in_force(injuries, ["game_status"]), ["player_id", "game_date"], "left")
 
 

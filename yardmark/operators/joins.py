@@ -33,6 +33,14 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both grow with the data, so that neither passes through the driver.
+
+    Left alone, Spark broadcasts by an estimate that goes by compressed files and ignores what ``explode`` adds.
+    """
+    return rows.hint("merge")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Nulls match nulls."""
     return lookup(rows, others.select(*on).distinct(), on, "left_anti", nulls_match=True)
