@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, executed_plan, frame
 from yardmark import schemas
+from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.models import game_points
 
 
@@ -27,3 +28,10 @@ def test_forecast_examples_are_built_without_a_broadcast(outing):
     examples = game_points.outing_examples(*outing)
     assert "Broadcast" not in executed_plan(examples)
     assert_same_rows(examples.select("points", "projection", "game_status"), [(4.0, 7.0, "Probable")])
+
+
+def test_points_by_injury_status_are_counted_without_a_broadcast(outing):
+    stats, players, _, injuries, games = outing
+    points = points_by_injury_status(stats, games, injuries, players)
+    assert "Broadcast" not in executed_plan(points)
+    assert_same_rows(points, [("QB", True, "Probable", 1, 4.0)])

@@ -114,7 +114,8 @@ def reports_in_force(injuries: DataFrame, columns: Sequence[str]) -> DataFrame:
 def points_by_injury_status(stats: DataFrame, games: DataFrame, injuries: DataFrame, players: DataFrame) -> DataFrame:
     """Mean game score per position and the status played on, beside outings with no recent report."""
     dates = games.where("game_date IS NOT NULL").select("game_id", "game_date")
-    outings = lookup(join_players(scores(stats, "player_id", "game_id"), players, "position"), dates, "game_id")
+    placed = join_players(scores(stats, "player_id", "game_id"), shuffled(players), "position")
+    outings = lookup(placed, shuffled(dates), "game_id")
     return (
         lookup(outings, reports_in_force(injuries, ["game_status"]), ["player_id", "game_date"], "left")
         .groupBy("position", F.isnotnull("report_age").alias("reported"), "game_status")
