@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
 import pytest
 
 from tests.support import assert_same_rows, executed_plan, frame
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
-from yardmark.models import game_points
+from yardmark.models import game_points, matching
+from yardmark.session import materialize
 
 
 @pytest.fixture
@@ -35,3 +37,19 @@ def test_points_by_injury_status_are_counted_without_a_broadcast(outing):
     points = points_by_injury_status(stats, games, injuries, players)
     assert "Broadcast" not in executed_plan(points)
     assert_same_rows(points, [("QB", True, "Probable", 1, 4.0)])
+
+
+def test_candidate_pairs_come_once_each_and_are_never_shuffled(spark):
+    names = ["Ash Vale", "A. Vale", "Abe Vale", "Ash Wick", "Bo Vale"]
+    rows = [(n, ("nfl", "sleeper")[n % 2], None, names[n % 5], "QB", "ABC"[n % 3]) for n in range(60)]
+    records = materialize(matching.describe_records(frame(spark, schemas.PLAYERS, rows)))
+    expected = [
+        (a.player_id, b.player_id)
+        for a, b in combinations(sorted(records.collect()), 2)
+        if a.source != b.source
+        and any(all(a[name] and a[name] == b[name] for name in key) for key in matching.BLOCKING_KEYS)
+    ]
+    candidates = matching.candidate_pairs(records, lane_profiles=2)
+    assert_same_rows(candidates.select("player_id_a", "player_id_b"), expected)
+    after_meeting = executed_plan(candidates).split("lane_a")[0]
+    assert "Exchange" not in after_meeting

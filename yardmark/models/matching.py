@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from yardmark.analytics.identity import with_club
 from yardmark.functions.labels import plain_name
 from yardmark.functions.values import present, rounded
-from yardmark.operators.joins import lookup
-from yardmark.session import checkpoint
+from yardmark.operators.joins import lookup, measured, shuffled
 
 # Accented Latin letters and the plain ones that they are compared as.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -53,6 +52,9 @@ COMPARISONS = {
 }
 _OUTCOMES = 3
 
+# A record is shuffled once for each lane of its block. Beyond this many, lanes get wider instead.
+_MAX_LANES = 16
+
 # Records are paired at random within groups of about this many.
 _SHUFFLE_GROUP_ROWS = 4096
 
@@ -86,33 +88,35 @@ def describe_records(players: DataFrame) -> DataFrame:
 def candidate_pairs(records: DataFrame, lane_profiles: int = 256) -> DataFrame:
     """All pairs of different providers' records that share a blocking key, with the outcome of each comparison.
 
-    Records with equal descriptions are compared once, as one profile. A block is dealt into lanes of about
-    ``lane_profiles`` profiles, and every two lanes meet under a key of their own, so a large block spreads.
+    A block is dealt into lanes of about ``lane_profiles`` records or more, and every two lanes meet under a key
+    of their own, so a large block spreads. A pair is compared where it meets, in the first block that it shares.
+    So only records are shuffled, never pairs, and reading the result twice is cheaper than storing it.
     """
-    fields = records.drop("player_id").columns
-    profiles = checkpoint(records.groupBy(*fields).agg(F.min("player_id").alias("profile")))
     keys = (F.when(present(*key), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(BLOCKING_KEYS))
-    blocked = profiles.select("profile", "source", F.explode(F.array(*keys)).alias("block"))
-    blocks = blocked.groupBy("block").agg(
-        F.ceil(F.count("*") / lane_profiles).alias("lanes"), F.expr("min(source) < max(source) AS mixed")
+    listed = records.select(F.struct("*").alias("record"), F.posexplode(F.array(*keys)).alias("key", "block"))
+    blocked = listed.where("block IS NOT NULL")
+    large = (
+        blocked.groupBy("block")
+        .agg(F.count("*").alias("size"), F.expr("min(record.source) < max(record.source) AS mixed"))
+        .where(F.col("size") > lane_profiles)
+        .selectExpr("block", f"IF(mixed, least(ceil(size / {lane_profiles}), {_MAX_LANES}), 0) AS lanes")
     )
-    dealt = lookup(blocked, blocks.where("mixed"), "block").selectExpr(
-        "block", "profile", "source", "pmod(xxhash64(profile), lanes) own", "explode(sequence(0, lanes - 1)) other"
+    dealt = (
+        lookup(blocked, measured(large), "block", "left")
+        .fillna({"lanes": 1})
+        .where("lanes > 0")
+        .withColumn("own", F.expr("pmod(xxhash64(record.player_id), lanes)"))
+        .selectExpr("key", "block", "record", "own", "explode(sequence(0, lanes - 1)) AS other")
     )
-    left = dealt.toDF("block", "profile_a", "source_a", "lane_a", "lane_b")
-    right = dealt.toDF("block", "profile_b", "source_b", "lane_b", "lane_a")
-    met = left.join(right, ["block", "lane_a", "lane_b"]).where("source_a < source_b")
-    pairs = met.select("profile_a", "profile_b").distinct()
-    for side in "ab":
-        pairs = lookup(pairs, profiles.selectExpr(f"profile AS profile_{side}", f"struct(*) {side}"), f"profile_{side}")
-    pairs = pairs.selectExpr("profile_a", "profile_b", *_outcomes())
-
-    members = lookup(records, profiles, fields, nulls_match=True).selectExpr("profile", "struct(player_id, source)")
-    for side in "ab":
-        pairs = lookup(pairs, members.toDF(f"profile_{side}", side), f"profile_{side}")
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", *COMPARISONS).selectExpr(
-        *(f"{side}.{name} AS {name}_{side}" for name in ("player_id", "source") for side in "ab"), *COMPARISONS
+    left = dealt.toDF("key", "block", "a", "lane_a", "lane_b")
+    right = dealt.toDF("key", "block", "b", "lane_b", "lane_a")
+    met = left.join(shuffled(right), ["key", "block", "lane_a", "lane_b"])
+    lower_id_first = (
+        f"IF(a.player_id <= b.player_id, {side}.{name}, {other}.{name}) AS {name}_{side}"
+        for name in ("player_id", "source")
+        for side, other in ("ab", "ba")
     )
+    return met.where(f"a.source < b.source AND key = {_first_shared_key()}").selectExpr(*lower_id_first, *_outcomes())
 
 
 def fit(records: DataFrame, candidates: DataFrame, iterations: int = 50) -> MatchModel:
@@ -141,6 +145,12 @@ def predict(candidates: DataFrame, model: MatchModel) -> DataFrame:
     return candidates.withColumn("match_probability", rounded(probability)).drop(*COMPARISONS)
 
 
+def _first_shared_key() -> str:
+    """SQL for the number of the first blocking key in which the records a and b agree."""
+    shared = (" AND ".join(f"a.{name} = b.{name}" for name in key) for key in BLOCKING_KEYS)
+    return f"CASE {' '.join(f'WHEN {agree} THEN {number}' for number, agree in enumerate(shared))} END"
+
+
 def _outcomes() -> list[str]:
     return [f"{outcome} AS {name}" for name, outcome in COMPARISONS.items()]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardmark.models import blending, comparisons, game_points, injury_return, matching, missed_games, waivers
 from yardmark.queries.context import SEASON, TODAY, WEEK, leagues_and_outlook
 from yardmark.schemas import GAMES, INJURIES, PLAYER_STATS, PLAYERS, PROJECTIONS, TEAMS
-from yardmark.session import checkpoint, materialize, work_folder
+from yardmark.session import materialize, work_folder
 from yardmark.sources.files import read_table, read_tables
 
 PRESEASON = date(SEASON, 8, 1)
@@ -65,7 +65,7 @@ def similar_players(spark: SparkSession, data_dir: str, season: int = SEASON) ->
 def learned_player_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different providers' records with the learned probability that they are one person."""
     records = materialize(matching.describe_records(read_table(spark, data_dir, PLAYERS)))
-    candidates = checkpoint(matching.candidate_pairs(records))
+    candidates = matching.candidate_pairs(records)
     return matching.predict(candidates, matching.fit(records, candidates))
 
 
