@@ -11,8 +11,39 @@ from tests.support import assert_same_rows, executed_plan, frame
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.models import game_points, matching
+from yardmark.operators import joins
+from yardmark.plans import maintenance, warehouse
 from yardmark.session import materialize
 
+STATS = [(n, n % 100, n // 100, 1 + n % 2, 2023, "sacks", 1.0, "DEF", 9, 1.0) for n in range(10_000)]
+
+
+def shuffled_rows(rows):
+    """Run ``rows``, and count the rows that all of its shuffles moved."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        inputs = [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
+        return own + sum(map(below, inputs))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@pytest.fixture
+def large(spark, store, monkeypatch):
+    """A warehouse, scaled down so that a hundred keys are too many to broadcast."""
+    rows = {
+        schemas.PLAYERS: [(n, "sleeper", str(n), "Ash") for n in range(100)],
+        schemas.GAMES: [(n,) for n in range(100)],
+        schemas.PLAYER_STATS: STATS,
+    }
+    warehouse.create_warehouse(store, {table.name: frame(spark, table, values) for table, values in rows.items()})
+    monkeypatch.setattr(joins, "MEASURED_BROADCAST_BYTES", 1024)
+    return store
+
 
 @pytest.fixture
 def outing(spark):
@@ -53,3 +84,25 @@ def test_candidate_pairs_come_once_each_and_are_never_shuffled(spark):
     assert_same_rows(candidates.select("player_id_a", "player_id_b"), expected)
     after_meeting = executed_plan(candidates).split("lane_a")[0]
     assert "Exchange" not in after_meeting
+
+
+def test_a_screen_passes_every_key_and_few_others(spark):
+    keys = [(n, "a") for n in range(300)] + [(None, "a"), (1, None), (None, None)]
+    others = [(n, "b") for n in range(3000)] + [(1 << 40, "a")]
+    screen = joins.KeyScreen.of(frame(spark, "id int, kind string", keys), len(keys))
+    possible, rest = screen.split(frame(spark, "id bigint, kind string", keys + others))
+    passed = set(map(tuple, possible.collect()))
+    assert passed >= set(keys) and len(passed) < len(keys) + 150
+    assert_same_rows(possible.union(rest), keys + others)
+
+
+def test_compaction_groups_in_bounded_tasks_and_joins_only_the_repeated_rows(spark, large, monkeypatch):
+    repeats = [(row[0] + len(STATS), *row[1:-1], 2.0) for row in STATS[::100]]
+    large.commit(large.stage(schemas.PLAYER_STATS, frame(spark, schemas.PLAYER_STATS, repeats)))
+    monkeypatch.setattr(maintenance, "ROWS_PER_FOLDING_TASK", 250)
+    folded = maintenance.compact_player_stats(large)
+    assert folded.rdd.getNumPartitions() > len(STATS) / 250
+    stats = maintenance.with_versions(large.read("player_stats"), folded)
+    assert shuffled_rows(stats) < len(STATS) / 10
+    expected = [(n, 1.0, 1) if n % 100 else (n, 2.0, 2) for n in range(len(STATS))]
+    assert_same_rows(stats.select("stat_id", "fantasy_points", "versions"), expected)

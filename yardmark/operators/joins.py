@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmark.functions.values import present
-from yardmark.session import checkpoint_with_summary
+from yardmark.session import checkpoint, checkpoint_with_summary
 
 # The most that a side whose size was measured may weigh, uncompressed, to be broadcast.
 MEASURED_BROADCAST_BYTES = 64 << 20
 
+# A screen gives this many keys one 64-bit word, which lets about one in fifty other rows pass.
+_KEYS_PER_WORD = 6
+_BROADCAST_BYTES_PER_WORD = 32
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -72,3 +77,30 @@ def measured(rows: DataFrame) -> DataFrame:
     """Checkpoint and weigh the smaller side of a join, so that it is broadcast exactly if it is small."""
     saved, (size,) = checkpoint_with_summary(rows, total_bytes(rows))
     return broadcast_if_small(saved, size)
+
+
+@dataclass(frozen=True)
+class KeyScreen:
+    """A Bloom filter of keys that are too many to broadcast, which keeps most other rows out of a join's shuffle.
+
+    It never outgrows a broadcast. With ever more keys it only lets more rows pass, and the join decides on those.
+    """
+
+    words: DataFrame
+    passes: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame, count: int) -> KeyScreen | None:
+        """The screen for ``count`` keys, in which nulls match nulls; None if the session does not broadcast."""
+        size = max(min(count // _KEYS_PER_WORD, MEASURED_BROADCAST_BYTES // _BROADCAST_BYTES_PER_WORD), 1)
+        if not can_broadcast(keys.sparkSession, size * _BROADCAST_BYTES_PER_WORD):
+            return None
+        typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in keys.dtypes)
+        word = f"pmod(shiftright(xxhash64({typed}), 24), {size})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({typed}), {at}) & 63))" for at in range(0, 24, 6))
+        words = checkpoint(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+        return cls(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that certainly have none."""
+        return rows.join(self.words, self.passes, "left_semi"), rows.join(self.words, self.passes, "left_anti")

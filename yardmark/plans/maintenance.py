@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,10 +13,16 @@ from yardmark.functions.values import present, total
 from yardmark.operators.joins import lookup, measured
 from yardmark.plans.loads import Loader
 from yardmark.schemas import PLAYER_STATS, Table
-from yardmark.session import concurrently, materialize
+from yardmark.session import concurrently, materialize, settings
 from yardmark.sources.keyed_writes import KeyedRows, stage_key_replacement
 from yardmark.sources.store import Store
 
+# Compaction groups about this many rows in one task, however large the table is.
+ROWS_PER_FOLDING_TASK = 500_000
+
+# How many compressed bytes a writing task is dealt. It sorts them, which takes several times as much memory.
+_DEALT_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 WEEKLY_TOTALS = Table(
     "weekly_totals",
     {"player_id": "bigint", "season": "int", "week": "int", "points": "double"},
@@ -28,28 +35,43 @@ def compact_player_stats(store: Store) -> DataFrame:
     """Fold the stored versions of each stat into the first, which takes the numbers of the last.
 
     Returns the ``stat_id`` of every row that others were folded into, with their number as
-    ``versions``. Only the keys and three numbers are shuffled to find them, not whole rows.
+    ``versions``. Only the keys and three numbers are shuffled to find them, not whole rows. Few keys repeat,
+    so grouping before that shuffle would save nothing and hold all keys of a file split in memory.
     """
     version = store.version(PLAYER_STATS.name)
     stats = store.read(PLAYER_STATS.name)
     key, corrected = PLAYER_STATS.natural_key, ("value", "fantasy_points", "updated_at")
-    repeated = materialize(
+    tasks = max(math.ceil(stats.count() / ROWS_PER_FOLDING_TASK), store.spark.sparkContext.defaultParallelism)
+    grouped = (
         stats.where(present(*key))
+        .select(*key, "stat_id", *corrected)
+        .repartition(tasks, *key)
         .groupBy(*key)
         .agg(
             F.min("stat_id").alias("kept_id"),
             F.count("*").alias("versions"),
             *(F.max_by(name, "stat_id").alias(f"last_{name}") for name in corrected),
         )
-        .where("versions > 1")
     )
-    compacted = (
-        lookup(stats, repeated, key, "left")
-        .where("kept_id IS NULL OR kept_id = stat_id")
-        .withColumns({name: F.expr(f"IF(kept_id IS NULL, {name}, last_{name})") for name in corrected})
-    )
-    store.commit(replace(store.stage_replacement(PLAYER_STATS, compacted), based_on=version))
-    return repeated.selectExpr("kept_id AS stat_id", "versions")
+    repeated = KeyedRows.of(grouped.where("versions > 1"), key).screened()
+
+    def fold(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, repeats, key, "left")
+            .where("kept_id IS NULL OR kept_id = stat_id")
+            .withColumns({name: F.expr(f"IF(kept_id IS NULL, {name}, last_{name})") for name in corrected})
+        )
+
+    with settings(store.spark, {_DEALT_BYTES: store.spark.conf.get(_DEALT_BYTES, "32m")}):
+        compacted = store.stage_replacement(PLAYER_STATS, repeated.applied_to(stats, fold))
+    store.commit(replace(compacted, based_on=version))
+    return repeated.rows.selectExpr("kept_id AS stat_id", "versions")
+
+
+def with_versions(stats: DataFrame, folded: DataFrame) -> DataFrame:
+    """Add to compacted stats the number of ``versions`` behind each row, given what the compaction returned."""
+    counts = KeyedRows.of(folded, ["stat_id"]).screened()
+    return counts.applied_to(stats, lambda rows, known: rows.join(known, "stat_id", "left")).fillna({"versions": 1})
 
 
 def weekly_totals(stats: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def compact_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table after folding repeated keys, with the number of versions behind each row."""
     store = working_store(spark, data_dir, PLAYER_STATS)
     folded = maintenance.compact_player_stats(store)
-    return store.read(PLAYER_STATS.name).join(folded, "stat_id", "left").fillna({"versions": 1})
+    return maintenance.with_versions(store.read(PLAYER_STATS.name), folded)
 
 
 def refresh_weekly_totals(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yardmark.operators import merge
-from yardmark.operators.joins import broadcast_if_small, lookup, measured, total_bytes
+from yardmark.operators.joins import KeyScreen, broadcast_if_small, can_broadcast, lookup, measured, total_bytes
 from yardmark.schemas import Table
 from yardmark.session import background, checkpoint_with_summary
 from yardmark.sources.store import Change, Store
@@ -41,9 +41,10 @@ class KeyedRows:
     size: int
     in_range: Column
     partitions: frozenset[str]
+    screen: KeyScreen | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], partition: str) -> KeyedRows:
+    def of(cls, rows: DataFrame, keys: Sequence[str], partition: str = "''") -> KeyedRows:
         """Checkpoint and measure ``rows`` in one pass. ``partition`` is SQL, as in ``Table.partition``."""
         ranged = [(name, kind) for name, kind in rows.dtypes if name in keys and kind != "binary"]
         spans = (f"CAST(array(min(`{name}`), max(`{name}`)) AS ARRAY<STRING>)" for name, _ in ranged)
@@ -60,9 +61,25 @@ class KeyedRows:
         """The rows as the smaller side of a join."""
         return broadcast_if_small(self.rows, self.size)
 
+    def screened(self) -> KeyedRows:
+        """Prepared to meet a much larger table: if these rows are too many to broadcast, a ``screen`` of them is."""
+        if can_broadcast(self.rows.sparkSession, self.size):
+            return self
+        return replace(self, screen=KeyScreen.of(self.rows.select(*self.keys), self.count))
+
     def matches(self, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows that have one of these keys."""
-        return lookup(stored.where(self.in_range), self.dimension, self.keys, "left_semi", nulls_match=True)
+        possible = stored.where(self.in_range)
+        if self.screen:
+            possible, _ = self.screen.split(possible)
+        return lookup(possible, self.dimension, self.keys, "left_semi", nulls_match=True)
+
+    def applied_to(self, stored: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """``join(stored, these rows)``, for a join that keeps rows without a match and adds only nulls to them."""
+        if not self.screen:
+            return join(stored, self.dimension)
+        possible, others = self.screen.split(stored)
+        return join(possible, self.dimension).unionByName(others, allowMissingColumns=True)
 
 
 def stage_upsert(
