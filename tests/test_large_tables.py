@@ -7,15 +7,17 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import NOW, assert_same_rows, executed_plan, frame
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.models import game_points, matching
 from yardmark.operators import joins
 from yardmark.plans import maintenance, warehouse
-from yardmark.session import materialize
+from yardmark.session import materialize, settings
+from yardmark.sources.store import Store
 
 STATS = [(n, n % 100, n // 100, 1 + n % 2, 2023, "sacks", 1.0, "DEF", 9, 1.0) for n in range(10_000)]
+CORRECTIONS = [(*row[:-1], 3.0) for row in STATS[::101]]
 
 
 def shuffled_rows(rows):
@@ -42,7 +44,21 @@ def large(spark, store, monkeypatch):
     }
     warehouse.create_warehouse(store, {table.name: frame(spark, table, values) for table, values in rows.items()})
     monkeypatch.setattr(joins, "MEASURED_BROADCAST_BYTES", 1024)
-    return store
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield store
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows last staged for each table."""
+    staged, stage = {}, Store.stage
+
+    def spy(store, table, rows, clustered=False):
+        staged[table] = rows
+        return stage(store, table, rows, clustered)
+
+    monkeypatch.setattr(Store, "stage", spy)
+    return staged
 
 
 @pytest.fixture
@@ -106,3 +122,12 @@ def test_compaction_groups_in_bounded_tasks_and_joins_only_the_repeated_rows(spa
     assert shuffled_rows(stats) < len(STATS) / 10
     expected = [(n, 1.0, 1) if n % 100 else (n, 2.0, 2) for n in range(len(STATS))]
     assert_same_rows(stats.select("stat_id", "fantasy_points", "versions"), expected)
+
+
+def test_a_refresh_shuffles_only_the_totals_that_it_touches(spark, large, written):
+    totals = [(n, 2023, 1 + n % 2, 100.0) for n in range(10_000)]
+    large.replace(maintenance.WEEKLY_TOTALS, frame(spark, maintenance.WEEKLY_TOTALS, totals))
+    moved = maintenance.refresh_weekly_totals(large, frame(spark, schemas.STAT_FEED, CORRECTIONS), NOW)
+    assert_same_rows(moved, [(*row, 102.0) for row in totals[:100]])
+    assert_same_rows(large.read("weekly_totals"), [(*row[:-1], 102.0) for row in totals[:100]] + totals[100:])
+    assert shuffled_rows(moved) + shuffled_rows(written[maintenance.WEEKLY_TOTALS]) < len(totals) / 5

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmark.functions.values import present, total
-from yardmark.operators.joins import lookup, measured
+from yardmark.operators.joins import lookup, shuffled
 from yardmark.plans.loads import Loader
 from yardmark.schemas import PLAYER_STATS, Table
 from yardmark.session import concurrently, materialize, settings
@@ -91,20 +91,20 @@ def refresh_weekly_totals(store: Store, feed: DataFrame, now: datetime) -> DataF
     A correction counts in the week of the stored row, not of the feed row, so the touched weeks are
     taken from the table after the load. That also lets a run that stopped in between be repeated.
     """
-    key = WEEKLY_TOTALS.natural_key
+    key, stat = WEEKLY_TOTALS.natural_key, PLAYER_STATS.natural_key
     before = store.read(WEEKLY_TOTALS.name).withColumnRenamed("points", "old_points")
     load, fed = concurrently(
         store.spark,
         [
             lambda: Loader(store, now).player_stats(feed),
-            lambda: measured(feed.select(*PLAYER_STATS.natural_key).distinct()),
+            lambda: KeyedRows.of(feed.select(*stat).where(present(*stat)).distinct(), stat).screened(),
         ],
     )
     load.commit()
     rewritten = store.read(PLAYER_STATS.name, load.upsert_of(PLAYER_STATS).change.added.partitions)
-    weeks = lookup(rewritten, fed, PLAYER_STATS.natural_key, "left_semi").select(*key).distinct()
-    touched = KeyedRows.of(weeks, key, PLAYER_STATS.partition)
+    weeks = fed.matches(rewritten).select(*key).distinct()
+    touched = KeyedRows.of(weeks, key, PLAYER_STATS.partition).screened()
     fresh = materialize(weekly_totals(touched.matches(store.read(PLAYER_STATS.name, touched.partitions))))
     store.commit(stage_key_replacement(store, WEEKLY_TOTALS, fresh.select(*key), fresh))
-    compared = fresh.join(before, list(key), "left").selectExpr(*key, "old_points", "points AS new_points")
-    return compared.where("NOT old_points <=> new_points")
+    compared = fresh.join(shuffled(touched.matches(before)), list(key), "left")
+    return compared.selectExpr(*key, "old_points", "points AS new_points").where("NOT old_points <=> new_points")

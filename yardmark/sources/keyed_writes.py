@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -97,13 +98,13 @@ def stage_upsert(
     and it was updated later than ``at``. Unseen keys are inserted with ids above the stored ones.
 
     A scan of the key columns finds the partitions with a match, and only those are rewritten. Their rows
-    pass one join: they are shuffled once if the feed is too large to broadcast, and otherwise not at all.
+    pass one join. If the feed is too large to broadcast, only those that pass a screen of its keys are shuffled.
     """
     version, key = store.version(table.name), table.natural_key
     with background(store.spark) as start:
         highest = start(lambda: version.highest_id or highest_id(store.read(table.name), table))
         folded = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
-        incoming = KeyedRows.of(table.conform(folded), key, table.partition)
+        incoming = KeyedRows.of(table.conform(folded), key, table.partition).screened()
         searched = store.read(table.name, incoming.partitions if table.key_tells_partition else None)
         found = incoming.matches(searched).selectExpr(*key, f"{table.partition} AS partition").distinct()
         matched = KeyedRows.of(found, key, "partition")
@@ -111,8 +112,8 @@ def stage_upsert(
     written = merge.new_rows(incoming.rows, matched.dimension, table, highest.result())
     touched = matched.partitions if updates and matched.count else None
     if touched:
-        stored = store.read(table.name, touched)
-        written = merge.apply_updates(stored, incoming.dimension, table, updates, keep_newer).union(written)
+        update = partial(merge.apply_updates, table=table, updates=updates, keep_newer=keep_newer)
+        written = incoming.applied_to(store.read(table.name, touched), update).union(written)
     ids = Observation()
     added = store.stage(table, written.observe(ids, F.max(table.id_column).alias("highest")), clustered=True).added
     added = replace(added, highest_id=max(ids.get["highest"] or 0, highest.result()))
@@ -135,9 +136,9 @@ def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callabl
 def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: DataFrame) -> Change:
     """Put ``rows`` in the place of all stored rows that match one of the distinct ``keys``, which tell partitions."""
     version = store.version(table.name)
-    wanted = KeyedRows.of(keys, keys.columns, table.partition)
+    wanted = KeyedRows.of(keys, keys.columns, table.partition).screened()
     stored = store.read(table.name, wanted.partitions)
-    kept = lookup(stored, wanted.dimension, keys.columns, "left_anti", nulls_match=True)
+    kept = wanted.applied_to(stored, partial(lookup, on=keys.columns, how="left_anti", nulls_match=True))
     change = store.stage(table, kept.union(table.conform(rows)), clustered=True)
     return replace(change, replaced=wanted.partitions, based_on=version)
 
