@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from itertools import combinations
 
@@ -13,7 +14,8 @@ from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.models import game_points, matching
 from yardmark.operators import joins
 from yardmark.plans import maintenance, warehouse
-from yardmark.session import materialize, settings
+from yardmark.plans.loads import Loader
+from yardmark.session import materialize, settings, small_splits
 from yardmark.sources.store import Store
 
 STATS = [(n, n % 100, n // 100, 1 + n % 2, 2023, "sacks", 1.0, "DEF", 9, 1.0) for n in range(10_000)]
@@ -131,3 +133,22 @@ def test_a_refresh_shuffles_only_the_totals_that_it_touches(spark, large, writte
     assert_same_rows(moved, [(*row, 102.0) for row in totals[:100]])
     assert_same_rows(large.read("weekly_totals"), [(*row[:-1], 102.0) for row in totals[:100]] + totals[100:])
     assert shuffled_rows(moved) + shuffled_rows(written[maintenance.WEEKLY_TOTALS]) < len(totals) / 5
+
+
+def test_a_large_feed_shuffles_only_the_stats_that_it_may_correct(spark, large, written):
+    Loader(large, NOW).player_stats(frame(spark, schemas.STAT_FEED, CORRECTIONS)).commit()
+    assert shuffled_rows(written[schemas.PLAYER_STATS]) < len(STATS) / 10
+    expected = [(n, 1.0 if n % 101 else 3.0) for n in range(len(STATS))]
+    assert_same_rows(large.read("player_stats").select("stat_id", "fantasy_points"), expected)
+
+
+def test_splits_stay_small_until_the_last_overlapping_block_ends_unless_a_size_was_chosen(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as first:
+        first.enter_context(small_splits(spark))
+        with small_splits(spark):
+            first.close()
+            assert spark.conf.get(name) == "16m"
+    assert spark.conf.get(name, None) is None
+    with settings(spark, {name: "1m"}), small_splits(spark):
+        assert spark.conf.get(name) == "1m"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -47,6 +48,11 @@ LOCAL_SETTINGS = {
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _JOB_STEPS: ContextVar[list[DataFrame]] = ContextVar("job_steps")
 
+# How many ``small_splits`` blocks are open in each session. Loads run side by side, so they may overlap.
+_SPLIT_BLOCKS: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
+_SPLIT_LOCK = threading.Lock()
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -142,6 +148,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits of 16 MiB for one block, unless the session has chosen a size itself.
+
+    Rows take many times their size in Parquet, so a task that sorts one of Spark's usual splits spills it.
+    """
+    with _SPLIT_LOCK:
+        applies = _SPLIT_BLOCKS.setdefault(spark, 0) > 0 or spark.conf.get(_SPLIT_SETTING, None) is None
+        if applies:
+            _SPLIT_BLOCKS[spark] += 1
+            spark.conf.set(_SPLIT_SETTING, "16m")
+    try:
+        yield
+    finally:
+        with _SPLIT_LOCK:
+            if applies:
+                _SPLIT_BLOCKS[spark] -= 1
+                if not _SPLIT_BLOCKS[spark]:
+                    spark.conf.unset(_SPLIT_SETTING)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts ``action(*arguments)`` on another thread, in the caller's job group."""

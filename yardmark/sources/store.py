@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import count
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardmark.schemas import Table
+from yardmark.session import small_splits
 from yardmark.sources.files import Folder, literal_rows
 
 _LOCK = threading.RLock()
@@ -105,6 +107,7 @@ class Store:
         """Write rows to append, in a declared table's shape and layout or, given a name, as they are.
 
         Rows that are ``clustered`` well enough already are spared the shuffle that gathers each partition.
+        The task that reads them then also sorts them by partition, so they are read in small splits.
         """
         table, rows = (table, table.conform(rows)) if isinstance(table, Table) else (Table(table, {}), rows)
         laid_out = rows.withColumns({name: F.expr(value) for name, value in table.derived.items()})
@@ -114,7 +117,8 @@ class Store:
             laid_out = laid_out.sortWithinPartitions(*table.partition_by, *table.sort_by)
         number = self._next_write(table.name)
         folder = f"{table.name}/write={number}"
-        laid_out.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
+        with small_splits(self.spark) if table.partition_by and clustered else nullcontext():
+            laid_out.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         written = self._folder.partitions(folder, table.partition_by)
         added = Version(rows.schema.toNullable().jsonValue(), {name: [[number, number]] for name in written})
         return Change(table.name, added)
