@@ -11,9 +11,10 @@ import pytest
 from tests.support import NOW, assert_same_rows, executed_plan, frame
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
+from yardmark.feeds.players import unify_players
 from yardmark.models import game_points, matching
 from yardmark.operators import joins
-from yardmark.plans import maintenance, warehouse
+from yardmark.plans import daily, maintenance, warehouse
 from yardmark.plans.loads import Loader
 from yardmark.session import materialize, settings, small_splits
 from yardmark.sources.store import Store
@@ -152,3 +153,20 @@ def test_splits_stay_small_until_the_last_overlapping_block_ends_unless_a_size_w
     assert spark.conf.get(name, None) is None
     with settings(spark, {name: "1m"}), small_splits(spark):
         assert spark.conf.get(name) == "1m"
+
+
+def test_the_daily_run_shuffles_neither_fact_table_whole(spark, large, written):
+    projections = [(n, n, 10, 2023, "espn", 1.0, "passing_yards") for n in range(10_000)]
+    large.replace(schemas.PROJECTIONS, frame(spark, schemas.PROJECTIONS, projections))
+    feeds = daily.Feeds(
+        unify_players(frame(spark, schemas.RAW_PLAYER_FILES)),
+        frame(spark, schemas.UNIFIED_GAMES),
+        frame(spark, schemas.STAT_FEED, CORRECTIONS),
+        frame(spark, schemas.STAT_LINES, [(n, n, "QB", 250.0) for n in range(20)]),
+        frame(spark, schemas.PROVIDER_RESPONSES),
+    )
+    daily.daily_batch(large, feeds, NOW, 2023, 10)
+    assert shuffled_rows(written[schemas.PLAYER_STATS]) < len(STATS) / 5
+    assert shuffled_rows(written[schemas.PROJECTIONS]) < len(projections) / 5
+    stored = large.read("projections").where(f"projection_id < {len(projections)}")
+    assert_same_rows(stored.select("player_id", "updated_at"), [(n, NOW if n < 20 else None) for n in range(10_000)])
