@@ -8,11 +8,13 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import NOW, assert_same_rows, executed_plan, frame
+from tests.support import NOW, assert_same_rows, executed_plan, frame, message
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
+from yardmark.analytics.lineups import player_outlook
+from yardmark.feeds.leagues import latest_snapshots
 from yardmark.feeds.players import unify_players
-from yardmark.models import game_points, matching
+from yardmark.models import game_points, matching, waivers
 from yardmark.operators import joins
 from yardmark.plans import daily, maintenance, warehouse
 from yardmark.plans.loads import Loader
@@ -170,3 +172,13 @@ def test_the_daily_run_shuffles_neither_fact_table_whole(spark, large, written):
     assert shuffled_rows(written[schemas.PROJECTIONS]) < len(projections) / 5
     stored = large.read("projections").where(f"projection_id < {len(projections)}")
     assert_same_rows(stored.select("player_id", "updated_at"), [(n, NOW if n < 20 else None) for n in range(10_000)])
+
+
+def test_waivers_broadcast_neither_outlooks_nor_rosters(spark, outing):
+    _, players, projections, injuries, _ = outing
+    league = {"league_id": "x", "teams": [{"roster": [{"player_id": "b", "starting": True}]}]}
+    messages = [message(1, "fantasy-transactions", {"source": "sleeper", "type": "league", "data": league})]
+    outlook = player_outlook(players, projections, injuries, 2023, 10, NOW.date())
+    picks = waivers.waiver_recommendations(latest_snapshots(frame(spark, schemas.TOPIC_MESSAGES, messages)), outlook)
+    assert "Broadcast" not in executed_plan(outlook) + executed_plan(picks)
+    assert_same_rows(picks.select("source_id", "gain"), [("a", 6.3)])

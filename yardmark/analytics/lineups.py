@@ -11,7 +11,7 @@ from yardmark.analytics.projections import latest_open_reports, player_consensus
 from yardmark.feeds.leagues import LEAGUE_KEY, TEAM_KEY, league_teams, roster_entries
 from yardmark.feeds.player_ids import ID_SOURCE
 from yardmark.functions.values import rounded, total
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, shuffled
 from yardmark.operators.sequences import first_and_last
 
 # The share of a projection that is expected of a player with each game status.
@@ -40,8 +40,8 @@ def player_outlook(
     expected = F.expr(f"coalesce(avg_projection, 0) * CASE trim(game_status) {shares} ELSE 1 END")
     rated = (
         rosterable.selectExpr("source_id", "player_id", "name AS player_name", "position")
-        .join(player_consensus(projections, season, week), "player_id", "left")
-        .join(latest_open_reports(known), "player_id", "left")
+        .join(shuffled(player_consensus(projections, season, week)), "player_id", "left")
+        .join(shuffled(latest_open_reports(known)), "player_id", "left")
         .withColumns({"expected_points": rounded(expected), "unprojected": F.isnull("avg_projection")})
         .withColumn("projected", ~F.col("unprojected"))
     )

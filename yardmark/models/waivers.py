@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from yardmark.feeds.leagues import LEAGUE_KEY, TEAM_KEY, league_teams, roster_entries
 from yardmark.functions.values import rounded
-from yardmark.operators.joins import lookup
+from yardmark.operators.joins import lookup, measured, shuffled
 from yardmark.operators.ranking import number_rows, top_rows_per_group
-from yardmark.session import checkpoint
+from yardmark.session import checkpoint, checkpoint_with_summary
 from yardmark.vocabulary import POSITIONS
 
 # Each roster falls into this many neighbourhoods of similar ones.
@@ -28,17 +28,17 @@ def waiver_recommendations(snapshots: DataFrame, outlook: DataFrame, k: int = 5,
     entries = roster_entries(snapshots).where("source_id IS NOT NULL")
     held = checkpoint(entries.groupBy(*TEAM_KEY, "source_id").agg(F.expr("count_if(starting) > 0 AS starts")))
     place = [*TEAM_KEY, "position"]
-    starters = lookup(held.where("starts"), outlook, "source_id")
+    starters = lookup(held.where("starts"), shuffled(outlook), "source_id")
     weakest = starters.groupBy(*place).agg(F.min("expected_points").alias("bar"))
 
     teams = league_teams(snapshots).select(*TEAM_KEY, "team_name")
-    offers = lookup(teams, _best_free_players(snapshots, held, outlook, shortlist), LEAGUE_KEY)
+    offers = lookup(teams, shuffled(_best_free_players(snapshots, held, outlook, shortlist)), LEAGUE_KEY)
     gain = rounded(F.expr("expected_points - coalesce(bar, 0)"))
-    upgrades = checkpoint(offers.join(weakest, place, "left").withColumn("gain", gain).where("gain > 0"))
+    upgrades = checkpoint(offers.join(shuffled(weakest), place, "left").withColumn("gain", gain).where("gain > 0"))
 
     best_first = [F.desc("score"), "source_id"]
     scored = (
-        upgrades.join(_affinities(upgrades, held), [*TEAM_KEY, "source_id"], "left")
+        upgrades.join(shuffled(_affinities(upgrades, held)), [*TEAM_KEY, "source_id"], "left")
         .fillna({"affinity": 0.0})
         .withColumn("score", rounded(F.expr("gain * (1 + affinity)")))
         .withColumn("turn", F.row_number().over(Window.partitionBy(*place).orderBy(*best_first)))
@@ -51,20 +51,25 @@ def _best_free_players(snapshots: DataFrame, held: DataFrame, outlook: DataFrame
     """Each league's ``count`` best free players per position.
 
     A league reads a position's ranking only as far as ``count`` plus the players that it holds there itself.
+    Only the part of the ranking that some league reads is broadcast.
     """
     order = ["position", F.desc("expected_points"), "source_id"]
     numbered = number_rows(outlook.where("expected_points > 0"), order, "n")
     firsts = numbered.groupBy("position").agg(F.min("n").alias("first"))
-    ranked = lookup(numbered, firsts, "position").selectExpr(*outlook.columns, "n - first + 1 AS depth")
+    ranked = lookup(numbered, measured(firsts), "position").selectExpr(*outlook.columns, "n - first + 1 AS depth")
 
     taken = held.select(*LEAGUE_KEY, "source_id").distinct()
     market = [*LEAGUE_KEY, "position"]
-    depths = (
+    held_counts = lookup(taken, shuffled(outlook), "source_id").groupBy(*market).count()
+    reaches, (deepest,) = checkpoint_with_summary(
         snapshots.select(*LEAGUE_KEY, F.explode(F.lit(list(POSITIONS))).alias("position"))
-        .join(lookup(taken, outlook, "source_id").groupBy(*market).count(), market, "left")
-        .selectExpr(*market, f"explode(sequence(1, {count} + coalesce(count, 0))) AS depth")
+        .join(shuffled(held_counts), market, "left")
+        .selectExpr(*market, f"{count} + coalesce(count, 0) AS reach"),
+        "greatest(max(reach), 1)",
     )
-    free = lookup(depths, ranked, ["position", "depth"]).join(taken, taken.columns, "left_anti")
+    depths = reaches.selectExpr(*market, "explode(sequence(1, reach)) AS depth")
+    read = lookup(depths, measured(ranked.where(F.col("depth") <= deepest)), ["position", "depth"])
+    free = read.join(shuffled(taken), taken.columns, "left_anti")
     return top_rows_per_group(free, market, ["depth"], count).drop("rank", "depth")
 
 
@@ -72,8 +77,9 @@ def _affinities(offers: DataFrame, held: DataFrame) -> DataFrame:
     """Rosters share a neighbourhood if they have the same MinHash, so no two rosters are ever compared."""
     hashes = (F.expr(f"concat({seed}, ':', min(xxhash64({seed}, source_id)))") for seed in range(NEIGHBOURHOODS))
     similar = held.groupBy(*TEAM_KEY).agg(F.array(*hashes).alias("hoods")).selectExpr(*TEAM_KEY, "explode(hoods) hood")
-    holders = similar.join(held, list(TEAM_KEY)).groupBy("hood", "source_id").agg(F.count("*").alias("holders"))
-    shares = lookup(holders, similar.groupBy("hood").count(), "hood")
-    asked = offers.select(*TEAM_KEY, "source_id").join(similar, list(TEAM_KEY))
-    found = lookup(asked, shares, ["hood", "source_id"])
+    together = similar.join(shuffled(held), list(TEAM_KEY))
+    holders = together.groupBy("hood", "source_id").agg(F.count("*").alias("holders"))
+    shares = lookup(holders, shuffled(similar.groupBy("hood").count()), "hood")
+    asked = offers.select(*TEAM_KEY, "source_id").join(shuffled(similar), list(TEAM_KEY))
+    found = lookup(asked, shuffled(shares), ["hood", "source_id"])
     return found.groupBy(*TEAM_KEY, "source_id").agg(F.expr("max(holders / count) AS affinity"))
