@@ -12,7 +12,9 @@ from tests.support import NOW, assert_same_rows, executed_plan, frame, message
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.analytics.lineups import player_outlook
+from yardmark.feeds.injuries import dead_letter_messages
 from yardmark.feeds.leagues import latest_snapshots
+from yardmark.feeds.messages import decode_envelopes
 from yardmark.feeds.players import unify_players
 from yardmark.models import game_points, matching, waivers
 from yardmark.operators import joins
@@ -182,3 +184,11 @@ def test_waivers_broadcast_neither_outlooks_nor_rosters(spark, outing):
     picks = waivers.waiver_recommendations(latest_snapshots(frame(spark, schemas.TOPIC_MESSAGES, messages)), outlook)
     assert "Broadcast" not in executed_plan(outlook) + executed_plan(picks)
     assert_same_rows(picks.select("source_id", "gain"), [("a", 6.3)])
+
+
+def test_dead_letters_broadcast_neither_payloads_nor_entries(spark, outing):
+    polls = [{"source": "sleeper", "type": "injuries", "data": {"a": entry}} for entry in ({"status": "Out"}, "hurt")]
+    messages = frame(spark, schemas.TOPIC_MESSAGES, [message(n, "player-injuries", polls[n]) for n in range(2)])
+    letters = dead_letter_messages(decode_envelopes(messages), outing[1])
+    assert "Broadcast" not in executed_plan(letters)
+    assert_same_rows(letters.select("message_id", "reason"), [(1, "bad_entry")])

@@ -11,6 +11,7 @@ from yardmark.feeds.messages import has_bad_data, is_injury_poll, is_kind
 from yardmark.feeds.player_ids import resolve_player_ids, unknown_players
 from yardmark.functions import documents
 from yardmark.functions.labels import injury_note
+from yardmark.operators.joins import shuffled
 from yardmark.schemas import INJURIES
 from yardmark.session import checkpoint
 from yardmark.vocabulary import UNKNOWN
@@ -90,7 +91,7 @@ def dead_letter_messages(envelopes: DataFrame, players: DataFrame) -> DataFrame:
         .where("rejection IS NOT NULL")
         .selectExpr("message_id", "rejection AS reason")
         .distinct()
-        .join(suspects.drop("reason"), "message_id")
+        .join(shuffled(suspects.drop("reason")), "message_id")
     )
     return suspects.where("reason IS NOT NULL").select(kept).union(refused.select(kept))
 

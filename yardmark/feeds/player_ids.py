@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmark.operators.joins import lookup, measured
+from yardmark.operators.joins import lookup, measured, shuffled
 
 # Injury polls, rosters, plays and projection updates all name players by this provider's ids.
 ID_SOURCE = "sleeper"
@@ -18,7 +18,7 @@ def resolve_player_ids(
     ids = _provider_records(players).groupBy("source_id").agg(
         F.min("player_id").alias("player_id"), F.count("*").alias("matches")
     )
-    return lookup(rows, ids if count_matches else ids.drop("matches"), "source_id", how)
+    return lookup(rows, shuffled(ids if count_matches else ids.drop("matches")), "source_id", how)
 
 
 def players_named_in(rows: DataFrame, players: DataFrame, source: str = ID_SOURCE) -> DataFrame:
