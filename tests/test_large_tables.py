@@ -21,6 +21,7 @@ from yardmark.operators import joins
 from yardmark.plans import daily, maintenance, warehouse
 from yardmark.plans.loads import Loader
 from yardmark.session import materialize, settings, small_splits
+from yardmark.sources.keyed_writes import KeyedRows
 from yardmark.sources.store import Store
 
 STATS = [(n, n % 100, n // 100, 1 + n % 2, 2023, "sacks", 1.0, "DEF", 9, 1.0) for n in range(10_000)]
@@ -192,3 +193,11 @@ def test_dead_letters_broadcast_neither_payloads_nor_entries(spark, outing):
     letters = dead_letter_messages(decode_envelopes(messages), outing[1])
     assert "Broadcast" not in executed_plan(letters)
     assert_same_rows(letters.select("message_id", "reason"), [(1, "bad_entry")])
+
+
+def test_a_batch_measured_as_large_is_not_broadcast_on_a_low_estimate(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MEASURED_BROADCAST_BYTES", 1024)
+    batch = KeyedRows.of(spark.range(1).selectExpr("explode(sequence(0L, 999L)) AS id"), ["id"])
+    found = batch.matches(spark.range(998, 5000))
+    assert "Broadcast" not in executed_plan(found)
+    assert_same_rows(found, [(998,), (999,)])

@@ -68,9 +68,10 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark rows for broadcast if they were measured to be small; otherwise the join shuffles.
 
     Spark does not know how large a checkpoint is. It would find out only after it had begun to
-    shuffle the other side of the join, which may be a whole fact table.
+    shuffle the other side of the join, which may be a whole fact table. Or it would go by the
+    estimate that the checkpoint inherited, and broadcast rows that are known to be too many.
     """
-    return F.broadcast(rows) if can_broadcast(rows.sparkSession, measured_bytes) else rows
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, measured_bytes) else shuffled(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:
