@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import NOW, assert_same_rows, executed_plan, frame, message
+from tests.support import NOW, assert_same_rows, executed_plan, frame, message, tuples
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.analytics.lineups import player_outlook
@@ -177,6 +177,59 @@ def test_the_daily_run_shuffles_neither_fact_table_whole(spark, large, written):
     assert_same_rows(stored.select("player_id", "updated_at"), [(n, NOW if n < 20 else None) for n in range(10_000)])
 
 
+def load_both_ways(large, load, table):
+    """Stage a load in a session that neither broadcasts nor screens, then commit it as it is; the rows must agree."""
+    with settings(large.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        expected = tuples(large.read_after(load().upsert_of(table).change))
+    load().commit()
+    assert_same_rows(large.read(table.name), expected)
+    return large.read(table.name)
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_feed_that_mostly_adds_rows_shuffles_them_only_to_number_them(spark, large, written, count):
+    stored = [(n, n // 2, 10, 2023, "espn", 1.0, "passing_yards") for n in range(count)]
+    large.replace(schemas.PROJECTIONS, frame(spark, schemas.PROJECTIONS, stored))
+    lines = frame(spark, schemas.STAT_LINES, [(n, n, "QB", 250.0) for n in range(100)])
+    rows = load_both_ways(large, lambda: Loader(large, NOW).projections(lines, 2023, 10), schemas.PROJECTIONS)
+    assert_same_rows(rows.groupBy("projected_points").count(), [(10.0, 600 + count // 2)])
+    assert shuffled_rows(written[schemas.PROJECTIONS]) < 800
+
+
+def test_a_feed_that_mostly_corrects_rows_is_not_shuffled_again_for_its_new_ones(spark, large, written):
+    added = [(n, n, n, 3, 2023, "takeaways", 1.0, "DEF", 9, 2.0) for n in range(50)]
+    feed = frame(spark, schemas.STAT_FEED, [(*row[:-1], 3.0) for row in STATS[:200:2]] + added)
+    untouched = {name for name in large.read("player_stats").inputFiles() if "week=2" in name}
+    rows = load_both_ways(large, lambda: Loader(large, NOW).player_stats(feed), schemas.PLAYER_STATS)
+    assert_same_rows(rows.groupBy("fantasy_points").count(), [(1.0, 9900), (2.0, 50), (3.0, 100)])
+    assert untouched < set(rows.inputFiles())
+    assert shuffled_rows(written[schemas.PLAYER_STATS]) < 550
+
+
+def test_keys_too_many_to_broadcast_are_located_with_nulls_and_repeats(spark, large):
+    keys = [(n, "a") for n in range(200)] + [(None, "a"), (1, None), (None, None)]
+    stored = [(n, "a", 1) for n in range(100)] + [(0, "a", 2), (0, "a", 2), (None, "a", 3), (2, None, 4)]
+    batch = KeyedRows.of(frame(spark, "id int, kind string", keys), ["id", "kind"]).screened()
+    partitions, lacking = batch.located_in(frame(spark, "id int, kind string, week int", stored), "string(week)")
+    assert partitions == {"1", "2", "3"}
+    assert_same_rows(lacking, keys[100:200] + [(1, None), (None, None)])
+
+
+@pytest.mark.parametrize("weeks", [3, 70])
+def test_rows_reach_their_partitions_without_a_planned_sort(spark, store, weeks):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.unset(name)
+    rows = frame(spark, schemas.PLAYER_STATS, [(n, n, n, n % weeks, 2023) for n in range(210)]).coalesce(1)
+    store.commit(store.stage(schemas.PLAYER_STATS, rows, clustered=True))
+    assert_same_rows(store.read("player_stats"), tuples(rows))
+    spark.read.parquet(f"{store.root}/player_stats/write=1").createOrReplaceTempView("laid_out")
+    (plan,) = spark.sql("EXPLAIN INSERT INTO laid_out SELECT * FROM laid_out").first()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    with settings(spark, {name: "0"}):
+        store.stage(schemas.PLAYER_STATS, rows.limit(3), clustered=True)
+        assert spark.conf.get(name) == "0"
+
+
 def test_waivers_broadcast_neither_outlooks_nor_rosters(spark, outing):
     _, players, projections, injuries, _ = outing
     league = {"league_id": "x", "teams": [{"roster": [{"player_id": "b", "starting": True}]}]}

@@ -57,7 +57,6 @@ def apply_updates(
     return matched.withColumns(values).drop("_new")
 
 
-def new_rows(incoming: DataFrame, matched: DataFrame, table: Table, highest_id: int) -> DataFrame:
-    """The incoming rows whose key is not among the ``matched`` ones, in the table's shape and with new ids."""
-    unseen = lookup(incoming, matched, table.natural_key, "left_anti", nulls_match=True)
+def new_rows(unseen: DataFrame, table: Table, highest_id: int) -> DataFrame:
+    """Incoming rows whose keys are not stored yet, in the table's shape and with new ids."""
     return table.conform(assign_surrogate_keys(unseen, table.natural_key, table.id_column, highest_id))

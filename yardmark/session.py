@@ -53,6 +53,8 @@ _SPLIT_BLOCKS: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
 _SPLIT_LOCK = threading.Lock()
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -148,6 +150,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let a writing task keep a file open for each of 64 partitions, unless the session has chosen a number itself.
+
+    Otherwise it sorts all of its rows by partition, and spills them once they outgrow its memory. The setting
+    stays: Spark reads it to plan a write and again to run it, so taking it back could fail another thread's write.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, "64")
+
+
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Read files in splits of 16 MiB for one block, unless the session has chosen a size itself.

@@ -68,12 +68,49 @@ class KeyedRows:
             return self
         return replace(self, screen=KeyScreen.of(self.rows.select(*self.keys), self.count))
 
+    def split_off_new(self, stored: DataFrame) -> tuple[KeyedRows, DataFrame]:
+        """The rows that have to meet ``stored`` in a join, and others whose keys it certainly lacks.
+
+        A screen of the stored keys tells them apart. That pays only if these rows are too many to broadcast,
+        and at least twice as many as the stored ones in their range.
+        """
+        if not can_broadcast(self.rows.sparkSession, self.size):
+            known = stored.where(self.in_range).select(*self.keys)
+            count = known.count()
+            if 2 * count <= self.count and (screen := KeyScreen.of(known, count)):
+                possible, new = screen.split(self.rows)
+                return KeyedRows.of(possible, self.keys), new
+        return self, self.rows.limit(0)
+
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that may have one of these keys, found without a shuffle."""
+        possible = stored.where(self.in_range)
+        return self.screen.split(possible)[0] if self.screen else possible
+
     def matches(self, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows that have one of these keys."""
-        possible = stored.where(self.in_range)
-        if self.screen:
-            possible, _ = self.screen.split(possible)
-        return lookup(possible, self.dimension, self.keys, "left_semi", nulls_match=True)
+        return lookup(self.candidates(stored), self.dimension, self.keys, "left_semi", nulls_match=True)
+
+    def located_in(self, stored: DataFrame, partition: str) -> tuple[frozenset[str], DataFrame]:
+        """The partitions in which ``stored`` has one of these keys, and the rows whose key it lacks.
+
+        Of rows that are too many to broadcast only the keys are shuffled, and one join gives both answers.
+        """
+        columns = [*self.keys, f"{partition} AS partition"]
+        if not self.screen:
+            found = KeyedRows.of(self.matches(stored).selectExpr(*columns).distinct(), self.keys, "partition")
+            return found.partitions, lookup(self.rows, found.dimension, self.keys, "left_anti", nulls_match=True)
+        both = self.candidates(stored).selectExpr(*columns, "false AS wanted")
+        both = both.union(self.rows.selectExpr(*self.keys, "NULL", "true"))
+        met = both.groupBy(*self.keys).agg(F.max("wanted").alias("wanted"), F.collect_set("partition").alias("found"))
+        # Of a key that was found only the partitions are kept.
+        answers = met.where("wanted").selectExpr(
+            *(f"IF(size(found) = 0, `{name}`, NULL) AS `{name}`" for name in self.keys),
+            "explode_outer(found) AS partition",
+        )
+        answers, (partitions,) = checkpoint_with_summary(answers, "collect_set(partition)")
+        lacking = KeyedRows.of(answers.where("partition IS NULL").select(*self.keys), self.keys).screened()
+        return frozenset(partitions), lacking.matches(self.rows)
 
     def applied_to(self, stored: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """``join(stored, these rows)``, for a join that keeps rows without a match and adds only nulls to them."""
@@ -99,21 +136,23 @@ def stage_upsert(
 
     A scan of the key columns finds the partitions with a match, and only those are rewritten. Their rows
     pass one join. If the feed is too large to broadcast, only those that pass a screen of its keys are shuffled.
+    A feed that mostly adds rows is screened in turn, so that these enter no join and do not crowd its screen.
     """
     version, key = store.version(table.name), table.natural_key
     with background(store.spark) as start:
         highest = start(lambda: version.highest_id or highest_id(store.read(table.name), table))
         folded = merge.fold_incoming(merge.stamp_audit_columns(rows, at), table, order, updates)
-        incoming = KeyedRows.of(table.conform(folded), key, table.partition).screened()
+        incoming = KeyedRows.of(table.conform(folded), key, table.partition)
         searched = store.read(table.name, incoming.partitions if table.key_tells_partition else None)
-        found = incoming.matches(searched).selectExpr(*key, f"{table.partition} AS partition").distinct()
-        matched = KeyedRows.of(found, key, "partition")
+        possible, new = incoming.split_off_new(searched)
+        possible = possible.screened()
+        matched, unseen = possible.located_in(searched, table.partition)
 
-    written = merge.new_rows(incoming.rows, matched.dimension, table, highest.result())
-    touched = matched.partitions if updates and matched.count else None
+    written = merge.new_rows(unseen.union(new), table, highest.result())
+    touched = matched if updates and matched else None
     if touched:
         update = partial(merge.apply_updates, table=table, updates=updates, keep_newer=keep_newer)
-        written = incoming.applied_to(store.read(table.name, touched), update).union(written)
+        written = possible.applied_to(store.read(table.name, touched), update).union(written)
     ids = Observation()
     added = store.stage(table, written.observe(ids, F.max(table.id_column).alias("highest")), clustered=True).added
     added = replace(added, highest_id=max(ids.get["highest"] or 0, highest.result()))

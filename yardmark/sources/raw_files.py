@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmark.schemas import RAW_PLAYER_FILES
+from yardmark.session import write_partitions_unsorted
 from yardmark.sources.files import Folder, literal_rows
 
 
@@ -27,6 +28,7 @@ def scan_raw_lines(spark: SparkSession, root: str, subject: str) -> DataFrame:
 
 def write_bundles(files: DataFrame, root: str) -> None:
     """Add raw files to ``root`` as JSON Lines, many to a bundle, in folders by provider and year."""
+    write_partitions_unsorted(files.sparkSession)
     landed_at = F.col("landed_at")
     bundles = files.withColumns({"year": F.year(landed_at), "landed_at": landed_at.cast("string")})
     bundles.write.mode("append").partitionBy("source", "year").json(root)

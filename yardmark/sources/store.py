@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardmark.schemas import Table
-from yardmark.session import small_splits
+from yardmark.session import small_splits, write_partitions_unsorted
 from yardmark.sources.files import Folder, literal_rows
 
 _LOCK = threading.RLock()
@@ -107,11 +107,14 @@ class Store:
         """Write rows to append, in a declared table's shape and layout or, given a name, as they are.
 
         Rows that are ``clustered`` well enough already are spared the shuffle that gathers each partition.
-        The task that reads them then also sorts them by partition, so they are read in small splits.
+        They go straight to their files. A task sorts only for ``sort_by`` or when it meets very many partitions,
+        and for those cases they are read in small splits.
         """
         table, rows = (table, table.conform(rows)) if isinstance(table, Table) else (Table(table, {}), rows)
         laid_out = rows.withColumns({name: F.expr(value) for name, value in table.derived.items()})
-        if table.partition_by and not clustered:
+        if table.partition_by and clustered:
+            write_partitions_unsorted(rows.sparkSession)
+        elif table.partition_by:
             laid_out = laid_out.hint("rebalance", *map(F.col, table.partition_by))
         if table.sort_by:
             laid_out = laid_out.sortWithinPartitions(*table.partition_by, *table.sort_by)
