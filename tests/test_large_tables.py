@@ -21,8 +21,9 @@ from yardmark.operators import joins
 from yardmark.plans import daily, maintenance, warehouse
 from yardmark.plans.loads import Loader
 from yardmark.session import materialize, settings, small_splits
-from yardmark.sources.keyed_writes import KeyedRows
+from yardmark.sources.keyed_writes import KeyedRows, not_yet_stored
 from yardmark.sources.store import Store
+from yardmark.streaming import live_games, runner
 
 STATS = [(n, n % 100, n // 100, 1 + n % 2, 2023, "sacks", 1.0, "DEF", 9, 1.0) for n in range(10_000)]
 CORRECTIONS = [(*row[:-1], 3.0) for row in STATS[::101]]
@@ -42,6 +43,20 @@ def shuffled_rows(rows):
     return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+def rows_shuffled_by(spark, job):
+    """Run ``job``, and count the rows shuffled for everything that it checkpoints or writes."""
+    saved, kind = [], type(spark.range(0))
+
+    def spy(save):
+        return lambda rows: saved.append(rows) or save(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", spy(kind.checkpoint))
+        patch.setattr(kind, "write", property(spy(kind.write.fget)))
+        job()
+    return sum(map(shuffled_rows, saved))
+
+
 @pytest.fixture
 def large(spark, store, monkeypatch):
     """A warehouse, scaled down so that a hundred keys are too many to broadcast."""
@@ -254,3 +269,31 @@ def test_a_batch_measured_as_large_is_not_broadcast_on_a_low_estimate(spark, mon
     found = batch.matches(spark.range(998, 5000))
     assert "Broadcast" not in executed_plan(found)
     assert_same_rows(found, [(998,), (999,)])
+
+
+def test_a_large_batch_of_plays_is_shuffled_only_for_its_ids_its_copies_and_its_totals(spark, large):
+    def batch(first):
+        plays = (
+            {"event_type": "play", "game_id": f"2023w09-{n % 7}", "data": {"player_id": str(n), "fantasy_points": 1.5}}
+            for n in range(first, first + 100)
+        )
+        messages = [message(2 * first + n, "game-events", play) for n, play in enumerate(plays)]
+        return frame(spark, schemas.TOPIC_MESSAGES, messages)
+
+    consumer = live_games.LIVE_POINTS_CONSUMER
+    large.create(runner.seen_messages(consumer), *consumer.tables)
+    assert rows_shuffled_by(spark, lambda: runner.apply_batch(consumer, large, batch(0), 0)) <= 300
+    # The second batch also builds a screen and takes the stored totals along.
+    assert rows_shuffled_by(spark, lambda: runner.apply_batch(consumer, large, batch(99), 1)) <= 500
+    assert_same_rows(large.read("live_player_points"), [(f"2023w09-{n % 7}", str(n), 1, 1.5) for n in range(199)])
+
+
+@pytest.mark.parametrize("count", [5, 200])
+@pytest.mark.parametrize("stored_ids", [(), (-1,), (0, 0, 3, None), range(150)])
+def test_unstored_rows_are_found_with_nulls_and_repeats_at_any_size(spark, large, count, stored_ids):
+    table = schemas.Table("marks", {"id": "int", "digest": "binary", "note": "string"}, natural_key=("id", "digest"))
+    stored = [(n, b"a", "old") for n in stored_ids]
+    rows = [(n, b"a", "new") for n in (*range(count), 0, 1, None)] + [(0, None, "new"), (None, None, None)]
+    large.replace(table, frame(spark, table, stored))
+    expected = [row for row in rows if (*row[:2], "old") not in stored]
+    assert_same_rows(not_yet_stored(large, table, frame(spark, table, rows)), expected)

@@ -186,6 +186,25 @@ def test_a_resent_play_counts_once(store, deliver):
     )
 
 
+def test_redelivered_incomplete_and_late_plays_leave_the_totals_right(store, deliver):
+    def play(n, game, **data):
+        return message(n, "game-events", {"event_type": "play", "game_id": game, "timestamp": n, "data": data})
+
+    first = play(1, "2023w08-A-B", player_id="a", fantasy_points=2)
+    unusable = [play(2, None, player_id="a"), play(3, "g"), message(4, "game-events", None)]
+    others = [play(5, "2023w09-A-C", player_id="a"), play(6, "g", player_id="twin", fantasy_points=1)]
+    late = [play(7, "2023w08-A-B", player_id="a", fantasy_points=0.5), play(8, "g", player_id="twin")]
+    deliver(live_games.LIVE_POINTS_CONSUMER, [first] * 50 + others, unusable, [first, *late, *late])
+    assert_same_rows(
+        live_games.read_live_points(store),
+        [
+            ("2023w08-A-B", "a", 1, "Ash", "QB", 2, 2.5),
+            ("2023w09-A-C", "a", 1, "Ash", "QB", 1, None),
+            ("g", "twin", 4, "One", None, 2, 1.0),
+        ],
+    )
+
+
 def test_only_the_first_copy_of_a_payload_per_topic_is_passed_on(store, deliver):
     first = [message(2, "t", "same", NOON), message(1, "t", "same"), message(3, "t", None)]
     deliver(logs.FIRST_COPIES_CONSUMER, first, [message(10**6, "t", "same"), message(10**6 + 1, "u", "same")])

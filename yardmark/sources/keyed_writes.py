@@ -5,7 +5,7 @@ Each function returns a staged change, so that the caller decides what is commit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -159,15 +159,23 @@ def stage_upsert(
     return Upsert(Change(table.name, added, touched, version), incoming.count, highest.result())
 
 
-def stage_fold(store: Store, table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
+def stage_fold(
+    store: Store,
+    table: Table,
+    partials: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    touched: Collection[str] | None = None,
+) -> Change:
     """Fold partial aggregates into a table of running ones, in which a key never changes its partition.
 
     ``combine`` merges rows of the table's shape that share a natural key, and must leave rows that
-    are merged already as they are.
+    are merged already as they are. A caller that knows all the partitions ``touched`` by the partials
+    spares them the shuffle and the checkpoint by which those are otherwise found.
     """
-    version = store.version(table.name)
-    combined = table.conform(combine(table.conform(partials)))
-    partials, (touched,) = checkpoint_with_summary(combined, f"collect_set({table.partition})")
+    version, partials = store.version(table.name), table.conform(partials)
+    if touched is None:
+        combined = table.conform(combine(partials))
+        partials, (touched,) = checkpoint_with_summary(combined, f"collect_set({table.partition})")
     change = store.stage(table, combine(store.read(table.name, touched).union(partials)), clustered=True)
     return replace(change, replaced=frozenset(touched), based_on=version)
 
@@ -183,10 +191,21 @@ def stage_key_replacement(store: Store, table: Table, keys: DataFrame, rows: Dat
 
 
 def not_yet_stored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Of rows with distinct natural keys, those that the table lacks. Only their partitions' keys are scanned."""
-    incoming = KeyedRows.of(rows, table.natural_key, table.partition)
-    stored = incoming.matches(store.read(table.name, incoming.partitions)).select(*table.natural_key)
-    return lookup(incoming.rows, measured(stored), table.natural_key, "left_anti", nulls_match=True)
+    """The rows whose natural key the table lacks, repeats included. Only their partitions' keys are scanned.
+
+    Rows that are too many to broadcast stay where they are, and meet only the stored keys that pass their screen.
+    """
+    key = table.natural_key
+    incoming = KeyedRows.of(rows, key, table.partition)
+    stored = store.read(table.name, incoming.partitions).select(*key)
+    if incoming.candidates(stored).isEmpty():
+        return incoming.rows
+    incoming = incoming.screened()
+    if incoming.screen:
+        known = KeyedRows.of(incoming.candidates(stored), key).matches(incoming.rows.select(*key))
+    else:
+        known = incoming.matches(stored)
+    return lookup(incoming.rows, measured(known), key, "left_anti", nulls_match=True)
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:

@@ -12,7 +12,7 @@ from yardmark.functions.values import present, rounded
 from yardmark.operators.joins import lookup
 from yardmark.operators.sequences import time_slot
 from yardmark.schemas import PLAYERS, Table
-from yardmark.session import checkpoint, concurrently
+from yardmark.session import checkpoint_with_summary, concurrently
 from yardmark.sources.keyed_writes import not_yet_stored, stage_fold
 from yardmark.sources.store import Change, Store
 from yardmark.streaming.runner import Consumer
@@ -112,7 +112,11 @@ def _merge_scores(states: DataFrame) -> DataFrame:
 
 
 def _update_points(store: Store, envelopes: DataFrame) -> list[Change]:
-    """Add the plays whose payload text has not been counted before."""
+    """Add the plays whose payload text has not been counted before.
+
+    They are shuffled once to drop copies and once to be added up. A batch spans few weeks, so each task
+    saves its own plays.
+    """
     plays = (
         envelopes
         .where("event_type = 'play'")
@@ -124,11 +128,15 @@ def _update_points(store: Store, envelopes: DataFrame) -> list[Change]:
         )
         .where(present("game_id", "source_id"))
     )
-    fresh = checkpoint(not_yet_stored(store, COUNTED_PLAYS, plays.distinct()))
+    fresh = not_yet_stored(store, COUNTED_PLAYS, plays.distinct())
+    fresh, (weeks,) = checkpoint_with_summary(fresh, f"collect_set({LIVE_POINTS.partition})")
     counted = fresh.withColumn("play_count", F.lit(1))
     return concurrently(
         store.spark,
-        [lambda: store.stage(COUNTED_PLAYS, fresh), lambda: stage_fold(store, LIVE_POINTS, counted, _add_points)],
+        [
+            lambda: store.stage(COUNTED_PLAYS, fresh, clustered=True),
+            lambda: stage_fold(store, LIVE_POINTS, counted, _add_points, weeks),
+        ],
     )
 
 
@@ -169,5 +177,7 @@ def _merge_stretches(stretches: DataFrame) -> DataFrame:
 
 
 SCOREBOARD_CONSUMER = Consumer("scoreboard", (GAME_EVENTS_TOPIC,), (SCOREBOARD,), _update_scoreboard)
-LIVE_POINTS_CONSUMER = Consumer("live_points", (GAME_EVENTS_TOPIC,), (COUNTED_PLAYS, LIVE_POINTS), _update_points)
+LIVE_POINTS_CONSUMER = Consumer(
+    "live_points", (GAME_EVENTS_TOPIC,), (COUNTED_PLAYS, LIVE_POINTS), _update_points, drops_copies=True
+)
 SESSIONS_CONSUMER = Consumer("feed_sessions", (GAME_EVENTS_TOPIC,), (FEED_SESSIONS,), _update_sessions)

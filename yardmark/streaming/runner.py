@@ -42,7 +42,8 @@ class Consumer:
     """Turns batches of messages from ``topics``, or from all if None, into changes to its ``tables``.
 
     ``handle`` gets the messages with their envelopes decoded, unless it wants them ``raw``. Every
-    reading of a batch decodes it anew, so it checkpoints what it needs twice.
+    reading of a batch decodes it anew, so it checkpoints what it needs twice. If it ``drops_copies``
+    by itself, it gets those within a batch, and the payloads reach it without a shuffle.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Consumer:
     tables: tuple[Table, ...]
     handle: Callable[[Store, DataFrame], Sequence[Change]]
     raw: bool = False
+    drops_copies: bool = False
 
 
 def seen_messages(consumer: Consumer) -> Table:
@@ -70,7 +72,8 @@ def apply_batch(consumer: Consumer, store: Store, messages: DataFrame, batch_id:
         return
     steps = []
     if once_per_id:
-        messages = not_yet_stored(store, seen_messages(consumer), messages.distinct())
+        messages = messages if consumer.drops_copies else messages.distinct()
+        messages = not_yet_stored(store, seen_messages(consumer), messages)
         steps.append(partial(store.stage, seen_messages(consumer), messages))
     steps.append(partial(consumer.handle, store, messages if consumer.raw else decode_envelopes(messages)))
     *seen, handled = concurrently(store.spark, steps)
