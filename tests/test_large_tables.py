@@ -12,6 +12,7 @@ from tests.support import NOW, assert_same_rows, executed_plan, frame, message,
 from yardmark import schemas
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.analytics.lineups import player_outlook
+from yardmark.analytics.teams import points_allowed
 from yardmark.feeds.injuries import dead_letter_messages
 from yardmark.feeds.leagues import latest_snapshots
 from yardmark.feeds.messages import decode_envelopes
@@ -297,3 +298,38 @@ def test_unstored_rows_are_found_with_nulls_and_repeats_at_any_size(spark, large
     large.replace(table, frame(spark, table, stored))
     expected = [row for row in rows if (*row[:2], "old") not in stored]
     assert_same_rows(not_yet_stored(large, table, frame(spark, table, rows)), expected)
+
+
+def test_one_shuffle_of_the_outings_counts_their_games_and_finds_their_defenses(spark, large):
+    allowed = points_allowed(
+        large.read("player_stats"),
+        frame(spark, schemas.PLAYERS, [(n, "nfl", None, "Ash", "QB", f"T{n}") for n in range(100)]),
+        frame(spark, schemas.GAMES, [(n, n, (n + 1) % 100) for n in range(100)]),
+        frame(spark, schemas.TEAMS, [(n, "Club", f"T{n}") for n in range(100)]),
+    )
+    # The other two fold the stats and join the players.
+    assert shuffled_rows(allowed) < 3.5 * len(STATS)
+    assert_same_rows(allowed, [(2023, n, "QB", 2, 2.0, 1.0) for n in range(100)])
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_points_allowed_with_nulls_repeats_and_shared_codes_in_either_kind_of_join(spark, threshold):
+    teams = [(1, "Ants", "A"), (2, "Bees", "B"), (3, "Apes", "A"), (4, "Uncoded", None)]
+    games = [(1, 1, 2), (2, 2, 1), (3, 1, 3), (4, 1, 4), (4, 1, 4), (5, 1, 9), (6, 1, None), (None, 1, 2)]
+    roles = [(1, "QB", "A"), (2, "QB", "A"), (3, "RB", "B"), (3, "RB", "B"), (4, "QB", None), (5, "K", "A")]
+    counted = [(1, 1, 2023, 1.0), (1, 1, 2023, 1.0), (2, 1, 2023, 4.0), (1, 2, 2023, 0.0), (1, 1, 2022, 7.0)]
+    doubled = [(3, 1, 2023, 2.5), (1, 4, 2023, 3.0)]
+    left_out = [(1, game, 2023, 9.0) for game in (3, 5, 6, 7, None)] + [(n, 4, 2023, 9.0) for n in (3, 4, 5, None)]
+    lines = [*counted, *doubled, *left_out, (1, 1, None, 9.0), (3, 2, 2023, None)]
+    stats = frame(spark, "player_id bigint, game_id bigint, season int, fantasy_points double", lines)
+    tables = (
+        frame(spark, "player_id bigint, position string, team string", roles),
+        frame(spark, schemas.GAMES, games),
+        frame(spark, schemas.TEAMS, teams),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(
+            points_allowed(stats, *tables).drop("points_per_game"),
+            [(2023, 2, "QB", 2, 6.0), (2022, 2, "QB", 1, 7.0), (2023, 1, "RB", 1, 5.0), (2023, 4, "QB", 2, 6.0)],
+        )
+        assert_same_rows(points_allowed(stats.limit(0), *tables), [])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmark.analytics.identity import with_club
@@ -63,22 +63,29 @@ def points_rollup(stats: DataFrame, players: DataFrame, teams: DataFrame) -> Dat
 
 
 def points_allowed(stats: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The points, in all and per game, that each team gives up to each offensive position in a season."""
+    """The points, in all and per game, that each team gives up to each offensive position in a season.
+
+    One shuffle by game and attacking team serves both to count the games and to find the defense. Such a key has
+    one row per player and season at most, and a busy game or a large team is spread over many keys.
+    """
     codes = teams.select("team_id", "abbreviation")
     matchups = games.select("game_id", "home_team_id", "away_team_id")
     for side in ("home", "away"):
         matchups = lookup(matchups, codes.toDF(f"{side}_team_id", f"{side}_code"), f"{side}_team_id")
-    outings = point_sums(stats.where(present("fantasy_points", "season")), "player_id", "season", "game_id")
-    attacks = (
-        join_players(outings, filter_offense(players).where("team IS NOT NULL"), "position", "team")
-        .groupBy("season", "game_id", "team", "position")
-        .agg(F.sum("points").alias("points"))
+    defenses = matchups.where("home_code IS DISTINCT FROM away_code").selectExpr(
+        "game_id", "stack(2, home_code, away_team_id, away_code, home_team_id) AS (team, team_id)"
     )
+    outing = ["player_id", "season", "game_id"]
+    outings = point_sums(stats.where(present("fantasy_points", *outing)), *outing)
+    attack = ["game_id", "team"]
+    # Teammates of one season and position tie in this order, and only the first of them counts the game.
+    teammates = Window.partitionBy(*attack).orderBy("season", "position")
     return (
-        lookup(attacks, matchups, "game_id")
-        .where("(team <=> home_code) <> (team <=> away_code)")
-        .groupBy("season", F.expr("IF(team <=> home_code, away_team_id, home_team_id)").alias("team_id"), "position")
-        .agg(F.count("*").alias("game_count"), total("points").alias("points_allowed"))
+        join_players(outings, filter_offense(players).where("team IS NOT NULL"), "position", "team")
+        .withColumn("counts_game", F.row_number().over(teammates) == F.rank().over(teammates))
+        .join(defenses, attack)
+        .groupBy("season", "team_id", "position")
+        .agg(F.count_if("counts_game").alias("game_count"), total("points").alias("points_allowed"))
         .withColumn("points_per_game", F.expr("points_allowed / game_count"))
     )
 
