@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from tests.support import NOW, assert_same_rows, executed_plan, frame, message, tuples
 from yardmark import schemas
+from yardmark.analytics import performers
 from yardmark.analytics.injuries import points_by_injury_status
 from yardmark.analytics.lineups import player_outlook
 from yardmark.analytics.teams import points_allowed
@@ -333,3 +334,50 @@ def test_points_allowed_with_nulls_repeats_and_shared_codes_in_either_kind_of_jo
             [(2023, 2, "QB", 2, 6.0), (2022, 2, "QB", 1, 7.0), (2023, 1, "RB", 1, 5.0), (2023, 4, "QB", 2, 6.0)],
         )
         assert_same_rows(points_allowed(stats.limit(0), *tables), [])
+
+
+def test_leaderboards_shuffle_a_name_once_a_season_and_rank_only_contenders(spark, large, monkeypatch):
+    weeks, ranked, rank = range(1, 18), [], performers.top_rows_per_group
+    lines = [(n, 2023, week, float(n)) for n in range(500) for week in weeks]
+    stats = frame(spark, "player_id bigint, season int, week int, fantasy_points double", lines)
+    players = frame(spark, schemas.PLAYERS, [(n, "nfl", None, f"Ash {n}", "QB") for n in range(500)])
+    monkeypatch.setattr(performers, "top_rows_per_group", lambda rows, *rest: ranked.append(rows) or rank(rows, *rest))
+
+    def save():
+        large.replace("boards", performers.weekly_leaderboards(stats, players, frame(spark, schemas.TEAMS), k=3))
+
+    # Two shuffles fold the stats and join the players.
+    assert rows_shuffled_by(spark, save) < 2.5 * len(lines)
+    assert ranked[0].count() < len(lines) / 10
+    expected = [(week, choice, n, 500.0 - n) for week in weeks for choice in ("All", "QB") for n in (1, 2, 3)]
+    assert_same_rows(large.read("boards").select("week", "position_choice", "rank", "fantasy_points"), expected)
+
+
+@pytest.mark.parametrize("k", [0, 1, 4, 200])
+def test_leaderboards_equal_brute_force_with_ties_namesakes_nulls_and_repeats(spark, k):
+    positions, codes, shown = ["QB", "K", "LB", "All", None], ["A", "Ants", None], {"A": "Ants", "Ants": "Ants"}
+    players = [(n, f"Ash {n % 14}" if n % 31 else None, positions[n % 5], codes[n % 3]) for n in (*range(150), 5, 6)]
+    periods = [(2022, 1), (2023, 1), (2023, 2), (2023, 17), (2023, 18), (2023, 0), (2023, None), (None, 1)]
+    lines = [(None, 2023, 1, 99.0)] + [
+        (n, *period, None if (n + place) % 29 == 0 else float(n * place % 11 - 6))
+        for n in (*range(155), 7)
+        for place, period in enumerate(periods)
+        if (n + place) % 4
+    ]
+    points = {}
+    for (player, season, week, scored), (known, name, position, code) in product(lines, players):
+        if player == known and season and week in range(1, 18):
+            for choice in ["All", position] if position in ("QB", "K") else ["All"]:
+                entry = points.setdefault((season, week, choice), {}).setdefault((name, position, shown.get(code)), [])
+                entry += [] if scored is None else [scored]
+    expected = []
+    for board, entries in points.items():
+        totals = [(*entry, sum(scored) if scored else None) for entry, scored in entries.items()]
+        totals.sort(key=lambda row: (row[3] is not None, -(row[3] or 0), [(text is None, text) for text in row[:3]]))
+        expected += [(*board, rank, *row) for rank, row in enumerate(totals[:k], 1)]
+
+    stats = frame(spark, "player_id bigint, season int, week int, fantasy_points double", lines)
+    people = frame(spark, "player_id bigint, name string, position string, team string", players)
+    teams = frame(spark, schemas.TEAMS, [(1, "Ants", "A"), (2, "Apes", "A")])
+    assert_same_rows(performers.weekly_leaderboards(stats, people, teams, k), expected)
+    assert_same_rows(performers.weekly_leaderboards(stats.limit(0), people, teams, k), [])

weekly_leaderboards: shuffle each name once per season

Symptom: The leaderboards shuffled 109.2 MB to read 0.049 GB.
Evidence: Merging namesakes wrote 56 MB of that, as 1.73 million weekly rows that each carried a name, position and team.
Fix: Sum an entry's weeks side by side, so that 0.17 million season rows cross that shuffle. Since a task then gets more weeks, totals below an exact floor per board are dropped before the sort; only these floors are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 339 s, shuffle 1.42 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 210 MB; at 6 GB of input CPU 1222 -> 928 s, shuffle 8.47 -> 4.44 GB, spill 0.12 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 914 -> 570 MB; with hot keys, at 1 GB of input CPU 338 -> 336 s, shuffle 1.40 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 176 MB.

@@ -74,7 +74,8 @@ def weekly_leaderboards(stats: DataFrame, players: DataFrame, teams: DataFrame,
     everyone, position = F.lit(ALL_POSITIONS), F.col("position")
     choices = F.when(position.isin(*POSITIONS), F.array(everyone, position)).otherwise(F.array(everyone))
     shown = join_team_names(shown_columns(players), teams)
-    totals = _totals(join_players(point_sums(regular, "player_id", "season", "week"), shown), "season", "week")
+    per_player = join_players(point_sums(regular, "player_id", "season", "week"), shown)
+    totals = _within_reach(_totals(per_player, "season", weeks=range(1, LAST_WEEK + 1)), k)
     # The best of all positions are among the best of their own, so only those need ranking twice.
     contenders = top_rows_per_group(totals, ["season", "week", "position"], _leaderboard_order(), k).drop("rank")
     board = ["season", "week", "position_choice"]
@@ -96,8 +97,34 @@ def season_rankings_by_format(stats: DataFrame, players: DataFrame) -> DataFrame
     return rank_by_value(scored, ["season", "scoring_format", "position"], "points", "position_rank")
 
 
-def _totals(per_player: DataFrame, *period: str) -> DataFrame:
-    return per_player.groupBy(*period, *SHOWN_PLAYER).agg(total("points").alias("fantasy_points"))
+def _totals(per_player: DataFrame, *period: str, weeks: Sequence[int] = ()) -> DataFrame:
+    """Each entry's ``fantasy_points`` per ``period``, or per those of its ``weeks`` in which the entry has stats.
+
+    Weeks are summed side by side, so that a name is shuffled and saved once for all of them.
+    """
+    entries = per_player.groupBy(*period, *SHOWN_PLAYER)
+    if not weeks:
+        return entries.agg(total("points").alias("fantasy_points"))
+    side_by_side = entries.agg(
+        *(total(F.expr(f"IF(week = {week}, points, NULL)")).alias(f"points_{week}") for week in weeks),
+        *(F.expr(f"bool_or(week = {week}) AS played_{week}") for week in weeks),
+    )
+    cells = ", ".join(f"{week}, played_{week}, points_{week}" for week in weeks)
+    stacked = f"stack({len(weeks)}, {cells}) AS (week, played, fantasy_points)"
+    return checkpoint(side_by_side).selectExpr(*period, *SHOWN_PLAYER, stacked).where("played").drop("played")
+
+
+def _within_reach(totals: DataFrame, k: int) -> DataFrame:
+    """Drop weekly totals that cannot make a top ``k``, so that few are left to sort.
+
+    A board's entries are dealt into ``k`` lanes, and whoever has less than the best of every lane is out.
+    That takes one floor per season, week and position choice, however many players there are.
+    """
+    position, board = F.col("position"), ["season", "week", "choice"]
+    entries = totals.withColumn("choice", F.when(position.isin(*POSITIONS), position).otherwise(ALL_POSITIONS))
+    lanes = entries.groupBy(*board, F.pmod(F.hash(*SHOWN_PLAYER), max(k, 1))).agg(F.max("fantasy_points").alias("best"))
+    floors = lanes.groupBy(*board).agg(F.when(F.count("best") == k, F.min("best")).alias("floor"))
+    return entries.join(F.broadcast(floors), board).where("(fantasy_points < floor) IS NOT TRUE").select(totals.columns)
 
 
 def _leaderboard_order() -> list[Column]:
